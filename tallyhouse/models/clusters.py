@@ -14,10 +14,10 @@ def customer_clusters(activity: DataFrame, clusters: int = 5, seed: int = 0) ->
     The measures are heavy-tailed, so distances are taken between their logarithms, scaled to equal spread.
     """
     logs = [F.log1p(measure) for measure in _MEASURES]
-    size, *spreads = activity.agg(F.count("*"), *map(F.stddev_pop, logs)).first()
-    if size == 0:
+    spreads = activity.agg(*map(F.stddev_pop, logs)).first()
+    scaled = [log / spread for log, spread in zip(logs, spreads) if spread and spread > 1e-12]
+    if not scaled:
         return activity.withColumn("cluster_id", F.lit(0))
-    scaled = (log / spread if spread > 1e-12 else F.lit(0.0) for log, spread in zip(logs, spreads))
     points = activity.withColumn("features", array_to_vector(F.array(*scaled)))
     # Each seeding step finds at least one new distinct point, so this many fill all clusters even if most coincide.
     k_means = KMeans(k=clusters, initSteps=clusters, seed=seed, tol=0.01, maxIter=50, predictionCol="cluster_id")

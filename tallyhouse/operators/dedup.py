@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.hashing import fingerprint
+from tallyhouse.operators.ranking import first_per_group
 
 
 def distinct_versions(rows: DataFrame, key: Sequence[str], compared: Sequence[str] | None = None) -> DataFrame:
@@ -15,4 +16,7 @@ def distinct_versions(rows: DataFrame, key: Sequence[str], compared: Sequence[st
     Copies collapse before the shuffle, and the versions of a hot key spread over all tasks.
     """
     compared = [column for column in rows.columns if column not in key] if compared is None else compared
-    return rows.withColumn("_version", fingerprint(compared)).dropDuplicates([*key, "_version"]).drop("_version")
+    versioned, identity = rows.withColumn("_version", fingerprint(compared)), [*key, "_version"]
+    # Taking each group's first row moves whole rows, and is faster than dropDuplicates, but streams cannot do it.
+    distinct = versioned.dropDuplicates(identity) if rows.isStreaming else first_per_group(versioned, identity, key)
+    return distinct.drop("_version")

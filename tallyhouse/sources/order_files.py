@@ -20,7 +20,7 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 # RFC 4180. All repetition is possessive, so matching takes linear time and no stack, however long the file.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|(?:[^",\r\n]++|\r(?!\n))*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
+_RECORD = r'(?:"[^"]*+"?|[^"\r\n]++|\r(?!\n))++'
 
 
 def read_order_files(spark: SparkSession, path: str) -> DataFrame:

@@ -14,6 +14,8 @@ from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.store import TableStore
 
+RESULT_TABLE = "result"
+
 # Stateful streams run without adaptive execution. The size of a batch is what limits the work of a hot key's task.
 BYTES_PER_BATCH = 2 * 2**30
 
@@ -54,15 +56,10 @@ def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: st
 
 def start_appending(rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table, whose commit log shows readers each batch exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", files.join(folder, "rows"))
+    writer = rows.writeStream.format("parquet").option("path", files.join(folder, RESULT_TABLE))
     return _start(rows.sparkSession, writer, folder, every)
 
 
-def read_appended(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``start_appending`` has committed so far."""
-    return spark.read.parquet(files.join(folder, "rows"))
-
-
 def start_updating(
     updates: DataFrame, folder: str, apply: Callable[[TableStore, DataFrame], None], every: str | None = None
 ) -> StreamingQuery:
@@ -82,8 +79,12 @@ def start_updating(
     return _start(updates.sparkSession, writer, folder, every)
 
 
-def start_upserting(
-    updates: DataFrame, folder: str, table: str, key: Sequence[str], every: str | None = None
-) -> StreamingQuery:
+def start_upserting(updates: DataFrame, folder: str, key: Sequence[str], every: str | None = None) -> StreamingQuery:
     """Keep a stored table equal to a streaming aggregation by ``key``."""
-    return start_updating(updates, folder, lambda store, batch: store.upsert(table, batch, key), every)
+    return start_updating(updates, folder, lambda store, batch: store.upsert(RESULT_TABLE, batch, key), every)
+
+
+def read_result(spark: SparkSession, folder: str) -> DataFrame:
+    """A job's table as of its last finished batch, whether the job appends or updates."""
+    store = TableStore(spark, folder)
+    return store.read(RESULT_TABLE) if store.release else spark.read.parquet(files.join(folder, RESULT_TABLE))

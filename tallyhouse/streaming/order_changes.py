@@ -12,11 +12,8 @@ from tallyhouse.operators.joins import join_on
 from tallyhouse.plans.lines import rejection_reason, typed_values, valid_orders
 from tallyhouse.schemas import LINE_KEY, ORDERS
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming.io import start_updating, start_upserting
+from tallyhouse.streaming.io import RESULT_TABLE, start_updating, start_upserting
 
-STATE_TABLE = "order_state"
-INTAKE_TABLE = "hourly_intake"
-BOOKINGS_TABLE = "daily_bookings"
 _LEDGER_TABLE = "bookings_by_line"
 _LINE_DAY = [*LINE_KEY, "change_date"]
 
@@ -42,7 +39,7 @@ def start_order_state(changes: DataFrame, folder: str, every: str | None = None)
         .withColumnsRenamed(APPLIED)
         .select(*ORDERS, *APPLIED.values(), "is_deleted", "change_count")
     )
-    return start_upserting(states, folder, STATE_TABLE, LINE_KEY, every)
+    return start_upserting(states, folder, LINE_KEY, every)
 
 
 def start_hourly_intake(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -53,7 +50,7 @@ def start_hourly_intake(changes: DataFrame, folder: str, every: str | None = Non
         .groupBy(hour_start("changed_at").alias("hour_start"), "distribution_channel")
         .agg(F.count("*").alias("line_count"), F.sum(money_measures()["amount"]).alias("revenue"))
     )
-    return start_upserting(hours, folder, INTAKE_TABLE, ["hour_start", "distribution_channel"], every)
+    return start_upserting(hours, folder, ["hour_start", "distribution_channel"], every)
 
 
 def _with_opening_values(line_days: DataFrame, orders: DataFrame) -> DataFrame:
@@ -103,6 +100,6 @@ def start_daily_bookings(
             F.sum("booked").alias("booked_revenue"),
             F.sum(F.col("booked") - F.col("closing") + F.col("opening")).alias("reversed_revenue"),
         )
-        store.upsert(BOOKINGS_TABLE, days, ["change_date"])
+        store.upsert(RESULT_TABLE, days, ["change_date"])
 
     return start_updating(line_days, folder, apply, every)

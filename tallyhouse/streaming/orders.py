@@ -13,8 +13,6 @@ from tallyhouse.schemas import FULFILLMENT, LINE_KEY
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.streaming.io import start_appending, start_upserting
 
-TREND_TABLE = "monthly_trend"
-
 
 def start_clean_lines(extracts: Extracts, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct clean line once. The orders of ``extracts`` are a stream and the rest is static.
@@ -33,7 +31,7 @@ def start_monthly_trend(extracts: Extracts, folder: str, every: str | None = Non
         F.sum("profit").alias("profit"),
         F.sum("discount_amount").alias("discount_amount"),
     )
-    return start_upserting(months, folder, TREND_TABLE, ["year", "month"], every)
+    return start_upserting(months, folder, ["year", "month"], every)
 
 
 def start_fulfillment_matching(

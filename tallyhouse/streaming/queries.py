@@ -1,69 +1,43 @@
 """The streaming jobs as queries: each consumes a folder's Parquet tables as streams and returns its stored table."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.schemas import FULFILLMENT, ORDER_CHANGES, ORDERS
-from tallyhouse.sources.extracts import Extracts, read_extracts, read_table, spread_if_small, table_path
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming import order_changes, orders
-from tallyhouse.streaming.io import read_appended, read_stream
-
-
-def _line_stream(spark: SparkSession, data_dir: str, name: str, columns: Mapping[str, str]) -> DataFrame:
-    path = table_path(data_dir, name)
-    return spread_if_small(read_stream(spark, path, columns), path)
-
-
-def _streaming_extracts(spark: SparkSession, data_dir: str) -> Extracts:
-    return read_extracts(spark, data_dir).with_orders(_line_stream(spark, data_dir, "erp_orders", ORDERS))
+from tallyhouse.streaming.io import read_result
+from tallyhouse.streaming.jobs import start_job
 
 
-def _change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, "erp_order_changes"), ORDER_CHANGES)
+def _caught_up(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    folder = scratch_folder(spark, job)
+    start_job(spark, job, data_dir, folder).awaitTermination()
+    return read_result(spark, folder)
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and enrich order rows as they arrive, and append each distinct line once."""
-    folder = scratch_folder(spark, "stream")
-    orders.start_clean_lines(_streaming_extracts(spark, data_dir), folder).awaitTermination()
-    return read_appended(spark, folder)
+    return _caught_up(spark, data_dir, "clean_lines")
 
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly revenue and profit trend current while order rows arrive."""
-    folder = scratch_folder(spark, "stream")
-    orders.start_monthly_trend(_streaming_extracts(spark, data_dir), folder).awaitTermination()
-    return TableStore(spark, folder).read(orders.TREND_TABLE)
+    return _caught_up(spark, data_dir, "monthly_trend")
 
 
 def stream_match_fulfillment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving order rows with arriving fulfillment rows."""
-    folder = scratch_folder(spark, "stream")
-    ordered = _line_stream(spark, data_dir, "erp_orders", ORDERS)
-    planned = _line_stream(spark, data_dir, "erp_fulfillment", FULFILLMENT)
-    orders.start_fulfillment_matching(ordered, planned, folder).awaitTermination()
-    return read_appended(spark, folder)
+    return _caught_up(spark, data_dir, "fulfillment_matches")
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest state of every changed order line."""
-    folder = scratch_folder(spark, "stream")
-    order_changes.start_order_state(_change_stream(spark, data_dir), folder).awaitTermination()
-    return TableStore(spark, folder).read(order_changes.STATE_TABLE)
+    return _caught_up(spark, data_dir, "order_state")
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track newly entered lines and their value per hour and channel."""
-    folder = scratch_folder(spark, "stream")
-    order_changes.start_hourly_intake(_change_stream(spark, data_dir), folder).awaitTermination()
-    return TableStore(spark, folder).read(order_changes.INTAKE_TABLE)
+    return _caught_up(spark, data_dir, "hourly_intake")
 
 
 def stream_daily_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the order value that is booked and reversed each day."""
-    folder, extracted = scratch_folder(spark, "stream"), read_table(spark, data_dir, "erp_orders")
-    order_changes.start_daily_bookings(_change_stream(spark, data_dir), extracted, folder).awaitTermination()
-    return TableStore(spark, folder).read(order_changes.BOOKINGS_TABLE)
+    return _caught_up(spark, data_dir, "daily_bookings")
