@@ -7,7 +7,7 @@ from tallyhouse.changes.feed import APPLIED, deciding_changes, never_changed
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordering import POSITION, Fold, fold_earlier, fold_later, sort_into_blocks
 from tallyhouse.operators.ranking import first_per_group
-from tallyhouse.plans.lines import typed_values
+from tallyhouse.plans.lines import CUSTOMER_MASTER, identified_rows
 from tallyhouse.plans.star import read_star
 from tallyhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMERS, DIM_CUSTOMER
 from tallyhouse.sources.scratch import materialize
@@ -19,7 +19,7 @@ _ID = ["sold_to_customer"]
 
 
 def _cleaned(rows: DataFrame) -> DataFrame:
-    return typed_values(rows).dropna(subset=_ID)
+    return identified_rows(rows, CUSTOMER_MASTER)
 
 
 def _master_rows(customers: DataFrame) -> DataFrame:

@@ -2,13 +2,10 @@
 
 These take and return Spark SQL text. They are applied to some thirty columns in nearly every job, and a
 ``selectExpr`` hands them all to the JVM at once, where Column objects would need a call per operator.
-"""
 
-# Every code point with the Unicode property White_Space.
-_SPACE_CODES = (
-    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
-)
-WHITE_SPACE = "".join(map(chr, _SPACE_CODES))
+Each reader tests its intermediate value twice in one condition. Spark then computes that value once, in a small
+generated method of its own, which the JVM compiles far better than one method for the whole row.
+"""
 
 # The ways in which spreadsheets and export tools spell a missing value.
 NULL_MARKERS = (
@@ -19,50 +16,51 @@ NULL_MARKERS = (
 # The days that a nanosecond timestamp can hold. Placeholders such as 9999-12-31 fall outside.
 FIRST_DAY, LAST_DAY = "1677-09-22", "2262-04-11"
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_DATE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _MISSING = ", ".join(f"'{marker}'" for marker in ("", *NULL_MARKERS))
+_PADDING = r"(?U)\A\s++|(?<!\s)\s++\z"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_DATE = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
 
 def trimmed(text: str) -> str:
-    """The text without surrounding Unicode white space.
-
-    Trimming by a set of characters is slow, so text that starts and ends in visible ASCII skips it.
-    """
-    ends_are_visible = " AND ".join(f"{end} >= '!' AND {end} < '~'" for end in (text, f"substr({text}, -1)"))
-    return f"if({ends_are_visible}, {text}, btrim({text}, '{WHITE_SPACE}'))"
+    """The text without surrounding Unicode white space. Text that starts and ends in visible ASCII skips the search."""
+    last_byte = f"substr(binary({text}), -1)"
+    ends_are_visible = f"{text} >= '!' AND {text} < '~' AND {last_byte} >= X'21' AND {last_byte} < X'7E'"
+    return f"if({ends_are_visible}, {text}, regexp_replace({text}, r'{_PADDING}', ''))"
 
 
 def unless_missing(text: str) -> str:
     """Null for empty text and for exact null markers, otherwise the text as it is."""
-    return f"if({text} IN ({_MISSING}), NULL, {text})"
+    return f"if({text} IS NULL OR {text} IN ({_MISSING}), NULL, {text})"
 
 
-def as_number(text: str) -> str:
-    """A decimal or scientific number. The pattern keeps out what a bare cast accepts, such as ``5d`` and ``NaN``."""
-    return f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS double), NULL)"
+def as_text(text: str) -> str:
+    """The trimmed text, unless it is then missing. Case and inner spacing stay."""
+    return unless_missing(trimmed(text))
 
 
-def if_finite(number: str) -> str:
-    """Null for a number that overflowed a double."""
-    return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
+def _if_spelled(text: str, pattern: str) -> str:
+    """The trimmed text if all of it matches the pattern."""
+    padded = rf"nullif(regexp_extract({text}, r'(?U)\A\s*+({pattern})\s*+\z'), '')"
+    return rf"if({text} RLIKE r'\A{pattern}\z', {text}, {padded})"
 
 
-def as_date(text: str) -> str:
-    """A real day spelled year-month-day. The pattern keeps out ``2023`` and ``2023-05-04 junk``."""
-    return f"if({text} RLIKE r'{_DATE}', try_cast({text} AS date), NULL)"
+def as_number(text: str) -> str:
+    """A finite decimal or scientific number. A bare cast would also accept ``5d`` and ``NaN``."""
+    number = f"try_cast({_if_spelled(text, _NUMBER)} AS double)"
+    return f"if({number} > double('-Infinity') AND {number} < double('Infinity'), {number}, NULL)"
 
 
-def if_in_calendar(date: str) -> str:
-    """Null for a placeholder date."""
-    return f"if({date} >= DATE'{FIRST_DAY}' AND {date} <= DATE'{LAST_DAY}', {date}, NULL)"
+def as_date(text: str) -> str:
+    """A real day spelled year-month-day. A bare cast would also accept ``2023`` and ``2023-05-04 junk``."""
+    day = f"try_cast({_if_spelled(text, _DATE)} AS date)"
+    return f"if({day} >= DATE'{FIRST_DAY}' AND {day} <= DATE'{LAST_DAY}', {day}, NULL)"
 
 
 def as_identifier(text: str) -> str:
     """A number cut toward zero to 64 bits. Plain integers never pass through a double, so they stay exact."""
-    number = f"try_cast({text} AS double)"
+    number = f"try_cast({_if_spelled(text, _NUMBER)} AS double)"
     return (
-        f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS bigint) "
-        f"WHEN {text} RLIKE r'{_NUMBER}' AND {number} < power(2, 63) THEN try_cast({number} AS bigint) END"
+        rf"CASE WHEN {text} RLIKE r'(?U)\A\s*+[+-]?[0-9]++\s*+\z' THEN try_cast({trimmed(text)} AS bigint) "
+        f"WHEN {number} < power(2, 63) THEN try_cast({number} AS bigint) END"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.hashing import fingerprint
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ranking import first_per_group, largest_first
-from tallyhouse.plans.lines import typed_values
+from tallyhouse.plans.lines import MATERIAL_MASTER, identified_rows
 from tallyhouse.sources.scratch import materialize
 
 _INPUTS = ("material_description", "brand")
@@ -25,7 +25,7 @@ def predict_product_category(materials: DataFrame) -> DataFrame:
     Each clue votes for the categories of the other materials that have it, and votes the louder the more they
     agree. A material's own id is left out of the counts, so a wrong entry cannot confirm itself.
     """
-    entries = typed_values(materials).select("material_id", *_INPUTS, "product_category").dropna(subset="material_id")
+    entries = identified_rows(materials, MATERIAL_MASTER).select("material_id", *_INPUTS, "product_category")
     rows = materialize(entries.distinct().withColumn("wording", fingerprint(_INPUTS)))
     clues = rows.select(*_ENTRY, "product_category", F.explode(_clues()).alias("clue"))
 

@@ -16,7 +16,7 @@ from tallyhouse.sources.scratch import materialize
 
 _OFFER = ["sold_to_customer", "material_id"]
 _MIN_DOCUMENTS = 3
-_MIN_CONFIDENCE = 0.02
+_MIN_CONFIDENCE = 0.05
 _BESTSELLERS = 100
 
 
@@ -52,7 +52,7 @@ def recommend_materials(orders: DataFrame, cutoff: date, count: int = 5) -> Data
     A material scores by how reliably it is ordered together with the customer's own materials, weighted by how
     often the customer orders those. Bestsellers fill the places that are left.
     """
-    history = orders.select(*_OFFER, "sales_document", "order_date").dropna().where(F.col("order_date") < cutoff)
+    history = materialize(orders.where(F.col("order_date") < cutoff).select(*_OFFER, "sales_document").dropna())
     purchases, rules = in_parallel(orders.sparkSession, lambda step: materialize(step(history)), (_purchases, _rules))
     votes = join_on(purchases, rules, ["material_id"]).select(
         "sold_to_customer",

@@ -1,52 +1,30 @@
 """Turn columns of raw text into clean, typed columns."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import parsing
+from tallyhouse.functions.parsing import unless_missing
 
 
-def _rewrite(rows: DataFrame, rules: Mapping[Callable[[str], str], Collection[str]]) -> DataFrame:
-    """One projection that applies each rule to its columns and keeps the order of all columns."""
-    projection = {column: f"`{column}`" for column in rows.columns}
-    for rule, columns in rules.items():
-        projection |= {column: f"{rule(projection[column])} AS `{column}`" for column in columns}
-    return rows.selectExpr(*projection.values()) if any(rules.values()) else rows
+def parse_columns(rows: DataFrame, readers: Mapping[str, Callable[[str], str]]) -> DataFrame:
+    """Replace the named columns with what their reader from ``functions.parsing`` makes of them."""
+    return rows.selectExpr(
+        *(f"{readers[name](f'`{name}`')} AS `{name}`" if name in readers else f"`{name}`" for name in rows.columns)
+    )
 
 
 def mark_missing(rows: DataFrame) -> DataFrame:
     """Replace empty text and exact null markers with null. Nothing is trimmed."""
-    texts = [column for column, data_type in rows.dtypes if data_type == "string"]
-    return _rewrite(rows, {parsing.unless_missing: texts})
-
-
-def parse_columns(
-    rows: DataFrame,
-    texts: Collection[str] = (),
-    dates: Collection[str] = (),
-    numbers: Collection[str] = (),
-    identifiers: Collection[str] = (),
-) -> DataFrame:
-    """Trim the named columns and read them by kind, with null for what is missing or unreadable.
-
-    Each step is a projection of its own, so its result is computed once however often the next step uses it.
-    """
-    rows = _rewrite(rows, {parsing.trimmed: [*texts, *dates, *numbers, *identifiers]})
-    readers = {
-        parsing.unless_missing: texts,
-        parsing.as_date: dates,
-        parsing.as_number: numbers,
-        parsing.as_identifier: identifiers,
-    }
-    return _rewrite(_rewrite(rows, readers), {parsing.if_in_calendar: dates, parsing.if_finite: numbers})
+    return parse_columns(rows, {name: unless_missing for name, data_type in rows.dtypes if data_type == "string"})
 
 
 def filter_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     """Keep the rows that meet a condition on parsed columns, without parsing them again.
 
-    Spark would move a plain ``where`` below the parsing and repeat the parsing for every mention of a column.
-    No file format can use such a filter, so it is kept in place as an ``explode`` of one element or none.
+    Spark would move a plain ``where`` below the parsing and repeat the parsing for every mention of a column,
+    although no file format can use such a filter. So this one is an ``explode`` of one element or none. The element
+    is never read, but because Spark takes it for nondeterministic, later filters stop here as well.
     """
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.spark_partition_id())))).drop("_kept")

@@ -34,11 +34,14 @@ def one_edit_links(texts: DataFrame, block: Sequence[str], text: str, node: str)
         .withColumn("stretch", F.xxhash64(*_pattern(block, text, "first", "last")))
     )
     shared = stretches.groupBy("stretch").count().where("count > 1").select("stretch")
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*_pattern(block, text, "place", "place"))), 256))
+    # Two hashes, over the parts in opposite orders, give 128 bits, which distinct patterns do not share by chance.
+    parts = _pattern(block, text, "place", "place")
+    digest = {"forward": F.xxhash64(*parts), "backward": F.xxhash64(*reversed(parts))}
     patterns = materialize(
         join_on(stretches, shared, ["stretch"], "left_semi")
         .withColumn("place", F.explode(F.sequence("first", "last")))
-        .select(digest.alias("pattern"), node)
+        .withColumns(digest)
+        .select(*digest, node)
     )
-    hubs = patterns.groupBy("pattern").agg(F.min(node).alias("hub"), F.count("*").alias("texts")).where("texts > 1")
-    return join_on(patterns, hubs, ["pattern"]).select(node, "hub")
+    hubs = patterns.groupBy(*digest).agg(F.min(node).alias("hub"), F.count("*").alias("texts")).where("texts > 1")
+    return join_on(patterns, hubs, list(digest)).select(node, "hub")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import date_key
 from tallyhouse.functions.hashing import fingerprint
 from tallyhouse.functions.measures import money_measures, shipping_days
-from tallyhouse.functions.parsing import unless_missing
+from tallyhouse.functions.parsing import as_date, as_identifier, as_number, as_text, unless_missing
 from tallyhouse.operators.cleaning import filter_parsed, mark_missing, parse_columns
 from tallyhouse.operators.dedup import distinct_versions
 from tallyhouse.operators.joins import join_on
@@ -33,6 +33,13 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.sources.extracts import Extracts
 
+_READERS = (
+    dict.fromkeys(JOINED_EXTRACTS, as_text)
+    | dict.fromkeys(DATE_COLUMNS, as_date)
+    | dict.fromkeys(NUMBER_COLUMNS, as_number)
+    | dict.fromkeys(LINE_KEY, as_identifier)
+)
+
 # Why a typed order row is dropped; the first reason that applies counts.
 INCOMPLETE = {
     "no_document": "sales_document IS NULL",
@@ -87,14 +94,8 @@ def typed_values(rows: DataFrame) -> DataFrame:
 
     What is missing or unreadable becomes null, except for the discount, which becomes 0.
     """
-    raw = [name for name, data_type in rows.dtypes if name in JOINED_EXTRACTS and data_type == "string"]
-    typed = parse_columns(
-        rows,
-        texts=[name for name in raw if name not in (*DATE_COLUMNS, *NUMBER_COLUMNS, *LINE_KEY)],
-        dates=[name for name in raw if name in DATE_COLUMNS],
-        numbers=[name for name in raw if name in NUMBER_COLUMNS],
-        identifiers=[name for name in raw if name in LINE_KEY],
-    )
+    raw = (name for name, data_type in rows.dtypes if name in _READERS and data_type == "string")
+    typed = parse_columns(rows, {name: _READERS[name] for name in raw})
     return typed.fillna({"discount_pct": 0.0}) if "discount_pct" in rows.columns else typed
 
 
@@ -123,6 +124,11 @@ def valid_orders(orders: DataFrame) -> DataFrame:
     return filter_parsed(typed_values(orders), kept)
 
 
+def identified_rows(rows: DataFrame, master: Master) -> DataFrame:
+    """The cleaned rows of a master, or of its changes, without those whose id is missing."""
+    return filter_parsed(typed_values(rows), F.col(master.id).isNotNull())
+
+
 def master_versions(extracts: Extracts, master: Master) -> DataFrame:
     """The distinct clean attributes of each raw id. A row without any has no version, just like a missed join."""
     rows = extracts.by_name()[master.table].select(master.id, *master.attributes)

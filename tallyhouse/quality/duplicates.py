@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import WHITE_SPACE
 from tallyhouse.functions.text import lower_ascii
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.near_match import one_edit_links
-from tallyhouse.plans.lines import typed_values
+from tallyhouse.plans.lines import CUSTOMER_MASTER, identified_rows
 from tallyhouse.sources.scratch import materialize
 
 _PLACE = ["customer_country", "customer_city"]
@@ -20,10 +19,10 @@ def duplicate_customer_groups(customers: DataFrame) -> DataFrame:
     Two ids are linked if they are in the same city and their names, apart from case and spacing, are at most one
     edit apart. A group is all that links connect, over chains of any length.
     """
-    name = F.regexp_replace(lower_ascii("customer_name"), f"[{WHITE_SPACE}]+", " ")
+    name = F.regexp_replace(lower_ascii("customer_name"), r"(?U)\s+", " ")
     firm = [*_PLACE, "name"]
-    rows = typed_values(customers).select(F.col("sold_to_customer").alias("node"), *_PLACE, name.alias("name"))
-    rows = rows.dropna(subset="node")
+    cleaned = identified_rows(customers, CUSTOMER_MASTER)
+    rows = materialize(cleaned.select(F.col("sold_to_customer").alias("node"), *_PLACE, name.alias("name")))
     # Equal names are linked through their first id, and only that one takes part in the search for near names.
     firms = materialize(rows.dropna().groupBy(*firm).agg(F.min("node").alias("first_id")))
     same_name = join_on(rows, firms, firm).select("node", "first_id")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import fingerprint
+from tallyhouse.functions.parsing import as_text
 from tallyhouse.functions.text import upper_ascii
 from tallyhouse.operators.cleaning import parse_columns
 from tallyhouse.operators.joins import join_on
@@ -40,8 +41,7 @@ def orphan_references(extracts: Extracts) -> DataFrame:
         .groupBy("master_name", "id")
         .agg(F.count_if(~F.col("in_master")).alias("order_rows"), F.bool_or("in_master").alias("in_master"))
     )
-    cleaned = parse_columns(spellings.withColumn("folded", F.col("id")), texts=["folded"])
-    ids = materialize(cleaned.withColumn("folded", upper_ascii("folded"))).dropna(subset="folded")
+    ids = materialize(spellings.withColumn("folded", upper_ascii(F.expr(as_text("id"))))).dropna(subset="folded")
     suggestions = ids.where("in_master").groupBy("master_name", "folded").agg(F.min("id").alias("suggested_id"))
     orphans = join_on(ids.where("NOT in_master"), suggestions, ["master_name", "folded"], "left")
     return orphans.select("master_name", F.col("id").alias("raw_id"), "order_rows", "suggested_id")
@@ -50,7 +50,7 @@ def orphan_references(extracts: Extracts) -> DataFrame:
 def unordered_masters(extracts: Extracts) -> DataFrame:
     """The customers and materials without a valid order line, with the number of their rejected order rows."""
     orders = typed_values(extracts.orders).withColumn("is_valid", rejection_reason().isNull())
-    masters = parse_columns(_master_ids(extracts), texts=["id"])
+    masters = parse_columns(_master_ids(extracts), {"id": as_text})
     ids = (
         _ordered_ids(orders, "is_valid")
         .unionByName(masters, allowMissingColumns=True)

@@ -62,8 +62,8 @@ def profile_extracts(extracts: Extracts) -> DataFrame:
         .agg(F.sum("rows").alias("rows"), total("rows", F.col("trimmed") != F.col("value")).alias("padded"))
     )
     name, present = F.col("column_name"), F.col("text").isNotNull()
-    no_date = name.isin(*DATE_COLUMNS) & F.expr(parsing.if_in_calendar(parsing.as_date("text"))).isNull()
-    no_number = name.isin(*NUMBER_COLUMNS) & F.expr(parsing.if_finite(parsing.as_number("text"))).isNull()
+    no_date = name.isin(*DATE_COLUMNS) & F.expr(parsing.as_date("text")).isNull()
+    no_number = name.isin(*NUMBER_COLUMNS) & F.expr(parsing.as_number("text")).isNull()
     most_frequent = F.min(F.when(present, F.struct(-F.col("rows"), "text")))
     profile = texts.groupBy(*_COLUMN).agg(
         total("rows").alias("row_count"),

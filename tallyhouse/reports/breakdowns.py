@@ -12,6 +12,13 @@ from tallyhouse.sources.scratch import materialize
 MATERIAL_NAME = ("material_description", "brand")
 MONTH = ("year", "month", "month_name")
 
+# The nine dimensions in threes that largely determine each other, or have few values between them.
+_FAMILIES = (
+    ("product_category", "brand", "material_description"),
+    ("customer_segment", "customer_country", "customer_city"),
+    ("distribution_channel", "sales_organization", "payment_terms"),
+)
+
 
 def revenue_by(lines: DataFrame, code: str) -> DataFrame:
     """Revenue for every value of a code, such as segment, channel, organization or payment terms, largest first."""
@@ -32,23 +39,32 @@ def top_materials(lines: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     return ranked.select("rank_no", *MATERIAL_NAME, "revenue")
 
 
-def totals_by_every_dimension(lines: DataFrame, *also_by: str) -> DataFrame:
-    """The sums of all metrics per ``dimension_name`` and ``dimension_value``, from one pass over the lines."""
-    pairs = ", ".join(f"'{label}', {column}" for label, column in DIMENSIONS.items())
-    stacked = f"stack({len(DIMENSIONS)}, {pairs}) AS (dimension_name, dimension_value)"
-    return (
-        lines.selectExpr(*also_by, *METRICS.values(), stacked)
-        .dropna(subset="dimension_value")
-        .groupBy(*also_by, "dimension_name", "dimension_value")
+def subtotals_by_every_dimension(lines: DataFrame, *also_by: str) -> DataFrame:
+    """Rows that add up to the sums of all metrics per ``dimension_name`` and ``dimension_value``.
+
+    A line is summed once per family of dimensions rather than once per dimension.
+    """
+    families = ", ".join(f"{number}, {', '.join(family)}" for number, family in enumerate(_FAMILIES))
+    grain = ["family", "first", "second", "third"]
+    subtotals = (
+        lines.selectExpr(*also_by, *METRICS.values(), f"stack({len(_FAMILIES)}, {families}) AS ({', '.join(grain)})")
+        .groupBy(*also_by, *grain)
         .agg(*(F.sum(column).alias(column) for column in METRICS.values()))
     )
+    label_of = {column: label for label, column in DIMENSIONS.items()}
+    labels = F.lit([[label_of[column] for column in family] for family in _FAMILIES])
+    values = subtotals.select("*", F.posexplode(F.array(*grain[1:])).alias("place", "dimension_value"))
+    named = values.withColumn("dimension_name", labels[F.col("family")][F.col("place")])
+    return named.dropna(subset="dimension_value").drop("place", *grain)
 
 
 def metric_by_dimension(lines: DataFrame) -> DataFrame:
     """Every metric by every dimension, ranked in full. Materials and cities are too many to rank in one task."""
-    totals = materialize(totals_by_every_dimension(lines))
+    dimension = ["dimension_name", "dimension_value"]
+    sums = (F.sum(column).alias(column) for column in METRICS.values())
+    totals = materialize(subtotals_by_every_dimension(lines).groupBy(*dimension).agg(*sums))
     labelled = totals.withColumnsRenamed({column: label for label, column in METRICS.items()})
-    values = labelled.unpivot(["dimension_name", "dimension_value"], list(METRICS), "metric_name", "metric_value")
+    values = labelled.unpivot(dimension, list(METRICS), "metric_name", "metric_value")
     group = ["metric_name", "dimension_name"]
     ranked = running_sums(values, group, largest_first("metric_value", "dimension_value"), rank_no=F.lit(1))
     return ranked.select(*group, "dimension_value", "metric_value", "rank_no")

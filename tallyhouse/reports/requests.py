@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import margin_pct
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ranking import RANK, largest_first, top_per_group
-from tallyhouse.reports.breakdowns import totals_by_every_dimension
+from tallyhouse.reports.breakdowns import subtotals_by_every_dimension
 from tallyhouse.reports.kpis import KPIS
 from tallyhouse.reports.selection import (
     DEFAULT_DIMENSION,
@@ -101,7 +101,7 @@ def request_breakdowns(view: DataFrame, requests: DataFrame) -> DataFrame:
     metric = F.coalesce(*(F.when(F.col("metric_name") == label, F.col(column)) for label, column in METRICS.items()))
     labels = ["metric_name", "dimension_name", "dimension_value"]
     totals = (
-        _matches(totals_by_every_dimension(view, *FILTER_COLUMNS), settings, "dimension_name")
+        _matches(subtotals_by_every_dimension(view, *FILTER_COLUMNS), settings, "dimension_name")
         .groupBy("request_id", "top_n", *labels)
         .agg(F.sum(metric).alias("metric_value"))
     )

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.parsing import as_identifier
 from tallyhouse.operators.cleaning import parse_columns
 from tallyhouse.schemas import EXTRACTS, LINE_KEY, require_columns
 from tallyhouse.session import in_parallel
@@ -91,7 +92,8 @@ def read_staging(spark: SparkSession, folder: str, line_breaks: bool = True) ->
     raw text, which keeps the leading zeros of codes.
     """
     extracts = Extracts(*read_csv_tables(spark, folder, EXTRACTS, line_breaks).values())
+    identifiers = dict.fromkeys(LINE_KEY, as_identifier)
     return extracts._replace(
-        orders=parse_columns(extracts.orders, identifiers=LINE_KEY),
-        fulfillment=parse_columns(extracts.fulfillment, identifiers=LINE_KEY),
+        orders=parse_columns(extracts.orders, identifiers),
+        fulfillment=parse_columns(extracts.fulfillment, identifiers),
     )

@@ -1,7 +1,6 @@
 """Parsing, measures, calendar and display. The corrupted text is made up for the tests."""
 
 import random
-import sys
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -16,7 +15,7 @@ from tallyhouse.functions.measures import money_measures
 from tallyhouse.operators.cleaning import parse_columns
 
 CASES = {
-    "texts": {
+    parsing.as_text: {
         "plain": "plain",
         "~": "~",
         " two  words\t\r\n": "two  words",
@@ -26,11 +25,11 @@ CASES = {
         "0042": "0042",
         "none": "none",
         " N/A ": None,
-        parsing.WHITE_SPACE: None,
+        " \t\n": None,
         "": None,
         None: None,
     },
-    "numbers": {
+    parsing.as_number: {
         ".05": 0.05,
         "+3": 3.0,
         "4.": 4.0,
@@ -38,7 +37,7 @@ CASES = {
         "-1E2": -100.0,
         **dict.fromkeys(["5d", "1,5", "10%", "NaN", "inf", "1e999", "0x10", ".", "1 2", "\N{FULLWIDTH DIGIT ONE}", ""]),
     },
-    "dates": {
+    parsing.as_date: {
         "2023-05-04": date(2023, 5, 4),
         "\t2023-5-4 ": date(2023, 5, 4),
         "2024-02-29": date(2024, 2, 29),
@@ -46,7 +45,7 @@ CASES = {
         "2262-04-11": date(2262, 4, 11),
         **dict.fromkeys(["1677-09-21", "9999-12-31", "0000-00-00", "2023-02-29", "2023", "04.05.2023", "2023-05-04 x"]),
     },
-    "identifiers": {
+    parsing.as_identifier: {
         "000010": 10,
         " 10.0": 10,
         "10.7": 10,
@@ -60,17 +59,18 @@ CASES = {
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@pytest.mark.parametrize("kind", CASES)
-def test_parsing(spark, configure, kind, ansi):
+@pytest.mark.parametrize("reader", CASES)
+def test_parsing(spark, configure, reader, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    rows = spark.createDataFrame(pa.table({"raw": list(CASES[kind]), "value": list(CASES[kind])}))
-    assert dict(parse_columns(rows, **{kind: ["value"]}).collect()) == CASES[kind]
+    rows = spark.createDataFrame(pa.table({"raw": list(CASES[reader]), "value": list(CASES[reader])}))
+    assert dict(parse_columns(rows, {"value": reader}).collect()) == CASES[reader]
 
 
-def test_white_space_is_that_of_unicode():
-    information_separators = set("\x1c\x1d\x1e\x1f")
-    spaces = {chr(code) for code in range(sys.maxunicode) if chr(code).isspace()}
-    assert set(parsing.WHITE_SPACE) == spaces - information_separators
+def test_exactly_the_white_space_of_unicode_is_trimmed(spark):
+    characters, information_separators = [chr(code) for code in range(0xD800)], set("\x1c\x1d\x1e\x1f")
+    rows = spark.createDataFrame(pa.table({"pad": characters})).selectExpr("pad", "concat(pad, 'x', pad) AS value")
+    trimmed = parse_columns(rows, {"value": parsing.as_text}).where("value = 'x'").collect()
+    assert {row.pad for row in trimmed} == set(filter(str.isspace, characters)) - information_separators
 
 
 def test_unit_cost_is_rounded_in_binary(spark):
