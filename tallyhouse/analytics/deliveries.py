@@ -1,10 +1,10 @@
 """Lead times and backlog."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.calendar import month_start
 from tallyhouse.operators.percentiles import histogram_percentiles
-from tallyhouse.operators.series import fill_gaps
 
 _LEAD_TIME_PERCENTS = {"p50_days": 50, "p90_days": 90, "p99_days": 99, "max_days": 100}
 
@@ -33,24 +33,18 @@ def lead_time_percentiles(lines: DataFrame) -> DataFrame:
 def open_order_backlog(lines: DataFrame) -> DataFrame:
     """Per plant and day, the lines that are ordered but not yet due, with their quantity and revenue.
 
-    A line is added on its order date and taken off on its delivery date, so a long lead time costs no more than a
-    short one. The running sums are decimals: what is taken off cancels exactly, and leaves no residue on later days.
+    No line is repeated for each of its days. Lines that are open for the same period are summed, the periods are
+    cut at the ends of months and summed again, and only those few pieces are spread over their days. Nothing is ever
+    subtracted, so a huge order leaves no rounding residue in the days after it.
     """
-    periods = (
-        lines.where(F.col("plant").isNotNull() & (F.col("requested_delivery_date") > F.col("order_date")))
-        .groupBy("plant", "order_date", "requested_delivery_date")
-        .agg(
-            F.count("*").alias("open_lines"),
-            F.sum("order_quantity").cast("decimal(38,12)").alias("open_quantity"),
-            F.sum("amount").cast("decimal(38,12)").alias("open_revenue"),
-        )
-    )
-    figures = ("open_lines", "open_quantity", "open_revenue")
-    moves = (
-        periods.selectExpr("*", "stack(2, order_date, true, requested_delivery_date, false) AS (full_date, opens)")
-        .groupBy("plant", "full_date")
-        .agg(*(F.sum(F.when(F.col("opens"), F.col(name)).otherwise(-F.col(name))).alias(name) for name in figures))
-    )
-    so_far = Window.partitionBy("plant").orderBy("full_date")
-    days = fill_gaps(moves, ["plant"], "full_date", "DAY").withColumns({name: F.sum(name).over(so_far) for name in figures})
-    return days.where("open_lines > 0").withColumns({name: F.col(name).cast("double") for name in figures[1:]})
+    figures = {"open_lines": F.lit(1), "open_quantity": F.col("order_quantity"), "open_revenue": F.col("amount")}
+
+    def summed(rows: DataFrame, **by: Column) -> DataFrame:
+        return rows.withColumns(by).groupBy("plant", *by).agg(*(F.sum(name).alias(name) for name in figures))
+
+    is_ever_open = F.col("plant").isNotNull() & (F.col("requested_delivery_date") > F.col("order_date"))
+    open_lines = lines.where(is_ever_open).withColumns(figures)
+    periods = summed(open_lines, first=F.col("order_date"), last=F.date_sub("requested_delivery_date", 1))
+    months = periods.withColumn("month", F.explode(F.sequence(month_start("first"), "last", F.expr("INTERVAL 1 MONTH"))))
+    pieces = summed(months, first=F.greatest("first", "month"), last=F.least("last", F.last_day("month")))
+    return summed(pieces, full_date=F.explode(F.sequence("first", "last")))

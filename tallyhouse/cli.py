@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.changes.incremental import load_order_changes
+from tallyhouse.plans.legacy import legacy_star
 from tallyhouse.plans.refresh import Rebuild
 from tallyhouse.plans.star import build_star, control_totals, load_star, write_csv_star
 from tallyhouse.plans.validation import InvalidStarError, validate_star
@@ -52,10 +53,14 @@ def _generate(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the star from the extracts, and show its control totals."""
-    if options.csv:
-        write_csv_star(build_star(_extracts(spark, options)), options.star)
-    else:
-        Rebuild(_extracts(spark, options), options.star, options.run_id, options.by_month).publish()
+    Rebuild(_extracts(spark, options), options.star, options.run_id, options.by_month).publish()
+    _deliver(control_totals(load_star(spark, options.star)))
+
+
+def _refresh_csv(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the star as CSV for other tools, and show its control totals."""
+    build = legacy_star if options.legacy_lookup else build_star
+    write_csv_star(build(_extracts(spark, options)), options.star)
     _deliver(control_totals(load_star(spark, options.star)))
 
 
@@ -100,6 +105,15 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     start_job(spark, options.name, options.data, options.folder, options.every).awaitTermination()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a folder's tables, and list the data folders that are no longer used."""
+    store = TableStore(spark, options.folder)
+    for name in [name for name, table in store.tables.items() if len(table.paths) > 1]:
+        store.compact(name)
+    store.publish()
+    print(*store.unused_folders(), sep="\n")
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     _deliver(all_queries()[options.name](spark, options.data), options.output)
@@ -120,6 +134,7 @@ def _parser() -> ArgumentParser:
 
     generate = command(_generate, "staging")
     refresh = command(_refresh, "extracts", "star")
+    refresh_csv = command(_refresh_csv, "extracts", "star")
     publish = command(_publish, "extracts", "star")
     load_changes = command(_load_changes, "changes", "extracts", "star")
     command(_validate, "star")
@@ -127,11 +142,12 @@ def _parser() -> ArgumentParser:
     export = command(_export, "star", "folder")
     command(_ingest, "files", "folder")
     stream = command(_stream, "data", "folder", names=list(JOBS))
+    command(_compact, "folder")
     query = command(_query, "data", names=list(all_queries()))
 
     for name, default in (("--lines", 15_000), ("--customers", 10), ("--materials", 8), ("--seed", 42)):
         generate.add_argument(name, type=int, default=default)
-    for reader in (refresh, publish, load_changes):
+    for reader in (refresh, refresh_csv, publish, load_changes):
         reader.add_argument(
             "--source-format",
             choices=("csv", "single-line-csv", "parquet"),
@@ -141,7 +157,7 @@ def _parser() -> ArgumentParser:
     for rebuild in (refresh, publish):
         rebuild.add_argument("--run-id", help="repeat the id of a stopped run to continue it")
         rebuild.add_argument("--by-month", action="store_true", help="give each month of the fact its own files")
-    refresh.add_argument("--csv", action="store_true", help="write the star as CSV, for other tools")
+    refresh_csv.add_argument("--legacy-lookup", action="store_true", help="find keys by bare id, multiplying lines")
     for filtered in (report, export):
         for name in Selection._fields:
             filtered.add_argument(

@@ -18,6 +18,7 @@ _OFFER = ["sold_to_customer", "material_id"]
 _MIN_DOCUMENTS = 3
 _MIN_CONFIDENCE = 0.05
 _BESTSELLERS = 100
+_PLACES_PER_ROW = 10_000
 
 
 def _rules(orders: DataFrame) -> DataFrame:
@@ -42,7 +43,10 @@ def _bestseller_offers(purchases: DataFrame, count: int) -> DataFrame:
     near_top = F.count_if(F.col("place") <= _BESTSELLERS) + count
     reach = F.when(near_top <= _BESTSELLERS, near_top).otherwise(F.count("*") + count)
     customers = join_on(purchases, places, ["material_id"]).groupBy("sold_to_customer").agg(reach.alias("reach"))
-    offers = customers.select("sold_to_customer", F.explode(F.sequence(F.lit(1), "reach")).alias("place"))
+    # A customer that has nearly everything reaches far down the list, so its places are spread over many tasks.
+    stretches = customers.withColumn("first", F.explode(F.sequence(F.lit(1), "reach", F.lit(_PLACES_PER_ROW))))
+    place = F.explode(F.sequence("first", F.least("reach", F.col("first") + _PLACES_PER_ROW - 1)))
+    offers = stretches.repartition("sold_to_customer", "first").select("sold_to_customer", place.alias("place"))
     return join_on(offers, places, ["place"]).select(*_OFFER, (-F.col("place")).cast("double").alias("fallback"))
 
 

@@ -5,18 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.hashing import fingerprint
+from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ranking import first_per_group
 
+_VERSION = "_version"
+
 
 def distinct_versions(rows: DataFrame, key: Sequence[str], compared: Sequence[str] | None = None) -> DataFrame:
     """One row for each version of a key. Versions differ in ``compared``, by default in any other column.
 
-    ``distinct`` would carry every column through the shuffle, or through a stream's state. Here the compared
-    columns travel as one fingerprint, and Spark prunes the others down to those that the caller goes on to use.
-    Copies collapse before the shuffle, and the versions of a hot key spread over all tasks.
+    ``distinct`` would carry every column through the shuffle. Here the compared columns travel as one fingerprint,
+    and Spark prunes the others down to those that the caller goes on to use. Copies collapse before the shuffle,
+    and the versions of a hot key spread over all tasks.
     """
     compared = [column for column in rows.columns if column not in key] if compared is None else compared
-    versioned, identity = rows.withColumn("_version", fingerprint(compared)), [*key, "_version"]
-    # Taking each group's first row moves whole rows, and is faster than dropDuplicates, but streams cannot do it.
-    distinct = versioned.dropDuplicates(identity) if rows.isStreaming else first_per_group(versioned, identity, key)
-    return distinct.drop("_version")
+    return first_per_group(rows.withColumn(_VERSION, fingerprint(compared)), [*key, _VERSION], key).drop(_VERSION)
+
+
+def new_versions(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that differ from every ``known`` row of their key."""
+    version = fingerprint(rows.columns).alias(_VERSION)
+    return join_on(rows.select("*", version), known.select(*key, version), [*key, _VERSION], "left_anti").drop(_VERSION)

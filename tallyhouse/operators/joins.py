@@ -1,10 +1,14 @@
-"""The equi-join used wherever a key may be null or hot."""
+"""Joins for keys that may be null or hot, and for few keys against a large table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+_BROADCAST_KEYS = 200_000
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null, and keep the left side's copy of them.
@@ -16,3 +20,21 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     renamed = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def narrowing_to(keys: DataFrame) -> Narrowing:
+    """A filter that keeps all rows with one of the numeric ``keys``, and drops others where that takes no shuffle.
+
+    The range of the first column reaches the scan, which skips the files outside it. If the keys are counted to be
+    few, they are broadcast as well.
+    """
+    leading = keys.columns[0]
+    count, least, greatest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        in_range = rows.where(F.col(leading).between(F.lit(least), F.lit(greatest)))
+        if count > _BROADCAST_KEYS:
+            return in_range
+        return join_on(in_range, F.broadcast(keys), keys.columns, "left_semi")
+
+    return narrow

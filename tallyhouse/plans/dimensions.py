@@ -87,6 +87,11 @@ def date_dimension(orders: DataFrame) -> DataFrame:
     return days.select(date_key("full_date").alias("date_key"), "*").withColumns(calendar_attributes("full_date"))
 
 
+def build_dimension(extracts: Extracts, dimension: Dimension) -> DataFrame:
+    """The customer or the product dimension on its own."""
+    return number_members(members_of(extracts, dimension), dimension)
+
+
 def build_dimensions(members: Members) -> dict[str, DataFrame]:
     """The three dimensions by table name, with keys numbered afresh."""
     dates = members["dim_date"]

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_on
-from tallyhouse.plans.dimensions import CUSTOMER, KEYED_DIMENSIONS, PRODUCT, Members
+from tallyhouse.plans.dimensions import CUSTOMER, KEYED_DIMENSIONS, PRODUCT, Members, build_dimensions, find_members
 from tallyhouse.plans.fact import as_fact
+from tallyhouse.plans.lines import clean_lines
+from tallyhouse.plans.star import Star
+from tallyhouse.sources.extracts import Extracts
 
 
 def fanout_fact(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -23,6 +26,12 @@ def fanout_fact(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     return as_fact(lines)
 
 
+def legacy_star(extracts: Extracts) -> Star:
+    """The star with the legacy fact, on which every report shows its legacy figures."""
+    dimensions = build_dimensions(find_members(extracts))
+    return Star(**dimensions, fact_sales=fanout_fact(clean_lines(extracts), dimensions))
+
+
 def fanout_overstatement(lines: DataFrame, members: Members) -> DataFrame:
     """Rows and revenue per month, true and as the legacy lookup has them. The copies are counted, not made."""
     weighted = lines.withColumn("copies", F.lit(1))

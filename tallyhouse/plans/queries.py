@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import dimensions, legacy, lines, refresh, star, validation, view
-from tallyhouse.plans.dimensions import CUSTOMER, PRODUCT
 from tallyhouse.schemas import FACT_LINE_KEY
-from tallyhouse.sources.extracts import read_extracts, read_orders, write_staging
+from tallyhouse.sources.extracts import read_extracts, read_orders, read_table, write_staging
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import publish_table
 
@@ -29,7 +28,7 @@ def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed order rows that are complete and in range, before copies are removed."""
-    return lines.valid_orders(read_orders(spark, data_dir))
+    return lines.valid_orders(read_table(spark, data_dir, "erp_orders"))
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +38,12 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, by sales organization and channel."""
-    return dimensions.number_members(dimensions.members_of(read_extracts(spark, data_dir), CUSTOMER), CUSTOMER)
+    return dimensions.build_dimension(read_extracts(spark, data_dir, spread=False), dimensions.CUSTOMER)
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, from the materials that were ordered."""
-    return dimensions.number_members(dimensions.members_of(read_extracts(spark, data_dir), PRODUCT), PRODUCT)
+    return dimensions.build_dimension(read_extracts(spark, data_dir, spread=False), dimensions.PRODUCT)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +78,7 @@ def sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy fact, in which key lookups by bare id multiply the lines."""
-    extracts = read_extracts(spark, data_dir)
-    keyed = dimensions.build_dimensions(dimensions.find_members(extracts))
-    return legacy.fanout_fact(lines.clean_lines(extracts), keyed)
+    return legacy.legacy_star(read_extracts(spark, data_dir)).fact_sales
 
 
 def fanout_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:

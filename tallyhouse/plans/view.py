@@ -25,6 +25,12 @@ def sales_view(star: Star, needed: Collection[str] | None = None) -> DataFrame:
     return view
 
 
+def register_views(star: Star) -> None:
+    """Make the four tables and ``sales_view`` available to ``spark.sql`` in this session."""
+    for name, table in (star.by_name() | {"sales_view": sales_view(star)}).items():
+        table.createOrReplaceTempView(name)
+
+
 def view_of_lines(lines: DataFrame) -> DataFrame:
     """Clean lines under the column names of ``sales_view``, to report on extracts without building a star."""
     renamed = lines.withColumnsRenamed(BUSINESS_NAMES | {"order_date": "full_date"})

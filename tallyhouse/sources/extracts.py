@@ -11,8 +11,8 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import read_csv_tables, write_csv_tables
 
-# Below this size a Parquet table is scanned by one or two tasks, although it may hold a million rows.
-_SMALL_TABLE_BYTES = 32 * 2**20
+# Below this size a Parquet table is scanned by very few tasks, although it may hold a million rows.
+_SMALL_TABLE_BYTES = 16 * 2**20
 _SMALL_TABLE_TASKS = 32
 
 
@@ -48,15 +48,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_if_small(lines: DataFrame, path: str) -> DataFrame:
-    """Spread a small table of order lines over the cores, since cleaning costs far more than scanning.
-
-    It is spread by line, which the later steps can use without shuffling again. Large tables stay as they are.
-    """
-    spark = lines.sparkSession
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Spread the rows of a small table evenly over the cores, since cleaning costs far more than scanning."""
+    spark = rows.sparkSession
     if not files.is_smaller_than(spark, path, _SMALL_TABLE_BYTES):
-        return lines
-    return lines.repartition(min(spark.sparkContext.defaultParallelism, _SMALL_TABLE_TASKS), *LINE_KEY)
+        return rows
+    return rows.repartition(min(spark.sparkContext.defaultParallelism, _SMALL_TABLE_TASKS))
 
 
 def read_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,14 +51,17 @@ class TableStore:
             raise FileNotFoundError(f"no table {name} in {self.folder}")
         return self._scan(self.tables[name], self.tables[name].paths)
 
-    def write(self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), split_by: str | None = None) -> None:
-        """Create or replace a table. Each value of the SQL expression ``split_by`` gets files of its own."""
-        table = StoredTable(rows.schema.jsonValue(), list(sort_by), split_by, paths=[])
-        self.tables[name] = self._extended(name, table, rows)
+    def write(self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), split_by: str | None = None) -> DataFrame:
+        """Create or replace a table, and return it. Each value of the SQL text ``split_by`` gets files of its own."""
+        return self._extend(name, StoredTable(rows.schema.jsonValue(), list(sort_by), split_by, paths=[]), rows)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without touching its files."""
-        self.tables[name] = self._extended(name, self.tables[name], rows)
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without touching its files, and return them as stored."""
+        return self._extend(name, self.tables[name], rows)
+
+    def compact(self, name: str) -> None:
+        """Write a table anew, to merge the small files that many appends and upserts leave."""
+        self._extend(name, replace(self.tables[name], paths=[]), self.read(name))
 
     def replace_rows(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the rows that match one of ``keys`` in all its columns, and add ``rows``.
@@ -72,7 +75,7 @@ class TableStore:
         touched = _below_data(path for (path,) in holders.collect())
         neighbours = join_on(self._scan(table, touched), keys, keys.columns, "left_anti")
         untouched = replace(table, paths=sorted(_below_data(stored.inputFiles()) - touched))
-        self.tables[name] = self._extended(name, untouched, neighbours.union(rows.select(*stored.columns)))
+        self._extend(name, untouched, neighbours.union(rows.select(*stored.columns)))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows in place of those with their key. A new table is sorted by the key, to keep later changes local."""
@@ -100,8 +103,8 @@ class TableStore:
         reader = self.spark.read.schema(StructType.fromJson(table.schema)).option("recursiveFileLookup", True)
         return reader.parquet(*(files.join(self._data, path) for path in paths))
 
-    def _extended(self, name: str, table: StoredTable, rows: DataFrame) -> StoredTable:
-        """The table with one more folder, to which the rows are written in its layout."""
+    def _extend(self, name: str, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """Write rows to a new folder in the table's layout, let the name stand for both, and return the rows."""
         path = f"{name}-{uuid4().hex}"
         rows = rows.select(*StructType.fromJson(table.schema).names)
         if table.split_by:
@@ -110,7 +113,8 @@ class TableStore:
         else:
             writer = (rows.orderBy(*table.sort_by) if table.sort_by else rows).write
         writer.parquet(files.join(self._data, path))
-        return replace(table, paths=[*table.paths, path])
+        self.tables[name] = replace(table, paths=[*table.paths, path])
+        return self._scan(table, [path])
 
 
 def _below_data(uris: Iterable[str]) -> set[str]:
@@ -120,6 +124,6 @@ def _below_data(uris: Iterable[str]) -> set[str]:
 def publish_table(rows: DataFrame, folder: str, name: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Create or replace one table of a folder, and return it as stored."""
     store = TableStore(rows.sparkSession, folder)
-    store.write(name, rows, sort_by)
+    stored = store.write(name, rows, sort_by)
     store.publish()
-    return store.read(name)
+    return stored

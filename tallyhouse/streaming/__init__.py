@@ -1,5 +1,5 @@
 """Structured Streaming jobs over arriving order rows, fulfillment rows and order changes.
 
 Their results do not depend on the order of arrival, the split into batches or restarts. Copies and corrections
-may come any time later, so no job sets a watermark, and their state is kept compact and on disk instead.
+may come any time later, so no job sets a watermark, and what a job has to remember is kept compact and on disk.
 """

@@ -4,10 +4,12 @@ A job keeps its checkpoint and its tables in one folder, which must be on storag
 Starting it again with the same folder continues where it stopped.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import ddl
 from tallyhouse.sources import files
@@ -16,8 +18,7 @@ from tallyhouse.sources.store import TableStore
 
 RESULT_TABLE = "result"
 
-# Stateful streams run without adaptive execution. The size of a batch is what limits the work of a hot key's task.
-BYTES_PER_BATCH = 2 * 2**30
+BatchStep = Callable[[TableStore, DataFrame], None]
 
 # Used unless the session says otherwise: state that never expires does not belong on the heap.
 _STATE_SETTINGS = {
@@ -27,64 +28,74 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 
 def read_stream(
-    spark: SparkSession, path: str, columns: Mapping[str, str], bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, path: str, columns: Mapping[str, str], bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, or the single file at ``path``, as a stream with a declared schema."""
+    """The Parquet files that arrive in a folder, or a single such file, as a stream with a declared schema."""
     files.require_paths(spark, [path])
-    parent, _, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(ddl(columns))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # Spark refuses the path of a single file, but accepts a pattern that matches it.
-    pattern = f"{parent or '.'}/{{{name}}}"
-    return spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    parent, separator, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` interval, or without one catch up with what has arrived and stop."""
+def start_batches(rows: DataFrame, folder: str, step: BatchStep, every: str | None = None) -> StreamingQuery:
+    """Hand each batch to ``step``, and publish what it does to the folder's tables in one release.
+
+    A batch is replayed if the job stops right after publishing it, so ``step`` has to be harmless when repeated.
+    A batch starts ``every`` interval. Without one, the job catches up with what has arrived and then stops.
+    """
+
+    def publish_batch(batch: DataFrame, _batch_id: int) -> None:
+        store = TableStore(rows.sparkSession, folder)
+        step(store, batch)
+        store.publish()
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(publish_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        # A stream copies the session's settings when it starts, so the session can have its own back afterwards.
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        return writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
 
 
-def start_appending(rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table, whose commit log shows readers each batch exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", files.join(folder, RESULT_TABLE))
-    return _start(rows.sparkSession, writer, folder, every)
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so the session gets its own back afterwards."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
-def start_updating(
-    updates: DataFrame, folder: str, apply: Callable[[TableStore, DataFrame], None], every: str | None = None
-) -> StreamingQuery:
-    """Hand the rows that each batch of an aggregation changes to ``apply``, and publish its work in one step.
+def start_updating(totals: DataFrame, folder: str, step: BatchStep, every: str | None = None) -> StreamingQuery:
+    """Like ``start_batches`` for a streaming aggregation: ``step`` gets the groups that a batch has changed.
 
-    The rows hold totals, not increments, so a batch that is replayed after a stop does no harm.
+    They hold totals, not increments, so applying them twice does no harm.
     """
+    spark = totals.sparkSession
 
-    def publish_batch(batch: DataFrame, _batch_id: int) -> None:
-        store = TableStore(updates.sparkSession, folder)
+    def step_on_copy(store: TableStore, batch: DataFrame) -> None:
         # The copy runs the stateful plan exactly once, and gives what follows adaptive execution and true sizes.
-        with materialized(batch, updates.sparkSession) as rows:
-            apply(store, rows)
-        store.publish()
+        with materialized(batch, spark) as rows:
+            step(store, rows)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(publish_batch)
-    return _start(updates.sparkSession, writer, folder, every)
+    with _state_on_disk(spark):
+        return start_batches(totals, folder, step_on_copy, every)
 
 
-def start_upserting(updates: DataFrame, folder: str, key: Sequence[str], every: str | None = None) -> StreamingQuery:
+def start_upserting(totals: DataFrame, folder: str, key: Sequence[str], every: str | None = None) -> StreamingQuery:
     """Keep a stored table equal to a streaming aggregation by ``key``."""
-    return start_updating(updates, folder, lambda store, batch: store.upsert(RESULT_TABLE, batch, key), every)
+    return start_updating(totals, folder, lambda store, batch: store.upsert(RESULT_TABLE, batch, key), every)
 
 
 def read_result(spark: SparkSession, folder: str) -> DataFrame:
-    """A job's table as of its last finished batch, whether the job appends or updates."""
-    store = TableStore(spark, folder)
-    return store.read(RESULT_TABLE) if store.release else spark.read.parquet(files.join(folder, RESULT_TABLE))
+    """A job's table as of its last finished batch."""
+    return TableStore(spark, folder).read(RESULT_TABLE)

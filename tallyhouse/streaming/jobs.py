@@ -10,6 +10,9 @@ from tallyhouse.sources.extracts import Extracts, read_table, spread_if_small, t
 from tallyhouse.streaming import order_changes, orders
 from tallyhouse.streaming.io import read_stream
 
+# The change jobs are stateful and so run without adaptive execution. Small batches limit a hot key's task instead.
+_CHANGE_BYTES_PER_BATCH = 2 * 2**30
+
 
 def _line_stream(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     return spread_if_small(read_stream(spark, path, columns), path)
@@ -24,7 +27,7 @@ def _fulfillment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, "erp_order_changes"), ORDER_CHANGES)
+    return read_stream(spark, table_path(data_dir, "erp_order_changes"), ORDER_CHANGES, _CHANGE_BYTES_PER_BATCH)
 
 
 def _extracts_with_order_stream(spark: SparkSession, data_dir: str) -> Extracts:

@@ -8,7 +8,7 @@ from tallyhouse.changes.feed import APPLIED, is_delete
 from tallyhouse.functions.calendar import day_of, hour_start
 from tallyhouse.functions.measures import money_measures
 from tallyhouse.operators.dedup import distinct_versions
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_on, narrowing_to
 from tallyhouse.plans.lines import rejection_reason, typed_values, valid_orders
 from tallyhouse.schemas import LINE_KEY, ORDERS
 from tallyhouse.sources.store import TableStore
@@ -87,13 +87,13 @@ def start_daily_bookings(
         )
     )
 
-    def apply(store: TableStore, batch: DataFrame) -> None:
-        affected = batch
+    def step(store: TableStore, batch: DataFrame) -> None:
+        nearby, affected = narrowing_to(batch.select(*LINE_KEY)), batch
         if _LEDGER_TABLE in store.tables:
-            same_lines = join_on(store.read(_LEDGER_TABLE), batch.select(*LINE_KEY), LINE_KEY, "left_semi")
+            same_lines = join_on(nearby(store.read(_LEDGER_TABLE)), batch.select(*LINE_KEY), LINE_KEY, "left_semi")
             other_days = join_on(same_lines, batch.select(*_LINE_DAY), _LINE_DAY, "left_anti")
             affected = other_days.drop("opening").unionByName(batch)
-        store.upsert(_LEDGER_TABLE, _with_opening_values(affected, orders), _LINE_DAY)
+        store.upsert(_LEDGER_TABLE, _with_opening_values(affected, nearby(orders)), _LINE_DAY)
         entries = join_on(store.read(_LEDGER_TABLE), affected.select("change_date").distinct(), ["change_date"])
         days = entries.groupBy("change_date").agg(
             F.sum("change_count").alias("change_count"),
@@ -102,4 +102,4 @@ def start_daily_bookings(
         )
         store.upsert(RESULT_TABLE, days, ["change_date"])
 
-    return start_updating(line_days, folder, apply, every)
+    return start_updating(line_days, folder, step, every)

@@ -1,37 +1,72 @@
-"""Jobs on a stream of order rows."""
+"""Jobs on a stream of order rows.
+
+These have to remember every line there ever was. Spark's stateful operators would do that without adaptive
+execution and without merging copies first, so one hot customer or line would stall a task, and they would shuffle
+the whole fulfillment extract for every batch. Instead each batch runs the batch plan, against only the stored rows
+near its own lines, and adds what the stored tables lack. A replayed batch finds nothing to add.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.calendar import period_label
+from tallyhouse.functions.hashing import fingerprint
 from tallyhouse.functions.measures import shipping_days
+from tallyhouse.operators.dedup import new_versions
+from tallyhouse.operators.joins import Narrowing, join_on, narrowing_to
 from tallyhouse.plans.lines import clean_lines, typed_values, valid_orders
 from tallyhouse.plans.view import view_of_lines
 from tallyhouse.reports.selection import Selection
-from tallyhouse.schemas import FULFILLMENT, LINE_KEY
+from tallyhouse.schemas import FULFILLMENT, JOINED_EXTRACTS, LINE_KEY, ORDERS
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.streaming.io import start_appending, start_upserting
+from tallyhouse.sources.store import TableStore
+from tallyhouse.streaming.io import RESULT_TABLE, start_batches
+
+_TREND_SUMS = {"revenue": "amount", "profit": "profit", "discount_amount": "discount_amount"}
+
+
+def _append_new(store: TableStore, name: str, rows: DataFrame, nearby: Narrowing) -> DataFrame:
+    """Append those of the distinct rows that a table of lines lacks, and return them."""
+    if name not in store.tables:
+        return store.write(name, rows)
+    return store.append(name, new_versions(rows, nearby(store.read(name)), LINE_KEY))
+
+
+def _clean_batch(extracts: Extracts, orders: DataFrame, nearby: Narrowing) -> DataFrame:
+    return clean_lines(extracts._replace(orders=orders, fulfillment=nearby(extracts.fulfillment)))
 
 
 def start_clean_lines(extracts: Extracts, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append each distinct clean line once. The orders of ``extracts`` are a stream and the rest is static.
+    """Append each distinct clean line once. The orders of ``extracts`` are a stream and the rest is static."""
 
-    This is the plan of the batch job. Its state is three numbers per line: document, item and a fingerprint.
-    """
-    return start_appending(clean_lines(extracts), folder, every)
+    def step(store: TableStore, batch: DataFrame) -> None:
+        nearby = narrowing_to(batch.select(*LINE_KEY))
+        _append_new(store, RESULT_TABLE, _clean_batch(extracts, batch, nearby), nearby)
+
+    return start_batches(extracts.checked().orders, folder, step, every)
 
 
 def start_monthly_trend(extracts: Extracts, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep lines, revenue, profit and discounts per month current, under the default selection of the reports."""
-    lines = Selection().apply(view_of_lines(clean_lines(extracts)))
-    months = lines.groupBy("year", "month", period_label().alias("period")).agg(
-        F.count("*").alias("line_count"),
-        F.sum("amount").alias("revenue"),
-        F.sum("profit").alias("profit"),
-        F.sum("discount_amount").alias("discount_amount"),
-    )
-    return start_upserting(months, folder, ["year", "month"], every)
+    """Keep lines, revenue, profit and discounts per month current, under the default selection of the reports.
+
+    A narrow ledger of the counted lines is published together with the totals, so that no line is added twice.
+    """
+    month = ["year", "month", "period"]
+
+    def step(store: TableStore, batch: DataFrame) -> None:
+        nearby = narrowing_to(batch.select(*LINE_KEY))
+        lines = _clean_batch(extracts, batch, nearby).withColumn("content", fingerprint(JOINED_EXTRACTS))
+        selected = Selection().apply(view_of_lines(lines)).withColumnRenamed("sales_id", "sales_document")
+        entries = selected.withColumn("period", period_label()).select(*LINE_KEY, "content", *month, *_TREND_SUMS.values())
+        added = _append_new(store, "counted_lines", entries, nearby)
+        parts = added.select(*month, F.lit(1), *_TREND_SUMS.values()).toDF(*month, "line_count", *_TREND_SUMS)
+        if RESULT_TABLE in store.tables:
+            parts = parts.unionByName(store.read(RESULT_TABLE))
+        sums = (F.sum(name).alias(name) for name in ("line_count", *_TREND_SUMS))
+        store.write(RESULT_TABLE, parts.groupBy(*month).agg(*sums))
+
+    return start_batches(extracts.checked().orders, folder, step, every)
 
 
 def start_fulfillment_matching(
@@ -39,9 +74,18 @@ def start_fulfillment_matching(
 ) -> StreamingQuery:
     """Append each distinct match of a valid order row and a fulfillment row of its line, whichever comes first.
 
-    Both streams lose their copies before the join, so copies neither enter its state nor multiply each other.
+    The distinct rows of both streams are stored, to wait for partners however long those take.
     """
-    ordered = valid_orders(orders).select(*LINE_KEY, "order_date", "material_id", "order_quantity").dropDuplicates()
-    planned = typed_values(fulfillment.select(*FULFILLMENT)).dropDuplicates()
-    matches = ordered.join(planned, list(LINE_KEY)).withColumn("shipping_days", shipping_days())
-    return start_appending(matches, folder, every)
+
+    def step(store: TableStore, batch: DataFrame) -> None:
+        nearby = narrowing_to(batch.select(*LINE_KEY))
+        ordered = valid_orders(batch.where("is_order")).select(*LINE_KEY, "order_date", "material_id", "order_quantity")
+        planned = typed_values(batch.where("NOT is_order").select(*FULFILLMENT))
+        _append_new(store, "ordered", ordered.distinct(), nearby)
+        _append_new(store, "planned", planned.distinct(), nearby)
+        matches = join_on(nearby(store.read("ordered")), nearby(store.read("planned")), LINE_KEY)
+        _append_new(store, RESULT_TABLE, matches.withColumn("shipping_days", shipping_days()), nearby)
+
+    marked_orders = orders.select(*ORDERS, F.lit(True).alias("is_order"))
+    marked_fulfillment = fulfillment.select(*FULFILLMENT, F.lit(False).alias("is_order"))
+    return start_batches(marked_orders.unionByName(marked_fulfillment, allowMissingColumns=True), folder, step, every)

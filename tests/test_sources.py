@@ -112,6 +112,14 @@ class TestTableStore:
         assert len(before & set(store.read("t").inputFiles())) == 3
         assert values(store.read("t"), "state") == {"old": 39, "new": 2}
 
+    def test_compaction_keeps_the_rows(self, spark, folder):
+        store = TableStore(spark, folder)
+        assert store.append("t", store.read("t").where("id = 3")).count() == 1
+        before = values(store.read("t"))
+        store.compact("t")
+        assert values(store.read("t")) == before
+        assert len(store.unused_folders()) == 2
+
     def test_all_rows_can_be_removed(self, spark, folder):
         store = TableStore(spark, folder)
         store.replace_rows("t", spark.range(40), store.read("t").limit(0))

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyhouse.schemas import ORDERS
 from tallyhouse.streaming import io
 from tallyhouse.streaming.jobs import start_job
-from tests.support import arrow_table, assert_same_rows, defined_result, values
+from tests.support import arrow_table, assert_same_rows, defined_result, executed_plan, values
 
 # Per job, its definition and the tables that it reads as streams.
 CASES = {
@@ -37,6 +38,10 @@ def run_with_restarts(spark, job, source, folder):
         for name, rows in arriving.items():
             pq.write_table(rows[delivery::DELIVERIES], data / name / f"{delivery}.parquet")
         start_job(spark, job, str(data), output).awaitTermination()
+        if delivery == 1:
+            # As if the job had stopped after publishing this batch but before recording it.
+            for record in folder.glob("output/checkpoint/commits/*1*"):
+                record.unlink()
     assert len(list(folder.glob("output/checkpoint/commits/[0-9]*"))) == DELIVERIES
     return io.read_result(spark, output).toArrow()
 
@@ -52,6 +57,17 @@ def test_arrival_order_batches_and_restarts_do_not_matter(job, results, odd_data
     assert_same_rows(results[job].result(), defined_result(CASES[job][0], odd_data))
 
 
+def test_batches_of_order_rows_run_with_adaptive_execution(spark, odd_data, tmp_path):
+    plans = []
+
+    def step(_store, batch):
+        plans.append(executed_plan(batch.groupBy("material_id").count()))
+
+    orders = io.read_stream(spark, str(odd_data / "erp_orders.parquet"), ORDERS)
+    io.start_batches(orders, str(tmp_path), step).awaitTermination()
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_a_batch_that_was_published_but_not_committed_is_not_doubled(spark, tmp_path):
     inbox, folder, columns = tmp_path / "inbox", str(tmp_path / "job"), {"key": "string"}
     inbox.mkdir()

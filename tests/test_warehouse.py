@@ -15,7 +15,7 @@ from tallyhouse.plans.lines import clean_lines
 from tallyhouse.plans.refresh import Rebuild, refresh_star
 from tallyhouse.plans.star import control_totals, load_star
 from tallyhouse.plans.validation import InvalidStarError, validate_star
-from tallyhouse.plans.view import sales_view
+from tallyhouse.plans.view import register_views, sales_view
 from tallyhouse.sources.extracts import write_staging
 from tallyhouse.sources.store import TableStore, publish_table
 from tests.support import extracts, four_lines, order, table, values
@@ -89,6 +89,11 @@ def test_the_view_keeps_unmatched_rows_and_joins_only_what_is_needed(star):
     assert "customer_name" not in view.columns and "year" not in view.columns
 
 
+def test_the_star_can_be_queried_in_sql(spark, star):
+    register_views(star)
+    assert spark.sql("SELECT sum(amount) FROM sales_view WHERE product_category = 'Tools'").first() == (321,)
+
+
 def test_validation_reports_every_failure(star):
     spoiled = {"date_key": F.lit(None).cast("int"), "unit_price": F.lit(float("nan"))}
     broken = star._replace(
