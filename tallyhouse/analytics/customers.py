@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start
-from tallyhouse.functions.measures import comparable
-from tallyhouse.operators.joins import join_on
+from tallyhouse.functions.measures import comparable, total
 from tallyhouse.operators.ordering import running_sums, values_at
 from tallyhouse.operators.ranking import RANK, largest_first, top_per_group
 from tallyhouse.sources.scratch import materialize
@@ -87,7 +86,41 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
     # All of a cohort is active in its first month, and never more later.
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     retention = (F.col("active_customers") / size).alias("retention")
-    return cells.select("cohort_month", "months_since", size.alias("cohort_size"), "active_customers", retention, "revenue")
+    return cells.select(
+        "cohort_month", "months_since", size.alias("cohort_size"), "active_customers", retention, "revenue"
+    )
+
+
+def customer_revenue_bridge(lines: DataFrame) -> DataFrame:
+    """Split the change in revenue from one year to the next by what customers did.
+
+    New customers order for the first time and returning ones after a year or more without an order. Those who
+    ordered in both years grow or shrink, and the rest of the earlier year's are lost. ``net_retention`` is what the
+    earlier year's customers bring now, as a share of what they brought then.
+    """
+    years = lines.dropna(subset=_CUSTOMER).groupBy(_CUSTOMER, F.year("order_date").alias("year"))
+    timeline, year, revenue = Window.partitionBy(_CUSTOMER).orderBy("year"), F.col("year"), F.col("revenue")
+    active = years.agg(F.sum("amount").alias("revenue")).withColumns(
+        {
+            "is_first": F.lag(year).over(timeline).isNull(),
+            "prior": F.when(F.lag(year).over(timeline) == year - 1, F.lag(revenue).over(timeline)),
+            "lost_next": F.when(~F.lead(year).over(timeline).eqNullSafe(year + 1), revenue),
+        }
+    )
+    this_and_next_year = "stack(2, year, revenue, prior, year + 1, NULL, lost_next) AS (year, revenue, prior)"
+    moves = active.selectExpr("is_first", this_and_next_year)
+    prior, is_first = F.col("prior"), F.col("is_first")
+    bridges = moves.groupBy("year").agg(
+        F.sum(prior).alias("prior_revenue"),
+        total(revenue, is_first).alias("new_revenue"),
+        total(revenue, ~is_first & prior.isNull()).alias("returning_revenue"),
+        total(revenue - prior, revenue > prior).alias("growth"),
+        total(prior - revenue, revenue < prior).alias("decline"),
+        total(prior, revenue.isNull()).alias("lost_revenue"),
+        F.sum(revenue).alias("revenue"),
+        F.try_divide(total(revenue, prior.isNotNull()), F.sum(prior)).alias("net_retention"),
+    )
+    return bridges.dropna(subset=["prior_revenue", "revenue"])
 
 
 def reorder_intervals(orders: DataFrame) -> DataFrame:

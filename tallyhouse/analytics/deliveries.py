@@ -45,6 +45,7 @@ def open_order_backlog(lines: DataFrame) -> DataFrame:
     is_ever_open = F.col("plant").isNotNull() & (F.col("requested_delivery_date") > F.col("order_date"))
     open_lines = lines.where(is_ever_open).withColumns(figures)
     periods = summed(open_lines, first=F.col("order_date"), last=F.date_sub("requested_delivery_date", 1))
-    months = periods.withColumn("month", F.explode(F.sequence(month_start("first"), "last", F.expr("INTERVAL 1 MONTH"))))
+    touched_months = F.sequence(month_start("first"), "last", F.expr("INTERVAL 1 MONTH"))
+    months = periods.withColumn("month", F.explode(touched_months))
     pieces = summed(months, first=F.greatest("first", "month"), last=F.least("last", F.last_day("month")))
     return summed(pieces, full_date=F.explode(F.sequence("first", "last")))

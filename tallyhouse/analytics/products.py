@@ -17,7 +17,8 @@ def material_abc(lines: DataFrame) -> DataFrame:
 
     The material that crosses a threshold keeps the higher class. Without any revenue all are C.
     """
-    materials = materialize(lines.dropna(subset="material_id").groupBy("material_id").agg(F.sum("amount").alias("revenue")))
+    known = lines.dropna(subset="material_id")
+    materials = materialize(known.groupBy("material_id").agg(F.sum("amount").alias("revenue")))
     whole = F.lit(materials.agg(F.sum("revenue")).first()[0])
     blocks = sort_into_blocks(materials, largest_first("revenue", "material_id"))
     ranked = fold_earlier(blocks, [], ahead=Fold(F.sum, F.lit(1)), revenue_ahead=Fold(F.sum, F.col("revenue")))

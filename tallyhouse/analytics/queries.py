@@ -55,6 +55,11 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_cohorts(clean_lines(spark, data_dir))
 
 
+def customer_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly change in revenue, split into new, returning, growing, shrinking and lost customers."""
+    return customers.customer_revenue_bridge(clean_lines(spark, data_dir))
+
+
 def reorder_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regularly each customer reorders each material."""
     return customers.reorder_intervals(valid_orders(spark, data_dir))

@@ -7,7 +7,9 @@ SELECT
     net_unit_price / median_price AS price_ratio, group_lines
 FROM priced
 JOIN (
-    SELECT material_id, year, count(*) AS group_lines, list_sort(list(net_unit_price))[(count(*) + 1) // 2] AS median_price
+    SELECT
+        material_id, year, count(*) AS group_lines,
+        list_sort(list(net_unit_price))[(count(*) + 1) // 2] AS median_price
     FROM priced
     GROUP BY material_id, year
 ) USING (material_id, year)

@@ -1,6 +1,8 @@
 -- uses: clean_lines
 WITH sold AS (
-    SELECT product_category, material_id, year(order_date)::INT AS year, sum(order_quantity) AS q, sum(amount) AS r, r / q AS p
+    SELECT
+        product_category, material_id, year(order_date)::INT AS year,
+        sum(order_quantity) AS q, sum(amount) AS r, r / q AS p
     FROM clean_lines
     WHERE product_category IS NOT NULL AND material_id IS NOT NULL
     GROUP BY product_category, material_id, year

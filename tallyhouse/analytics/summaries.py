@@ -35,7 +35,8 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     cells are counted together first; such a set is never larger than the cube's finest level.
     """
     cell = F.struct(*FILTER_COLUMNS).alias("cell")
-    narrow = materialize(lines.withColumn("year", F.year("order_date")).select(cell, "sales_document", *_CUBE_SUMS.values()))
+    dated = lines.withColumn("year", F.year("order_date"))
+    narrow = materialize(dated.select(cell, "sales_document", *_CUBE_SUMS.values()))
     sums = (F.sum(column).alias(name) for name, column in _CUBE_SUMS.items())
     cells = narrow.groupBy("cell").agg(F.count("*").alias("line_count"), *sums)
     cell_sets = (
@@ -63,7 +64,8 @@ def product_rollup(lines: DataFrame) -> DataFrame:
     def path(length: Column) -> Column:
         return F.when(length >= 0, F.slice(F.array(*_HIERARCHY), 1, length)).alias("path")
 
-    parents = nodes.where(F.col("depth") < len(_HIERARCHY)).select(path(F.col("depth")), F.col("revenue").alias("whole"))
+    inner_nodes = nodes.where(F.col("depth") < len(_HIERARCHY))
+    parents = inner_nodes.select(path(F.col("depth")), F.col("revenue").alias("whole"))
     return join_on(nodes.select("*", path(F.col("depth") - 1)), parents, ["path"], "left").select(
         "depth", *_HIERARCHY, "line_count", "revenue", F.try_divide("revenue", "whole").alias("parent_share")
     )

@@ -42,13 +42,13 @@ def deciding_changes(changes: DataFrame, key: Sequence[str], applied: DataFrame
 
 
 def feed_lateness(order_changes: DataFrame) -> DataFrame:
-    """Per day of change, how many changes there were and how many came twice, late or after a newer one of their line."""
+    """Per day, the number of changes and of those that came twice, late or after a newer one of their line."""
     changes = order_changes.groupBy("change_id", *LINE_KEY, "changed_at", "received_at").count()
     # Newest first, a change is overtaken if one before it arrived earlier. Changes of one instant are ordered by
     # descending arrival, so that they cannot overtake each other.
     blocks = sort_into_blocks(changes, [*LINE_KEY, F.desc("changed_at"), F.desc("received_at")])
     compared = fold_earlier(blocks, LINE_KEY, newer_arrived_at=Fold(F.min, F.col("received_at")))
-    delay = F.expr("timestampdiff(MICROSECOND, changed_at, received_at) / 1e6")
+    delay = F.expr("received_at - changed_at").cast("interval second").cast("decimal(20,6)").cast("double")
     return compared.groupBy(day_of("changed_at").alias("change_date")).agg(
         F.count("*").alias("change_count"),
         F.sum(F.col("count") - 1).alias("repeat_count"),

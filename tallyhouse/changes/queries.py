@@ -10,7 +10,7 @@ from tallyhouse.plans.dimensions import CUSTOMER
 from tallyhouse.plans.queries import clean_lines, dim_customer, published_star_folder
 from tallyhouse.plans.refresh import Rebuild
 from tallyhouse.plans.star import control_totals, load_star
-from tallyhouse.sources.extracts import read_extracts, read_orders, read_table
+from tallyhouse.sources.extracts import read_extracts, read_table
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import publish_table
 
@@ -27,7 +27,7 @@ def _customer_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order extract, merge the changes into it, and return the stored table."""
     folder = scratch_folder(spark, "orders")
-    orders.store_orders(read_orders(spark, data_dir), folder)
+    orders.store_orders(read_table(spark, data_dir, "erp_orders", spread=True), folder)
     orders.merge_order_changes(_order_changes(spark, data_dir), folder)
     return orders.stored_orders(spark, folder)
 

@@ -79,8 +79,8 @@ def restate_monthly_totals(extracts: Extracts, changes: DataFrame, folder: str)
     extracted = store.read(_EXTRACTED_TABLE).withColumnsRenamed({figure: f"old_{figure}" for figure in _FIGURES})
     months = extracted.join(differences, _MONTH, "full").fillna(0).fillna(False)
     has_lines = F.col("old_lines") + F.col("lines") > 0
-    for figure in _FIGURES:
-        months = months.withColumn(f"new_{figure}", F.when(has_lines, F.col(f"old_{figure}") + F.col(figure)).otherwise(0))
+    updated = {name: F.when(has_lines, F.col(f"old_{name}") + F.col(name)).otherwise(0) for name in _FIGURES}
+    months = months.withColumns({f"new_{name}": figure for name, figure in updated.items()})
     compared = [f"{side}_{figure}" for figure in _FIGURES for side in ("old", "new")]
     report = materialize(months.select(*_MONTH, *compared, "restated"))
 

@@ -7,7 +7,8 @@ JOIN (SELECT customer_key, [UNPACK(COLUMNS(* EXCLUDE (customer_key)))] AS attrib
 JOIN (SELECT product_key, [UNPACK(COLUMNS(* EXCLUDE (product_key)))] AS attributes FROM merged_dim_product) p
     ON p.product_key = f.product_key
 JOIN (
-    SELECT customer_key, [UNPACK(COLUMNS(* EXCLUDE (customer_key, is_new, in_use)))] AS attributes FROM extend_dim_customer
+    SELECT customer_key, [UNPACK(COLUMNS(* EXCLUDE (customer_key, is_new, in_use)))] AS attributes
+    FROM extend_dim_customer
 ) kept_customer ON kept_customer.attributes IS NOT DISTINCT FROM c.attributes
 JOIN (
     SELECT product_key, [UNPACK(COLUMNS(* EXCLUDE (product_key)))] AS attributes FROM extend_dim_product

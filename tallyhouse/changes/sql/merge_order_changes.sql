@@ -4,5 +4,6 @@ ANTI JOIN erp_order_changes USING (sales_document, sales_document_item)
 UNION ALL
 SELECT * EXCLUDE (change_id, changed_at, received_at, change_type), change_id
 FROM erp_order_changes
-QUALIFY row_number() OVER (PARTITION BY sales_document, sales_document_item ORDER BY changed_at DESC, change_id DESC) = 1
-    AND change_type <> 'D'
+QUALIFY row_number() OVER (
+    PARTITION BY sales_document, sales_document_item ORDER BY changed_at DESC, change_id DESC
+) = 1 AND change_type <> 'D'

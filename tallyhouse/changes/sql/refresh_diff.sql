@@ -12,5 +12,7 @@ LEFT JOIN (
     SELECT sales_document, sales_document_item, count(*) AS n, sum(amount) AS revenue FROM clean_lines GROUP BY ALL
 ) earlier USING (sales_document, sales_document_item)
 LEFT JOIN (
-    SELECT sales_document, sales_document_item, count(*) AS n, sum(amount) AS revenue FROM merged_clean_lines GROUP BY ALL
+    SELECT sales_document, sales_document_item, count(*) AS n, sum(amount) AS revenue
+    FROM merged_clean_lines
+    GROUP BY ALL
 ) later USING (sales_document, sales_document_item)

@@ -26,6 +26,7 @@ from tallyhouse.sources.synthetic import generate_extracts
 from tallyhouse.streaming.jobs import JOBS, start_job
 
 _SHOWN_ROWS = 200
+_OUTPUT_HELP = f"write all rows to this new Parquet folder, instead of showing the first {_SHOWN_ROWS}"
 
 
 def _extracts(spark: SparkSession, options: Namespace) -> Extracts:
@@ -119,60 +120,85 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     _deliver(all_queries()[options.name](spark, options.data), options.output)
 
 
+def _add_build_arguments(command: ArgumentParser) -> None:
+    command.add_argument("extracts", help="the folder with the four extracts")
+    command.add_argument("star", help="the folder of the star")
+    command.add_argument(
+        "--source-format",
+        choices=("csv", "single-line-csv", "parquet"),
+        default="csv",
+        help="single-line-csv promises that no field holds a line break, so that large files can be split",
+    )
+
+
+def _add_selection_arguments(command: ArgumentParser) -> None:
+    command.add_argument("star", help="the folder of the star")
+    for name in Selection._fields:
+        command.add_argument(
+            f"--{name}",
+            nargs="*",
+            type=int if name == "years" else str,
+            default=Choice.ALL_OPTIONS,
+            help="default: all known values; given without values, lines that have none count too",
+        )
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable[[SparkSession, Namespace], None], *paths: str, names: Sequence[str] = ()) -> ArgumentParser:
-        added = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        if names:
-            added.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-        for path in paths:
-            added.add_argument(path)
         return added
 
-    generate = command(_generate, "staging")
-    refresh = command(_refresh, "extracts", "star")
-    refresh_csv = command(_refresh_csv, "extracts", "star")
-    publish = command(_publish, "extracts", "star")
-    load_changes = command(_load_changes, "changes", "extracts", "star")
-    command(_validate, "star")
-    report = command(_report, "star")
-    export = command(_export, "star", "folder")
-    command(_ingest, "files", "folder")
-    stream = command(_stream, "data", "folder", names=list(JOBS))
-    command(_compact, "folder")
-    query = command(_query, "data", names=list(all_queries()))
-
+    generate = command("generate", _generate)
+    generate.add_argument("staging", help="the folder to write the extracts to")
     for name, default in (("--lines", 15_000), ("--customers", 10), ("--materials", 8), ("--seed", 42)):
         generate.add_argument(name, type=int, default=default)
-    for reader in (refresh, refresh_csv, publish, load_changes):
-        reader.add_argument(
-            "--source-format",
-            choices=("csv", "single-line-csv", "parquet"),
-            default="csv",
-            help="single-line-csv promises that no field holds a line break, so that large files can be split",
-        )
-    for rebuild in (refresh, publish):
+
+    for rebuild in (command("refresh", _refresh), command("publish", _publish)):
+        _add_build_arguments(rebuild)
         rebuild.add_argument("--run-id", help="repeat the id of a stopped run to continue it")
         rebuild.add_argument("--by-month", action="store_true", help="give each month of the fact its own files")
+
+    refresh_csv = command("refresh-csv", _refresh_csv)
+    _add_build_arguments(refresh_csv)
     refresh_csv.add_argument("--legacy-lookup", action="store_true", help="find keys by bare id, multiplying lines")
-    for filtered in (report, export):
-        for name in Selection._fields:
-            filtered.add_argument(
-                f"--{name}",
-                nargs="*",
-                type=int if name == "years" else str,
-                default=Choice.ALL_OPTIONS,
-                help="default: all known values; without values, lines that have none count too",
-            )
+
+    load_changes = command("load-changes", _load_changes)
+    load_changes.add_argument("changes", help="the Parquet table of order changes")
+    _add_build_arguments(load_changes)
+
+    command("validate", _validate).add_argument("star", help="the folder of the star")
+
+    report = command("report", _report)
+    _add_selection_arguments(report)
     report.add_argument("--metric", choices=selection.METRICS, default=selection.DEFAULT_METRIC)
     report.add_argument("--dimension", choices=selection.DIMENSIONS, default=selection.DEFAULT_DIMENSION)
-    report.add_argument("--top", type=int, default=selection.DEFAULT_TOP_N)
-    for shown in (report, query):
-        shown.add_argument("--output", help="write all rows to this new Parquet folder instead of showing the first")
+    report.add_argument("--top", type=int, default=selection.DEFAULT_TOP_N, help="the length of the top lists")
+    report.add_argument("--output", help=_OUTPUT_HELP)
+
+    export = command("export", _export)
+    _add_selection_arguments(export)
+    export.add_argument("folder", help="the folder to write sales_detail.csv to")
+
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("files", help="the folder with the delivered files")
+    ingest.add_argument("folder", help="the folder to store the orders and the rejected files in")
+
+    stream = command("stream", _stream)
+    stream.add_argument("name", choices=JOBS)
+    stream.add_argument("data", help="the folder with the Parquet tables")
+    stream.add_argument("folder", help="the folder for the job's checkpoint and tables")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+
+    command("compact", _compact).add_argument("folder", help="a folder of stored tables")
+
+    query = command("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("data", help="the folder with the Parquet tables")
+    query.add_argument("--output", help=_OUTPUT_HELP)
     return parser
 
 

@@ -1,6 +1,6 @@
 """Compact stand-ins for the values of a row."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,13 @@ def fingerprint(columns: Iterable[str], seed: int = 0) -> Column:
     """
     values = ", ".join(f"`{column}`, isnull(`{column}`)" for column in columns)
     return F.expr(f"xxhash64({seed}, {values})")
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that is equal for groups with the same rows, each as often, in any order.
+
+    It holds the row count and the sums of two independent 64-bit hashes. Sums, unlike exclusive or, do not let a
+    pair of equal rows cancel out.
+    """
+    sums = (F.sum(fingerprint(columns, seed).cast("decimal(28,0)")).alias(f"sum_{seed}") for seed in (0, 1))
+    return F.struct(F.count("*").alias("rows"), *sums)

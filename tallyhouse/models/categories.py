@@ -15,7 +15,8 @@ _ENTRY = ["material_id", "wording"]
 
 def _clues() -> Column:
     """Every word of the description, the brand, and an empty clue that all materials share."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("material_description", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    description = F.lower(F.coalesce("material_description", F.lit("")))
+    words = F.regexp_extract_all(description, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.array_compact(F.array_union(words, F.array(F.concat(F.lit("brand: "), "brand"), F.lit(""))))
 
 

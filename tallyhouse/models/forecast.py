@@ -56,5 +56,7 @@ def forecast_monthly_revenue(lines: DataFrame, cutoff: date, months: int = 6) ->
         )
         for ahead in range(months)
     )
-    categories = monthly.groupBy("product_category").agg(F.min(month).alias("first"), F.array(*outlook).alias("outlook"))
+    categories = monthly.groupBy("product_category").agg(
+        F.min(month).alias("first"), F.array(*outlook).alias("outlook")
+    )
     return categories.where("first < 0").select("product_category", F.inline("outlook"))

@@ -40,7 +40,7 @@ def predict_shipping_days(lines: DataFrame, cutoff: date, min_lines: int = 5) ->
     overall = medians.where("depth = 0").agg(F.max("median")).first()[0]
     estimated = coded.where(~is_known).withColumn("predicted_days", F.lit(overall).cast("double"))
     for depth in range(1, len(codes) + 1):
-        closer = medians.where((F.col("depth") == depth) & (F.col("lines") >= min_lines)).select(*codes[:depth], "median")
-        matched = join_on(estimated, closer, codes[:depth], "left")
+        closer = medians.where((F.col("depth") == depth) & (F.col("lines") >= min_lines))
+        matched = join_on(estimated, closer.select(*codes[:depth], "median"), codes[:depth], "left")
         estimated = matched.withColumn("predicted_days", F.coalesce("median", "predicted_days")).drop("median")
     return estimated.drop(*codes)

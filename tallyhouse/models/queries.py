@@ -39,4 +39,4 @@ def recommend_materials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for every material, to fill gaps and expose wrong entries in the master."""
-    return categories.predict_product_category(read_table(spark, data_dir, "erp_materials"))
+    return categories.predict_product_category(read_table(spark, data_dir, "erp_materials", spread=True))

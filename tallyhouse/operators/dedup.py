@@ -8,21 +8,20 @@ from tallyhouse.functions.hashing import fingerprint
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ranking import first_per_group
 
-_VERSION = "_version"
+VERSION = "_version"
 
 
 def distinct_versions(rows: DataFrame, key: Sequence[str], compared: Sequence[str] | None = None) -> DataFrame:
-    """One row for each version of a key. Versions differ in ``compared``, by default in any other column.
+    """One row for each version of a key, with its fingerprint in ``VERSION``.
 
-    ``distinct`` would carry every column through the shuffle. Here the compared columns travel as one fingerprint,
-    and Spark prunes the others down to those that the caller goes on to use. Copies collapse before the shuffle,
-    and the versions of a hot key spread over all tasks.
+    Versions differ in ``compared``, by default in any column. ``distinct`` would carry all of those through the
+    shuffle. Here they travel as the fingerprint, and Spark prunes the row down to what the caller goes on to use.
+    Copies collapse before the shuffle, and the versions of a hot key spread over all tasks.
     """
-    compared = [column for column in rows.columns if column not in key] if compared is None else compared
-    return first_per_group(rows.withColumn(_VERSION, fingerprint(compared)), [*key, _VERSION], key).drop(_VERSION)
+    return first_per_group(rows.withColumn(VERSION, fingerprint(compared or rows.columns)), [*key, VERSION], key)
 
 
 def new_versions(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that differ from every ``known`` row of their key."""
-    version = fingerprint(rows.columns).alias(_VERSION)
-    return join_on(rows.select("*", version), known.select(*key, version), [*key, _VERSION], "left_anti").drop(_VERSION)
+    version = fingerprint(rows.columns).alias(VERSION)
+    return join_on(rows.select("*", version), known.select(*key, version), [*key, VERSION], "left_anti").drop(VERSION)

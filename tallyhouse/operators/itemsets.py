@@ -74,7 +74,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, piece_size: int = PIECE
 
 
 def _larger_candidates(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Extend each set by the partners of its last item, if it is also frequent with the partner in that item's place."""
+    """Extend each set by a partner of its last item, if it is also frequent with the partner in that item's place."""
     extended = join_on(sets.select("items", F.element_at("items", -1).alias("item_a")), pairs.drop("count"), ["item_a"])
     sibling = F.array_append(F.slice("items", 1, F.size("items") - 1), F.col("item_b"))
     known = sets.select(F.col("items").alias("sibling"))
@@ -90,7 +90,9 @@ def frequent_sets(members: DataFrame, min_baskets: int, piece_size: int = PIECE_
     is a share of all baskets bounds their length whatever the size of the data.
     """
     common = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    rarest_first = materialize(join_on(members, common, ["item"]).select("basket", F.struct("count", "item").alias("item")))
+    # With its count in front, an item sorts by rarity.
+    counted_item = F.struct("count", "item").alias("item")
+    rarest_first = materialize(join_on(members, common, ["item"]).select("basket", counted_item))
     pairs = materialize(frequent_pairs(rarest_first, min_baskets, piece_size))
     paired = pairs.select(F.explode(F.array(*_PAIR)).alias("item"))
     baskets = materialize(

@@ -32,13 +32,19 @@ def legacy_star(extracts: Extracts) -> Star:
     return Star(**dimensions, fact_sales=fanout_fact(clean_lines(extracts), dimensions))
 
 
-def fanout_overstatement(lines: DataFrame, members: Members) -> DataFrame:
-    """Rows and revenue per month, true and as the legacy lookup has them. The copies are counted, not made."""
-    weighted = lines.withColumn("copies", F.lit(1))
+def with_legacy_copies(lines: DataFrame, members: Members) -> DataFrame:
+    """Add the number of ``copies`` that the legacy lookup among these members would make of each line."""
+    lines = lines.withColumn("copies", F.lit(1))
     for dimension in KEYED_DIMENSIONS:
         rows = members[dimension.table].select(*dimension.attributes).distinct()
-        matched = join_on(weighted, rows.groupBy(dimension.master.id).count(), [dimension.master.id], "left")
-        weighted = matched.withColumn("copies", F.col("copies") * F.col("count")).drop("count")
+        matched = join_on(lines, rows.groupBy(dimension.master.id).count(), [dimension.master.id], "left")
+        lines = matched.withColumn("copies", F.col("copies") * F.coalesce("count", F.lit(0))).drop("count")
+    return lines
+
+
+def fanout_overstatement(lines: DataFrame, members: Members) -> DataFrame:
+    """Rows and revenue per month, true and as the legacy lookup has them. The copies are counted, not made."""
+    weighted = with_legacy_copies(lines, members)
     months = weighted.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         F.count("*").alias("line_count"),
         F.sum("amount").alias("revenue"),

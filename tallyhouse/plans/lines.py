@@ -19,7 +19,7 @@ from tallyhouse.functions.hashing import fingerprint
 from tallyhouse.functions.measures import money_measures, shipping_days
 from tallyhouse.functions.parsing import as_date, as_identifier, as_number, as_text, unless_missing
 from tallyhouse.operators.cleaning import filter_parsed, mark_missing, parse_columns
-from tallyhouse.operators.dedup import distinct_versions
+from tallyhouse.operators.dedup import VERSION, distinct_versions
 from tallyhouse.operators.joins import join_on
 from tallyhouse.schemas import (
     CUSTOMER_ATTRIBUTES,
@@ -137,24 +137,39 @@ def master_versions(extracts: Extracts, master: Master) -> DataFrame:
     return clean.dropDuplicates([master.raw_id, master.version])
 
 
-def complete_lines(orders: DataFrame, fulfillment: DataFrame) -> DataFrame:
-    """Give distinct valid order rows each distinct fulfillment row of their line, and their measures."""
-    deliveries = distinct_versions(typed_values(fulfillment.select(*FULFILLMENT)), LINE_KEY)
+def orders_with_masters(extracts: Extracts) -> DataFrame:
+    """The valid order rows with the attributes of their customer and material, copies included."""
+    orders = valid_orders(with_raw_ids(extracts.checked().orders))
+    for master in MASTERS:
+        orders = join_on(orders, master_versions(extracts, master), [master.raw_id], "left").drop(master.raw_id)
+    return orders
+
+
+def complete_lines(extracts: Extracts, orders: DataFrame, master_data: Sequence[str]) -> DataFrame:
+    """Remove the copies among valid order rows, and add each distinct fulfillment row and the measures.
+
+    The columns ``master_data`` stand for the customer and the material when rows are compared. ``line_version``
+    tells the resulting rows of one document and item apart.
+    """
+    distinct = distinct_versions(orders, LINE_KEY, [*extracts.orders.columns, *master_data])
+    deliveries = distinct_versions(typed_values(extracts.fulfillment.select(*FULFILLMENT)), LINE_KEY)
     # Both sides grow with the orders, but after pruning the planner can mistake this one for small.
-    lines = orders.join(deliveries.hint("merge"), list(LINE_KEY), "left")
-    return lines.withColumns({"date_key": date_key("order_date"), **money_measures(), "shipping_days": shipping_days()})
+    lines = distinct.join(deliveries.withColumnRenamed(VERSION, "_delivery").hint("merge"), list(LINE_KEY), "left")
+    derived = {"date_key": date_key("order_date"), **money_measures(), "shipping_days": shipping_days()}
+    return lines.withColumns(derived | {"line_version": F.xxhash64(VERSION, "_delivery")}).drop(VERSION, "_delivery")
+
+
+def versioned_lines(extracts: Extracts) -> DataFrame:
+    """The clean lines with their ``line_version``, for jobs that have to recognize a line without keeping it."""
+    lines = complete_lines(extracts, orders_with_masters(extracts), [master.version for master in MASTERS])
+    return lines.drop(*(master.version for master in MASTERS))
 
 
 def clean_lines(extracts: Extracts) -> DataFrame:
-    """The distinct valid lines with their master data, delivery data and measures. The orders may be a stream.
+    """The distinct valid lines with their master data, delivery data and measures.
 
     Rows that share only document and item all stay. Extra columns of the orders pass through, and count when
     rows are compared.
     """
-    orders = valid_orders(with_raw_ids(extracts.checked().orders))
-    for master in MASTERS:
-        orders = join_on(orders, master_versions(extracts, master), [master.raw_id], "left")
-    versions = [master.version for master in MASTERS]
-    distinct = distinct_versions(orders, LINE_KEY, compared=[*extracts.orders.columns, *versions])
-    lines = complete_lines(distinct.drop(*versions, *(master.raw_id for master in MASTERS)), extracts.fulfillment)
+    lines = versioned_lines(extracts).drop("line_version")
     return lines.selectExpr(*JOINED_EXTRACTS, f"* EXCEPT ({', '.join(JOINED_EXTRACTS)})")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import dimensions, legacy, lines, refresh, star, validation, view
 from tallyhouse.schemas import FACT_LINE_KEY
-from tallyhouse.sources.extracts import read_extracts, read_orders, read_table, write_staging
+from tallyhouse.sources.extracts import read_extracts, read_table, write_staging
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import publish_table
 
@@ -23,7 +23,7 @@ def staging_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row, trimmed and typed, with nulls for what cannot be read."""
-    return lines.typed_values(read_orders(spark, data_dir))
+    return lines.typed_values(read_table(spark, data_dir, "erp_orders", spread=True))
 
 
 def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,16 @@ FROM (
     SELECT 'line_unique', count(*), count(*) FILTER (n > 1)
     FROM (SELECT count(*) OVER (PARTITION BY sales_id, sales_document_item) AS n FROM fact_sales)
     UNION ALL
-    SELECT 'customer_key_resolves', count(*), (SELECT count(*) FROM fact_sales ANTI JOIN dim_customer USING (customer_key))
+    SELECT 'customer_key_resolves', count(*),
+        (SELECT count(*) FROM fact_sales ANTI JOIN dim_customer USING (customer_key))
     FROM fact_sales
     UNION ALL
-    SELECT 'product_key_resolves', count(*), (SELECT count(*) FROM fact_sales ANTI JOIN dim_product USING (product_key))
+    SELECT 'product_key_resolves', count(*),
+        (SELECT count(*) FROM fact_sales ANTI JOIN dim_product USING (product_key))
     FROM fact_sales
     UNION ALL
-    SELECT 'date_key_resolves', count(*), (SELECT count(*) FROM fact_sales ANTI JOIN dim_date USING (date_key))
+    SELECT 'date_key_resolves', count(*),
+        (SELECT count(*) FROM fact_sales ANTI JOIN dim_date USING (date_key))
     FROM fact_sales
     UNION ALL
     SELECT 'measures_valid', count(*),

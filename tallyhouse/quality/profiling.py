@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,12 @@ _COLUMN = ["extract_name", "column_name"]
 def _value_counts(extracts: Extracts, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """How many ``rows`` hold each ``value``, as text, in each of the columns."""
 
-    def cells(name: str, table: DataFrame) -> DataFrame:
-        texts = table.select(*(F.col(column).cast("string") for column in columns[name]))
-        return texts.unpivot([], list(columns[name]), "column_name", "value").withColumn("extract_name", F.lit(name))
+    def counts(name: str, table: DataFrame) -> DataFrame:
+        texts = F.array(*(F.col(column).cast("string") for column in columns[name]))
+        counted = table.select(F.posexplode(texts)).groupBy("pos", "col").count()
+        return counted.select(F.lit(name), F.lit(list(columns[name]))[F.col("pos")], "col", "count")
 
-    stacked = reduce(DataFrame.union, (cells(name, table) for name, table in extracts.by_name().items()))
-    return stacked.groupBy(*_COLUMN, "value").agg(F.count("*").alias("rows"))
+    return reduce(DataFrame.union, starmap(counts, extracts.by_name().items())).toDF(*_COLUMN, "value", "rows")
 
 
 def _for_every_column(statistics: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:

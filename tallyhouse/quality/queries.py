@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.quality import duplicates, keys, profiling, reconciliation
-from tallyhouse.sources.extracts import read_extracts, read_orders, read_staging, read_table, write_staging
+from tallyhouse.plans.queries import valid_orders
+from tallyhouse.quality import documents, duplicates, keys, profiling, reconciliation
+from tallyhouse.sources.extracts import read_extracts, read_staging, read_table, write_staging
 from tallyhouse.sources.scratch import scratch_folder
 
 
@@ -26,7 +27,8 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the order rows that cleaning drops, and return them with their reasons."""
-    return reconciliation.quarantine(read_orders(spark, data_dir), scratch_folder(spark, "quarantine"))
+    orders = read_table(spark, data_dir, "erp_orders")
+    return reconciliation.quarantine(orders, scratch_folder(spark, "quarantine"))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unordered_masters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and materials that the dimensions omit for lack of a valid line."""
-    return keys.unordered_masters(read_extracts(spark, data_dir))
+    return keys.unordered_masters(read_extracts(spark, data_dir, spread=False))
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +59,14 @@ def fulfillment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer ids that are the same firm entered several times."""
-    return duplicates.duplicate_customer_groups(read_table(spark, data_dir, "erp_customers"))
+    return duplicates.duplicate_customer_groups(read_table(spark, data_dir, "erp_customers", spread=True))
+
+
+def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents whose valid lines disagree in customer, sales area, type or terms."""
+    return documents.header_conflicts(valid_orders(spark, data_dir))
+
+
+def document_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document numbers that the warehouse lacks, because the extract does or all their lines were rejected."""
+    return documents.document_number_gaps(valid_orders(spark, data_dir))

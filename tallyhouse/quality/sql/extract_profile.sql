@@ -13,7 +13,10 @@ SELECT
     first(cleaned ORDER BY frequency DESC, cleaned) AS top_value,
     max(frequency) AS top_count
 FROM (
-    SELECT *, clean_text(raw) AS cleaned, count(cleaned) OVER (PARTITION BY extract_name, column_name, cleaned) AS frequency
+    SELECT
+        *,
+        clean_text(raw) AS cleaned,
+        count(cleaned) OVER (PARTITION BY extract_name, column_name, cleaned) AS frequency
     FROM extract_cells
     WHERE column_name NOT IN ('sales_document', 'sales_document_item')
 )

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.display import display_number
 from tallyhouse.functions.measures import COMPARED_DECIMALS, margin_pct, total
+from tallyhouse.plans.dimensions import Members
+from tallyhouse.plans.legacy import with_legacy_copies
 
-KPIS = ("revenue", "profit", "discount_amount", "document_count", "margin_pct", "avg_shipping_days")
+# The money figures, and the columns that they sum.
+MONEY_KPIS = {"revenue": "amount", "profit": "profit", "discount_amount": "discount_amount"}
+KPIS = (*MONEY_KPIS, "document_count", "margin_pct", "avg_shipping_days")
 
 
 def kpi_overview(lines: DataFrame, money_total: Callable[[str], Column] = total) -> DataFrame:
@@ -17,9 +21,7 @@ def kpi_overview(lines: DataFrame, money_total: Callable[[str], Column] = total)
     Without lines the mean is null and the other figures are 0.
     """
     figures = lines.agg(
-        money_total("amount").alias("revenue"),
-        money_total("profit").alias("profit"),
-        money_total("discount_amount").alias("discount_amount"),
+        *(money_total(column).alias(name) for name, column in MONEY_KPIS.items()),
         F.count_distinct("sales_id").alias("document_count"),
         F.avg("shipping_days").alias("avg_shipping_days"),
     )
@@ -45,3 +47,28 @@ def formatted_kpis(lines: DataFrame) -> DataFrame:
     }
     row = kpi_overview(lines, _repeatable_total).select(*(text.alias(label) for label, text in texts.items()))
     return row.unpivot([], list(texts), "kpi_label", "kpi_text")
+
+
+def legacy_kpi_comparison(lines: DataFrame, members: Members) -> DataFrame:
+    """The headline figures under the default selection: one ``basis`` row as they are, one as the legacy fact has them.
+
+    There a line counts once for each pair of a dimension row of its customer id that has a segment and one of its
+    material id that has a category. The pairs are counted, not made.
+    """
+    shown = {
+        "dim_customer": members["dim_customer"].dropna(subset="customer_segment"),
+        "dim_product": members["dim_product"].dropna(subset="product_category"),
+    }
+    is_selected = "customer_segment IS NOT NULL AND product_category IS NOT NULL"
+    weighted = (
+        with_legacy_copies(lines.dropna(subset="distribution_channel"), shown)
+        .selectExpr("*", f"stack(2, 'current', bigint({is_selected}), 'legacy', copies) AS (basis, weight)")
+        .where("weight > 0")
+    )
+    weight = F.col("weight")
+    figures = weighted.groupBy("basis").agg(
+        *(F.sum(weight * F.col(column)).alias(name) for name, column in MONEY_KPIS.items()),
+        F.count_distinct("sales_id").alias("document_count"),
+        F.expr("sum(weight * shipping_days) / sum(weight) FILTER (WHERE shipping_days >= 0) AS avg_shipping_days"),
+    )
+    return figures.withColumn("margin_pct", margin_pct()).select("basis", *KPIS)

@@ -5,10 +5,12 @@ Unless a query says otherwise it uses the default selection: the lines whose cat
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.dimensions import find_members
+from tallyhouse.plans.lines import orders_with_masters
 from tallyhouse.plans.queries import clean_lines, published_star_folder
 from tallyhouse.plans.view import view_of_lines
 from tallyhouse.reports import breakdowns, detail, kpis, pack, requests, selection
-from tallyhouse.sources.extracts import read_table
+from tallyhouse.sources.extracts import read_extracts, read_table
 from tallyhouse.sources.scratch import scratch_folder
 
 
@@ -27,7 +29,7 @@ def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years, categories, segments and channels of all lines, to fill the filters with."""
-    return selection.filter_options(_view(spark, data_dir))
+    return selection.filter_options(view_of_lines(orders_with_masters(read_extracts(spark, data_dir))))
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +42,12 @@ def format_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.formatted_kpis(_selected(spark, data_dir))
 
 
+def legacy_kpi_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures beside those that the legacy key lookup gives, to explain the change to report users."""
+    members = find_members(read_extracts(spark, data_dir))
+    return kpis.legacy_kpi_comparison(_view(spark, data_dir), members)
+
+
 def request_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures under the filters of each saved request."""
     return requests.request_kpis(_view(spark, data_dir), read_table(spark, data_dir, "report_requests"))

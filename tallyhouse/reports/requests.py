@@ -14,7 +14,7 @@ from tallyhouse.functions.measures import margin_pct
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ranking import RANK, largest_first, top_per_group
 from tallyhouse.reports.breakdowns import subtotals_by_every_dimension
-from tallyhouse.reports.kpis import KPIS
+from tallyhouse.reports.kpis import KPIS, MONEY_KPIS
 from tallyhouse.reports.selection import (
     DEFAULT_DIMENSION,
     DEFAULT_METRIC,
@@ -73,9 +73,8 @@ def _document_counts(lines: DataFrame, matches: DataFrame) -> DataFrame:
 
 def request_kpis(view: DataFrame, requests: DataFrame) -> DataFrame:
     """The number of matching lines and the headline figures for each request that matches any."""
-    money = {"revenue": "amount", "profit": "profit", "discount_amount": "discount_amount"}
-    lines = materialize(view.select(*FILTER_COLUMNS, "sales_id", *money.values(), "shipping_days"))
-    additive = {name: F.sum(column) for name, column in money.items()} | {
+    lines = materialize(view.select(*FILTER_COLUMNS, "sales_id", *MONEY_KPIS.values(), "shipping_days"))
+    additive = {name: F.sum(column) for name, column in MONEY_KPIS.items()} | {
         "line_count": F.count("*"),
         "days": F.sum("shipping_days"),
         "dated_lines": F.count("shipping_days"),

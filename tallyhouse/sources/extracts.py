@@ -11,8 +11,8 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import read_csv_tables, write_csv_tables
 
-# Below this size a Parquet table is scanned by very few tasks, although it may hold a million rows.
-_SMALL_TABLE_BYTES = 16 * 2**20
+# Below this size a Parquet table is scanned by one or two tasks, although it may hold a million rows.
+_SMALL_TABLE_BYTES = 8 * 2**20
 _SMALL_TABLE_TASKS = 32
 
 
@@ -43,11 +43,6 @@ def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table as it is stored."""
-    return spark.read.parquet(table_path(folder, name))
-
-
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Spread the rows of a small table evenly over the cores, since cleaning costs far more than scanning."""
     spark = rows.sparkSession
@@ -56,25 +51,24 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(min(spark.sparkContext.defaultParallelism, _SMALL_TABLE_TASKS))
 
 
-def read_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the order extract alone from Parquet, ready for cleaning."""
-    return spread_if_small(read_table(spark, folder, "erp_orders"), table_path(folder, "erp_orders"))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one Parquet table. Ask for ``spread`` if much work per row follows; see ``spread_if_small``."""
+    path = table_path(folder, name)
+    rows = spark.read.parquet(path)
+    return spread_if_small(rows, path) if spread else rows
 
 
 def read_extracts(spark: SparkSession, folder: str, spread: bool = True) -> Extracts:
     """Read the extracts from Parquet. One error names every missing table, and another every missing column.
 
-    Jobs that do little work per row have no use for ``spread``; see ``spread_if_small``.
+    ``spread`` applies to the two tables of lines, as in ``read_table``.
     """
-    paths = {name: table_path(folder, name) for name in EXTRACTS}
-    files.require_paths(spark, list(paths.values()))
-    extracts = Extracts(*in_parallel(spark, lambda name: read_table(spark, folder, name), EXTRACTS)).checked()
-    if not spread:
-        return extracts
-    return extracts._replace(
-        orders=spread_if_small(extracts.orders, paths["erp_orders"]),
-        fulfillment=spread_if_small(extracts.fulfillment, paths["erp_fulfillment"]),
-    )
+    files.require_paths(spark, [table_path(folder, name) for name in EXTRACTS])
+
+    def read(name: str) -> DataFrame:
+        return read_table(spark, folder, name, spread and name in ("erp_orders", "erp_fulfillment"))
+
+    return Extracts._make(in_parallel(spark, read, EXTRACTS)).checked()
 
 
 def write_staging(extracts: Extracts, folder: str) -> None:

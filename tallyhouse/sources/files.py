@@ -70,7 +70,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class TemporaryFolder:
-    """A folder with a new name below ``parent``, removed when the application or the ``with`` block ends."""
+    """A folder with a new name below ``parent``, which is removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.path = join(parent, f"{label}-{uuid4().hex}")
@@ -78,9 +78,7 @@ class TemporaryFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
-    def __enter__(self) -> str:
-        return self.path
-
-    def __exit__(self, *_error: object) -> None:
+    def remove(self) -> None:
+        """Remove the folder now."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)

@@ -7,6 +7,7 @@ quoting silently, cannot read them. They are split by regular expressions instea
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_on
 from tallyhouse.plans.lines import typed_values
 from tallyhouse.schemas import ORDERS
 from tallyhouse.sources.scratch import materialize
@@ -33,6 +34,10 @@ def read_order_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _text() -> Column:
+    return F.regexp_replace(F.coalesce("content", F.lit("")), _BYTE_ORDER_MARK, "")
+
+
 def _fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)
@@ -46,7 +51,7 @@ def _parse(order_files: DataFrame) -> DataFrame:
     """Add each file's ``header``, data ``records``, ``status``, ``missing_columns`` and ``record_count``."""
     text, lines, header = F.col("text"), F.col("lines"), F.col("header")
     split = (
-        order_files.withColumn("text", F.regexp_replace(F.coalesce("content", F.lit("")), _BYTE_ORDER_MARK, ""))
+        order_files.withColumn("text", _text())
         .withColumn("lines", F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _fields))
         .withColumns({"header": F.get(lines, 0), "records": F.slice(lines, 2, F.size(lines))})
     )
@@ -76,6 +81,18 @@ def audit_order_files(order_files: DataFrame) -> DataFrame:
     return _parse(order_files).select("file_id", "file_name", "status", "missing_columns", "record_count")
 
 
+def resent_order_files(order_files: DataFrame) -> DataFrame:
+    """The files whose records repeat those of a file with a lower id, and so would be loaded twice.
+
+    Names, byte-order marks, line endings and empty lines do not matter. Files without records are no repeats.
+    """
+    lines = F.regexp_extract_all(_text(), F.lit(_RECORD), 0)
+    digest = F.when(F.size(lines) > 1, F.sha2(F.array_join(lines, "\n"), 256))
+    digests = materialize(order_files.select("file_id", "file_name", digest.alias("digest"))).dropna(subset="digest")
+    originals = digests.groupBy("digest").agg(F.min("file_id").alias("original_file_id"))
+    return join_on(digests, originals, ["digest"]).where("file_id != original_file_id").drop("digest")
+
+
 def _typed_records(accepted: DataFrame) -> DataFrame:
     """Bind each record's fields by its file's header, of a repeated name by the first, and read their values."""
     places = F.transform(F.lit(list(ORDERS)), lambda name: F.array_position("header", name).cast("int") - 1)

@@ -9,10 +9,15 @@ from tallyhouse.sources.scratch import scratch_folder
 
 def order_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file for well-formed CSV and the required columns."""
-    return order_files.audit_order_files(read_table(spark, data_dir, "erp_order_files"))
+    return order_files.audit_order_files(read_table(spark, data_dir, "erp_order_files", spread=True))
+
+
+def resent_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that repeat an earlier one."""
+    return order_files.resent_order_files(read_table(spark, data_dir, "erp_order_files"))
 
 
 def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound files into one typed order table, and return it."""
-    delivered = read_table(spark, data_dir, "erp_order_files")
+    delivered = read_table(spark, data_dir, "erp_order_files", spread=True)
     return order_files.ingest_order_files(delivered, scratch_folder(spark, "intake"))

@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -22,30 +24,31 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder below ``spark.checkpoint.dir`` that lasts until the application ends.
+    """A new, empty folder below ``spark.checkpoint.dir``, until the application or the ``scratch_scope`` ends.
 
     Only a local session may leave that setting out, and then gets the machine's temporary folder.
     """
-    return files.TemporaryFolder(spark, _scratch_root(spark), f"tallyhouse-{label}").path
+    folder = files.TemporaryFolder(spark, _scratch_root(spark), f"tallyhouse-{label}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
 
 
-def _copy(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    path = files.join(folder, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that a block has used, for sessions that live long. Use its results inside it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a Parquet copy in scratch space.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and continue from a Parquet copy in scratch space, by default in their own session.
 
     Like a checkpoint this cuts the lineage and survives lost executors. Unlike one, later reads are pruned by
     column and the planner knows their true size.
     """
-    return _copy(rows, rows.sparkSession, scratch_folder(rows.sparkSession, "step"))
-
-
-@contextmanager
-def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like ``materialize`` for jobs that never end: the copy is read in ``spark``, and removed after the block."""
-    with files.TemporaryFolder(spark, _scratch_root(spark), "tallyhouse-batch") as folder:
-        yield _copy(rows, spark, folder)
+    spark = spark or rows.sparkSession
+    path = files.join(scratch_folder(spark, "step"), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

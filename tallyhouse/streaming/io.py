@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import ddl
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import materialized
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.store import TableStore
 
 RESULT_TABLE = "result"
@@ -53,7 +53,8 @@ def start_batches(rows: DataFrame, folder: str, step: BatchStep, every: str | No
 
     def publish_batch(batch: DataFrame, _batch_id: int) -> None:
         store = TableStore(rows.sparkSession, folder)
-        step(store, batch)
+        with scratch_scope():
+            step(store, batch)
         store.publish()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(publish_batch)
@@ -84,8 +85,7 @@ def start_updating(totals: DataFrame, folder: str, step: BatchStep, every: str |
 
     def step_on_copy(store: TableStore, batch: DataFrame) -> None:
         # The copy runs the stateful plan exactly once, and gives what follows adaptive execution and true sizes.
-        with materialized(batch, spark) as rows:
-            step(store, rows)
+        step(store, materialize(batch, spark))
 
     with _state_on_disk(spark):
         return start_batches(totals, folder, step_on_copy, every)

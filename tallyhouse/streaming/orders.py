@@ -11,20 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.calendar import period_label
-from tallyhouse.functions.hashing import fingerprint
 from tallyhouse.functions.measures import shipping_days
 from tallyhouse.operators.dedup import new_versions
 from tallyhouse.operators.joins import Narrowing, join_on, narrowing_to
-from tallyhouse.plans.lines import clean_lines, typed_values, valid_orders
+from tallyhouse.plans.lines import clean_lines, typed_values, valid_orders, versioned_lines
 from tallyhouse.plans.view import view_of_lines
+from tallyhouse.reports.kpis import MONEY_KPIS
 from tallyhouse.reports.selection import Selection
-from tallyhouse.schemas import FULFILLMENT, JOINED_EXTRACTS, LINE_KEY, ORDERS
+from tallyhouse.schemas import FULFILLMENT, LINE_KEY, ORDERS
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.io import RESULT_TABLE, start_batches
 
-_TREND_SUMS = {"revenue": "amount", "profit": "profit", "discount_amount": "discount_amount"}
-
 
 def _append_new(store: TableStore, name: str, rows: DataFrame, nearby: Narrowing) -> DataFrame:
     """Append those of the distinct rows that a table of lines lacks, and return them."""
@@ -33,8 +31,8 @@ def _append_new(store: TableStore, name: str, rows: DataFrame, nearby: Narrowing
     return store.append(name, new_versions(rows, nearby(store.read(name)), LINE_KEY))
 
 
-def _clean_batch(extracts: Extracts, orders: DataFrame, nearby: Narrowing) -> DataFrame:
-    return clean_lines(extracts._replace(orders=orders, fulfillment=nearby(extracts.fulfillment)))
+def _of_batch(extracts: Extracts, orders: DataFrame, nearby: Narrowing) -> Extracts:
+    return extracts._replace(orders=orders, fulfillment=nearby(extracts.fulfillment))
 
 
 def start_clean_lines(extracts: Extracts, folder: str, every: str | None = None) -> StreamingQuery:
@@ -42,7 +40,7 @@ def start_clean_lines(extracts: Extracts, folder: str, every: str | None = None)
 
     def step(store: TableStore, batch: DataFrame) -> None:
         nearby = narrowing_to(batch.select(*LINE_KEY))
-        _append_new(store, RESULT_TABLE, _clean_batch(extracts, batch, nearby), nearby)
+        _append_new(store, RESULT_TABLE, clean_lines(_of_batch(extracts, batch, nearby)), nearby)
 
     return start_batches(extracts.checked().orders, folder, step, every)
 
@@ -56,14 +54,14 @@ def start_monthly_trend(extracts: Extracts, folder: str, every: str | None = Non
 
     def step(store: TableStore, batch: DataFrame) -> None:
         nearby = narrowing_to(batch.select(*LINE_KEY))
-        lines = _clean_batch(extracts, batch, nearby).withColumn("content", fingerprint(JOINED_EXTRACTS))
-        selected = Selection().apply(view_of_lines(lines)).withColumnRenamed("sales_id", "sales_document")
-        entries = selected.withColumn("period", period_label()).select(*LINE_KEY, "content", *month, *_TREND_SUMS.values())
+        view = view_of_lines(versioned_lines(_of_batch(extracts, batch, nearby))).withColumn("period", period_label())
+        selected = Selection().apply(view).withColumnRenamed("sales_id", "sales_document")
+        entries = selected.select(*LINE_KEY, "line_version", *month, *MONEY_KPIS.values())
         added = _append_new(store, "counted_lines", entries, nearby)
-        parts = added.select(*month, F.lit(1), *_TREND_SUMS.values()).toDF(*month, "line_count", *_TREND_SUMS)
+        parts = added.select(*month, F.lit(1), *MONEY_KPIS.values()).toDF(*month, "line_count", *MONEY_KPIS)
         if RESULT_TABLE in store.tables:
             parts = parts.unionByName(store.read(RESULT_TABLE))
-        sums = (F.sum(name).alias(name) for name in ("line_count", *_TREND_SUMS))
+        sums = (F.sum(name).alias(name) for name in ("line_count", *MONEY_KPIS))
         store.write(RESULT_TABLE, parts.groupBy(*month).agg(*sums))
 
     return start_batches(extracts.checked().orders, folder, step, every)

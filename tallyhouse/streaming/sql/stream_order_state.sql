@@ -11,4 +11,6 @@ SELECT
     change_type = 'D' AS is_deleted,
     count(*) OVER (PARTITION BY sales_document, sales_document_item) AS change_count
 FROM (SELECT DISTINCT * FROM erp_order_changes)
-QUALIFY row_number() OVER (PARTITION BY sales_document, sales_document_item ORDER BY changed_at DESC, change_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY sales_document, sales_document_item ORDER BY changed_at DESC, change_id DESC
+) = 1

@@ -82,6 +82,7 @@ ODD_ROWS = {
         change(7, "2025-02-03", {"sales_document": 21, "sales_document_item": 10}, "D"),
         change(8, "2025-02-04", order(21, sold_to_customer="NEW", material_id="NEW"), "I"),
         change(9, "2025-02-05", order(5, order_quantity="many"), "d"),
+        change(10, "2025-03-09 01:45:00", order(22), received_at="2025-03-09 02:15:00"),
     ],
     "erp_customer_changes": [
         change(1, "2024-03-10", customer("LATE")),
@@ -105,4 +106,5 @@ ODD_ROWS = {
 def write_with_odd_rows(source, target):
     for name, rows in ODD_ROWS.items():
         sample = pq.read_table(source / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), target / f"{name}.parquet")
+        added = pa.Table.from_pylist(rows, sample.schema)
+        pq.write_table(pa.concat_tables([sample, added]), target / f"{name}.parquet")

@@ -64,8 +64,10 @@ def test_the_forecast_beats_the_baseline(run, periods):
     found = run(queries.forecast_monthly_revenue)
     assert len(found) == 6 * earlier.product_category.nunique()
     assert set(found.month_start) == {date(2024, month, 1) for month in range(7, 13)}
-    assert found.actual_revenue.sum() == pytest.approx(later[later.product_category.isin(found.product_category)].amount.sum())
-    assert found.baseline_revenue.sum() == pytest.approx(earlier[earlier.order_date >= date(2023, 7, 1)].amount.sum() / 2)
+    forecast_lines = later[later.product_category.isin(found.product_category)]
+    assert found.actual_revenue.sum() == pytest.approx(forecast_lines.amount.sum())
+    last_year = earlier[earlier.order_date >= date(2023, 7, 1)]
+    assert found.baseline_revenue.sum() == pytest.approx(last_year.amount.sum() / 2)
     errors = found[["forecast_revenue", "baseline_revenue"]].sub(found.actual_revenue, axis=0).abs().sum()
     assert errors.forecast_revenue < errors.baseline_revenue
 
@@ -92,7 +94,8 @@ def test_lead_times_beat_the_median(run, periods):
 def test_lead_times_fall_back_for_unseen_inputs(spark):
     orders = [order(1), order(2, order_date="2024-08-01"), order(3, order_priority=None)]
     unseen = delivery(2, shipping_condition="Drone")
-    taught, untaught = (clean_lines(extracts(spark, orders, fulfillment=rows)) for rows in ([delivery(1), unseen], [unseen]))
+    taught = clean_lines(extracts(spark, orders, fulfillment=[delivery(1), unseen]))
+    untaught = clean_lines(extracts(spark, orders, fulfillment=[unseen]))
     assert values(predict_shipping_days(taught, CUTOFF), "predicted_days") == {6.0: 2}
     assert values(predict_shipping_days(untaught, CUTOFF), "predicted_days") == {None: 3}
 
@@ -115,7 +118,9 @@ def test_lapse_risk_without_anything_to_learn_from(spark):
 
 
 def test_recommendations_beat_bestsellers(run, periods):
-    owned, bought = (lines.dropna(subset="material_id").groupby("sold_to_customer").material_id.agg(set) for lines in periods)
+    owned, bought = (
+        lines.dropna(subset="material_id").groupby("sold_to_customer").material_id.agg(set) for lines in periods
+    )
     bestsellers = owned.explode().value_counts().sort_index().sort_values(ascending=False, kind="stable").index
     baseline = pd.Series({name: [each for each in bestsellers if each not in own][:5] for name, own in owned.items()})
     ranked = run(queries.recommend_materials).sort_values("rank_no").groupby("sold_to_customer")
@@ -177,5 +182,6 @@ def test_a_material_never_learns_from_its_own_id(spark):
 
     own = [material("A"), material("A"), material("A ", brand="Other")]
     blank = material("C", material_description=None, brand=None, product_category=None)
-    assert predicted(*own, material("B", product_category="Lights")) == [("A", "Lights"), ("A", "Lights"), ("B", "Tools")]
+    other = material("B", product_category="Lights")
+    assert predicted(*own, other) == [("A", "Lights"), ("A", "Lights"), ("B", "Tools")]
     assert predicted(*own, blank, material("null")) == [("A", None), ("A", None), ("C", "Tools")]

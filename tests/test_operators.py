@@ -125,7 +125,7 @@ def within_one_edit(one, other):
 
 def test_one_edit_links_connect_what_comparing_all_pairs_does(spark):
     draw, letters = random.Random(4), "ab\xe9\N{WRENCH}"
-    texts = {(block, "".join(draw.choices(letters, k=block))) for block in (1, 2, 3, 5, 9, 16, 17, 200) for _ in range(4)}
+    texts = {(length, "".join(draw.choices(letters, k=length))) for length in (1, 2, 3, 5, 9, 16, 17, 200) * 4}
     for _ in range(150):
         block, text = draw.choice(sorted(texts))
         for _ in range(draw.choice([1, 2])):
@@ -159,6 +159,8 @@ def test_frequent_pairs(spark, baskets, min_baskets, piece_size):
 
 
 def test_frequent_sets(spark, baskets):
-    counts = Counter(items for basket in baskets for size in range(2, 12) for items in combinations(sorted(basket), size))
+    counts = Counter(
+        items for basket in baskets for size in range(2, 12) for items in combinations(sorted(basket), size)
+    )
     found = frequent_sets(members(spark, baskets), 4, piece_size=6).collect()
     assert sorted((tuple(items), count) for items, count in found) == sorted(x for x in counts.items() if x[1] >= 4)

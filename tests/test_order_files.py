@@ -94,6 +94,22 @@ def test_records_bind_by_the_first_header_of_their_name(spark, contents, data_di
     assert values(queries.ingest_order_files(spark, data_dir)) == values(typed_values(raw))
 
 
+def test_resent_files_are_found_whatever_their_line_endings(spark):
+    sent = f"{HEADER}\n1,STD,10"
+    respelled = BYTE_ORDER_MARK + sent.replace("\n", "\r\n\r\n")
+    texts = [sent, f"{sent}0", respelled, f"{sent}\n", HEADER, HEADER, None, None]
+    rows = ({"file_id": number, "file_name": f"{number}.csv", "content": text} for number, text in enumerate(texts))
+    resent = order_files.resent_order_files(table(spark, rows, FILE_COLUMNS))
+    assert values(resent) == Counter([(2, "2.csv", 0), (3, "3.csv", 0)])
+
+
+def test_resent_files_have_the_records_of_their_original(spark, contents, data_dir):
+    originals = dict(queries.resent_order_files(spark, data_dir).drop("file_name").collect())
+    assert all(parse(contents[number]) == parse(contents[original]) for number, original in originals.items())
+    exact_copies = {number for number, content in enumerate(contents) if contents.index(content) < number}
+    assert {number for number in exact_copies if verdict(contents[number])[2]} <= set(originals)
+
+
 def test_a_folder_is_ingested_and_bad_files_are_set_aside_whole(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "intake")
     inbox.mkdir()

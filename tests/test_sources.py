@@ -11,9 +11,10 @@ from py4j.protocol import Py4JJavaError
 
 from tallyhouse import schemas
 from tallyhouse.plans.lines import clean_lines
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.csv_files import read_csv_tables, read_typed_csv_tables, write_csv_tables
 from tallyhouse.sources.extracts import read_extracts, read_staging, write_staging
-from tallyhouse.sources.scratch import materialized, scratch_folder
+from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 from tallyhouse.sources.store import TableStore, publish_table
 from tallyhouse.sources.synthetic import generate_extracts
 from tests.support import customer, delivery, extracts, four_lines, material, order, table, values
@@ -136,13 +137,13 @@ class TestTableStore:
         assert TableStore(spark, folder).read("t").count() == 1
 
 
-def test_scratch_space_lies_in_the_checkpoint_folder(spark):
+def test_scratch_space_lies_in_the_checkpoint_folder_until_its_scope_ends(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert Path(scratch_folder(spark, "test")).parent == root
-    with materialized(spark.range(3), spark) as rows:
-        assert rows.count() == 3
-        assert list(root.glob("tallyhouse-batch-*"))
-    assert not list(root.glob("tallyhouse-batch-*"))
+    lasting = Path(scratch_folder(spark, "test"))
+    with scratch_scope():
+        scoped = in_parallel(spark, lambda label: Path(scratch_folder(spark, label)), ["one", "two"])
+        assert all(folder.exists() and folder.parent == root for folder in (lasting, *scoped))
+    assert [folder.exists() for folder in (lasting, *scoped)] == [True, False, False]
 
 
 def test_a_cluster_must_name_a_shared_folder():
@@ -159,5 +160,6 @@ def test_invented_extracts_are_valid_and_repeatable(spark):
     assert (lines.discount_pct == 0).mean() == pytest.approx(3 / 7, abs=0.04)
     lead_times = lines.groupby("shipping_condition").shipping_days.agg(set).to_dict()
     assert lead_times == {"Standard": {5, 6, 7, 8}, "Express": {1, 2, 3, 4}, "Pickup": {0, 1, 2}}
-    few, more, reseeded = (values(generate_extracts(spark, n, seed=seed).orders) for n, seed in ((9, 1), (50, 1), (9, 2)))
+    few, more = (values(generate_extracts(spark, lines).orders) for lines in (9, 50))
+    reseeded = values(generate_extracts(spark, 9, seed=1).orders)
     assert few < more and few != reseeded

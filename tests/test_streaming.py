@@ -49,7 +49,8 @@ def run_with_restarts(spark, job, source, folder):
 @pytest.fixture(scope="module")
 def results(spark, odd_data, tmp_path_factory):
     with ThreadPoolExecutor(3) as pool:
-        return {job: pool.submit(run_with_restarts, spark, job, odd_data, tmp_path_factory.mktemp(job)) for job in CASES}
+        folders = {job: tmp_path_factory.mktemp(job) for job in CASES}
+        return {job: pool.submit(run_with_restarts, spark, job, odd_data, folders[job]) for job in CASES}
 
 
 @pytest.mark.parametrize("job", CASES)
