@@ -1,17 +1,20 @@
 """Groups of customers that order alike."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import in_parallel
+
 _MEASURES = ("recency_days", "document_count", "revenue")
 
 
-def customer_clusters(activity: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
+def customer_clusters(activity: DataFrame, clusters: int = 5, attempts: int = 3) -> DataFrame:
     """Add a ``cluster_id`` to the rows of ``customer_activity``, by k-means.
 
-    The measures are heavy-tailed, so distances are taken between their logarithms, scaled to equal spread.
+    The measures are heavy-tailed, so distances are taken between their logarithms, scaled to equal spread. An
+    unlucky start can spend a cluster on one giant customer, so the tightest of several attempts is kept.
     """
     logs = [F.log1p(measure) for measure in _MEASURES]
     spreads = activity.agg(*map(F.stddev_pop, logs)).first()
@@ -19,6 +22,11 @@ def customer_clusters(activity: DataFrame, clusters: int = 5, seed: int = 0) ->
     if not scaled:
         return activity.withColumn("cluster_id", F.lit(0))
     points = activity.withColumn("features", array_to_vector(F.array(*scaled)))
-    # Each seeding step finds at least one new distinct point, so this many fill all clusters even if most coincide.
-    k_means = KMeans(k=clusters, initSteps=clusters, seed=seed, tol=0.01, maxIter=50, predictionCol="cluster_id")
-    return k_means.fit(points).transform(points).drop("features")
+
+    def attempt(seed: int) -> KMeansModel:
+        # Each seeding step finds a new distinct point, so this many fill all clusters even if most points coincide.
+        k_means = KMeans(k=clusters, initSteps=clusters, seed=seed, tol=0.02, maxIter=50, predictionCol="cluster_id")
+        return k_means.fit(points)
+
+    models = in_parallel(activity.sparkSession, attempt, range(attempts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -11,6 +11,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.hashing import fingerprint
+from tallyhouse.operators.joins import join_on
 from tallyhouse.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -27,9 +29,9 @@ class Fold(NamedTuple):
     value: Column
 
 
-def _positioned(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranged.withColumns({BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
+def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort for output. Ties go by a hash of the row, so that many rows with one key still spread over many tasks."""
+    return rows.orderBy(*order, fingerprint(rows.columns))
 
 
 def sort_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -38,11 +40,13 @@ def sort_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     The block bounds come from a sample, so the result is stored: every later use, and every retry after a lost
     executor, sees the same blocks.
     """
-    return materialize(_positioned(rows, order))
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranged.withColumns({BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
 
 
-def _count_through(blocks: DataFrame, name: str, first: int) -> DataFrame:
-    """Turn positions within blocks into numbers across them. One count per block is collected."""
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
+    """Put a column in front that numbers the rows in order, without gaps. One count per block is collected."""
+    blocks = sort_into_blocks(rows, order)
     sizes = dict(blocks.groupBy(BLOCK).count().collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=first)
     start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})[{BLOCK}]")
@@ -50,15 +54,15 @@ def _count_through(blocks: DataFrame, name: str, first: int) -> DataFrame:
     return blocks.select(number.alias(name), "*").drop(BLOCK, POSITION)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
-    """Put a column in front that numbers the rows in order, without gaps."""
-    return _count_through(sort_into_blocks(rows, order), name, first)
-
-
 def rank_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Put a column in front that holds 1 plus the number of strictly earlier rows, so that ties share a number."""
-    shared = F.min(POSITION).over(Window.partitionBy(*order))
-    return _count_through(materialize(_positioned(rows, order).withColumn(POSITION, shared)), name, 1)
+    """Put a column in front that holds 1 plus the number of strictly earlier rows, so that ties share a number.
+
+    Ties may span blocks, so all rows are numbered first, and then those that tie look up their least number.
+    """
+    numbered = number_rows(rows, [*order, fingerprint(rows.columns)], name)
+    keys = numbered.groupBy(*order).agg(F.min(name).alias("_least"), F.count("*").alias("_rows"))
+    ranked = join_on(numbered, keys.where("_rows > 1"), order, "left")
+    return ranked.withColumn(name, F.coalesce("_least", name)).drop("_least", "_rows")
 
 
 def values_at(rows: DataFrame, order: Sequence[Column | str], value: str, positions: Collection[int]) -> dict[int, Any]:

@@ -5,7 +5,7 @@ typed, invalid rows dropped, copies removed and measures derived. Masters are ma
 trimming, so a padded id misses its master and leaves a line with null attributes.
 
 Joining first and cleaning afterwards would parse every master row once per order and multiply copies by copies.
-Each extract is therefore cleaned on its own, and loses its copies before it meets another.
+Each extract is therefore cleaned on its own, and the orders only ever meet distinct rows.
 """
 
 from collections.abc import Sequence

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.ordering import sort_evenly
 from tallyhouse.plans.dimensions import build_dimensions, find_members
 from tallyhouse.plans.fact import build_fact
 from tallyhouse.schemas import FACT_LINE_KEY, STAR, require_columns
@@ -42,7 +43,7 @@ def write_csv_star(star: Star, folder: str) -> None:
     """Write the four tables as CSV for other tools, in place of earlier ones, with the fact ordered by line."""
     if TableStore(star.fact_sales.sparkSession, folder).release:
         raise ValueError(f"{folder} holds a published star, which readers would go on loading instead of the CSV")
-    write_csv_tables(star.by_name() | {"fact_sales": star.fact_sales.orderBy(*FACT_LINE_KEY)}, folder)
+    write_csv_tables(star.by_name() | {"fact_sales": sort_evenly(star.fact_sales, FACT_LINE_KEY)}, folder)
 
 
 def read_star(store: TableStore) -> Star:

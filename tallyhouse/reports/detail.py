@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.ordering import rank_rows
+from tallyhouse.operators.ordering import rank_rows, sort_evenly
 from tallyhouse.reports.selection import Selection
 from tallyhouse.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_LINE_KEY, FACT_SALES
 from tallyhouse.sources.csv_files import read_typed_csv_tables, write_csv_tables
@@ -27,7 +27,7 @@ def detail_records(lines: DataFrame) -> DataFrame:
 
 def export_detail(view: DataFrame, folder: str, selection: Selection = Selection()) -> DataFrame:
     """Write the selected lines in date order to ``sales_detail.csv`` in a folder, and return what was written."""
-    listing = selection.apply(view).select(*DETAIL_COLUMNS).orderBy("full_date", *FACT_LINE_KEY)
+    listing = sort_evenly(selection.apply(view).select(*DETAIL_COLUMNS), ["full_date", *FACT_LINE_KEY])
     write_csv_tables({EXPORT_NAME: listing}, folder)
     schema = {column: _VIEW_TYPES[column] for column in DETAIL_COLUMNS}
     return read_typed_csv_tables(view.sparkSession, folder, {EXPORT_NAME: schema})[EXPORT_NAME]

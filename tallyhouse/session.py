@@ -16,6 +16,8 @@ _SETTINGS = {
     # Joins on a hot customer, material or order line are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With thousands of partitions Spark otherwise reports only the mean size of a task's blocks, which hides skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Most jobs share the generated cleaning code, so compile it once per session instead of once per stage.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

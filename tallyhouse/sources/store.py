@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.ordering import sort_evenly
 from tallyhouse.sources import files
 
 
@@ -109,9 +110,9 @@ class TableStore:
         rows = rows.select(*StructType.fromJson(table.schema).names)
         if table.split_by:
             rows = rows.withColumn("part", F.expr(table.split_by))
-            writer = rows.orderBy("part", *table.sort_by).write.partitionBy("part")
+            writer = sort_evenly(rows, ["part", *table.sort_by]).write.partitionBy("part")
         else:
-            writer = (rows.orderBy(*table.sort_by) if table.sort_by else rows).write
+            writer = (sort_evenly(rows, table.sort_by) if table.sort_by else rows).write
         writer.parquet(files.join(self._data, path))
         self.tables[name] = replace(table, paths=[*table.paths, path])
         return self._scan(table, [path])

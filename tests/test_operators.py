@@ -54,6 +54,12 @@ class TestOrdering:
         blocks = ordering.sort_into_blocks(frame(spark, skewed, "key", "step", "value"), ["key", "step"])
         assert max(values(blocks, ordering.BLOCK).values()) < len(skewed) / 4
 
+    def test_a_hot_key_is_sorted_by_many_tasks(self, spark, skewed):
+        ordered = ordering.sort_evenly(frame(spark, skewed, "key", "step", "value").dropna(), ["key"])
+        keys, tasks = zip(*ordered.select("key", F.spark_partition_id()).collect())
+        assert list(keys) == sorted(keys)
+        assert max(Counter(tasks).values()) < len(skewed) / 4
+
     def test_running_sums_continue_across_blocks(self, spark, skewed):
         rows = frame(spark, skewed, "key", "step", "value")
         expected = Counter(
