@@ -1,12 +1,14 @@
 """How customers order. A customer is a ``sold_to_customer``, and lines without one are left out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start
 from tallyhouse.functions.measures import comparable, total
-from tallyhouse.operators.ordering import running_sums, values_at
+from tallyhouse.operators.ordering import running_sums
+from tallyhouse.operators.percentiles import quantile_cuts
 from tallyhouse.operators.ranking import RANK, largest_first, top_per_group
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import materialize
 
 _CUSTOMER = "sold_to_customer"
@@ -56,18 +58,12 @@ def customer_rfm(lines: DataFrame) -> DataFrame:
         "frequency_score": F.col("document_count"),
         "revenue_score": comparable("revenue"),
     }
-    size = customers.count()
-    # The measures are sorted one after another, so each has a stretch of the same length.
-    cut_positions = {
-        name: [stretch * size + -(-level * size // _SCORE_LEVELS) for level in range(1, _SCORE_LEVELS)]
-        for stretch, name in enumerate(goodness)
-    }
-    values = customers.select(F.posexplode(F.array(*goodness.values())).alias("measure", "value"))
-    cuts = values_at(values, ["measure", "value"], "value", {at for each in cut_positions.values() for at in each})
-    scores = {
-        name: sum(((value > F.lit(cuts.get(at))).cast("int") for at in cut_positions[name]), start=F.lit(1))
-        for name, value in goodness.items()
-    }
+
+    def score(value: Column) -> Column:
+        cuts = F.array(*map(F.lit, quantile_cuts(customers, value, _SCORE_LEVELS)))
+        return 1 + F.size(F.filter(cuts, lambda cut: cut < value))
+
+    scores = dict(zip(goodness, in_parallel(lines.sparkSession, score, goodness.values())))
     return customers.withColumns(scores)
 
 

@@ -75,7 +75,7 @@ def price_outliers(lines: DataFrame, factor: float = 4.0, min_lines: int = 5) ->
     shown = ["sales_document", "sales_document_item", "material_id", "order_date", "net_unit_price"]
     price, median, group = F.col("net_unit_price"), F.col("median"), ["material_id", "year"]
     priced = materialize(lines.select(*shown).where(price > 0).dropna()).withColumn("year", F.year("order_date"))
-    usual = lower_medians(priced, group, "net_unit_price").where(F.col("size") >= min_lines)
+    usual = materialize(lower_medians(priced, group, "net_unit_price").where(F.col("size") >= min_lines))
     outliers = join_on(priced, usual, group).where((price > median * factor) | (price < median / factor))
     return outliers.select(
         *shown, median.alias("median_price"), (price / median).alias("price_ratio"), F.col("size").alias("group_lines")

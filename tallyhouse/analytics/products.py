@@ -1,5 +1,7 @@
 """Which materials carry the revenue, and which are ordered together."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +65,7 @@ def frequent_material_sets(orders: DataFrame, min_documents: int = 5, one_in: in
     """The sets of two or more materials that are in at least ``min_documents`` documents and one in ``one_in``."""
     members = baskets(orders)
     all_documents = _basket_count(members)
-    sets = frequent_sets(members, max(min_documents, -(-all_documents // one_in)))
+    sets = frequent_sets(members, max(min_documents, math.ceil(all_documents / one_in)))
     return sets.select(
         F.col("items").alias("material_ids"),
         F.size("items").alias("set_size"),

@@ -89,7 +89,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, piece_size: int = PIECE_
     item, and no basket's subsets are ever listed. Baskets keep only the items of frequent pairs, so a threshold that
     is a share of all baskets bounds their length whatever the size of the data.
     """
-    common = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    common = materialize(members.groupBy("item").count().where(F.col("count") >= min_baskets))
     # With its count in front, an item sorts by rarity.
     counted_item = F.struct("count", "item").alias("item")
     rarest_first = materialize(join_on(members, common, ["item"]).select("basket", counted_item))

@@ -13,7 +13,7 @@ from tallyhouse.functions.calendar import calendar_attributes, date_key
 from tallyhouse.operators.grouping import summaries
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.plans.lines import CUSTOMER_MASTER, MATERIAL_MASTER, Master, master_versions, valid_orders, with_raw_ids
+from tallyhouse.plans.lines import CUSTOMER_MASTER, MATERIAL_MASTER, Master, joinable_orders, master_versions
 from tallyhouse.schemas import SALES_AREA
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.extracts import Extracts
@@ -58,14 +58,14 @@ def _with_master(used: DataFrame, extracts: Extracts, dimension: Dimension) -> D
 
 def members_of(extracts: Extracts, dimension: Dimension) -> DataFrame:
     """The dimension's attributes for each way in which valid orders spell its id."""
-    used = valid_orders(with_raw_ids(extracts.checked().orders)).select(*dimension.order_columns).distinct()
+    used = joinable_orders(extracts).select(*dimension.order_columns).distinct()
     return _with_master(used, extracts, dimension)
 
 
 def find_members(extracts: Extracts) -> Members:
     """The members of all three dimensions, from one pass over the orders."""
     grains = {each.table: each.order_columns for each in KEYED_DIMENSIONS} | {"dim_date": ["order_date"]}
-    members = summaries(valid_orders(with_raw_ids(extracts.checked().orders)), grains)
+    members = summaries(joinable_orders(extracts), grains)
     return members | {each.table: _with_master(members[each.table], extracts, each) for each in KEYED_DIMENSIONS}
 
 

@@ -137,22 +137,31 @@ def master_versions(extracts: Extracts, master: Master) -> DataFrame:
     return clean.dropDuplicates([master.raw_id, master.version])
 
 
+def joinable_orders(extracts: Extracts) -> DataFrame:
+    """The valid order rows with their raw ids and an ``order_version`` that stands for all their values.
+
+    With the version taken here, only the columns that a job really uses travel through the joins.
+    """
+    orders = extracts.checked().orders
+    return valid_orders(with_raw_ids(orders)).withColumn("order_version", fingerprint(orders.columns))
+
+
 def orders_with_masters(extracts: Extracts) -> DataFrame:
     """The valid order rows with the attributes of their customer and material, copies included."""
-    orders = valid_orders(with_raw_ids(extracts.checked().orders))
+    orders = joinable_orders(extracts)
     for master in MASTERS:
         orders = join_on(orders, master_versions(extracts, master), [master.raw_id], "left").drop(master.raw_id)
     return orders
 
 
-def complete_lines(extracts: Extracts, orders: DataFrame, master_data: Sequence[str]) -> DataFrame:
-    """Remove the copies among valid order rows, and add each distinct fulfillment row and the measures.
+def complete_lines(orders: DataFrame, master_data: Sequence[str], fulfillment: DataFrame) -> DataFrame:
+    """Remove the copies among ``joinable_orders``, and add each distinct fulfillment row and the measures.
 
     The columns ``master_data`` stand for the customer and the material when rows are compared. ``line_version``
     tells the resulting rows of one document and item apart.
     """
-    distinct = distinct_versions(orders, LINE_KEY, [*extracts.orders.columns, *master_data])
-    deliveries = distinct_versions(typed_values(extracts.fulfillment.select(*FULFILLMENT)), LINE_KEY)
+    distinct = distinct_versions(orders, LINE_KEY, ["order_version", *master_data]).drop("order_version")
+    deliveries = distinct_versions(typed_values(fulfillment.select(*FULFILLMENT)), LINE_KEY)
     # Both sides grow with the orders, but after pruning the planner can mistake this one for small.
     lines = distinct.join(deliveries.withColumnRenamed(VERSION, "_delivery").hint("merge"), list(LINE_KEY), "left")
     derived = {"date_key": date_key("order_date"), **money_measures(), "shipping_days": shipping_days()}
@@ -161,8 +170,8 @@ def complete_lines(extracts: Extracts, orders: DataFrame, master_data: Sequence[
 
 def versioned_lines(extracts: Extracts) -> DataFrame:
     """The clean lines with their ``line_version``, for jobs that have to recognize a line without keeping it."""
-    lines = complete_lines(extracts, orders_with_masters(extracts), [master.version for master in MASTERS])
-    return lines.drop(*(master.version for master in MASTERS))
+    versions = [master.version for master in MASTERS]
+    return complete_lines(orders_with_masters(extracts), versions, extracts.fulfillment).drop(*versions)
 
 
 def clean_lines(extracts: Extracts) -> DataFrame:

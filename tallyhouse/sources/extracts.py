@@ -44,11 +44,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Spread the rows of a small table evenly over the cores, since cleaning costs far more than scanning."""
+    """Spread the scan of a small table evenly over the cores, since cleaning costs far more than scanning."""
     spark = rows.sparkSession
     if not files.is_smaller_than(spark, path, _SMALL_TABLE_BYTES):
         return rows
-    return rows.repartition(min(spark.sparkContext.defaultParallelism, _SMALL_TABLE_TASKS))
+    # By place in the file, which is safe to retry without the sort that a plain repartition needs for that.
+    tasks = min(spark.sparkContext.defaultParallelism, _SMALL_TABLE_TASKS)
+    return rows.repartition(tasks, "_metadata.file_name", "_metadata.row_index").select(*rows.columns)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.grouping import summaries
 from tallyhouse.operators.itemsets import frequent_pairs, frequent_sets
 from tallyhouse.operators.near_match import one_edit_links
-from tallyhouse.operators.percentiles import lower_medians
+from tallyhouse.operators.percentiles import lower_medians, quantile_cuts
 from tests.support import values
 
 
@@ -77,6 +77,10 @@ class TestOrdering:
         steps = [[step for _, step, _ in group] for group in groups]
         assert values(folded, "step", "following") == Counter(p for each in steps for p in zip(each, [*each[1:], None]))
 
+    def test_quantile_cuts(self, spark, skewed):
+        cuts = quantile_cuts(frame(spark, skewed, "key", "step", "value"), -F.col("step"), parts=3)
+        assert cuts == [-266, -133]
+
     def test_lower_medians(self, spark, skewed):
         groups = {key: sorted(value for _, _, value in group) for key, group in by_group(skewed).items()}
         expected = Counter((key, each[(len(each) - 1) // 2], len(each)) for key, each in groups.items())

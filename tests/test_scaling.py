@@ -55,6 +55,13 @@ class TestHotKeys:
         assert "Join(skew=true)" in executed_plan(joined.agg(F.sum(F.col("sales_document") * F.col("count"))))
 
 
+def test_columns_that_a_report_does_not_show_are_never_shuffled(skewed, nothing_is_small, capsys):
+    clean_lines(skewed).groupBy("customer_segment").agg(F.sum("amount")).explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out))
+    assert "net_unit_price" in shuffled
+    assert not any(unused in shuffled for unused in ("incoterms", "customer_name", "brand", "storage_location"))
+
+
 def test_copies_on_both_sides_of_a_join_do_not_multiply(spark):
     one_line = generate_extracts(spark, lines=1, customers=1, materials=1)
     copies = F.explode(F.sequence(F.lit(1), F.lit(20_000)))
