@@ -68,7 +68,7 @@ def resume_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star by month, load the order changes into it, and return the stored fact."""
     folder = published_star_folder(spark, data_dir, by_month=True)
-    extracts = read_extracts(spark, data_dir, spread=False)
+    extracts = read_extracts(spark, data_dir, spread=())
     incremental.load_order_changes(_order_changes(spark, data_dir), extracts, folder)
     return load_star(spark, folder).fact_sales
 
@@ -83,7 +83,7 @@ def extend_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the order changes add, remove or alter, with their revenue before and after."""
-    return restatement.refresh_diff(read_extracts(spark, data_dir, spread=False), _order_changes(spark, data_dir))
+    return restatement.refresh_diff(read_extracts(spark, data_dir, spread=()), _order_changes(spark, data_dir))
 
 
 def restate_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

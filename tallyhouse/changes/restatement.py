@@ -1,10 +1,10 @@
-"""What order changes do to clean lines and to monthly totals. Only the changed lines are cleaned for this."""
+"""What order changes do to clean lines and to monthly totals."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.feed import deciding_changes
-from tallyhouse.changes.orders import new_rows, touched_extracts
+from tallyhouse.changes.orders import merged_extracts, new_rows, touched_extracts
 from tallyhouse.functions.measures import total
 from tallyhouse.plans.lines import clean_lines
 from tallyhouse.schemas import LINE_KEY
@@ -19,7 +19,7 @@ _FIGURES = ("lines", "revenue", "profit")
 
 
 def _compared_lines(extracts: Extracts, changes: DataFrame) -> DataFrame:
-    """The clean rows of all changed lines, once each, with ``in_old`` and ``in_new`` for before and after."""
+    """The clean rows of the changed lines only, once each, with ``in_old`` and ``in_new`` for before and after."""
     deciding = materialize(deciding_changes(changes, LINE_KEY))
     touched = touched_extracts(extracts, deciding)
     before = touched.orders.withColumn("is_new", F.lit(False))
@@ -67,22 +67,39 @@ def store_monthly_totals(extracts: Extracts, folder: str) -> None:
     store.publish()
 
 
-def restate_monthly_totals(extracts: Extracts, changes: DataFrame, folder: str) -> DataFrame:
-    """Update the stored summary for all ``changes`` since the extracts, and return each month before and after.
+def _prefixed(totals: DataFrame, side: str) -> DataFrame:
+    return totals.withColumnsRenamed({figure: f"{side}_{figure}" for figure in _FIGURES})
+
+
+def _old_and_new_totals(old: DataFrame, extracts: Extracts, changes: DataFrame) -> DataFrame:
+    """Add the differences of the changed lines to the old totals.
 
-    A month is ``restated`` if its lines differ at all, even where the totals agree. The differences are added to
-    the totals as extracted, never to restated ones, so the job can be repeated as the feed grows.
+    When an absurdly large line is corrected, too few digits of its month survive the subtraction. Only then are the
+    new totals summed from all lines.
     """
-    store = TableStore(changes.sparkSession, folder)
     differing = _compared_lines(extracts, changes).where("in_old != in_new")
     differences = _by_month(differing, F.when(F.col("in_new"), 1).otherwise(-1)).withColumn("restated", F.lit(True))
-    extracted = store.read(_EXTRACTED_TABLE).withColumnsRenamed({figure: f"old_{figure}" for figure in _FIGURES})
-    months = extracted.join(differences, _MONTH, "full").fillna(0).fillna(False)
+    joined = _prefixed(old, "old").join(differences, _MONTH, "full").fillna(0).fillna(False)
     has_lines = F.col("old_lines") + F.col("lines") > 0
-    updated = {name: F.when(has_lines, F.col(f"old_{name}") + F.col(name)).otherwise(0) for name in _FIGURES}
-    months = months.withColumns({f"new_{name}": figure for name, figure in updated.items()})
-    compared = [f"{side}_{figure}" for figure in _FIGURES for side in ("old", "new")]
-    report = materialize(months.select(*_MONTH, *compared, "restated"))
+    added = {name: F.when(has_lines, F.col(f"old_{name}") + F.col(name)).otherwise(0) for name in _FIGURES}
+    months = materialize(joined.withColumns(added))
+
+    dwarfed = "old_revenue + abs(old_profit) > 1000 * (revenue + abs(profit)) OR isnan(revenue)"
+    if not months.where("restated AND lines > 0").where(dwarfed).isEmpty():
+        summed = _by_month(clean_lines(merged_extracts(extracts, changes)), F.lit(1))
+        months = materialize(months.drop(*_FIGURES).join(summed, _MONTH, "left").fillna(0))
+    return _prefixed(months, "new")
+
+
+def restate_monthly_totals(extracts: Extracts, changes: DataFrame, folder: str) -> DataFrame:
+    """Update the stored summary for all ``changes`` since the extracts, and return each month before and after.
+
+    A month is ``restated`` if its lines differ at all, even where the totals agree. The changes are applied to the
+    totals as extracted, never to restated ones, so the job can be repeated as the feed grows.
+    """
+    store = TableStore(changes.sparkSession, folder)
+    compared = (f"{side}_{figure}" for figure in _FIGURES for side in ("old", "new"))
+    report = _old_and_new_totals(store.read(_EXTRACTED_TABLE), extracts, changes).select(*_MONTH, *compared, "restated")
 
     stored = store.read(MONTHLY_TABLE)
     wanted = report.where("new_lines > 0").select(*_MONTH, *(F.col(f"new_{name}").alias(name) for name in _FIGURES))

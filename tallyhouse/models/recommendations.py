@@ -15,14 +15,18 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import materialize
 
 _OFFER = ["sold_to_customer", "material_id"]
+
+# A rule needs this many documents with both materials, and this share of the documents with the first.
 _MIN_DOCUMENTS = 3
 _MIN_CONFIDENCE = 0.05
+
+# Nearly every customer lacks enough of this many bestsellers. The others look as far down the list as they need to.
 _BESTSELLERS = 100
 _PLACES_PER_ROW = 10_000
 
 
 def _rules(orders: DataFrame) -> DataFrame:
-    """Rules that who orders ``material_id`` also orders ``companion``, with the share of documents where it holds."""
+    """For each ``material_id`` its usual companions, with the share of its documents that they are in."""
     members = baskets(orders)
     both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (material_id, companion)"
     documents = members.groupBy(F.col("item").alias("material_id")).agg(F.count("*").alias("documents"))

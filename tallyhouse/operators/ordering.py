@@ -1,4 +1,4 @@
-"""Row numbers and running aggregates over orders that are too long for one task.
+"""Row numbers and running aggregates over more sorted rows than one task can take.
 
 A window gives a whole group to one task. Here the rows are instead sorted into blocks of similar size, which cut
 through hot groups, and each block learns from the blocks before it only the aggregate that it has to continue.
@@ -90,9 +90,7 @@ def fold_later(blocks: DataFrame, group: Sequence[str], **folds: Fold) -> DataFr
     return fold_earlier(blocks.withColumns(mirror), group, **folds).withColumns(mirror)
 
 
-def running_sums(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **values: Column
-) -> DataFrame:
+def running_sums(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **values: Column) -> DataFrame:
     """Add the sum of each value over the group's rows up to and including this one."""
     blocks = sort_into_blocks(rows, [*group, *order])
     earlier = fold_earlier(blocks, group, **{name: Fold(F.sum, value) for name, value in values.items()})

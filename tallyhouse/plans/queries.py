@@ -9,6 +9,13 @@ from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import publish_table
 
 
+def staging_folder(spark: SparkSession, data_dir: str) -> str:
+    """Land the extracts as CSV in scratch space, for the queries that start from a staging folder."""
+    folder = scratch_folder(spark, "staging")
+    write_staging(read_extracts(spark, data_dir, spread=("erp_orders", "erp_fulfillment")), folder)
+    return folder
+
+
 def published_star_folder(spark: SparkSession, data_dir: str, by_month: bool = False) -> str:
     """Build and publish the star in scratch space, for the queries that start from a stored one."""
     folder = scratch_folder(spark, "star")
@@ -18,7 +25,7 @@ def published_star_folder(spark: SparkSession, data_dir: str, by_month: bool = F
 
 def staging_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines joined to their customer, material and fulfillment rows."""
-    return lines.staging_lines(read_extracts(spark, data_dir, spread=False))
+    return lines.staging_lines(read_extracts(spark, data_dir, spread=()))
 
 
 def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +45,12 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, by sales organization and channel."""
-    return dimensions.build_dimension(read_extracts(spark, data_dir, spread=False), dimensions.CUSTOMER)
+    return dimensions.build_dimension(read_extracts(spark, data_dir, spread=()), dimensions.CUSTOMER)
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, from the materials that were ordered."""
-    return dimensions.build_dimension(read_extracts(spark, data_dir, spread=False), dimensions.PRODUCT)
+    return dimensions.build_dimension(read_extracts(spark, data_dir, spread=()), dimensions.PRODUCT)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +66,8 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extracts as CSV, rebuild the star from those files, and return its control totals."""
-    staging_folder = scratch_folder(spark, "staging")
-    write_staging(read_extracts(spark, data_dir), staging_folder)
-    return star.control_totals(refresh.refresh_star(spark, staging_folder, scratch_folder(spark, "star")))
+    stored = refresh.refresh_star(spark, staging_folder(spark, data_dir), scratch_folder(spark, "star"))
+    return star.control_totals(stored)
 
 
 def validate_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.queries import valid_orders
+from tallyhouse.plans.queries import staging_folder, valid_orders
 from tallyhouse.quality import documents, duplicates, keys, profiling, reconciliation
-from tallyhouse.sources.extracts import read_extracts, read_staging, read_table, write_staging
+from tallyhouse.sources.extracts import read_extracts, read_staging, read_table
 from tallyhouse.sources.scratch import scratch_folder
 
 
 def stage_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the extracts to a staging folder as CSV, and return the control totals of what is read back."""
-    folder = scratch_folder(spark, "staging")
-    write_staging(read_extracts(spark, data_dir), folder)
-    return profiling.column_totals(read_staging(spark, folder))
+    return profiling.column_totals(read_staging(spark, staging_folder(spark, data_dir)))
 
 
 def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +36,12 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in orders that miss their master, with the id probably meant."""
-    return keys.orphan_references(read_extracts(spark, data_dir, spread=False))
+    return keys.orphan_references(read_extracts(spark, data_dir, spread=()))
 
 
 def unordered_masters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and materials that the dimensions omit for lack of a valid line."""
-    return keys.unordered_masters(read_extracts(spark, data_dir, spread=False))
+    return keys.unordered_masters(read_extracts(spark, data_dir, spread=()))
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def quarantine(orders: DataFrame, folder: str) -> DataFrame:
 def _weighted_orders(extracts: Extracts) -> DataFrame:
     """Each order row's rejection ``reason`` and the number of ``joined`` rows it would become."""
     tables = extracts.by_name()
-    partners = [(with_raw_ids(tables[each.table], [each]).groupBy(each.raw_id).count()) for each in MASTERS]
+    partners = [with_raw_ids(tables[each.table], [each]).groupBy(each.raw_id).count() for each in MASTERS]
     partners.append(extracts.fulfillment.groupBy(*LINE_KEY).count())
     rows = typed_values(with_raw_ids(extracts.orders)).withColumns({"reason": rejection_reason(), "joined": F.lit(1)})
     for counts in partners:

@@ -1,5 +1,6 @@
 """The four ERP extracts, read from Parquet or from a staging folder of CSV."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,17 +61,14 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return spread_if_small(rows, path) if spread else rows
 
 
-def read_extracts(spark: SparkSession, folder: str, spread: bool = True) -> Extracts:
+def read_extracts(spark: SparkSession, folder: str, spread: Collection[str] = ("erp_orders",)) -> Extracts:
     """Read the extracts from Parquet. One error names every missing table, and another every missing column.
 
-    ``spread`` applies to the two tables of lines, as in ``read_table``.
+    ``spread`` names the tables to spread over the cores if they are small.
     """
     files.require_paths(spark, [table_path(folder, name) for name in EXTRACTS])
-
-    def read(name: str) -> DataFrame:
-        return read_table(spark, folder, name, spread and name in ("erp_orders", "erp_fulfillment"))
-
-    return Extracts._make(in_parallel(spark, read, EXTRACTS)).checked()
+    tables = in_parallel(spark, lambda name: read_table(spark, folder, name, name in spread), EXTRACTS)
+    return Extracts(*tables).checked()
 
 
 def write_staging(extracts: Extracts, folder: str) -> None:

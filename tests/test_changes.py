@@ -86,3 +86,10 @@ def test_the_stored_months_follow_a_growing_feed(spark, tmp_path):
     moved_back = change(2, "2025-01-02", order(2, order_date="2024-02-01", order_quantity="1"))
     assert stored_after(moved) == [(2023, 1, 2, 230), (2024, 3, 1, 200), (2024, 12, 1, 0)]
     assert stored_after(moved, moved_back) == [(2023, 1, 2, 230), (2024, 2, 1, 100), (2024, 12, 1, 0)]
+
+
+def test_correcting_an_absurd_quantity_leaves_no_residue(spark, tmp_path):
+    known = extracts(spark, [order(1, order_quantity="1e18"), order(2, net_unit_price="0.125")])
+    restatement.store_monthly_totals(known, str(tmp_path))
+    corrected = table(spark, [change(1, "2025-01-01", order(1))], ORDER_CHANGES)
+    assert values(restatement.restate_monthly_totals(known, corrected, str(tmp_path)), "new_revenue") == {200.25: 1}
