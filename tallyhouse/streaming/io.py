@@ -28,6 +28,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MIN_STATE_PARTITIONS = 8
 _SETTINGS_LOCK = Lock()
 
 
@@ -63,13 +64,16 @@ def start_batches(rows: DataFrame, folder: str, step: BatchStep, every: str | No
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so the session gets its own back afterwards."""
+    # Every partition of state costs time in every batch, so their number follows the cores, not Spark's 200.
+    partitions = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
     with _SETTINGS_LOCK:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                spark.conf.set(name, _STATE_SETTINGS[name])
+                spark.conf.set(name, defaults[name])
             yield
         finally:
             for name in unset:
@@ -87,7 +91,7 @@ def start_updating(totals: DataFrame, folder: str, step: BatchStep, every: str |
         # The copy runs the stateful plan exactly once, and gives what follows adaptive execution and true sizes.
         step(store, materialize(batch, spark))
 
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         return start_batches(totals, folder, step_on_copy, every)
 
 
