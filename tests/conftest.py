@@ -13,11 +13,13 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         # The tests are over before the JVM's optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "3",
         # A zone with summer time, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
+        # Spark keeps the plans of past queries in memory even without its web page.
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }
     return get_session("local[4]", settings)
