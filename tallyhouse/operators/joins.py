@@ -2,12 +2,16 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 Narrowing = Callable[[DataFrame], DataFrame]
 
 _BROADCAST_KEYS = 200_000
+_ROWS_PER_SALT = 256
+_SALTS_PER_PARTITION = 4
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,6 +26,28 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, spread_by: Column) -> DataFrame:
+    """An inner or left ``join_on`` that deals the rows of a hot left key over many tasks by ``spread_by``.
+
+    The left side is read twice, first to count its keys. Only the hottest are broadcast, four for each shuffle
+    partition, so any other key fills at most a quarter of a task. The right rows of a hot key are repeated once
+    for each of its salts. Unlike adaptive execution, this also notices hot keys whose rows compress to nothing.
+    """
+    slots = _SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    key = F.xxhash64(*keys)
+    counts = left.groupBy(key.alias("_hot_key")).count().where(F.col("count") > _ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(slots))
+    hottest = counts.orderBy(F.desc("count"), "_hot_key").limit(slots).select("_hot_key", salts.alias("_salts"))
+
+    def salted(rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        marked = rows.join(F.broadcast(hottest), key == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt(F.coalesce("_salts", F.lit(1)))).drop(*hottest.columns)
+
+    dealt = salted(left, lambda count: F.pmod(F.xxhash64(spread_by), count))
+    repeated = salted(right, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+    return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def narrowing_to(keys: DataFrame) -> Narrowing:
     """A filter that keeps all rows with one of the numeric ``keys``, and drops others where that takes no shuffle.
 

@@ -46,27 +46,43 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that no other has."""
+    system, location = _locate(spark, new_path)
+    if system.exists(location) or not system.rename(_locate(spark, path)[1], location):
+        raise FileExistsError(new_path)
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all, and never replaces another."""
-    system, location = _locate(spark, path)
-    _, hidden = _locate(spark, join(posixpath.dirname(path), f".{uuid4().hex}"))
-    stream = system.create(hidden, False)
+    hidden = join(posixpath.dirname(path), f".{uuid4().hex}")
+    system, location = _locate(spark, hidden)
+    stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(hidden, location):
-        raise FileExistsError(path)
+    rename(spark, hidden, path)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file; see ``create_bytes``."""
+    create_bytes(spark, path, text.encode())
 
 
 class TemporaryFolder:

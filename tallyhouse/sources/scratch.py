@@ -1,34 +1,34 @@
 """Scratch space on shared storage, for intermediate results that must outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import with_setting
 from tallyhouse.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def scratch_root(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a session without executors of its own may lack one."""
     configured = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
     return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder below ``spark.checkpoint.dir``, until the application or the ``scratch_scope`` ends.
-
-    Only a local session may leave that setting out, and then gets the machine's temporary folder.
-    """
-    folder = files.TemporaryFolder(spark, _scratch_root(spark), f"tallyhouse-{label}")
+    """A new, empty folder below the ``scratch_root``, until the application or the ``scratch_scope`` ends."""
+    folder = files.TemporaryFolder(spark, scratch_root(spark), f"tallyhouse-{label}")
     if scope := _scope.get():
         scope.callback(folder.remove)
     return folder.path
@@ -52,3 +52,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = files.join(scratch_folder(spark, "step"), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and continue from a checkpoint, which stores long arrays far faster than Parquet."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        folder = files.TemporaryFolder(spark, scratch_root(spark), "tallyhouse-checkpoints")
+        spark.sparkContext.setCheckpointDir(folder.path)
+    return rows.checkpoint()
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the small result of steps that need much disk, and free that disk.
+
+    The steps' tables go at the end, and the shuffle files of each as soon as it is stored.
+    """
+    path = files.join(scratch_folder(spark, "result"), "rows")
+    with scratch_scope(), with_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
