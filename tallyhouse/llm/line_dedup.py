@@ -4,11 +4,11 @@ A line is the set of its words. With the words of every line ordered by rarity,
 their first few (prefix filter), early enough for the rest to overlap (positional filter), and have similar sizes
 (length filter); see Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). Two further
 filters lose no match either: a 128-bit parity map of each set (Sandes et al., 2020), and longer prefixes for long
-lines, which must then share several words (Wang et al., 2012). What passes is verified on the whole sets.
+lines, which must then share several words (Wang et al., 2012). What passes is verified on the words themselves.
 
 A line needs only one earlier match to go, so the pairs within a group of near copies are never listed:
 
-1. Lines with the same words are merged, before any shuffle where they can be.
+1. Equal lines are merged, before any shuffle where they can be.
 2. A semi join, which stops at the first partner, discards the prefix words that lead nowhere.
 3. The rest meet the earlier lines in waves of growing size, and a line with a verified match skips later waves.
 
@@ -23,13 +23,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import document_key, packed, whole_text
-from tallyhouse.operators.joins import join_on
+from tallyhouse.llm.documents import document_key, fields_of, packed, whole_text
+from tallyhouse.operators.joins import join_on, join_salted
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint, materialize, materialize_result
 
-# A token is a word's hash with its frequency level in the bits above, so that rare words sort first.
-_HASH_BITS = 56
+# A token is a word's hash with its frequency level in the bits above, so that rare words sort first. Words that
+# share a hash only let more candidates through the filters.
+_HASH_BITS = 32
 _LEVELS_PER_DOUBLING = 2
 # Words in over 2**16 lines pass the semi join untested, since it cannot split the lines of one word over tasks.
 _FREQUENT_TOKEN = (16 * _LEVELS_PER_DOUBLING) << _HASH_BITS
@@ -45,14 +46,9 @@ def _once(value: Column) -> Column:
 
 
 def _word_set(line: Column) -> Column:
-    """The hashes of the distinct words."""
-
-    def word_hash(word: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
-
     # Splitting at one character is twice as fast as at a pattern, and few lines have other white space.
     spaced = F.when(line.contains("\t") | line.contains("\r"), F.regexp_replace(line, "[\t\r]", " ")).otherwise(line)
-    return F.array_remove(F.array_distinct(F.transform(F.split(spaced, " "), word_hash)), word_hash(F.lit("")))
+    return F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
 
 
 def _floor_div(dividend: Column, divisor: int) -> Column:
@@ -88,12 +84,18 @@ class _Bounds:
         return differences * (self._whole + self._part) <= sizes * (self._whole - self._part)
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``place`` in the corpus."""
+    texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
+    lines = texts.select("document", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.select(F.struct("document", "line_no").alias("place"), "line")
+
+
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """The first line with each sequence of distinct ``words``, and its ``place`` in the corpus."""
-    lines = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    lines = lines.select("document", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select(F.struct("document", "line_no").alias("place"), _once(_word_set(F.col("line"))).alias("words"))
-    firsts = lines.where(F.size("words") > 0).groupBy(F.xxhash64("words"), "words").agg(F.min("place").alias("place"))
+    """The first ``place`` of each line that has ``words``, which are hashed."""
+    words = _once(F.transform(_word_set(F.col("line")), lambda word: F.hash(word)))
+    lines = _lines(docs).withColumn("digest", F.xxhash64("line")).withColumn("words", words)
+    firsts = lines.where(F.size("words") > 0).groupBy("digest", "words").agg(F.min("place").alias("place"))
     return firsts.select(F.monotonically_increasing_id().alias("line_id"), "place", "words")
 
 
@@ -110,11 +112,11 @@ def _postings(lines: DataFrame, bounds: _Bounds, counters: int) -> DataFrame:
     """Each ``token`` of each line's prefix, with its ``position`` and the line's ``size`` and two-part bitmap."""
 
     def token(word: Column) -> Column:
-        return F.shiftleft(F.col("levels")[word.bitwiseAND(counters - 1)].cast("long"), _HASH_BITS).bitwiseOR(word)
+        return F.shiftleft(F.col("levels")[word.bitwiseAND(counters - 1)].cast("long"), _HASH_BITS) + word
 
     def parities(counts: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, word: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", counts(word), word.bitwiseAND(63).cast("int")))
+            return bits.bitwiseXOR(F.call_function("shiftleft", counts(word).cast("long"), word.bitwiseAND(63)))
 
         return F.aggregate("words", F.lit(0).cast("long"), flip)
 
@@ -123,77 +125,80 @@ def _postings(lines: DataFrame, bounds: _Bounds, counters: int) -> DataFrame:
     summaries = lines.withColumn("levels", _frequency_levels(lines, counters).scalar()).select(
         "line_id",
         size.alias("size"),
-        parities(lambda _: F.lit(1).cast("long")).alias("both"),
-        parities(lambda word: F.shiftright(word, _HASH_BITS - 1)).alias("high"),
+        parities(lambda _: F.lit(1)).alias("both"),
+        parities(lambda word: F.shiftrightunsigned(word, _HASH_BITS - 1)).alias("high"),
         F.slice(F.sort_array(F.transform("words", token)), 1, bounds.prefix_length(size)).alias("prefix"),
     )
     low = F.col("both").bitwiseXOR(F.col("high")).alias("low")
     return summaries.select("line_id", "size", low, "high", F.posexplode_outer("prefix").alias("position", "token"))
 
 
-def _others(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(f"other_{name}" for name in rows.columns))
-
-
 def _pass_filters(bounds: _Bounds) -> Column:
-    """Whether a posting and one of the ``_others`` with the same token may be where two similar lines meet."""
-    size, other_size = F.col("size"), F.col("other_size")
-    low, high = (F.bit_count(F.col(half).bitwiseXOR(F.col(f"other_{half}"))) for half in ("low", "high"))
+    """Whether two postings of a token, ``one`` and ``other``, may be where similar lines meet."""
+    size, other_size = F.col("one.size"), F.col("other.size")
+    low, high = (F.bit_count(F.col(f"one.{half}").bitwiseXOR(F.col(f"other.{half}"))) for half in ("low", "high"))
     return (
         bounds.allows(low + high, size + other_size)
-        & (other_size <= bounds.largest_partner(size, F.col("position")))
-        & (size <= bounds.largest_partner(other_size, F.col("other_position")))
+        & (other_size <= bounds.largest_partner(size, F.col("one.position")))
+        & (size <= bounds.largest_partner(other_size, F.col("other.position")))
     )
 
 
 def _promising(postings: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The postings through which their line may match another, whether earlier or later."""
+    """The postings through which their line may match another, whether earlier or later. One shuffle serves both."""
 
-    def key(token: str, line_id: str) -> Column:
-        return F.coalesce(F.when(F.col(token) < _FREQUENT_TOKEN, F.col(token)), F.xxhash64(token, line_id))
+    def key(side: str) -> Column:
+        token = F.col(f"{side}.token")
+        return F.coalesce(F.when(token < _FREQUENT_TOKEN, token), F.xxhash64(token, f"{side}.line_id"))
 
-    is_partner = _pass_filters(bounds) & (F.col("line_id") != F.col("other_line_id"))
-    same_key = key("token", "line_id") == key("other_token", "other_line_id")
-    return postings.join(_others(postings), same_key & (is_partner | (F.col("token") >= _FREQUENT_TOKEN)), "semi")
+    is_partner = _pass_filters(bounds) & F.expr("one.line_id != other.line_id")
+    condition = (key("one") == key("other")) & (is_partner | (F.col("one.token") >= _FREQUENT_TOKEN))
+    return postings.alias("one").join(postings.alias("other"), condition, "semi")
+
+
+def _suspects(promising: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each ``line`` that has such ``postings``, with the largest ``crowd`` of lines that share one of their tokens."""
+    crowds = promising.groupBy("token").agg(F.count("*").alias("crowd")).where(F.col("crowd") >= _WAVE_GROWTH)
+    postings = join_salted(promising, crowds, ["token"], "left", F.col("line_id")).repartition("line_id")
+    suspects = postings.groupBy("line_id").agg(
+        F.collect_list(F.struct("token", "position", "size", "low", "high")).alias("postings"),
+        F.max(F.nvl("crowd", F.lit(1))).alias("crowd"),
+    )
+    placed = suspects.join(lines.select("line_id", "place"), "line_id")
+    return placed.join(_lines(docs), "place").dropDuplicates(["place"])
 
 
 def _matched(later: DataFrame, earlier: DataFrame, bounds: _Bounds, salts: int) -> DataFrame:
     """The ``place`` of each ``later`` line that is similar to one of the ``earlier`` lines and comes after it."""
-    salt = F.pmod(F.hash("line_id"), F.lit(salts)).alias("salt")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
-    later, earlier = later.select("*", salt), earlier.select("*", every_salt)
+    later = later.withColumn("salt", F.pmod(F.hash("line_id"), F.lit(salts)))
+    earlier = earlier.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     probes, index = (side.select("line_id", "place", "salt", F.inline("postings")) for side in (later, earlier))
-    same_key = (F.col("token") == F.col("other_token")) & (F.col("salt") == F.col("other_salt"))
-    meetings = probes.join(_others(index), same_key & _pass_filters(bounds) & (F.col("other_place") < F.col("place")))
-
-    needed = bounds.shared_tokens(F.least("size", "other_size")).alias("needed")
-    pairs = meetings.groupBy("line_id", "other_line_id", "other_salt", needed).count().where("count >= needed")
-    pairs = pairs.join(later.select("line_id", "place", "words"), "line_id")
-    pairs = join_on(pairs, _others(earlier.select("line_id", "salt", "words")), ["other_line_id", "other_salt"])
+    meet = F.expr("one.token = other.token AND one.salt = other.salt") & _pass_filters(bounds)
+    meetings = probes.alias("one").join(index.alias("other"), meet & F.expr("other.place < one.place"))
+
+    needed = bounds.shared_tokens(F.least("one.size", "other.size")).alias("needed")
+    pairs = meetings.groupBy("one.line_id", F.col("other.line_id").alias("other_id"), "one.salt", needed).count()
+    pairs = pairs.where("count >= needed").join(later.select("line_id", "place", "line"), "line_id")
+    pairs = join_on(pairs, earlier.selectExpr("line_id AS other_id", "salt", "line AS other"), ["other_id", "salt"])
+    sets = F.struct(_word_set(F.col("line")).alias("words"), _word_set(F.col("other")).alias("other_words"))
     sizes = F.size("words").cast("long") + F.size("other_words")
     differences = sizes - 2 * F.size(F.array_intersect("words", "other_words"))
-    return pairs.where(bounds.allows(differences, sizes)).select("place").distinct()
+    return pairs.select("place", fields_of(sets)).where(bounds.allows(differences, sizes)).select("place").distinct()
 
 
-def _later_matches(lines: DataFrame, promising: DataFrame, bounds: _Bounds) -> DataFrame:
+def _later_matches(suspects: DataFrame, bounds: _Bounds) -> DataFrame:
     """The ``place`` of each line that is similar to an earlier one.
 
     The last wave compares all lines that are still unmatched with all lines, so the result does not depend on the
     others. They take every 32nd, 1024th and so on as earlier lines, the fewest first, which lets a line meet a
     handful of its matches instead of all.
     """
-    crowds = promising.groupBy("token").agg(F.count("*").alias("crowd")).where(F.col("crowd") >= _WAVE_GROWTH)
-    posting = F.struct("token", "position", "size", "low", "high")
-    suspects = join_on(promising, crowds, ["token"], "left").repartition("line_id").groupBy("line_id")
-    suspects = suspects.agg(F.collect_list(posting).alias("postings"), F.max(F.nvl("crowd", F.lit(1))).alias("crowd"))
-    suspects = checkpoint(suspects.join(lines, "line_id"))
-
     matches: list[DataFrame] = []
     for wave in range(int(math.log(suspects.agg(F.max("crowd")).first()[0] or 1, _WAVE_GROWTH)), -1, -1):
         stride = _WAVE_GROWTH**wave
         crowded = suspects.where(F.col("crowd") >= stride)
         later = crowded.join(reduce(DataFrame.union, matches), "place", "anti") if matches else crowded
-        salts = min(math.ceil(stride / _LINES_PER_SALT), shuffle_partitions(lines.sparkSession))
+        salts = min(math.ceil(stride / _LINES_PER_SALT), shuffle_partitions(suspects.sparkSession))
         matches.append(materialize(_matched(later, crowded.where(F.xxhash64("line_id") % stride == 0), bounds, salts)))
     return reduce(DataFrame.union, matches)
 
@@ -201,7 +206,8 @@ def _later_matches(lines: DataFrame, promising: DataFrame, bounds: _Bounds) -> D
 def _first_lines(docs: DataFrame, bounds: _Bounds, counters: int) -> DataFrame:
     """For each document that has any, the numbers of its lines with words that match no earlier line."""
     lines = checkpoint(_distinct_lines(docs))
-    matches = _later_matches(lines, materialize(_promising(_postings(lines, bounds, counters), bounds)), bounds)
+    promising = materialize(_promising(_postings(lines, bounds, counters), bounds))
+    matches = _later_matches(checkpoint(_suspects(promising, lines, docs)), bounds)
     matches = matches.select("place.document", F.col("place.line_no").alias("matched"))
     numbers = lines.select("place.*").unionByName(matches, allowMissingColumns=True).repartition("document")
     firsts = F.array_except(F.collect_list("line_no"), F.collect_list("matched"))
