@@ -114,10 +114,10 @@ class Lattice:
         return {states: score for group in ending.values() for states, score in group.items()}
 
     def transfer(self, text: str, start: int, end: int) -> Matrix:
-        """The best score from each state at ``start`` to each at ``end``, up to a constant; impossible pairs are absent.
+        """The best score from each state at ``start`` to each at ``end``, up to a constant.
 
-        The text reaches as far beyond both as the longest piece, or to the document's end. All best paths agree
-        between the first and the last cut, so that stretch is the constant and is skipped.
+        Impossible pairs are absent. The text reaches as far beyond both as the longest piece, or to the document's
+        end. All best paths agree between the first and the last cut, so that stretch is the constant and is skipped.
         """
         paths = {(state, state): 0.0 for state in self._covering(text, start) or [NO_PIECE]}
         if (first_cut := self._first_cut(text, range(start, end))) is not None:

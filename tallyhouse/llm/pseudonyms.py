@@ -9,7 +9,7 @@ values of a format never share a pseudonym, and whoever has the key can restore
 import math
 import re
 import string
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -120,18 +120,32 @@ def _number(pattern: str) -> re.Pattern:
     return re.compile(rf"(?<!\w)(?<!\d\.)(?:{pattern})(?!\w|\.\d)", re.ASCII)
 
 
-# How each kind is written and what replaces it. Of overlapping valid values, the one that starts first counts.
+_NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+
+# How each kind is written and what replaces it. Where values overlap, the kind that is listed first wins.
 KINDS: dict[str, tuple[re.Pattern, Callable[[Feistel, str], str | None]]] = {
     "email": (re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z])"), _email),
-    "iban": (_number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)"), _iban),
-    "phone": (_number(r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\))?(?:[ .-]?\d){6,12}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"), _phone),
-    "card": (_number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
+    "iban": (_number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
     "ssn": (_number(r"\d{3}-\d\d-\d{4}"), _ssn),
-    "ipv4": (_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     "date": (re.compile(r"(?<!\w)(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)", re.ASCII), _date),
+    "ipv4": (_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
+    "phone": (_number(_NORTH_AMERICAN_PHONE + r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\))?(?:[ .-]?\d){6,12}"), _phone),
+    "card": (_number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
 }
 
 
+def _pseudonyms(cipher: Feistel, kind: str, text: str) -> Iterator[tuple[int, str]]:
+    """The start and the pseudonym of each valid value. One that fails is tried again without its last group."""
+    (pattern, replace), position = KINDS[kind], 0
+    while match := pattern.search(text, position):
+        start = match.start()
+        while match and not (pseudonym := replace(cipher, match[0])):
+            match = pattern.match(text, start, max(text.rfind(" ", start, match.end()), start))
+        if match:
+            yield start, pseudonym
+        position = match.end() if match else start + 1
+
+
 def _patched(text: str, patches: Iterable[tuple[int, str]]) -> str:
     parts, done = [], 0
     for start, value in patches:
@@ -140,7 +154,7 @@ def _patched(text: str, patches: Iterable[tuple[int, str]]) -> str:
     return "".join(parts) + text[done:]
 
 
-def pseudonymize(docs: DataFrame, key: bytes, kinds: Iterable[str] = tuple(KINDS)) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(KINDS)) -> DataFrame:
     """Replace the valid values of the named ``KINDS`` in ``text``, and add their ``pii_spans``: kind, start, end.
 
     Cards need their Luhn digit and keep their first digit, IBANs need their check digits and keep their country,
@@ -151,18 +165,19 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Iterable[str] = tuple(KINDS
     A null or empty text stays so and has no spans. Rows are handled one by one, so ids and repeats do not matter.
     A column ``pii_spans`` is replaced. Only texts with a digit or an at sign leave the JVM.
     """
-    cipher, wanted = Feistel(key), {kind: KINDS[kind] for kind in kinds}
+    if unknown := set(kinds) - set(KINDS):
+        raise ValueError(f"unknown kinds of personal data: {', '.join(sorted(unknown))}")
+    cipher = Feistel(key)
 
     def replace(text: str | None) -> tuple[str | None, list]:
-        if text is None:
-            return None, []
-        found = ((match.span(), kind) for kind, (pattern, _) in wanted.items() for match in pattern.finditer(text))
-        spans, patches = [], []
-        for (start, end), kind in sorted(found, key=lambda candidate: (candidate[0][0], -candidate[0][1])):
-            if (not spans or spans[-1][2] <= start) and (pseudonym := wanted[kind][1](cipher, text[start:end])):
-                spans.append((kind, start, end))
-                patches.append((start, pseudonym))
-        return _patched(text, patches) if patches else None, spans
+        found, rest = [], text or ""
+        for kind in filter(kinds.__contains__, KINDS):
+            patches = list(_pseudonyms(cipher, kind, rest))
+            found += ((start, pseudonym, kind) for start, pseudonym in patches)
+            rest = _patched(rest, ((start, "\0" * len(pseudonym)) for start, pseudonym in patches))
+        found.sort()
+        spans = [(kind, start, start + len(pseudonym)) for start, pseudonym, kind in found]
+        return _patched(text, (patch[:2] for patch in found)) if found else None, spans
 
     result = "replaced string, pii_spans array<struct<kind: string, start: int, end: int>>"
     text = F.col("text").cast("string")

@@ -18,14 +18,16 @@ from tallyhouse.llm.documents import document_key, whole_text
 from tallyhouse.llm.sampling import sample_of
 from tallyhouse.sources.scratch import materialize
 
+_SECRET_NAME = r"(?i:passw(?:or)?d|pwd|secret|token|credential|key)\w{0,20}"
+_KEY_ARMOUR = "[A-Z ]{0,20}PRIVATE KEY-----"
 # What precedes an assigned value or the password in a URL.
 _LEADS = {
-    "assignment": r"""(?i:passw(?:or)?d|pwd|secret|token|credential|key)\w{0,20}["']?[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}["']?""",
-    "url_password": r"://[^\s/:@]{1,64}:(?=[^\s/@]{3,256}@)",
+    "assignment": _SECRET_NAME + r"""["']?[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}["']?""",
+    "url_password": r"://[^\s/:@]{1,64}:",
 }
 # The published shapes of well-known credentials.
 _SHAPES = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    "private_key": rf"-----BEGIN {_KEY_ARMOUR}(?:[A-Za-z0-9+/=\s]*+-----END {_KEY_ARMOUR})?",
     "aws_access_key": r"(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "github_token": r"gh[pousr]_[A-Za-z0-9]{36,}+",
     "slack_token": r"xox[abprs]-[A-Za-z0-9-]{10,}+",
@@ -35,7 +37,7 @@ _OPAQUE = r"(?=[\w+/-]{20})(?=[A-Za-z_+/-]*+\d)[\w+/-]++(?!=[^\s=\"',;])={0,2}"
 _CANDIDATE = "|".join(
     [
         rf"""{_LEADS["assignment"]}(?!-----)[^\s"',;]{{6,}}+""",
-        rf"{_LEADS['url_password']}[^@]++",
+        rf"{_LEADS['url_password']}[^\s/@]++(?=@)",
         rf"(?<![\w-])(?:{'|'.join(_SHAPES.values())}|(?<![+/]){_OPAQUE})",
     ]
 )
@@ -59,7 +61,7 @@ _RUNS = string.ascii_lowercase + " 01234567890"
 
 
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """One row per possible secret: ``doc_id``, ``path``, ``start``, ``end``, ``kind``, ``value``, ``before``, ``after``.
+    """Each possible secret: ``doc_id``, ``path``, ``start``, ``end``, ``kind``, ``value``, ``before``, ``after``.
 
     Candidates are credentials of well-known shapes, values assigned to names such as "password", passwords in URLs,
     and other long opaque strings. ``before`` and ``after`` are the text around one, up to the next candidate.

@@ -8,6 +8,7 @@ worst store a count twice.
 import hashlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,15 +27,23 @@ _PROBE_WORDS = ("It's", "A", "naïve", "test,", "12", "(x)")
 
 
 def _counter(model: bytes, is_json: bool) -> Callable[[list[str]], list[int]]:
-    """Counts of texts as the model's own library gives them, without added special tokens, truncation or padding."""
+    """Counts of one text or of several words, by the model's own library, without added tokens, cuts or padding."""
     if not is_json:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        return lambda texts: [len(processor.encode(text)) for text in texts]
+        return lambda parts: [len(processor.encode(part)) for part in parts]
     tokenizer = tokenizers.Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # A batch of one skips the offsets, like any batch, but stays on the task's own core.
-    return lambda texts: [len(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]) for text in texts]
+
+    def count(parts: list[str]) -> list[int]:
+        # A call costs as much as a word, so all words go in one and their tokens are told apart by offset.
+        encoding = tokenizer.encode(" ".join(parts), add_special_tokens=False)
+        if len(parts) == 1:
+            return [len(encoding)]
+        starts, ends = sorted(start for start, _ in encoding.offsets), np.cumsum([len(part) + 1 for part in parts]) - 1
+        return np.diff(np.searchsorted(starts, ends), prepend=0).tolist()
+
+    return count
 
 
 def _word_blocks(text: str) -> Iterator[list[str]]:

@@ -148,9 +148,9 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fields, block = warc_format.parse_record(record)
             url = fields.get("warc-target-uri")
             is_http = fields.get("content-type", "").startswith("application/http")
-            named = map(fields.get, ("warc-type", "warc-record-id", "warc-refers-to", "warc-date", "warc-payload-digest"))
+            own = (fields.get(f"warc-{name}") for name in ("type", "record-id", "refers-to", "date", "payload-digest"))
             payload = block.partition(b"\r\n\r\n")[2] if is_http else block
-            values = fields.get("warc-page-id"), None if url == _NO_URL else url, *named, payload, path, offset, length
+            values = fields.get("warc-page-id"), None if url == _NO_URL else url, *own, payload, path, offset, length
             rows.append(dict(zip(_RECORDS.names, values)))
             size += len(record)
             if size >= _BATCH_BYTES:
