@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.ordering import rank_rows, sort_evenly
 from tallyhouse.reports.selection import Selection
 from tallyhouse.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_LINE_KEY, FACT_SALES
-from tallyhouse.sources.csv_files import read_typed_csv_tables, write_csv_tables
+from tallyhouse.sources.csv_files import read_back, write_csv_tables
 
 # The columns of the listing and the download, in the order in which they are shown.
 DETAIL_COLUMNS = (
@@ -20,7 +20,10 @@ _VIEW_TYPES = FACT_SALES | DIM_CUSTOMER | DIM_PRODUCT | DIM_DATE
 
 
 def detail_records(lines: DataFrame) -> DataFrame:
-    """All lines with a ``row_no`` to page by, which ascends by date, document and item. Ties share a number."""
+    """All lines with a ``row_no`` to page by, which ascends by date, document and item. Ties share a number.
+
+    The result itself is in no order; sort it by ``row_no``, or ask ``browsing.listing_page`` for a range.
+    """
     listing = lines.select(*DETAIL_COLUMNS).withColumnRenamed("full_date", "order_date")
     return rank_rows(listing, ["order_date", *FACT_LINE_KEY], "row_no")
 
@@ -29,5 +32,4 @@ def export_detail(view: DataFrame, folder: str, selection: Selection = Selection
     """Write the selected lines in date order to ``sales_detail.csv`` in a folder, and return what was written."""
     listing = sort_evenly(selection.apply(view).select(*DETAIL_COLUMNS), ["full_date", *FACT_LINE_KEY])
     write_csv_tables({EXPORT_NAME: listing}, folder)
-    schema = {column: _VIEW_TYPES[column] for column in DETAIL_COLUMNS}
-    return read_typed_csv_tables(view.sparkSession, folder, {EXPORT_NAME: schema})[EXPORT_NAME]
+    return read_back(view.sparkSession, folder, EXPORT_NAME, {column: _VIEW_TYPES[column] for column in DETAIL_COLUMNS})

@@ -39,12 +39,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the actions that a block starts."""
-    earlier = spark.conf.get(name)
+    earlier = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
