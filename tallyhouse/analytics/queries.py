@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import customers, deliveries, estimates, pricing, products, summaries, trends
+from tallyhouse.plans.lines import versioned_lines
 from tallyhouse.plans.queries import clean_lines, valid_orders
+from tallyhouse.sources.extracts import read_extracts
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import publish_table
 
@@ -128,4 +130,5 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted random sample of 200 lines per year and channel, for previews and audits."""
-    return estimates.sample_lines(clean_lines(spark, data_dir))
+    lines = versioned_lines(read_extracts(spark, data_dir))
+    return estimates.sample_lines(lines.select(*estimates.SAMPLED_COLUMNS, "distribution_channel", "line_version"))

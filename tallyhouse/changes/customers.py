@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.changes.feed import APPLIED, deciding_changes, never_changed
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.ordering import POSITION, Fold, fold_earlier, fold_later, sort_into_blocks
+from tallyhouse.operators.ordering import Fold, fold_earlier, fold_later, with_previous
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans.lines import CUSTOMER_MASTER, identified_rows
 from tallyhouse.plans.star import read_star
@@ -70,9 +70,8 @@ def customer_history(states: DataFrame) -> DataFrame:
     A state equal to the one before it opens no version, while a return to an earlier state does.
     """
     state = F.struct(*CUSTOMER_ATTRIBUTES)
-    latest = Fold(F.max, F.struct(POSITION, state.alias("state")))
-    compared = fold_earlier(sort_into_blocks(states, [*_ID, "valid_from"]), _ID, previous=latest)
-    versions = materialize(compared.where(~state.eqNullSafe(F.col("previous.state"))).drop("previous"))
+    compared = with_previous(states, _ID, ["valid_from"], state)
+    versions = materialize(compared.where(~state.eqNullSafe(F.col("previous"))).drop("previous"))
     numbered = fold_earlier(versions, _ID, earlier_versions=Fold(F.sum, F.lit(1)))
     return fold_later(numbered, _ID, valid_to=Fold(F.min, F.col("valid_from"))).select(
         *_ID,

@@ -1,11 +1,14 @@
 """What order changes do to clean lines and to monthly totals."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.feed import deciding_changes
 from tallyhouse.changes.orders import merged_extracts, new_rows, touched_extracts
-from tallyhouse.functions.measures import total
+from tallyhouse.functions.parsing import as_date
+from tallyhouse.operators.joins import narrowing_to
 from tallyhouse.plans.lines import clean_lines
 from tallyhouse.schemas import LINE_KEY
 from tallyhouse.sources.extracts import Extracts
@@ -51,18 +54,19 @@ def refresh_diff(extracts: Extracts, changes: DataFrame) -> DataFrame:
     return lines.where("differs").drop("differs")
 
 
-def _by_month(lines: DataFrame, weight: Column) -> DataFrame:
-    return lines.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
-        total(weight).alias("lines"),
-        total(weight * F.col("amount")).alias("revenue"),
-        total(weight * F.col("profit")).alias("profit"),
-    )
+def _month() -> list[Column]:
+    return [F.year("order_date").alias("year"), F.month("order_date").alias("month")]
+
+
+def _by_month(lines: DataFrame) -> DataFrame:
+    sums = F.count("*"), F.sum("amount"), F.sum("profit")
+    return lines.groupBy(*_month()).agg(*(value.alias(name) for name, value in zip(_FIGURES, sums)))
 
 
 def store_monthly_totals(extracts: Extracts, folder: str) -> None:
     """Store lines, revenue and profit per month, as the summary that is later restated."""
     store = TableStore(extracts.orders.sparkSession, folder)
-    store.write(MONTHLY_TABLE, _by_month(clean_lines(extracts), F.lit(1)))
+    store.write(MONTHLY_TABLE, _by_month(clean_lines(extracts)))
     store.tables[_EXTRACTED_TABLE] = store.tables[MONTHLY_TABLE]
     store.publish()
 
@@ -72,23 +76,19 @@ def _prefixed(totals: DataFrame, side: str) -> DataFrame:
 
 
 def _old_and_new_totals(old: DataFrame, extracts: Extracts, changes: DataFrame) -> DataFrame:
-    """Add the differences of the changed lines to the old totals.
+    """Sum the months whose lines differ afresh, and only those.
 
-    When an absurdly large line is corrected, too few digits of its month survive the subtraction. Only then are the
-    new totals summed from all lines.
+    Adding the differences to the old totals would lose a month's digits when an absurdly large line is corrected.
     """
     differing = _compared_lines(extracts, changes).where("in_old != in_new")
-    differences = _by_month(differing, F.when(F.col("in_new"), 1).otherwise(-1)).withColumn("restated", F.lit(True))
-    joined = _prefixed(old, "old").join(differences, _MONTH, "full").fillna(0).fillna(False)
-    has_lines = F.col("old_lines") + F.col("lines") > 0
-    added = {name: F.when(has_lines, F.col(f"old_{name}") + F.col(name)).otherwise(0) for name in _FIGURES}
-    months = materialize(joined.withColumns(added))
-
-    dwarfed = "old_revenue + abs(old_profit) > 1000 * (revenue + abs(profit)) OR isnan(revenue)"
-    if not months.where("restated AND lines > 0").where(dwarfed).isEmpty():
-        summed = _by_month(clean_lines(merged_extracts(extracts, changes)), F.lit(1))
-        months = materialize(months.drop(*_FIGURES).join(summed, _MONTH, "left").fillna(0))
-    return _prefixed(months, "new")
+    restated = materialize(differing.select(*_month(), F.lit(True).alias("restated")).distinct())
+    firsts = [date(month.year, month.month, 1) for month in restated.collect()]
+    merged = merged_extracts(extracts, changes)
+    orders = merged.orders.where(F.trunc(F.expr(as_date("order_date")), "month").isin(firsts))
+    fulfillment = narrowing_to(orders.select(*LINE_KEY))(merged.fulfillment)
+    summed = materialize(_by_month(clean_lines(merged._replace(orders=orders, fulfillment=fulfillment))))
+    months = _prefixed(old, "old").join(restated.join(summed, _MONTH, "left"), _MONTH, "full").fillna(0).fillna(False)
+    return months.withColumns({f"new_{name}": F.expr(f"if(restated, {name}, old_{name})") for name in _FIGURES})
 
 
 def restate_monthly_totals(extracts: Extracts, changes: DataFrame, folder: str) -> DataFrame:

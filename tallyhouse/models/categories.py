@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import fingerprint
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_on, join_salted
 from tallyhouse.operators.ranking import first_per_group, largest_first
 from tallyhouse.plans.lines import MATERIAL_MASTER, identified_rows
 from tallyhouse.sources.scratch import materialize
@@ -42,7 +42,7 @@ def predict_product_category(materials: DataFrame) -> DataFrame:
     agreement = agreeing / (F.col("all") - F.size("own") + 1)
     asked = join_on(clues.select(*_ENTRY, "clue").distinct(), own, ["material_id", "clue"])
     scores = (
-        join_on(asked, evidence, ["clue"])
+        join_salted(materialize(asked), evidence, ["clue"], "inner", F.struct(*_ENTRY))
         .where(agreeing > 0)
         .groupBy(*_ENTRY, "predicted_category")
         .agg(F.sum(agreement * agreement).alias("score"))

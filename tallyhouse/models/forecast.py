@@ -16,28 +16,32 @@ from tallyhouse.analytics.trends import category_months
 from tallyhouse.functions.measures import total
 from tallyhouse.sources.scratch import materialize
 
+GROWTH_MONTHS = 120
+
 # In a category's share, a month counts half as much as the month this many later.
 _SHARE_HALF_LIFE = 12
 
 
-def extrapolate(history: Mapping[int, float], month: int) -> float:
+def extrapolate(history: Mapping[int, float], month: int, growth_months: int = GROWTH_MONTHS) -> float:
     """Continue a series by month number: the same month of earlier years, carried forward at the usual growth.
 
     Medians keep one odd month from moving the result. A month that has not been seen gets the level of all others.
+    Growth is carried forward for ``growth_months`` at most, so that a stray order from long ago cannot explode.
     """
     logs = {seen: math.log(value) for seen, value in history.items() if 0 < value < math.inf}
     if not logs:
         return 0.0
     growth = median([(logs[seen] - logs[seen - 12]) / 12 for seen in logs if seen - 12 in logs] or [0.0])
     comparable = [seen for seen in logs if (month - seen) % 12 == 0] or logs
-    # Growth is carried forward for ten years at most, so that a stray order from long ago cannot explode.
-    return math.exp(median(logs[seen] + growth * min(month - seen, 120) for seen in comparable))
+    return math.exp(median(logs[seen] + growth * min(month - seen, growth_months) for seen in comparable))
 
 
-def forecast_monthly_revenue(lines: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
+def forecast_monthly_revenue(
+    lines: DataFrame, cutoff: date, months: int = 6, growth_months: int = GROWTH_MONTHS
+) -> DataFrame:
     """Each category's forecast for the months from that of ``cutoff`` on, beside its actual revenue and a baseline.
 
-    The baseline is the category's mean over the twelve months before.
+    The baseline is the category's mean over the twelve months before. For ``growth_months`` see ``extrapolate``.
     """
     month = F.col("month")
     since_cutoff = (F.year("month_start") - cutoff.year) * 12 + F.month("month_start") - cutoff.month
@@ -52,7 +56,7 @@ def forecast_monthly_revenue(lines: DataFrame, cutoff: date, months: int = 6) ->
             F.add_months(F.lit(cutoff.replace(day=1)), ahead).alias("month_start"),
             total("revenue", month == ahead).alias("actual_revenue"),
             (total("revenue", month.between(-12, -1)) / 12).alias("baseline_revenue"),
-            (share * extrapolate(history, ahead)).alias("forecast_revenue"),
+            (share * extrapolate(history, ahead, growth_months)).alias("forecast_revenue"),
         )
         for ahead in range(months)
     )

@@ -1,6 +1,7 @@
 """Materials to offer a customer next."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,24 +17,20 @@ from tallyhouse.sources.scratch import materialize
 
 _OFFER = ["sold_to_customer", "material_id"]
 
-# A rule needs this many documents with both materials, and this share of the documents with the first.
-_MIN_DOCUMENTS = 3
-_MIN_CONFIDENCE = 0.05
-
 # Nearly every customer lacks enough of this many bestsellers. The others look as far down the list as they need to.
 _BESTSELLERS = 100
 _PLACES_PER_ROW = 10_000
 
 
-def _rules(orders: DataFrame) -> DataFrame:
+def _rules(orders: DataFrame, min_documents: int, min_confidence: float) -> DataFrame:
     """For each ``material_id`` its usual companions, with the share of its documents that they are in."""
     members = baskets(orders)
     both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (material_id, companion)"
     documents = members.groupBy(F.col("item").alias("material_id")).agg(F.count("*").alias("documents"))
-    pairs = join_on(frequent_pairs(members, _MIN_DOCUMENTS).selectExpr(both_ways, "count"), documents, ["material_id"])
+    pairs = join_on(frequent_pairs(members, min_documents).selectExpr(both_ways, "count"), documents, ["material_id"])
     # Two imagined documents without the companion keep a rule from a few orders from looking certain.
     rules = pairs.select("material_id", "companion", (F.col("count") / (F.col("documents") + 2)).alias("confidence"))
-    return rules.where(F.col("confidence") >= _MIN_CONFIDENCE)
+    return rules.where(F.col("confidence") >= min_confidence)
 
 
 def _purchases(orders: DataFrame) -> DataFrame:
@@ -54,14 +51,18 @@ def _bestseller_offers(purchases: DataFrame, count: int) -> DataFrame:
     return join_on(offers, places, ["place"]).select(*_OFFER, (-F.col("place")).cast("double").alias("fallback"))
 
 
-def recommend_materials(orders: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
+def recommend_materials(
+    orders: DataFrame, cutoff: date, count: int = 5, min_documents: int = 3, min_confidence: float = 0.05
+) -> DataFrame:
     """For each customer, the ``count`` best materials that it did not order before ``cutoff``.
 
     A material scores by how reliably it is ordered together with the customer's own materials, weighted by how
-    often the customer orders those. Bestsellers fill the places that are left.
+    often the customer orders those. Such a rule needs ``min_documents`` documents with both materials, which must be
+    ``min_confidence`` of those with the customer's own. Bestsellers fill the places that are left.
     """
     history = materialize(orders.where(F.col("order_date") < cutoff).select(*_OFFER, "sales_document").dropna())
-    purchases, rules = in_parallel(orders.sparkSession, lambda step: materialize(step(history)), (_purchases, _rules))
+    steps = _purchases, partial(_rules, min_documents=min_documents, min_confidence=min_confidence)
+    purchases, rules = in_parallel(orders.sparkSession, lambda step: materialize(step(history)), steps)
     votes = join_on(purchases, rules, ["material_id"]).select(
         "sold_to_customer",
         F.col("companion").alias("material_id"),

@@ -21,7 +21,10 @@ def distinct_versions(rows: DataFrame, key: Sequence[str], compared: Sequence[st
     return first_per_group(rows.withColumn(VERSION, fingerprint(compared or rows.columns)), [*key, VERSION], key)
 
 
-def new_versions(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that differ from every ``known`` row of their key."""
-    version = fingerprint(rows.columns).alias(VERSION)
-    return join_on(rows.select("*", version), known.select(*key, version), [*key, VERSION], "left_anti").drop(VERSION)
+def new_versions(
+    rows: DataFrame, known: DataFrame, key: Sequence[str], compared: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows that differ from every ``known`` row of their key in ``compared``, by default in any column."""
+    version = fingerprint(compared or rows.columns).alias(VERSION)
+    known = known.select(*key, version).distinct()
+    return join_on(rows.select("*", version), known, [*key, VERSION], "left_anti").drop(VERSION)

@@ -20,9 +20,12 @@ _MEMBER = ["basket", "item"]
 
 
 def _pairs_in_small(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    firsts = baskets.select("items", F.posexplode("items").alias("place", "item_a"))
-    return firsts.select("item_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b"))
+    """The pairs of each basket. One is ``exposed`` if both its items are."""
+    member = F.struct("item", F.isnotnull("exposed").alias("exposed"))
+    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list(member)).alias("items"))
+    firsts = baskets.select("items", F.posexplode("items").alias("place", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("b"))
+    return pairs.selectExpr("a.item AS item_a", "b.item AS item_b", "a.exposed AND b.exposed AS exposed")
 
 
 def _pairs_in_large(members: DataFrame, piece_size: int) -> DataFrame:
@@ -54,21 +57,22 @@ def frequent_pairs(members: DataFrame, min_baskets: int, piece_size: int = PIECE
 
     A giant basket would have a quadratic number of pairs, nearly all of them rare. But a frequent pair still shows
     up if each item sets aside fewer than ``min_baskets`` of its baskets: the prefix filter of Chaudhuri et al.
-    (2006). So the largest baskets of an item propose no pairs, and are only asked about those found elsewhere.
+    (2006). So the largest baskets of an item propose no pairs, and are only asked about those found elsewhere. A pair
+    that is rare elsewhere is kept for that question only if both its items are in a large basket.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > piece_size))
-    if large.isEmpty():
-        return _pairs_in_small(members).groupBy(*_PAIR).count().where(F.col("count") >= min_baskets)
-
     in_large = materialize(join_on(members, large, ["basket"]))
     spared = min((min_baskets + 1) // 2, min_baskets - 1, 1000)
     set_aside = top_per_group(in_large, ["item"], [F.desc("size"), "basket"], spared).select(*_MEMBER)
-    proposed = _pairs_in_small(join_on(members, large.drop("size"), ["basket"], "left_anti")).union(
-        _pairs_in_large(join_on(in_large, set_aside, _MEMBER, "left_anti"), piece_size)
-    )
-    candidates = materialize(proposed.groupBy(*_PAIR).count().where(F.col("count") + spared >= min_baskets))
-    completed = candidates.join(_shared_by_lookup(candidates, set_aside, in_large), _PAIR, "left")
+
+    exposed = materialize(in_large.select("item", F.lit(True).alias("exposed")).distinct())
+    in_small = join_on(join_on(members, large.drop("size"), ["basket"], "left_anti"), exposed, ["item"], "left")
+    from_large = _pairs_in_large(join_on(in_large, set_aside, _MEMBER, "left_anti"), piece_size)
+    proposed = _pairs_in_small(in_small).union(from_large.withColumn("exposed", F.lit(True)))
+    at_most = F.col("count") + F.when(F.col("exposed"), spared).otherwise(0)
+    candidates = materialize(proposed.groupBy(*_PAIR, "exposed").count().where(at_most >= min_baskets))
+    completed = candidates.join(_shared_by_lookup(candidates.where("exposed"), set_aside, in_large), _PAIR, "left")
     counted = completed.select(*_PAIR, (F.col("count") + F.coalesce("looked_up", F.lit(0))).alias("count"))
     return counted.where(F.col("count") >= min_baskets)
 

@@ -10,6 +10,7 @@ from tallyhouse.session import shuffle_partitions
 Narrowing = Callable[[DataFrame], DataFrame]
 
 _BROADCAST_KEYS = 200_000
+_RANGES = 64
 _ROWS_PER_SALT = 256
 _SALTS_PER_PARTITION = 4
 
@@ -48,19 +49,32 @@ def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _within(name: str, ranges: Sequence[tuple]) -> Column:
+    """Whether a column lies in one of the ranges, as a tree of conditions that is shallow enough to reach the scan."""
+    if len(ranges) > 1:
+        return _within(name, ranges[::2]) | _within(name, ranges[1::2])
+    ((least, greatest),) = ranges
+    return F.isnull(name) if least is None else F.col(name).between(least, greatest)
+
+
 def narrowing_to(keys: DataFrame) -> Narrowing:
-    """A filter that keeps all rows with one of the numeric ``keys``, and drops others where that takes no shuffle.
+    """A filter that keeps all rows with one of the ``keys``, and drops others where that takes no shuffle.
 
-    The range of the first column reaches the scan, which skips the files outside it. If the keys are counted to be
-    few, they are broadcast as well.
+    If the first column holds integers, up to 65 ranges around its values reach the scan, which skips the files
+    between them. So one old document among new ones does not make it read all that lie between. If the keys are
+    counted to be few, they are broadcast as well.
     """
     leading = keys.columns[0]
-    count, least, greatest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    bounds = F.min(leading), F.max(leading)
+    count, least, greatest = keys.agg(F.count("*"), *bounds).first()
+    nearby = F.lit(count > 0)
+    if isinstance(least, int):
+        stretch = F.expr(f"`{leading}` DIV {(greatest - least) // _RANGES + 1}L")
+        nearby = _within(leading, [row[1:] for row in keys.groupBy(stretch).agg(*bounds).collect()])
 
     def narrow(rows: DataFrame) -> DataFrame:
-        in_range = rows.where(F.col(leading).between(F.lit(least), F.lit(greatest)))
         if count > _BROADCAST_KEYS:
-            return in_range
-        return join_on(in_range, F.broadcast(keys), keys.columns, "left_semi")
+            return rows.where(nearby)
+        return join_on(rows.where(nearby), F.broadcast(keys), keys.columns, "left_semi")
 
     return narrow

@@ -11,12 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.hashing import fingerprint
 from tallyhouse.operators.joins import join_on
 from tallyhouse.sources.scratch import materialize
 
 BLOCK = "_block"
 POSITION = "_position"
+_TIE_BREAK = "_tie_break"
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _POSITIONS_PER_BLOCK = 2**33
@@ -29,9 +29,14 @@ class Fold(NamedTuple):
     value: Column
 
 
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Stored rows with a number of their own, which also spares the plan a second run to sample the sort's ranges."""
+    return materialize(rows.withColumn(_TIE_BREAK, F.monotonically_increasing_id()))
+
+
 def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort for output. Ties go by a hash of the row, so that many rows with one key still spread over many tasks."""
-    return rows.orderBy(*order, fingerprint(rows.columns))
+    """Sort for output. Many rows with one key, even equal rows, still spread over many tasks."""
+    return _told_apart(rows).orderBy(*order, _TIE_BREAK).drop(_TIE_BREAK)
 
 
 def sort_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -58,8 +63,9 @@ def rank_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Put a column in front that holds 1 plus the number of strictly earlier rows, so that ties share a number.
 
     Ties may span blocks, so all rows are numbered first, and then those that tie look up their least number.
+    The result itself is in no order.
     """
-    numbered = number_rows(rows, [*order, fingerprint(rows.columns)], name)
+    numbered = number_rows(_told_apart(rows), [*order, _TIE_BREAK], name).drop(_TIE_BREAK)
     keys = numbered.groupBy(*order).agg(F.min(name).alias("_least"), F.count("*").alias("_rows"))
     ranked = join_on(numbered, keys.where("_rows > 1"), order, "left")
     return ranked.withColumn(name, F.coalesce("_least", name)).drop("_least", "_rows")
@@ -96,3 +102,10 @@ def running_sums(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     earlier = fold_earlier(blocks, group, **{name: Fold(F.sum, value) for name, value in values.items()})
     inclusive = {name: F.coalesce(name, F.lit(0)) + value for name, value in values.items()}
     return earlier.withColumns(inclusive).drop(BLOCK, POSITION)
+
+
+def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column) -> DataFrame:
+    """Add ``previous``, the value of the row before in the group: ``lag`` for groups of any size."""
+    latest = Fold(F.max, F.struct(POSITION, value.alias("value")))
+    compared = fold_earlier(sort_into_blocks(rows, [*group, *order]), group, previous=latest)
+    return compared.withColumn("previous", F.col("previous.value"))

@@ -1,22 +1,20 @@
 """Exact percentiles of groups of any size. Spark's own collect a group's values in one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.ordering import Fold, fold_earlier, number_rows, sort_into_blocks
+from tallyhouse.operators.ordering import Fold, fold_earlier, running_sums, sort_into_blocks
 
 
 def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list:
     """The values that cut all n rows into equal parts: those at position ceil(n * k / parts). None without rows."""
-    numbered = number_rows(rows.select(value.alias("value")), ["value"], "position")
-    size = numbered.count()
-    positions = [math.ceil(size * part / parts) for part in range(1, parts)]
-    found = dict(numbered.where(F.col("position").isin(positions)).collect())
-    return [found.get(position) for position in positions]
+    counts = rows.groupBy(value.alias("value")).count()
+    size, accumulated = rows.count(), running_sums(counts, [], ["value"], through=F.col("count"))
+    reached = (F.col("through") * parts >= size * part for part in range(1, parts))
+    return list(accumulated.agg(*(F.min(F.when(is_reached, F.col("value"))) for is_reached in reached)).first())
 
 
 def histogram_percentiles(histogram: DataFrame, group: Sequence[str], value: str, **percents: int) -> DataFrame:

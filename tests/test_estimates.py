@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics import estimates, queries
 from tallyhouse.quality.profiling import dominant_ids
 from tallyhouse.quality.queries import approx_heavy_hitters
-from tests.support import defined_result, values
+from tests.support import defined_result, extracts, order, values
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +100,12 @@ def test_the_sample_does_not_depend_on_the_order_of_the_lines(spark, odd_data):
     lines = spark.createDataFrame(defined_result("clean_lines", odd_data))
     reordered = lines.repartition(5).sortWithinPartitions(F.desc("amount"))
     assert values(estimates.sample_lines(lines, 20)) == values(estimates.sample_lines(reordered, 20))
+
+
+def test_lines_that_differ_only_in_unshown_columns_are_drawn_one_by_one(spark, tmp_path):
+    versions = [order(0, order_quantity="1", incoterms=f"V{number}") for number in range(1000)]
+    others = [order(number, order_quantity=str(number + 1)) for number in range(1, 2001)]
+    for name, rows in extracts(spark, versions + others).by_name().items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    drawn = values(queries.sample_detail_records(spark, str(tmp_path)), "sales_document")
+    assert drawn[0] / 200 == pytest.approx(1 / 3, abs=0.1)
