@@ -1,19 +1,27 @@
 """The change jobs as queries over a folder of Parquet tables. Each first stores its target in scratch space."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.changes import customers, feed, incremental, orders, restatement
+from tallyhouse.changes import branch_orders, customers, feed, incremental, line_history, orders, restatement, sync
 from tallyhouse.plans.dimensions import CUSTOMER
 from tallyhouse.plans.queries import clean_lines, dim_customer, published_star_folder
 from tallyhouse.plans.refresh import Rebuild
 from tallyhouse.plans.star import control_totals, load_star
+from tallyhouse.plans.view import sales_view
 from tallyhouse.sources.extracts import read_extracts, read_table
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import publish_table
 
+_SYNC_CUTOFFS = (datetime(2025, 1, 18), datetime(2025, 1, 25), None)
+
+
+def _fulfillment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "erp_fulfillment_changes")
+
 
 def _order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "erp_order_changes")
@@ -27,7 +35,7 @@ def _customer_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order extract, merge the changes into it, and return the stored table."""
     folder = scratch_folder(spark, "orders")
-    orders.store_orders(read_table(spark, data_dir, "erp_orders", spread=True), folder)
+    orders.store_orders(read_table(spark, data_dir, "erp_orders"), folder)
     orders.merge_order_changes(_order_changes(spark, data_dir), folder)
     return orders.stored_orders(spark, folder)
 
@@ -66,9 +74,9 @@ def resume_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the star by month, load the order changes into it, and return the stored fact."""
-    folder = published_star_folder(spark, data_dir, by_month=True)
-    extracts = read_extracts(spark, data_dir, spread=())
+    """Store the star, load the order changes into it, and return the stored fact."""
+    folder = published_star_folder(spark, data_dir)
+    extracts = read_extracts(spark, data_dir)
     incremental.load_order_changes(_order_changes(spark, data_dir), extracts, folder)
     return load_star(spark, folder).fact_sales
 
@@ -83,7 +91,7 @@ def extend_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the order changes add, remove or alter, with their revenue before and after."""
-    return restatement.refresh_diff(read_extracts(spark, data_dir, spread=()), _order_changes(spark, data_dir))
+    return restatement.refresh_diff(read_extracts(spark, data_dir), _order_changes(spark, data_dir))
 
 
 def restate_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +129,47 @@ def repair_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, fill in the customers whose master data was missed or came late, and return those rows."""
     current = customers.current_customers(_customer_states(spark, data_dir))
     return customers.repair_unknown_customers(current, published_star_folder(spark, data_dir))
+
+
+def reload_late_fulfillment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, load the fulfillment changes into it, and return the stored fact."""
+    folder = published_star_folder(spark, data_dir)
+    incremental.load_fulfillment_changes(_fulfillment_changes(spark, data_dir), read_extracts(spark, data_dir), folder)
+    return load_star(spark, folder).fact_sales
+
+
+def sync_star_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, and keep it current from all three feeds in three scheduled runs.
+
+    Returns lines, revenue and mean lead time by month, segment and plant, as readers get them after each run.
+    """
+    folder, extracts = published_star_folder(spark, data_dir), read_extracts(spark, data_dir)
+    customer_changes = read_table(spark, data_dir, "erp_customer_changes")
+    feeds = sync.Feeds(_order_changes(spark, data_dir), _fulfillment_changes(spark, data_dir), customer_changes)
+    groups, views = ["run_no", "year", "month", "customer_segment", "plant"], []
+    for run_no, cutoff in enumerate(_SYNC_CUTOFFS, start=1):
+        sync.sync_star(extracts, feeds, folder, cutoff)
+        views.append(sales_view(load_star(spark, folder), needed=groups).withColumn("run_no", F.lit(run_no)))
+    figures = ("count(*) AS line_count", "sum(amount) AS revenue", "avg(shipping_days) AS avg_shipping_days")
+    return reduce(DataFrame.union, views).groupBy(*groups).agg(*map(F.expr, figures))
+
+
+def load_branch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, load the delivered order files into it, and return the account of each file."""
+    delivered, extracts = read_table(spark, data_dir, "erp_order_files"), read_extracts(spark, data_dir)
+    return branch_orders.load_branch_orders(delivered, extracts, published_star_folder(spark, data_dir))
+
+
+def order_line_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store when each order line was entered, scheduled and cancelled and how far its date slipped, and return it."""
+    extracts, feeds = read_extracts(spark, data_dir), (_order_changes, _fulfillment_changes)
+    snapshot = line_history.line_milestones(
+        extracts.orders, extracts.fulfillment, *(read(spark, data_dir) for read in feeds)
+    )
+    return publish_table(snapshot, scratch_folder(spark, "milestones"), "order_line_milestones")
+
+
+def order_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what each order change altered, field by field, and return it."""
+    audit = line_history.change_audit(read_table(spark, data_dir, "erp_orders"), _order_changes(spark, data_dir))
+    return publish_table(audit, scratch_folder(spark, "audit"), "order_change_audit")

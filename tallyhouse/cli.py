@@ -3,26 +3,30 @@
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import all_queries
+from tallyhouse.changes.branch_orders import load_branch_orders
 from tallyhouse.changes.incremental import load_order_changes
+from tallyhouse.changes.sync import Feeds, sync_star
 from tallyhouse.plans.legacy import legacy_star
 from tallyhouse.plans.refresh import Rebuild
 from tallyhouse.plans.star import build_star, control_totals, load_star, write_csv_star
 from tallyhouse.plans.validation import InvalidStarError, validate_star
 from tallyhouse.plans.view import sales_view
 from tallyhouse.reports import selection
+from tallyhouse.reports.browsing import PAGE_SIZE, listing_page, stored_filter_options
 from tallyhouse.reports.detail import export_detail
 from tallyhouse.reports.pack import report_pack
 from tallyhouse.reports.selection import Choice, Selection
 from tallyhouse.session import get_session
-from tallyhouse.sources.extracts import Extracts, read_extracts, read_staging, write_staging
+from tallyhouse.sources.extracts import Extracts, read_extracts, read_staging, read_table
 from tallyhouse.sources.order_files import REJECTED_TABLE, ingest_order_files, read_order_files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.synthetic import generate_extracts
+from tallyhouse.streaming.io import BYTES_PER_BATCH
 from tallyhouse.streaming.jobs import JOBS, start_job
 
 _SHOWN_ROWS = 200
@@ -46,15 +50,9 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
         result.show(_SHOWN_ROWS, truncate=40)
 
 
-def _generate(spark: SparkSession, options: Namespace) -> None:
-    """Write invented extracts to a staging folder."""
-    extracts = generate_extracts(spark, options.lines, options.customers, options.materials, options.seed)
-    write_staging(extracts, options.staging)
-
-
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the star from the extracts, and show its control totals."""
-    Rebuild(_extracts(spark, options), options.star, options.run_id, options.by_month).publish()
+    Rebuild(_extracts(spark, options), options.star, options.run_id).publish()
     _deliver(control_totals(load_star(spark, options.star)))
 
 
@@ -67,7 +65,7 @@ def _refresh_csv(spark: SparkSession, options: Namespace) -> None:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Rebuild and validate the star, and publish only the tables that changed."""
-    changed = Rebuild(_extracts(spark, options), options.star, options.run_id, options.by_month).publish_if_changed()
+    changed = Rebuild(_extracts(spark, options), options.star, options.run_id).publish_if_changed()
     print(f"published: {', '.join(sorted(changed)) or 'nothing'}")
 
 
@@ -76,6 +74,17 @@ def _load_changes(spark: SparkSession, options: Namespace) -> None:
     load_order_changes(spark.read.parquet(options.changes), _extracts(spark, options), options.star)
 
 
+def _sync(spark: SparkSession, options: Namespace) -> None:
+    """Load what the order, fulfillment and customer feeds have received since the last run into the star."""
+    feeds = (read_table(spark, options.feeds, f"erp_{name}_changes") for name in ("order", "fulfillment", "customer"))
+    sync_star(_extracts(spark, options), Feeds(*feeds), options.star, options.cutoff)
+
+
+def _load_files(spark: SparkSession, options: Namespace) -> None:
+    """Add the lines of delivered CSV order files to the star, and show the account of each file."""
+    _deliver(load_branch_orders(read_order_files(spark, options.files), _extracts(spark, options), options.star))
+
+
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Show every check on the star, and fail if a blocking one does."""
     checks = materialize(validate_star(load_star(spark, options.star)))
@@ -90,6 +99,16 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     _deliver(page.orderBy("report_name", "row_no"), options.output)
 
 
+def _options(spark: SparkSession, options: Namespace) -> None:
+    """List the values that the filters of the star offer."""
+    _deliver(stored_filter_options(spark, options.star).orderBy("field_name", "row_no"), options.output)
+
+
+def _lines(spark: SparkSession, options: Namespace) -> None:
+    """List a range of the selected lines of the star, in date order."""
+    _deliver(listing_page(spark, options.star, _selection(options), *options.rows), options.output)
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write the selected lines of the star as CSV."""
     export_detail(sales_view(load_star(spark, options.star)), options.folder, _selection(options))
@@ -103,7 +122,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on a folder of Parquet tables, continuing where it last stopped."""
-    start_job(spark, options.name, options.data, options.folder, options.every).awaitTermination()
+    start_job(spark, options.name, options.data, options.folder, options.every, options.batch_bytes).awaitTermination()
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -127,7 +146,7 @@ def _add_build_arguments(command: ArgumentParser) -> None:
         "--source-format",
         choices=("csv", "single-line-csv", "parquet"),
         default="csv",
-        help="single-line-csv promises that no field holds a line break, so that large files can be split",
+        help="single-line-csv promises that no field holds a line break, which saves a shuffle of the text",
     )
 
 
@@ -152,15 +171,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    generate = command("generate", _generate)
-    generate.add_argument("staging", help="the folder to write the extracts to")
-    for name, default in (("--lines", 15_000), ("--customers", 10), ("--materials", 8), ("--seed", 42)):
-        generate.add_argument(name, type=int, default=default)
-
     for rebuild in (command("refresh", _refresh), command("publish", _publish)):
         _add_build_arguments(rebuild)
         rebuild.add_argument("--run-id", help="repeat the id of a stopped run to continue it")
-        rebuild.add_argument("--by-month", action="store_true", help="give each month of the fact its own files")
 
     refresh_csv = command("refresh-csv", _refresh_csv)
     _add_build_arguments(refresh_csv)
@@ -170,6 +183,15 @@ def _parser() -> ArgumentParser:
     load_changes.add_argument("changes", help="the Parquet table of order changes")
     _add_build_arguments(load_changes)
 
+    sync = command("sync", _sync)
+    sync.add_argument("feeds", help="the folder with the three Parquet tables of changes")
+    _add_build_arguments(sync)
+    sync.add_argument("--cutoff", type=datetime.fromisoformat, help="load only what was received before this time")
+
+    load_files = command("load-files", _load_files)
+    load_files.add_argument("files", help="the folder with the delivered files")
+    _add_build_arguments(load_files)
+
     command("validate", _validate).add_argument("star", help="the folder of the star")
 
     report = command("report", _report)
@@ -179,6 +201,15 @@ def _parser() -> ArgumentParser:
     report.add_argument("--top", type=int, default=selection.DEFAULT_TOP_N, help="the length of the top lists")
     report.add_argument("--output", help=_OUTPUT_HELP)
 
+    filter_options = command("options", _options)
+    filter_options.add_argument("star", help="the folder of the star")
+    filter_options.add_argument("--output", help=_OUTPUT_HELP)
+
+    lines = command("lines", _lines)
+    _add_selection_arguments(lines)
+    lines.add_argument("--rows", nargs=2, type=int, default=(1, PAGE_SIZE), metavar=("FIRST", "LAST"))
+    lines.add_argument("--output", help=_OUTPUT_HELP)
+
     export = command("export", _export)
     _add_selection_arguments(export)
     export.add_argument("folder", help="the folder to write sales_detail.csv to")
@@ -192,6 +223,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("data", help="the folder with the Parquet tables")
     stream.add_argument("folder", help="the folder for the job's checkpoint and tables")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    stream.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH, help="further files wait for later batches")
 
     command("compact", _compact).add_argument("folder", help="a folder of stored tables")
 

@@ -1,0 +1,60 @@
+"""Salts for the hot keys of a table that goes through several joins.
+
+One narrow pass finds the hot values of all its keys. They enter the plans as constants, so the planner still knows
+how large the other side of each join is, and broadcasts a small one.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.session import shuffle_partitions
+
+SALT = "_salt"
+
+_SAMPLED_SHARE = 0.01
+# The rows of a key make one salt for so many of them in the sample. Fewer are no burden for any task.
+_SAMPLED_ROWS_PER_SALT = 8
+_SALTS_PER_PARTITION = 4
+
+
+def _hashed(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
+class HotKeys:
+    """How many salts each value of the given keys needs, so that none fills much more than a quarter of a task.
+
+    The numbers come from a sample and decide only where rows go, never a result. For each key at most four values
+    per shuffle partition are collected.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Iterable[Sequence[str]]) -> None:
+        keys, slots = list(keys), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        # The constant at the end counts the rows of the sample.
+        values = f"posexplode(array({', '.join(map(_hashed, keys))}, 0L)) AS (key, value)"
+        counts = rows.sample(_SAMPLED_SHARE, seed=0).selectExpr(values).groupBy("key", "value").count()
+        found = counts.orderBy(F.desc("count")).take(slots * len(keys) + 1)
+        self._values: dict[tuple[str, ...], dict[int, list[int]]] = {tuple(key): defaultdict(list) for key in keys}
+        for key, value, count in found:
+            salts = min(slots * count / found[0]["count"], count / _SAMPLED_ROWS_PER_SALT)
+            if key < len(keys) and salts > 1:
+                self._values[tuple(keys[key])][2 ** math.ceil(math.log2(salts))].append(value)
+
+    def _salts(self, key: Sequence[str]) -> Column:
+        cases = (
+            f"if({_hashed(key)} IN ({', '.join(f'{value}L' for value in values)}), {salts}, NULL), "
+            for salts, values in self._values[tuple(key)].items()
+        )
+        return F.expr(f"coalesce({''.join(cases)}1)")
+
+    def dealt(self, rows: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+        """The rows, each with the ``SALT`` of its key that the hash in the column ``spread_by`` picks."""
+        return rows.withColumn(SALT, F.pmod(spread_by, self._salts(key)).cast("int"))
+
+    def repeated(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows of the other side of a join, once with each ``SALT`` of their key."""
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts(key) - 1)))

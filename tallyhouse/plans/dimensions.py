@@ -62,10 +62,10 @@ def members_of(extracts: Extracts, dimension: Dimension) -> DataFrame:
     return _with_master(used, extracts, dimension)
 
 
-def find_members(extracts: Extracts) -> Members:
-    """The members of all three dimensions, from one pass over the orders."""
+def find_members(extracts: Extracts, parsed: DataFrame | None = None) -> Members:
+    """The members of all three dimensions, from one pass over the orders, or over these already ``parsed``."""
     grains = {each.table: each.order_columns for each in KEYED_DIMENSIONS} | {"dim_date": ["order_date"]}
-    members = summaries(joinable_orders(extracts), grains)
+    members = summaries(joinable_orders(extracts) if parsed is None else parsed, grains)
     return members | {each.table: _with_master(members[each.table], extracts, each) for each in KEYED_DIMENSIONS}
 
 

@@ -42,6 +42,20 @@ def with_legacy_copies(lines: DataFrame, members: Members) -> DataFrame:
     return lines
 
 
+def legacy_lines(lines: DataFrame, members: Members) -> DataFrame:
+    """The lines as the legacy fact shows them: with the master attributes of every dimension row of their ids.
+
+    Only attributes that the lines have are looked up. Rows that are equal in those stay one, with their ``copies``.
+    """
+    lines = lines.withColumn("copies", F.lit(1))
+    for dimension in KEYED_DIMENSIONS:
+        shown = [name for name in dimension.master.attributes if name in lines.columns]
+        rows = members[dimension.table].select(*dimension.attributes).distinct()
+        matched = join_on(lines.drop(*shown), rows.groupBy(dimension.master.id, *shown).count(), [dimension.master.id])
+        lines = matched.withColumn("copies", F.col("copies") * F.col("count")).drop("count")
+    return lines
+
+
 def fanout_overstatement(lines: DataFrame, members: Members) -> DataFrame:
     """Rows and revenue per month, true and as the legacy lookup has them. The copies are counted, not made."""
     weighted = with_legacy_copies(lines, members)

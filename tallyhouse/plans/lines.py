@@ -5,7 +5,8 @@ typed, invalid rows dropped, copies removed and measures derived. Masters are ma
 trimming, so a padded id misses its master and leaves a line with null attributes.
 
 Joining first and cleaning afterwards would parse every master row once per order and multiply copies by copies.
-Each extract is therefore cleaned on its own, and the orders only ever meet distinct rows.
+Each extract is therefore cleaned on its own, and the orders only ever meet distinct rows. Their own copies are
+merged before any join, so that a hash of the row can deal a hot customer, material or line over many tasks.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,9 @@ from tallyhouse.functions.measures import money_measures, shipping_days
 from tallyhouse.functions.parsing import as_date, as_identifier, as_number, as_text, unless_missing
 from tallyhouse.operators.cleaning import filter_parsed, mark_missing, parse_columns
 from tallyhouse.operators.dedup import VERSION, distinct_versions
+from tallyhouse.operators.hot_keys import SALT, HotKeys
 from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.schemas import (
     CUSTOMER_ATTRIBUTES,
     DATE_COLUMNS,
@@ -40,6 +43,8 @@ _READERS = (
     | dict.fromkeys(LINE_KEY, as_identifier)
 )
 
+_ORDER_VERSION = "order_version"
+
 # Why a typed order row is dropped; the first reason that applies counts.
 INCOMPLETE = {
     "no_document": "sales_document IS NULL",
@@ -143,35 +148,59 @@ def joinable_orders(extracts: Extracts) -> DataFrame:
     With the version taken here, only the columns that a job really uses travel through the joins.
     """
     orders = extracts.checked().orders
-    return valid_orders(with_raw_ids(orders)).withColumn("order_version", fingerprint(orders.columns))
+    return valid_orders(with_raw_ids(orders)).withColumn(_ORDER_VERSION, fingerprint(orders.columns))
+
+
+def distinct_orders(extracts: Extracts) -> DataFrame:
+    """The ``joinable_orders`` without copies. Rows that spell an id differently all stay, to meet their masters."""
+    compared = [_ORDER_VERSION, *(master.raw_id for master in MASTERS)]
+    return distinct_versions(joinable_orders(extracts), LINE_KEY, compared).drop(VERSION)
+
+
+def hot_order_keys(orders: DataFrame) -> HotKeys:
+    """The hot lines, customers and materials of order rows that have their raw ids."""
+    return HotKeys(orders, [LINE_KEY, *([master.raw_id] for master in MASTERS)])
+
+
+def join_by_raw_id(orders: DataFrame, rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Left-join ``distinct_orders`` on keys of which the first is a master's raw id, splitting its hot values."""
+    raw_id = keys[:1]
+    salted = join_on(hot.dealt(orders, raw_id, _ORDER_VERSION), hot.repeated(rows, raw_id), [*keys, SALT], "left")
+    return salted.drop(SALT, *raw_id)
 
 
-def orders_with_masters(extracts: Extracts) -> DataFrame:
-    """The valid order rows with the attributes of their customer and material, copies included."""
-    orders = joinable_orders(extracts)
+def orders_with_masters(extracts: Extracts, hot: HotKeys | None = None) -> DataFrame:
+    """The ``distinct_orders`` with the attributes of their customer and material."""
+    orders = distinct_orders(extracts)
+    hot = hot or hot_order_keys(with_raw_ids(extracts.orders))
     for master in MASTERS:
-        orders = join_on(orders, master_versions(extracts, master), [master.raw_id], "left").drop(master.raw_id)
+        orders = join_by_raw_id(orders, master_versions(extracts, master), [master.raw_id], hot)
     return orders
 
 
-def complete_lines(orders: DataFrame, master_data: Sequence[str], fulfillment: DataFrame) -> DataFrame:
-    """Remove the copies among ``joinable_orders``, and add each distinct fulfillment row and the measures.
+def complete_lines(orders: DataFrame, master_data: Sequence[str], fulfillment: DataFrame, hot: HotKeys) -> DataFrame:
+    """Remove the last copies among ``distinct_orders``, and add each distinct fulfillment row and the measures.
 
     The columns ``master_data`` stand for the customer and the material when rows are compared. ``line_version``
-    tells the resulting rows of one document and item apart.
+    tells the resulting rows of one document and item apart. Copies get the same salt, so one shuffle and one sort
+    of the orders serve both their removal and the join.
     """
-    distinct = distinct_versions(orders, LINE_KEY, ["order_version", *master_data]).drop("order_version")
+    key = [*LINE_KEY, SALT]
+    versioned = orders.withColumn(VERSION, fingerprint([_ORDER_VERSION, *master_data]))
+    dealt = hot.dealt(versioned, LINE_KEY, VERSION).drop(_ORDER_VERSION).repartition(*key)
     deliveries = distinct_versions(typed_values(fulfillment.select(*FULFILLMENT)), LINE_KEY)
+    deliveries = hot.repeated(deliveries.withColumnRenamed(VERSION, "_delivery"), LINE_KEY)
     # Both sides grow with the orders, but after pruning the planner can mistake this one for small.
-    lines = distinct.join(deliveries.withColumnRenamed(VERSION, "_delivery").hint("merge"), list(LINE_KEY), "left")
+    lines = first_per_group(dealt, [*key, VERSION], key).join(deliveries.hint("merge"), key, "left")
     derived = {"date_key": date_key("order_date"), **money_measures(), "shipping_days": shipping_days()}
-    return lines.withColumns(derived | {"line_version": F.xxhash64(VERSION, "_delivery")}).drop(VERSION, "_delivery")
+    versions = {"line_version": F.xxhash64(VERSION, "_delivery")}
+    return lines.withColumns(derived | versions).drop(SALT, VERSION, "_delivery")
 
 
 def versioned_lines(extracts: Extracts) -> DataFrame:
     """The clean lines with their ``line_version``, for jobs that have to recognize a line without keeping it."""
-    versions = [master.version for master in MASTERS]
-    return complete_lines(orders_with_masters(extracts), versions, extracts.fulfillment).drop(*versions)
+    versions, hot = [master.version for master in MASTERS], hot_order_keys(with_raw_ids(extracts.checked().orders))
+    return complete_lines(orders_with_masters(extracts, hot), versions, extracts.fulfillment, hot).drop(*versions)
 
 
 def clean_lines(extracts: Extracts) -> DataFrame:

@@ -12,25 +12,25 @@ from tallyhouse.sources.store import publish_table
 def staging_folder(spark: SparkSession, data_dir: str) -> str:
     """Land the extracts as CSV in scratch space, for the queries that start from a staging folder."""
     folder = scratch_folder(spark, "staging")
-    write_staging(read_extracts(spark, data_dir, spread=("erp_orders", "erp_fulfillment")), folder)
+    write_staging(read_extracts(spark, data_dir), folder)
     return folder
 
 
-def published_star_folder(spark: SparkSession, data_dir: str, by_month: bool = False) -> str:
+def published_star_folder(spark: SparkSession, data_dir: str) -> str:
     """Build and publish the star in scratch space, for the queries that start from a stored one."""
     folder = scratch_folder(spark, "star")
-    refresh.Rebuild(read_extracts(spark, data_dir), folder, by_month=by_month).publish()
+    refresh.Rebuild(read_extracts(spark, data_dir), folder).publish()
     return folder
 
 
 def staging_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines joined to their customer, material and fulfillment rows."""
-    return lines.staging_lines(read_extracts(spark, data_dir, spread=()))
+    return lines.staging_lines(read_extracts(spark, data_dir))
 
 
 def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row, trimmed and typed, with nulls for what cannot be read."""
-    return lines.typed_values(read_table(spark, data_dir, "erp_orders", spread=True))
+    return lines.typed_values(read_table(spark, data_dir, "erp_orders"))
 
 
 def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +45,12 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, by sales organization and channel."""
-    return dimensions.build_dimension(read_extracts(spark, data_dir, spread=()), dimensions.CUSTOMER)
+    return dimensions.build_dimension(read_extracts(spark, data_dir), dimensions.CUSTOMER)
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, from the materials that were ordered."""
-    return dimensions.build_dimension(read_extracts(spark, data_dir, spread=()), dimensions.PRODUCT)
+    return dimensions.build_dimension(read_extracts(spark, data_dir), dimensions.PRODUCT)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

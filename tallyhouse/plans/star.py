@@ -3,14 +3,13 @@
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
-from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordering import sort_evenly
-from tallyhouse.plans.dimensions import build_dimensions, find_members
-from tallyhouse.plans.fact import build_fact
+from tallyhouse.plans.dimensions import build_dimensions
+from tallyhouse.plans.fact import build_fact, parse_extracts
 from tallyhouse.schemas import FACT_LINE_KEY, STAR, require_columns
 from tallyhouse.sources.csv_files import read_typed_csv_tables, write_csv_tables
 from tallyhouse.sources.extracts import Extracts
@@ -34,9 +33,9 @@ class Star(NamedTuple):
 
 def build_star(extracts: Extracts) -> Star:
     """Build the star without storing it. The keys are assigned at once; the fact stays a plan."""
-    members = find_members(extracts)
-    dimensions = build_dimensions(members)
-    return Star(**dimensions, fact_sales=build_fact(extracts, members, dimensions))
+    parsed = parse_extracts(extracts)
+    dimensions = build_dimensions(parsed.members)
+    return Star(**dimensions, fact_sales=build_fact(parsed, dimensions))
 
 
 def write_csv_star(star: Star, folder: str) -> None:
@@ -65,22 +64,25 @@ def load_star(spark: SparkSession, folder: str) -> Star:
 def control_totals(star: Star) -> DataFrame:
     """Per table its rows, the count and range of its keys, and the revenue reached through them.
 
-    In a sound star all four tables show the same revenue.
+    In a sound star all four tables show the same revenue. The fact is read once, and nothing is joined.
     """
-
-    def measure(name: str, key: str) -> DataFrame:
-        per_key = star.fact_sales.groupBy(key).agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
-        if name in DIMENSION_KEYS:
-            keys = star.by_name()[name].select(key, F.lit(1).alias("rows"))
-            per_key = join_on(keys, per_key.drop("rows"), [key], "left")
-        return per_key.agg(
+    keys = DIMENSION_KEYS | {"fact_sales": "sales_id"}
+    uses = star.fact_sales.unpivot("amount", list(keys.values()), "key", "value")
+    uses = uses.select("key", "value", "amount", (F.col("key") == "sales_id").cast("int").alias("rows"))
+    rows = (star.by_name()[name].select(F.lit(key), key, F.lit(0.0), F.lit(1)) for name, key in DIMENSION_KEYS.items())
+    sums = (F.sum(name).alias(name) for name in ("amount", "rows"))
+    per_value = reduce(DataFrame.union, rows, uses).groupBy("key", "value").agg(*sums).where("rows > 0")
+
+    def figures(name: str, key: str) -> Column:
+        own = F.col("key") == key
+        value = F.when(own, F.col("value"))
+        return F.struct(
             F.lit(name).alias("table_name"),
-            total("rows").alias("row_count"),
-            F.count_distinct(key).alias("key_count"),
-            F.min(key).cast("bigint").alias("min_key"),
-            F.max(key).cast("bigint").alias("max_key"),
-            total("amount").alias("revenue"),
+            total("rows", own).alias("row_count"),
+            F.count(value).alias("key_count"),
+            F.min(value).alias("min_key"),
+            F.max(value).alias("max_key"),
+            total(F.col("amount") * (F.col("rows") if name in DIMENSION_KEYS else 1), own).alias("revenue"),
         )
 
-    keys_by_table = DIMENSION_KEYS | {"fact_sales": "sales_id"}
-    return reduce(DataFrame.unionByName, (measure(name, key) for name, key in keys_by_table.items()))
+    return per_value.agg(F.array(*(figures(*table) for table in keys.items())).alias("all")).select(F.inline("all"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordering import Fold, fold_earlier, sort_into_blocks
+from tallyhouse.functions.hashing import checksum
+from tallyhouse.operators.ordering import Fold, fold_earlier, sort_into_blocks, with_previous
 from tallyhouse.schemas import SALES_AREA
 
 # What the source system keeps once per document, and the extract repeats on every line.
@@ -39,3 +40,28 @@ def document_number_gaps(orders: DataFrame) -> DataFrame:
         (number - 1).alias("last_missing"),
         F.try_subtract(number, first_missing).alias("missing_documents"),
     )
+
+
+def double_entries(orders: DataFrame, within_days: int = 3) -> DataFrame:
+    """The orders that repeat the content of their customer's previous such order within so many days.
+
+    An order is the valid rows of one document and customer, dated by the earliest. Its content is the set of their
+    materials with quantity and price, so item numbers, line order and repeated rows do not matter. Contents are
+    compared by a 128-bit checksum, and no order's lines are ever gathered in one place.
+    """
+    order, content = ["sales_document", "sold_to_customer"], ["material_id", "order_quantity", "net_unit_price"]
+    earliest = F.min("order_date").alias("order_date")
+    gross_amount = F.expr("sum(order_quantity * net_unit_price) AS gross_amount")
+    lines = orders.dropna(subset="sold_to_customer").groupBy(*order, *content).agg(earliest)
+    entries = lines.groupBy(*order).agg(earliest, checksum(content).alias("content"), gross_amount)
+    sequence = ["order_date", "sales_document"]
+    pairs = with_previous(entries, ["sold_to_customer", "content"], sequence, F.struct(*sequence))
+    days_apart = F.datediff("order_date", "previous.order_date")
+    return pairs.where(days_apart <= within_days).select(
+        *order,
+        "order_date",
+        F.col("previous.sales_document").alias("earlier_document"),
+        days_apart.alias("days_apart"),
+        F.col("content.rows").alias("content_size"),
+        "gross_amount",
+    )

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans import lines
 from tallyhouse.plans.queries import staging_folder, valid_orders
 from tallyhouse.quality import documents, duplicates, keys, profiling, reconciliation
+from tallyhouse.schemas import ORDERS
 from tallyhouse.sources.extracts import read_extracts, read_staging, read_table
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -36,12 +38,12 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in orders that miss their master, with the id probably meant."""
-    return keys.orphan_references(read_extracts(spark, data_dir, spread=()))
+    return keys.orphan_references(read_extracts(spark, data_dir))
 
 
 def unordered_masters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and materials that the dimensions omit for lack of a valid line."""
-    return keys.unordered_masters(read_extracts(spark, data_dir, spread=()))
+    return keys.unordered_masters(read_extracts(spark, data_dir))
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def fulfillment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer ids that are the same firm entered several times."""
-    return duplicates.duplicate_customer_groups(read_table(spark, data_dir, "erp_customers", spread=True))
+    return duplicates.duplicate_customer_groups(read_table(spark, data_dir, "erp_customers"))
 
 
 def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +70,9 @@ def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document numbers that the warehouse lacks, because the extract does or all their lines were rejected."""
     return documents.document_number_gaps(valid_orders(spark, data_dir))
+
+
+def double_entered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, extracted or typed in, that were entered again under a new number within three days."""
+    extracted, typed_in = (read_table(spark, data_dir, name) for name in ("erp_orders", "erp_manual_orders"))
+    return documents.double_entries(lines.valid_orders(extracted.select(*ORDERS).union(typed_in.select(*ORDERS))))

@@ -1,11 +1,13 @@
 """Totals by dimension and by month. Lines without a value in the grouped column are left out."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import period_label
-from tallyhouse.operators.ordering import running_sums
-from tallyhouse.operators.ranking import largest_first, rank_summary, top_rows
+from tallyhouse.operators.ordering import number_rows, running_sums
+from tallyhouse.operators.ranking import RANK, largest_first, rank_summary, top_rows
 from tallyhouse.reports.selection import DEFAULT_TOP_N, DIMENSIONS, METRICS
 from tallyhouse.sources.scratch import materialize
 
@@ -26,28 +28,36 @@ def revenue_by(lines: DataFrame, code: str) -> DataFrame:
     return rank_summary(totals, largest_first("revenue", code))
 
 
-def top_breakdown(lines: DataFrame, metric: str, dimension: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+def _ranked(totals: DataFrame, order: list[Column], top_n: int | None) -> DataFrame:
+    """The first ``top_n`` totals with their rank, or all of them."""
+    return number_rows(totals, order, RANK) if top_n is None else top_rows(totals, order, top_n)
+
+
+def top_breakdown(lines: DataFrame, metric: str, dimension: str, top_n: int | None = DEFAULT_TOP_N) -> DataFrame:
     """The values of any column ``dimension`` with the largest sums of the column ``metric``."""
     totals = lines.dropna(subset=dimension).groupBy(dimension).agg(F.sum(metric).alias(metric))
-    return top_rows(totals, largest_first(metric, dimension), top_n)
+    return _ranked(totals, largest_first(metric, dimension), top_n)
 
 
-def top_materials(lines: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+def top_materials(lines: DataFrame, top_n: int | None = DEFAULT_TOP_N) -> DataFrame:
     """The materials with the most revenue. Ids that share description and brand count as one material."""
     totals = lines.dropna(subset=MATERIAL_NAME).groupBy(*MATERIAL_NAME).agg(F.sum("amount").alias("revenue"))
-    ranked = top_rows(totals, largest_first("revenue", *MATERIAL_NAME), top_n)
+    ranked = _ranked(totals, largest_first("revenue", *MATERIAL_NAME), top_n)
     return ranked.select("rank_no", *MATERIAL_NAME, "revenue")
 
 
-def subtotals_by_every_dimension(lines: DataFrame, *also_by: str) -> DataFrame:
+def subtotals_by_dimension(lines: DataFrame, *also_by: str, wanted: Collection[str] = tuple(DIMENSIONS)) -> DataFrame:
     """Rows that add up to the sums of all metrics per ``dimension_name`` and ``dimension_value``.
 
-    A line is summed once per family of dimensions rather than once per dimension.
+    A line is summed once per family of dimensions rather than once per dimension, and only for the families of the
+    ``wanted`` labels.
     """
-    families = ", ".join(f"{number}, {', '.join(family)}" for number, family in enumerate(_FAMILIES))
+    columns = {DIMENSIONS.get(label) for label in wanted}
+    numbers = [number for number, family in enumerate(_FAMILIES) if columns.intersection(family)] or [0]
+    families = ", ".join(f"{number}, {', '.join(_FAMILIES[number])}" for number in numbers)
     grain = ["family", "first", "second", "third"]
     subtotals = (
-        lines.selectExpr(*also_by, *METRICS.values(), f"stack({len(_FAMILIES)}, {families}) AS ({', '.join(grain)})")
+        lines.selectExpr(*also_by, *METRICS.values(), f"stack({len(numbers)}, {families}) AS ({', '.join(grain)})")
         .groupBy(*also_by, *grain)
         .agg(*(F.sum(column).alias(column) for column in METRICS.values()))
     )
@@ -62,7 +72,7 @@ def metric_by_dimension(lines: DataFrame) -> DataFrame:
     """Every metric by every dimension, ranked in full. Materials and cities are too many to rank in one task."""
     dimension = ["dimension_name", "dimension_value"]
     sums = (F.sum(column).alias(column) for column in METRICS.values())
-    totals = materialize(subtotals_by_every_dimension(lines).groupBy(*dimension).agg(*sums))
+    totals = materialize(subtotals_by_dimension(lines).groupBy(*dimension).agg(*sums))
     labelled = totals.withColumnsRenamed({column: label for label, column in METRICS.items()})
     values = labelled.unpivot(dimension, list(METRICS), "metric_name", "metric_value")
     group = ["metric_name", "dimension_name"]

@@ -1,6 +1,8 @@
 """The six headline figures."""
 
-from collections.abc import Callable
+import math
+import sys
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,30 +11,54 @@ from tallyhouse.functions.display import display_number
 from tallyhouse.functions.measures import COMPARED_DECIMALS, margin_pct, total
 from tallyhouse.plans.dimensions import Members
 from tallyhouse.plans.legacy import with_legacy_copies
+from tallyhouse.sources.scratch import materialize
 
 # The money figures, and the columns that they sum.
 MONEY_KPIS = {"revenue": "amount", "profit": "profit", "discount_amount": "discount_amount"}
 KPIS = (*MONEY_KPIS, "document_count", "margin_pct", "avg_shipping_days")
 
+_LARGEST = sys.float_info.max
 
-def kpi_overview(lines: DataFrame, money_total: Callable[[str], Column] = total) -> DataFrame:
+
+def kpi_overview(lines: DataFrame, copies: Column | int = 1) -> DataFrame:
     """One row of revenue, profit, discounts, distinct documents, margin and mean shipping days.
 
-    Without lines the mean is null and the other figures are 0.
+    Each line counts ``copies`` times. Without lines the mean is null and the other figures are 0.
     """
+    days, dated_lines = lead_time_sums(copies).values()
     figures = lines.agg(
-        *(money_total(column).alias(name) for name, column in MONEY_KPIS.items()),
+        *(total(F.col(column) * copies).alias(name) for name, column in MONEY_KPIS.items()),
         F.count_distinct("sales_id").alias("document_count"),
-        F.avg("shipping_days").alias("avg_shipping_days"),
+        (days / dated_lines).alias("avg_shipping_days"),
     )
     return figures.withColumn("margin_pct", margin_pct()).select(*KPIS)
 
 
-def _repeatable_total(column: str) -> Column:
-    """A sum of decimals, which does not depend on the order of the rows. Values beyond their range use doubles."""
-    fits = F.coalesce(F.max(F.abs(column)) < 1e18, F.lit(True))
-    exact = total(F.col(column).try_cast(f"decimal(28,{COMPARED_DECIMALS})")).cast("double")
-    return F.when(fits, exact).otherwise(F.sum(column))
+def lead_time_sums(copies: Column | int = 1) -> dict[str, Column]:
+    """The two sums whose quotient is the mean of the shipping days. Unlike means, they can be summed again."""
+    days = F.col("shipping_days")
+    return {"days": F.sum(days * copies), "dated_lines": F.sum(F.when(days.isNotNull(), copies))}
+
+
+def _exact_totals(lines: DataFrame) -> dict[str, float]:
+    """Per money column, the double nearest to the exact sum of its values, each rounded to six decimals.
+
+    No decimal type spans all doubles, so a value is summed with those of its binary magnitude, scaled down by it.
+    There are at most a thousand such sums per column, which are collected and added as fractions.
+    """
+    values = lines.unpivot([], list(MONEY_KPIS.values()), "name", "value").dropna()
+    shift = "if(abs(value) < double('Infinity'), int(log2(greatest(abs(value) / power(2, 56), 1))), NULL) AS shift"
+    # From 2**52 on a double is a whole number, whose last digits a cast to decimal would round away.
+    scaled = (
+        f"if(abs(value) < power(2, 52), try_cast(value AS decimal(25,{COMPARED_DECIMALS})), "
+        "try_cast(value / power(2, shift) AS bigint))"
+    )
+    sums = values.selectExpr("*", shift).groupBy("name", "shift").agg(F.sum(F.expr(scaled)), F.sum("value"))
+    totals: dict[str, Fraction | float] = dict.fromkeys(MONEY_KPIS.values(), Fraction())
+    for name, magnitude, exact, not_finite in sums.collect():
+        totals[name] += not_finite if magnitude is None else Fraction(exact) * 2**magnitude
+    overflows = {name: math.inf * (1 if value > 0 else -1) for name, value in totals.items() if abs(value) > _LARGEST}
+    return {name: float(value) for name, value in (totals | overflows).items()}
 
 
 def formatted_kpis(lines: DataFrame) -> DataFrame:
@@ -45,7 +71,10 @@ def formatted_kpis(lines: DataFrame) -> DataFrame:
         "Discount Amount": display_number(F.col("discount_amount"), 2),
         "Avg Shipping Days": display_number(F.col("avg_shipping_days"), 1),
     }
-    row = kpi_overview(lines, _repeatable_total).select(*(text.alias(label) for label, text in texts.items()))
+    lines = materialize(lines.select("sales_id", "shipping_days", *MONEY_KPIS.values()))
+    totals = _exact_totals(lines)
+    figures = kpi_overview(lines).withColumns({name: F.lit(totals[column]) for name, column in MONEY_KPIS.items()})
+    row = figures.withColumn("margin_pct", margin_pct()).select(*(text.alias(label) for label, text in texts.items()))
     return row.unpivot([], list(texts), "kpi_label", "kpi_text")
 
 

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import summaries
 from tallyhouse.operators.ranking import RANK, rank_summary
+from tallyhouse.plans.dimensions import Members
+from tallyhouse.plans.legacy import legacy_lines
+from tallyhouse.plans.lines import MASTERS
 from tallyhouse.plans.star import load_star
 from tallyhouse.plans.view import sales_view
 from tallyhouse.reports import breakdowns
-from tallyhouse.reports.kpis import KPIS, kpi_overview
+from tallyhouse.reports.kpis import KPIS, MONEY_KPIS, kpi_overview, lead_time_sums
 from tallyhouse.reports.selection import (
     DEFAULT_DIMENSION,
     DEFAULT_METRIC,
@@ -21,6 +24,8 @@ from tallyhouse.reports.selection import (
     MIN_TOP_N,
     Selection,
 )
+from tallyhouse.session import in_parallel
+from tallyhouse.sources.scratch import materialize
 
 _REVENUE_RANKINGS = {
     "revenue_by_segment": "customer_segment",
@@ -40,35 +45,43 @@ def _section(name: str, report: DataFrame, label: str, value: str, *extra: str)
     )
 
 
-def _kpi_section(lines: DataFrame) -> DataFrame:
+def _kpi_section(lines: DataFrame, copies: Column | int) -> DataFrame:
     def row(number: int, kpi: str) -> Column:
         return F.struct(F.lit(number).alias(RANK), F.lit(kpi).alias("kpi"), F.col(kpi).cast("double").alias("value"))
 
     rows = F.inline(F.array(*(row(number, kpi) for number, kpi in enumerate(KPIS, start=1))))
-    return _section("kpi_overview", kpi_overview(lines).where("document_count > 0").select(rows), "kpi", "value")
+    figures = kpi_overview(lines, copies).where("document_count > 0")
+    return _section("kpi_overview", figures.select(rows), "kpi", "value")
 
 
 def report_page(
-    lines: DataFrame, metric: str = DEFAULT_METRIC, dimension: str = DEFAULT_DIMENSION, top_n: int = DEFAULT_TOP_N
+    lines: DataFrame,
+    metric: str = DEFAULT_METRIC,
+    dimension: str = DEFAULT_DIMENSION,
+    top_n: int | None = DEFAULT_TOP_N,
+    copies: Column | int = 1,
 ) -> DataFrame:
     """All reports on the given lines as rows of one table; no rows if there are no lines.
 
+    Each line counts ``copies`` times, and without a ``top_n`` the top lists rank everything.
+
     The lines are read twice: once for the key figures, which count distinct documents, and once for the summaries
     from which all grouped reports are made.
     """
     if metric not in METRICS or dimension not in DIMENSIONS:
         raise ValueError(f"choose a metric from {list(METRICS)} and a dimension from {list(DIMENSIONS)}")
-    if not MIN_TOP_N <= top_n <= MAX_TOP_N:
+    if top_n is not None and not MIN_TOP_N <= top_n <= MAX_TOP_N:
         raise ValueError(f"top lists hold {MIN_TOP_N} to {MAX_TOP_N} rows, not {top_n}")
     measured, grouped = METRICS[metric], DIMENSIONS[dimension]
-    grains = {name: [code] for name, code in _REVENUE_RANKINGS.items()} | {
+    # Columns with few values between them share a grain, so a line is summed four times and not once per report.
+    grains = {
+        "codes": list(_REVENUE_RANKINGS.values()),
+        "months": [*breakdowns.MONTH, "shipping_mode"],
         "breakdown": [grouped],
         "materials": breakdowns.MATERIAL_NAME,
-        "months": breakdowns.MONTH,
-        "modes": ["shipping_mode"],
     }
-    sums = (F.sum(column).alias(column) for column in dict.fromkeys(("amount", "profit", measured)))
-    by = summaries(lines, grains, *sums, F.avg("shipping_days").alias("shipping_days"))
+    sums = {column: F.sum(F.col(column) * copies) for column in ("amount", "profit", measured)} | lead_time_sums(copies)
+    by = summaries(lines, grains, *(value.alias(name) for name, value in sums.items()))
 
     def trend(name: str, column: str) -> DataFrame:
         months = rank_summary(breakdowns.monthly_trend(by["months"], column), ["year", "month"])
@@ -76,9 +89,10 @@ def report_page(
 
     breakdown = breakdowns.top_breakdown(by["breakdown"], measured, grouped, top_n)
     materials = breakdowns.top_materials(by["materials"], top_n)
-    modes = breakdowns.shipping_performance(by["modes"])
+    per_mode = F.expr("sum(amount) AS amount"), F.expr("sum(days) / sum(dated_lines) AS shipping_days")
+    modes = breakdowns.shipping_performance(by["months"].groupBy("shipping_mode").agg(*per_mode))
     sections = [
-        _kpi_section(lines),
+        _kpi_section(lines, copies),
         _section("breakdown", breakdown, grouped, measured),
         _section("top_materials", materials, "material_description", "revenue", "brand"),
         trend("monthly_revenue", "amount"),
@@ -86,7 +100,7 @@ def report_page(
         _section("shipping_performance", modes, "shipping_mode", "revenue", "avg_shipping_days"),
     ]
     for name, code in _REVENUE_RANKINGS.items():
-        sections.append(_section(name, breakdowns.revenue_by(by[name], code), code, "revenue"))
+        sections.append(_section(name, breakdowns.revenue_by(by["codes"], code), code, "revenue"))
     page = reduce(lambda page, section: page.unionByName(section, allowMissingColumns=True), sections)
     return page.select("report_name", "row_no", "label", "brand", "metric_value", "avg_shipping_days")
 
@@ -101,3 +115,27 @@ def report_pack(
 ) -> DataFrame:
     """The report page for the selected lines of the star that is stored in a folder."""
     return report_page(selection.apply(sales_view(load_star(spark, star_folder))), metric, dimension, top_n)
+
+
+def legacy_report_comparison(view: DataFrame, members: Members) -> DataFrame:
+    """The default report page with full rankings, as it is and as the legacy key lookup among these members has it.
+
+    Each side applies the default selection to its own attributes, and has nulls for a row that only the other has.
+    """
+    ids = (master.id for master in MASTERS)
+    shown = (*_REVENUE_RANKINGS.values(), *breakdowns.MONTH, *breakdowns.MATERIAL_NAME, "product_category")
+    lines = materialize(view.select("sales_id", *ids, *shown, *MONEY_KPIS.values(), "shipping_mode", "shipping_days"))
+    sides = {"true": (lines, 1), "legacy": (legacy_lines(lines, members), F.col("copies"))}
+
+    def page(side: str) -> DataFrame:
+        rows, copies = sides[side]
+        return report_page(Selection().apply(rows), top_n=None, copies=copies).withColumn("side", F.lit(side))
+
+    figures = {"value": "metric_value", "row_no": "row_no", "shipping_days": "avg_shipping_days"}
+    compared = (
+        F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{side}_{name}")
+        for name, column in figures.items()
+        for side in sides
+    )
+    pages = reduce(DataFrame.union, in_parallel(view.sparkSession, page, sides))
+    return pages.groupBy("report_name", "label", "brand").agg(*compared)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.dimensions import find_members
 from tallyhouse.plans.lines import orders_with_masters
 from tallyhouse.plans.queries import clean_lines, published_star_folder
-from tallyhouse.plans.view import view_of_lines
-from tallyhouse.reports import breakdowns, detail, kpis, pack, requests, selection
+from tallyhouse.plans.star import load_star
+from tallyhouse.plans.view import sales_view, view_of_lines
+from tallyhouse.reports import breakdowns, browsing, detail, kpis, pack, requests, selection
 from tallyhouse.sources.extracts import read_extracts, read_table
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -121,3 +122,14 @@ def detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_detail_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the selected lines as CSV, and return what the export holds."""
     return detail.export_detail(_view(spark, data_dir), scratch_folder(spark, "export"))
+
+
+def legacy_report_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole report page beside the one that the legacy key lookup gives, to show what a migration moves."""
+    return pack.legacy_report_comparison(_view(spark, data_dir), find_members(read_extracts(spark, data_dir)))
+
+
+def browse_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, then give the directory of all pages of each saved request's line listing."""
+    view = sales_view(load_star(spark, published_star_folder(spark, data_dir)))
+    return browsing.page_directory(view, read_table(spark, data_dir, "report_requests"))

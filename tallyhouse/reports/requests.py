@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import margin_pct
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ranking import RANK, largest_first, top_per_group
-from tallyhouse.reports.breakdowns import subtotals_by_every_dimension
-from tallyhouse.reports.kpis import KPIS, MONEY_KPIS
+from tallyhouse.reports.breakdowns import subtotals_by_dimension
+from tallyhouse.reports.kpis import KPIS, MONEY_KPIS, lead_time_sums
 from tallyhouse.reports.selection import (
     DEFAULT_DIMENSION,
     DEFAULT_METRIC,
     DEFAULT_TOP_N,
+    DIMENSIONS,
     FILTER_COLUMNS,
     MAX_TOP_N,
     METRICS,
@@ -33,7 +34,7 @@ def _is_unset(chosen: str) -> Column:
     return F.isnull(chosen) | (F.size(chosen) == 0)
 
 
-def _matches(cells: DataFrame, requests: DataFrame, *also_on: str) -> DataFrame:
+def match_requests(cells: DataFrame, requests: DataFrame, *also_on: str) -> DataFrame:
     """Each cell with each request whose four filters it passes. A null or empty list passes everything.
 
     The two meet on the category, where null stands for a request that takes any.
@@ -74,13 +75,10 @@ def _document_counts(lines: DataFrame, matches: DataFrame) -> DataFrame:
 def request_kpis(view: DataFrame, requests: DataFrame) -> DataFrame:
     """The number of matching lines and the headline figures for each request that matches any."""
     lines = materialize(view.select(*FILTER_COLUMNS, "sales_id", *MONEY_KPIS.values(), "shipping_days"))
-    additive = {name: F.sum(column) for name, column in MONEY_KPIS.items()} | {
-        "line_count": F.count("*"),
-        "days": F.sum("shipping_days"),
-        "dated_lines": F.count("shipping_days"),
-    }
+    additive = {name: F.sum(column) for name, column in MONEY_KPIS.items()} | lead_time_sums()
+    additive["line_count"] = F.count("*")
     cells = lines.groupBy(*FILTER_COLUMNS).agg(*(figure.alias(name) for name, figure in additive.items()))
-    matches = materialize(_matches(cells, requests).select("request_id", *cells.columns))
+    matches = materialize(match_requests(cells, requests).select("request_id", *cells.columns))
     totals = matches.groupBy("request_id").agg(*(F.sum(name).alias(name) for name in additive))
     return (
         totals.join(_document_counts(lines, matches), "request_id")
@@ -98,9 +96,10 @@ def request_breakdowns(view: DataFrame, requests: DataFrame) -> DataFrame:
         {"metric_name": DEFAULT_METRIC, "dimension_name": DEFAULT_DIMENSION, "top_n": DEFAULT_TOP_N}
     ).where(F.col("metric_name").isin(*METRICS) & F.col("top_n").between(MIN_TOP_N, MAX_TOP_N))
     metric = F.coalesce(*(F.when(F.col("metric_name") == label, F.col(column)) for label, column in METRICS.items()))
+    (asked,) = settings.where(F.col("dimension_name").isin(*DIMENSIONS)).agg(F.collect_set("dimension_name")).first()
     labels = ["metric_name", "dimension_name", "dimension_value"]
     totals = (
-        _matches(subtotals_by_every_dimension(view, *FILTER_COLUMNS), settings, "dimension_name")
+        match_requests(subtotals_by_dimension(view, *FILTER_COLUMNS, wanted=asked), settings, "dimension_name")
         .groupBy("request_id", "top_n", *labels)
         .agg(F.sum(metric).alias("metric_value"))
     )

@@ -1,6 +1,5 @@
 """The four ERP extracts, read from Parquet or from a staging folder of CSV."""
 
-from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,6 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import read_csv_tables, write_csv_tables
 
-# Below this size a Parquet table is scanned by one or two tasks, although it may hold a million rows.
-_SMALL_TABLE_BYTES = 8 * 2**20
-_SMALL_TABLE_TASKS = 32
-
 
 class Extracts(NamedTuple):
     """Raw order lines, the two masters and the delivery data."""
@@ -44,31 +39,15 @@ def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Spread the scan of a small table evenly over the cores, since cleaning costs far more than scanning."""
-    spark = rows.sparkSession
-    if not files.is_smaller_than(spark, path, _SMALL_TABLE_BYTES):
-        return rows
-    # By place in the file, which is safe to retry without the sort that a plain repartition needs for that.
-    tasks = min(spark.sparkContext.defaultParallelism, _SMALL_TABLE_TASKS)
-    return rows.repartition(tasks, "_metadata.file_name", "_metadata.row_index").select(*rows.columns)
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one Parquet table. Ask for ``spread`` if much work per row follows; see ``spread_if_small``."""
-    path = table_path(folder, name)
-    rows = spark.read.parquet(path)
-    return spread_if_small(rows, path) if spread else rows
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one Parquet table."""
+    return spark.read.parquet(table_path(folder, name))
 
 
-def read_extracts(spark: SparkSession, folder: str, spread: Collection[str] = ("erp_orders",)) -> Extracts:
-    """Read the extracts from Parquet. One error names every missing table, and another every missing column.
-
-    ``spread`` names the tables to spread over the cores if they are small.
-    """
+def read_extracts(spark: SparkSession, folder: str) -> Extracts:
+    """Read the extracts from Parquet. One error names every missing table, and another every missing column."""
     files.require_paths(spark, [table_path(folder, name) for name in EXTRACTS])
-    tables = in_parallel(spark, lambda name: read_table(spark, folder, name, name in spread), EXTRACTS)
-    return Extracts(*tables).checked()
+    return Extracts(*in_parallel(spark, lambda name: read_table(spark, folder, name), EXTRACTS)).checked()
 
 
 def write_staging(extracts: Extracts, folder: str) -> None:

@@ -30,15 +30,6 @@ def require_paths(spark: SparkSession, paths: list[str]) -> None:
         raise FileNotFoundError(f"tables not found: {', '.join(absent)}")
 
 
-def is_smaller_than(spark: SparkSession, path: str, limit: int) -> bool:
-    """Whether a file, or the files below a folder, hold fewer than ``limit`` bytes. Stops listing at the limit."""
-    system, location = _locate(spark, path)
-    listing, size = system.listFiles(location, True), 0
-    while size < limit and listing.hasNext():
-        size += listing.next().getLen()
-    return size < limit
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is not there."""
     system, location = _locate(spark, folder)

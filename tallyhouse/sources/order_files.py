@@ -101,12 +101,8 @@ def _typed_records(accepted: DataFrame) -> DataFrame:
     return typed_values(records.selectExpr("file_id", "pos + 1 AS record_no", *fields))
 
 
-def ingest_order_files(order_files: DataFrame, folder: str) -> DataFrame:
-    """Store the records of all sound files as one typed order table, and return it.
-
-    Every other file is set aside whole, with its reason, in a second table of the same release. No record is
-    dropped for its values; that is left to cleaning.
-    """
+def sort_out_files(order_files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """From one pass: each file's ``status``, the typed records of the sound ones, and the others with their content."""
     is_ok = F.col("status") == "ok"
     verdict = ["file_id", "file_name", "status", "missing_columns"]
     parsed = materialize(
@@ -117,8 +113,19 @@ def ingest_order_files(order_files: DataFrame, folder: str) -> DataFrame:
             F.when(~is_ok, F.col("content")).alias("content"),
         )
     )
+    unsound = parsed.where(~is_ok).select(*verdict, "content")
+    return parsed.select("file_id", "status"), _typed_records(parsed.where(is_ok)), unsound
+
+
+def ingest_order_files(order_files: DataFrame, folder: str) -> DataFrame:
+    """Store the records of all sound files as one typed order table, and return it.
+
+    Every other file is set aside whole, with its reason, in a second table of the same release. No record is
+    dropped for its values; that is left to cleaning.
+    """
+    _, records, unsound = sort_out_files(order_files)
     store = TableStore(order_files.sparkSession, folder)
-    store.write(ORDER_TABLE, _typed_records(parsed.where(is_ok)))
-    store.write(REJECTED_TABLE, parsed.where(~is_ok).select(*verdict, "content"))
+    store.write(ORDER_TABLE, records)
+    store.write(REJECTED_TABLE, unsound)
     store.publish()
     return store.read(ORDER_TABLE)

@@ -1,19 +1,20 @@
 """A folder of Parquet tables that change together or not at all.
 
 Overwriting a table in place shows readers half of it, and loses it if the job stops. So every write goes to a new
-folder below ``data``, and a release, which is one small numbered file, says which files make up each table.
+folder below ``data``, and a release, which is one small numbered file, says which folders make up each table.
 """
 
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_on, narrowing_to
 from tallyhouse.operators.ordering import sort_evenly
 from tallyhouse.sources import files
 
@@ -67,16 +68,20 @@ class TableStore:
     def replace_rows(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the rows that match one of ``keys`` in all its columns, and add ``rows``.
 
-        A scan of the key columns finds the files that hold such a row, and only those are written again. Both
-        arguments are used more than once, so they should be cheap to compute.
+        A scan of the key columns finds the parts that hold such a row, and only those are written again. A part is
+        the folder of one ``split_by`` value, or a file if the table is not split. Both arguments are used more than
+        once, so they should be cheap to compute.
         """
         table, stored = self.tables[name], self.read(name)
-        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        holders = join_on(located, keys, keys.columns, "left_semi").select("_file").distinct()
-        touched = _below_data(path for (path,) in holders.collect())
+        # The path of a file below ``data`` starts with the folder of a write, followed by the part.
+        part = F.substring_index(F.substring_index("_metadata.file_path", "/data/", -1), "/", 2).alias("_part")
+        located = narrowing_to(keys)(stored.select(*keys.columns, part))
+        holders = join_on(located, keys, keys.columns, "left_semi").select("_part").distinct()
+        touched = {unquote(path) for (path,) in holders.collect()}
         neighbours = join_on(self._scan(table, touched), keys, keys.columns, "left_anti")
-        untouched = replace(table, paths=sorted(_below_data(stored.inputFiles()) - touched))
-        self._extend(name, untouched, neighbours.union(rows.select(*stored.columns)))
+        opened = {path.split("/")[0] for path in touched}.intersection(table.paths)
+        untouched = set(table.paths).union(*map(self._parts, opened)) - opened - touched
+        self._extend(name, replace(table, paths=sorted(untouched)), neighbours.union(rows.select(*stored.columns)))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows in place of those with their key. A new table is sorted by the key, to keep later changes local."""
@@ -100,6 +105,9 @@ class TableStore:
     def _release_path(self, number: int) -> str:
         return files.join(self._log, f"{number:08d}.json")
 
+    def _parts(self, path: str) -> list[str]:
+        return [files.join(path, part) for part in files.list_names(self.spark, files.join(self._data, path))]
+
     def _scan(self, table: StoredTable, paths: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table.schema)).option("recursiveFileLookup", True)
         return reader.parquet(*(files.join(self._data, path) for path in paths))
@@ -118,10 +126,6 @@ class TableStore:
         return self._scan(table, [path])
 
 
-def _below_data(uris: Iterable[str]) -> set[str]:
-    return {uri.rpartition("/data/")[2] for uri in uris}
-
-
 def publish_table(rows: DataFrame, folder: str, name: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Create or replace one table of a folder, and return it as stored."""
     store = TableStore(rows.sparkSession, folder)

@@ -2,7 +2,8 @@
 
 Each package keeps them in its ``sql`` folder. They are written for clarity rather than scale, and the tests
 compare the Spark jobs with them. A file builds on others by naming them in a ``-- uses:`` line, where
-``merged_NAME`` means the definition NAME over the orders as they are after the order changes.
+``merged_NAME`` means the definition NAME over the orders as they are after the order changes, and
+``rescheduled_NAME`` means it over the fulfillment rows after theirs.
 """
 
 import re
@@ -12,7 +13,11 @@ from pathlib import Path
 from tallyhouse.functions.parsing import FIRST_DAY, LAST_DAY, NULL_MARKERS
 
 _USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
-_MERGED = "merged_"
+# Per prefix, the definition that takes the place of a source table, and how.
+_VARIANTS = {
+    "merged": ("merge_order_changes", "erp_orders AS (SELECT * EXCLUDE (last_change_id) FROM merge_order_changes)"),
+    "rescheduled": ("current_fulfillment", "erp_fulfillment AS (FROM current_fulfillment)"),
+}
 
 # Shorthands for reading raw text, with @ for the argument.
 _STRIPPED = r"regexp_replace(@, '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g')"
@@ -40,9 +45,10 @@ def _files() -> dict[str, str]:
 
 
 def _definition(name: str) -> str:
-    if name.startswith(_MERGED):
-        orders = "WITH erp_orders AS (SELECT * EXCLUDE (last_change_id) FROM merge_order_changes)"
-        return f"-- uses: merge_order_changes\n{orders}\nFROM ({statement(name.removeprefix(_MERGED))})\n"
+    prefix, _, plain_name = name.partition("_")
+    if prefix in _VARIANTS:
+        used, replacement = _VARIANTS[prefix]
+        return f"-- uses: {used}\nWITH {replacement}\nFROM ({statement(plain_name)})\n"
     return _files()[name]
 
 

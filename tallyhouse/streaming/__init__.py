@@ -1,5 +1,10 @@
 """Structured Streaming jobs over arriving order rows, fulfillment rows and order changes.
 
 Their results do not depend on the order of arrival, the split into batches or restarts. Copies and corrections
-may come any time later, so no job sets a watermark, and what a job has to remember is kept compact and on disk.
+may come any time later, so no job can set a watermark, and each has to remember every line or change there ever was.
+
+Spark's stateful operators would do that in a number of partitions that is fixed at the first start, without adaptive
+execution and without merging copies first, so one hot line or change would stall a task. Instead what a job remembers
+lies in tables that are sorted by key and published together with its result. Each batch runs a batch plan against
+only the stored rows near its own keys, and adds what those tables lack. A replayed batch finds nothing to add.
 """

@@ -4,42 +4,34 @@ A job keeps its checkpoint and its tables in one folder, which must be on storag
 Starting it again with the same folder continues where it stopped.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.dedup import new_versions
+from tallyhouse.operators.joins import Narrowing
 from tallyhouse.schemas import ddl
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import TableStore
 
 RESULT_TABLE = "result"
+BYTES_PER_BATCH = 2 * 2**30
 
 BatchStep = Callable[[TableStore, DataFrame], None]
 
-# Used unless the session says otherwise: state that never expires does not belong on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_MIN_STATE_PARTITIONS = 8
-_SETTINGS_LOCK = Lock()
-
 
 def read_stream(
-    spark: SparkSession, path: str, columns: Mapping[str, str], bytes_per_batch: int | None = None
+    spark: SparkSession, path: str, columns: Mapping[str, str], bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, or a single such file, as a stream with a declared schema."""
+    """The Parquet files that arrive in a folder, or a single such file, as a stream with a declared schema.
+
+    A batch takes files up to ``bytes_per_batch``, but at least one. The others wait for the next batches.
+    """
     files.require_paths(spark, [path])
-    reader = spark.readStream.schema(ddl(columns))
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", bytes_per_batch)
     # Spark refuses the path of a single file, but accepts a pattern that matches it.
     parent, separator, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")
@@ -49,7 +41,8 @@ def start_batches(rows: DataFrame, folder: str, step: BatchStep, every: str | No
     """Hand each batch to ``step``, and publish what it does to the folder's tables in one release.
 
     A batch is replayed if the job stops right after publishing it, so ``step`` has to be harmless when repeated.
-    A batch starts ``every`` interval. Without one, the job catches up with what has arrived and then stops.
+    A batch starts ``every`` interval. Without one, the job catches up with what has arrived and then stops. A new
+    job first publishes the tables of an empty batch, so its result can be read before anything has arrived.
     """
 
     def publish_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -58,46 +51,26 @@ def start_batches(rows: DataFrame, folder: str, step: BatchStep, every: str | No
             step(store, batch)
         store.publish()
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(publish_batch)
+    if not TableStore(rows.sparkSession, folder).release:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+        publish_batch(rows.sparkSession.range(0).select(*nulls).limit(0), 0)
+    writer = rows.writeStream.foreachBatch(publish_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so the session gets its own back afterwards."""
-    # Every partition of state costs time in every batch, so their number follows the cores, not Spark's 200.
-    partitions = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
-    with _SETTINGS_LOCK:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, defaults[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
-def start_updating(totals: DataFrame, folder: str, step: BatchStep, every: str | None = None) -> StreamingQuery:
-    """Like ``start_batches`` for a streaming aggregation: ``step`` gets the groups that a batch has changed.
-
-    They hold totals, not increments, so applying them twice does no harm.
-    """
-    spark = totals.sparkSession
-
-    def step_on_copy(store: TableStore, batch: DataFrame) -> None:
-        # The copy runs the stateful plan exactly once, and gives what follows adaptive execution and true sizes.
-        step(store, materialize(batch, spark))
-
-    with _state_defaults(spark):
-        return start_batches(totals, folder, step_on_copy, every)
+def append_new(store: TableStore, name: str, rows: DataFrame, key: Sequence[str], nearby: Narrowing) -> DataFrame:
+    """Append those of the distinct rows that a table lacks, sorted by their key, and return them."""
+    if name not in store.tables:
+        return store.write(name, rows, sort_by=key)
+    return store.append(name, new_versions(rows, nearby(store.read(name)), key))
 
 
-def start_upserting(totals: DataFrame, folder: str, key: Sequence[str], every: str | None = None) -> StreamingQuery:
-    """Keep a stored table equal to a streaming aggregation by ``key``."""
-    return start_updating(totals, folder, lambda store, batch: store.upsert(RESULT_TABLE, batch, key), every)
+def add_to_totals(store: TableStore, rows: DataFrame, key: Sequence[str]) -> None:
+    """Add rows to a result that holds the sums of their other columns for each period and code in ``key``."""
+    if RESULT_TABLE in store.tables:
+        rows = rows.unionByName(store.read(RESULT_TABLE))
+    store.write(RESULT_TABLE, rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.drop(*key).columns)))
 
 
 def read_result(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,56 +1,59 @@
 """The streaming jobs wired to a folder of Parquet tables, in which new files arrive below each table's path."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.schemas import FULFILLMENT, ORDER_CHANGES, ORDERS
-from tallyhouse.sources.extracts import Extracts, read_table, spread_if_small, table_path
+from tallyhouse.schemas import EXTRACTS, FULFILLMENT, ORDER_CHANGES, ORDERS
+from tallyhouse.sources.extracts import Extracts, read_table, table_path
 from tallyhouse.streaming import order_changes, orders
-from tallyhouse.streaming.io import read_stream
-
-# The change jobs are stateful and so run without adaptive execution. Small batches limit a hot key's task instead.
-_CHANGE_BYTES_PER_BATCH = 2 * 2**30
-
-
-def _line_stream(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    return spread_if_small(read_stream(spark, path, columns), path)
-
+from tallyhouse.streaming.io import BYTES_PER_BATCH, read_stream
 
-def _order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _line_stream(spark, table_path(data_dir, "erp_orders"), ORDERS)
 
+class _Inputs:
+    """The tables of a folder, as streams or as they are."""
 
-def _fulfillment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _line_stream(spark, table_path(data_dir, "erp_fulfillment"), FULFILLMENT)
+    def __init__(self, spark: SparkSession, data_dir: str, bytes_per_batch: int) -> None:
+        self._spark, self._data_dir, self._bytes_per_batch = spark, data_dir, bytes_per_batch
 
+    def _stream(self, name: str, columns: dict[str, str]) -> DataFrame:
+        return read_stream(self._spark, table_path(self._data_dir, name), columns, self._bytes_per_batch)
 
-def _change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, "erp_order_changes"), ORDER_CHANGES, _CHANGE_BYTES_PER_BATCH)
+    def orders(self) -> DataFrame:
+        return self._stream("erp_orders", ORDERS)
 
+    def fulfillment(self) -> DataFrame:
+        return self._stream("erp_fulfillment", FULFILLMENT)
 
-def _extracts_with_order_stream(spark: SparkSession, data_dir: str) -> Extracts:
-    static = (read_table(spark, data_dir, name) for name in ("erp_customers", "erp_materials", "erp_fulfillment"))
-    return Extracts(_order_stream(spark, data_dir), *static)
+    def changes(self) -> DataFrame:
+        return self._stream("erp_order_changes", ORDER_CHANGES)
 
+    def static_orders(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "erp_orders")
 
-def _static_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "erp_orders")
+    def extracts(self) -> Extracts:
+        return Extracts(self.orders(), *(read_table(self._spark, self._data_dir, name) for name in list(EXTRACTS)[1:]))
 
 
 # Per job, the function that starts it and those that open its inputs.
 JOBS = {
-    "clean_lines": (orders.start_clean_lines, _extracts_with_order_stream),
-    "monthly_trend": (orders.start_monthly_trend, _extracts_with_order_stream),
-    "fulfillment_matches": (orders.start_fulfillment_matching, _order_stream, _fulfillment_stream),
-    "order_state": (order_changes.start_order_state, _change_stream),
-    "hourly_intake": (order_changes.start_hourly_intake, _change_stream),
-    "daily_bookings": (order_changes.start_daily_bookings, _change_stream, _static_orders),
+    "clean_lines": (orders.start_clean_lines, _Inputs.extracts),
+    "monthly_trend": (orders.start_monthly_trend, _Inputs.extracts),
+    "fulfillment_matches": (orders.start_fulfillment_matching, _Inputs.orders, _Inputs.fulfillment),
+    "order_state": (order_changes.start_order_state, _Inputs.changes),
+    "hourly_intake": (order_changes.start_hourly_intake, _Inputs.changes),
+    "daily_bookings": (order_changes.start_daily_bookings, _Inputs.changes, _Inputs.static_orders),
 }
 
 
-def start_job(spark: SparkSession, name: str, data_dir: str, folder: str, every: str | None = None) -> StreamingQuery:
+def start_job(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    folder: str,
+    every: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> StreamingQuery:
     """Start or continue one of the ``JOBS``, with its checkpoint and its table in ``folder``."""
-    start, *inputs = JOBS[name]
-    return start(*(read(spark, data_dir) for read in inputs), folder, every)
+    start, *readers = JOBS[name]
+    inputs = _Inputs(spark, data_dir, bytes_per_batch)
+    return start(*(read(inputs) for read in readers), folder, every)

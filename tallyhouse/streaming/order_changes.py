@@ -1,6 +1,6 @@
 """Jobs on a stream of order changes. Each counts a ``change_id`` once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,19 +8,39 @@ from tallyhouse.changes.feed import APPLIED, is_delete
 from tallyhouse.functions.calendar import day_of, hour_start
 from tallyhouse.functions.measures import money_measures
 from tallyhouse.operators.dedup import distinct_versions
-from tallyhouse.operators.joins import join_on, narrowing_to
+from tallyhouse.operators.joins import Narrowing, join_on, narrowing_to
 from tallyhouse.plans.lines import rejection_reason, typed_values, valid_orders
 from tallyhouse.schemas import LINE_KEY, ORDERS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming.io import RESULT_TABLE, start_updating, start_upserting
+from tallyhouse.streaming.io import RESULT_TABLE, BatchStep, add_to_totals, start_batches
 
+_SEEN_TABLE = "seen_changes"
 _LEDGER_TABLE = "bookings_by_line"
 _LINE_DAY = [*LINE_KEY, "change_date"]
 
 
-def _of_latest_change(*columns: Column | str) -> Column:
-    """A struct with the time, the id and the given columns of a group's deciding change."""
-    return F.max(F.struct("changed_at", "change_id", *columns))
+def _start_on_new_changes(changes: DataFrame, folder: str, step: BatchStep, every: str | None) -> StreamingQuery:
+    """Hand ``step`` each change once. Copies merge before the shuffle, and the ids are published with its result."""
+
+    def step_on_new(store: TableStore, batch: DataFrame) -> None:
+        news = batch.dropDuplicates(["change_id"])
+        if _SEEN_TABLE not in store.tables:
+            store.write(_SEEN_TABLE, batch.select("change_id").limit(0), sort_by=["change_id"])
+        seen = narrowing_to(batch.select("change_id"))(store.read(_SEEN_TABLE))
+        news = materialize(news.join(seen, "change_id", "left_anti"), store.spark)
+        store.append(_SEEN_TABLE, news)
+        step(store, news)
+
+    return start_batches(changes, folder, step_on_new, every)
+
+
+def _with_stored_lines(rows: DataFrame, store: TableStore, name: str, nearby: Narrowing) -> DataFrame:
+    """The rows together with those that a table holds for the same lines."""
+    if name not in store.tables:
+        return rows
+    stored = join_on(nearby(store.read(name)), rows.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
+    return rows.union(stored.select(*rows.columns))
 
 
 def start_order_state(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -29,28 +49,30 @@ def start_order_state(changes: DataFrame, folder: str, every: str | None = None)
     A deleted line stays, without values. A late older change is counted, but overwrites and revives nothing.
     """
     values = [column for column in ORDERS if column not in LINE_KEY]
-    unless_deleted = (F.when(~is_delete(), F.col(column)).alias(column) for column in values)
-    latest = _of_latest_change(is_delete().alias("is_deleted"), *unless_deleted)
-    states = (
-        changes.dropDuplicates(["change_id"])
-        .groupBy(*LINE_KEY)
-        .agg(latest.alias("latest"), F.count("*").alias("change_count"))
-        .select(*LINE_KEY, "latest.*", "change_count")
-        .withColumnsRenamed(APPLIED)
-        .select(*ORDERS, *APPLIED.values(), "is_deleted", "change_count")
-    )
-    return start_upserting(states, folder, LINE_KEY, every)
+    columns = [*ORDERS, *APPLIED.values(), "is_deleted", "change_count"]
+
+    def step(store: TableStore, news: DataFrame) -> None:
+        unless_deleted = {column: F.when(~is_delete(), F.col(column)) for column in values}
+        states = news.withColumns(unless_deleted | {"is_deleted": is_delete(), "change_count": F.lit(1)})
+        states = states.withColumnsRenamed(APPLIED).select(*columns)
+        states = _with_stored_lines(states, store, RESULT_TABLE, narrowing_to(news.select(*LINE_KEY)))
+        latest = F.max(F.struct("last_changed_at", "last_change_id", "is_deleted", *values)).alias("latest")
+        merged = states.groupBy(*LINE_KEY).agg(latest, F.sum("change_count").alias("change_count"))
+        store.upsert(RESULT_TABLE, materialize(merged.select("*", "latest.*").select(*columns)), LINE_KEY)
+
+    return _start_on_new_changes(changes, folder, step, every)
 
 
 def start_hourly_intake(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the number and value of valid inserted lines per hour of entry and channel. Nothing is taken back."""
-    inserts = valid_orders(changes.where(F.col("change_type") == "I")).dropna(subset="distribution_channel")
-    hours = (
-        inserts.dropDuplicates(["change_id"])
-        .groupBy(hour_start("changed_at").alias("hour_start"), "distribution_channel")
-        .agg(F.count("*").alias("line_count"), F.sum(money_measures()["amount"]).alias("revenue"))
-    )
-    return start_upserting(hours, folder, ["hour_start", "distribution_channel"], every)
+    key = ["hour_start", "distribution_channel"]
+
+    def step(store: TableStore, inserts: DataFrame) -> None:
+        lines = valid_orders(inserts).dropna(subset="distribution_channel")
+        sums = lines.select(hour_start("changed_at"), "distribution_channel", F.lit(1), money_measures()["amount"])
+        add_to_totals(store, sums.toDF(*key, "line_count", "revenue"), key)
+
+    return _start_on_new_changes(changes.where(F.col("change_type") == "I"), folder, step, every)
 
 
 def _with_opening_values(line_days: DataFrame, orders: DataFrame) -> DataFrame:
@@ -73,33 +95,40 @@ def start_daily_bookings(
 
     A change books its line's new value, 0 if deleted or invalid, and reverses the value before it. Over one day of
     one line that telescopes: all that was booked is reversed except the closing value, plus the opening value. So
-    the state is one small row per line and day, and a late change corrects its own day and the line's next one.
+    a ledger with one small row per line and day is enough, and a late change corrects its own day and the line's next
+    one. The ledger has a folder for each day, and only the days of the batch's lines are summed again.
     """
-    is_booked = ~is_delete() & rejection_reason().isNull()
-    valued = typed_values(changes).withColumn("value", F.when(is_booked, money_measures()["amount"]).otherwise(0.0))
-    line_days = (
-        valued.dropDuplicates(["change_id"])
-        .groupBy(*LINE_KEY, day_of("changed_at").alias("change_date"))
-        .agg(
-            F.count("*").alias("change_count"),
-            F.sum("value").alias("booked"),
-            _of_latest_change("value")["value"].alias("closing"),
+    value = F.when(~is_delete() & rejection_reason().isNull(), money_measures()["amount"]).otherwise(0.0)
+    entry = {
+        "change_date": day_of("changed_at"),
+        "change_count": F.lit(1),
+        "booked": value,
+        "latest": F.struct("changed_at", "change_id", value.alias("value")),
+    }
+
+    def step(store: TableStore, news: DataFrame) -> None:
+        nearby = narrowing_to(news.select(*LINE_KEY))
+        entries = typed_values(news).withColumns(entry).select(*LINE_KEY, *entry)
+        merged = (
+            _with_stored_lines(entries, store, _LEDGER_TABLE, nearby)
+            .groupBy(*_LINE_DAY)
+            .agg(*(F.sum(name).alias(name) for name in ("change_count", "booked")), F.max("latest").alias("latest"))
+            .withColumn("closing", F.col("latest.value"))
         )
-    )
-
-    def step(store: TableStore, batch: DataFrame) -> None:
-        nearby, affected = narrowing_to(batch.select(*LINE_KEY)), batch
+        line_days = materialize(_with_opening_values(merged, nearby(orders)))
         if _LEDGER_TABLE in store.tables:
-            same_lines = join_on(nearby(store.read(_LEDGER_TABLE)), batch.select(*LINE_KEY), LINE_KEY, "left_semi")
-            other_days = join_on(same_lines, batch.select(*_LINE_DAY), _LINE_DAY, "left_anti")
-            affected = other_days.drop("opening").unionByName(batch)
-        store.upsert(_LEDGER_TABLE, _with_opening_values(affected, nearby(orders)), _LINE_DAY)
-        entries = join_on(store.read(_LEDGER_TABLE), affected.select("change_date").distinct(), ["change_date"])
-        days = entries.groupBy("change_date").agg(
+            store.upsert(_LEDGER_TABLE, line_days, _LINE_DAY)
+        else:
+            store.write(_LEDGER_TABLE, line_days, sort_by=LINE_KEY, split_by="change_date")
+        (affected,) = line_days.agg(F.collect_set("change_date")).first()
+        days = store.read(_LEDGER_TABLE).where(F.col("change_date").isin(affected)).groupBy("change_date")
+        totals = days.agg(
             F.sum("change_count").alias("change_count"),
             F.sum("booked").alias("booked_revenue"),
             F.sum(F.col("booked") - F.col("closing") + F.col("opening")).alias("reversed_revenue"),
         )
-        store.upsert(RESULT_TABLE, days, ["change_date"])
+        if RESULT_TABLE in store.tables:
+            totals = totals.union(store.read(RESULT_TABLE).where(~F.col("change_date").isin(affected)))
+        store.write(RESULT_TABLE, totals)
 
-    return start_updating(line_days, folder, step, every)
+    return _start_on_new_changes(changes, folder, step, every)

@@ -1,10 +1,4 @@
-"""Jobs on a stream of order rows.
-
-These have to remember every line there ever was. Spark's stateful operators would do that without adaptive
-execution and without merging copies first, so one hot customer or line would stall a task, and they would shuffle
-the whole fulfillment extract for every batch. Instead each batch runs the batch plan, against only the stored rows
-near its own lines, and adds what the stored tables lack. A replayed batch finds nothing to add.
-"""
+"""Jobs on a stream of order rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.calendar import period_label
 from tallyhouse.functions.measures import shipping_days
-from tallyhouse.operators.dedup import new_versions
 from tallyhouse.operators.joins import Narrowing, join_on, narrowing_to
 from tallyhouse.plans.lines import clean_lines, typed_values, valid_orders, versioned_lines
 from tallyhouse.plans.view import view_of_lines
@@ -21,14 +14,7 @@ from tallyhouse.reports.selection import Selection
 from tallyhouse.schemas import FULFILLMENT, LINE_KEY, ORDERS
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming.io import RESULT_TABLE, start_batches
-
-
-def _append_new(store: TableStore, name: str, rows: DataFrame, nearby: Narrowing) -> DataFrame:
-    """Append those of the distinct rows that a table of lines lacks, and return them."""
-    if name not in store.tables:
-        return store.write(name, rows)
-    return store.append(name, new_versions(rows, nearby(store.read(name)), LINE_KEY))
+from tallyhouse.streaming.io import RESULT_TABLE, add_to_totals, append_new, start_batches
 
 
 def _of_batch(extracts: Extracts, orders: DataFrame, nearby: Narrowing) -> Extracts:
@@ -40,7 +26,7 @@ def start_clean_lines(extracts: Extracts, folder: str, every: str | None = None)
 
     def step(store: TableStore, batch: DataFrame) -> None:
         nearby = narrowing_to(batch.select(*LINE_KEY))
-        _append_new(store, RESULT_TABLE, clean_lines(_of_batch(extracts, batch, nearby)), nearby)
+        append_new(store, RESULT_TABLE, clean_lines(_of_batch(extracts, batch, nearby)), LINE_KEY, nearby)
 
     return start_batches(extracts.checked().orders, folder, step, every)
 
@@ -57,12 +43,9 @@ def start_monthly_trend(extracts: Extracts, folder: str, every: str | None = Non
         view = view_of_lines(versioned_lines(_of_batch(extracts, batch, nearby))).withColumn("period", period_label())
         selected = Selection().apply(view).withColumnRenamed("sales_id", "sales_document")
         entries = selected.select(*LINE_KEY, "line_version", *month, *MONEY_KPIS.values())
-        added = _append_new(store, "counted_lines", entries, nearby)
-        parts = added.select(*month, F.lit(1), *MONEY_KPIS.values()).toDF(*month, "line_count", *MONEY_KPIS)
-        if RESULT_TABLE in store.tables:
-            parts = parts.unionByName(store.read(RESULT_TABLE))
-        sums = (F.sum(name).alias(name) for name in ("line_count", *MONEY_KPIS))
-        store.write(RESULT_TABLE, parts.groupBy(*month).agg(*sums))
+        added = append_new(store, "counted_lines", entries, LINE_KEY, nearby)
+        sums = added.select(*month, F.lit(1), *MONEY_KPIS.values()).toDF(*month, "line_count", *MONEY_KPIS)
+        add_to_totals(store, sums, month)
 
     return start_batches(extracts.checked().orders, folder, step, every)
 
@@ -72,17 +55,21 @@ def start_fulfillment_matching(
 ) -> StreamingQuery:
     """Append each distinct match of a valid order row and a fulfillment row of its line, whichever comes first.
 
-    The distinct rows of both streams are stored, to wait for partners however long those take.
+    The distinct rows of both streams are stored, to wait for partners however long those take. Only the new rows of
+    each side are joined to the other, so every match is made exactly once.
     """
 
     def step(store: TableStore, batch: DataFrame) -> None:
         nearby = narrowing_to(batch.select(*LINE_KEY))
         ordered = valid_orders(batch.where("is_order")).select(*LINE_KEY, "order_date", "material_id", "order_quantity")
         planned = typed_values(batch.where("NOT is_order").select(*FULFILLMENT))
-        _append_new(store, "ordered", ordered.distinct(), nearby)
-        _append_new(store, "planned", planned.distinct(), nearby)
-        matches = join_on(nearby(store.read("ordered")), nearby(store.read("planned")), LINE_KEY)
-        _append_new(store, RESULT_TABLE, matches.withColumn("shipping_days", shipping_days()), nearby)
+        waiting = nearby(store.read("ordered")) if "ordered" in store.tables else ordered.limit(0)
+        new_orders = append_new(store, "ordered", ordered.distinct(), LINE_KEY, nearby)
+        new_plans = append_new(store, "planned", planned.distinct(), LINE_KEY, nearby)
+        with_new_order = join_on(new_orders, nearby(store.read("planned")), LINE_KEY)
+        matches = with_new_order.union(join_on(waiting, new_plans, LINE_KEY))
+        save = store.append if RESULT_TABLE in store.tables else store.write
+        save(RESULT_TABLE, matches.withColumn("shipping_days", shipping_days()))
 
     marked_orders = orders.select(*ORDERS, F.lit(True).alias("is_order"))
     marked_fulfillment = fulfillment.select(*FULFILLMENT, F.lit(False).alias("is_order"))

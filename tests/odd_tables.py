@@ -93,6 +93,21 @@ ODD_ROWS = {
         change(6, "2024-01-01", customer("TWICE", **_NO_CUSTOMER_DATA)),
         change(7, "2024-01-01", customer("null")),
     ],
+    "erp_fulfillment_changes": [
+        *[change(1, "2025-03-09 02:30:00", delivery(1, requested_delivery_date="2023-1-9"))] * 3,
+        change(2, "2025-03-09 02:30:00", delivery(1, requested_delivery_date="2023-01-09", plant=" P3")),
+        change(3, "2025-01-16", delivery(1, requested_delivery_date="2022-12-24"), received_at="2025-03-12"),
+        change(4, "2025-01-16", {"sales_document": 5, "sales_document_item": 10}, "D"),
+        change(5, "2025-01-17", delivery(20, requested_delivery_date="soon"), "I"),
+        change(6, "2025-01-18", delivery(20), "d"),
+    ],
+    "erp_manual_orders": [
+        order(31, order_date="2023-01-04", order_quantity="2.0"),
+        *[order(32, 20, order_date="2023-01-04", sold_to_customer=" C1")] * 2,
+        order(33, order_date="2023-01-08"),
+        *(order(document, material_id=None) for document in (34, 35)),
+        order(36, net_unit_price="0.0"),
+    ],
     "erp_order_files": [],
     "report_requests": [
         _request(-1, selected_categories=["Samples", "Samples", None]),

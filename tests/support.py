@@ -6,6 +6,7 @@ from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas, sql_definitions
 from tallyhouse.sources.extracts import Extracts
@@ -110,6 +111,22 @@ def four_lines(spark):
     )
 
 
+def many_lines(spark, lines, ids):
+    """Extracts with so many one-line documents, spread over so many customers and materials."""
+
+    def rows(count, template, **varying):
+        return spark.range(count).select(*(F.lit(value).alias(name) for name, value in (template | varying).items()))
+
+    number = F.col("id")
+    customer_id, material_id = F.format_string("C%d", number % ids), F.format_string("M%d", number * 7 % ids)
+    return Extracts(
+        rows(lines, order(), sales_document=number, sold_to_customer=customer_id, material_id=material_id),
+        rows(ids, customer(), sold_to_customer=customer_id),
+        rows(ids, material(), material_id=material_id),
+        rows(lines, delivery(), sales_document=number),
+    )
+
+
 def values(frame, *columns):
     """The rows as a multiset of tuples, or of plain values for one column."""
     rows = (frame.select(*columns) if columns else frame).collect()
@@ -151,3 +168,18 @@ def executed_plan(frame):
     """The plan as adaptive execution finally ran it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffle_sizes(frame):
+    """For each shuffle that the frame runs, the bytes of its partitions."""
+
+    def below(node):
+        if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
+            yield list(node.mapStats().get().bytesByPartitionId())
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan().executedPlan()))

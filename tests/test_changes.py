@@ -1,16 +1,32 @@
 """Stored tables end up the same however their changes are batched, ordered or repeated."""
 
 from collections import Counter
+from datetime import datetime
+from unittest.mock import Mock
 
-from tallyhouse.changes import customers, incremental, orders, restatement
+import pytest
+
+from tallyhouse.changes import branch_orders, customers, incremental, orders, restatement, sync
 from tallyhouse.plans.dimensions import CUSTOMER
-from tallyhouse.plans.refresh import Rebuild
+from tallyhouse.plans.refresh import Rebuild, refresh_star
 from tallyhouse.plans.star import load_star
-from tallyhouse.plans.validation import require_valid
-from tallyhouse.schemas import ORDER_CHANGES
-from tallyhouse.sources.extracts import read_table
+from tallyhouse.plans.validation import InvalidStarError, require_valid
+from tallyhouse.plans.view import sales_view
+from tallyhouse.schemas import CUSTOMER_CHANGES, FULFILLMENT_CHANGES, ORDER_CHANGES
+from tallyhouse.sources.extracts import read_table, write_staging
 from tallyhouse.sources.store import TableStore
-from tests.support import assert_same_rows, change, defined_result, extracts, four_lines, order, table, values
+from tests.support import (
+    assert_same_rows,
+    change,
+    customer,
+    defined_result,
+    delivery,
+    extracts,
+    four_lines,
+    order,
+    table,
+    values,
+)
 
 
 def overlapping_batches(changes):
@@ -43,7 +59,7 @@ def test_history_across_many_blocks(spark, odd_data, many_partitions):
 
 def test_an_incremental_load_keeps_keys_and_untouched_months(spark, tmp_path):
     folder, known = str(tmp_path), four_lines(spark)
-    Rebuild(known, folder, by_month=True).publish()
+    Rebuild(known, folder).publish()
     before = load_star(spark, folder)
     moved = change(1, "2025-01-02", order(1, 20, order_date="2025-01-02", sold_to_customer="C0"))
     deleted = change(2, "2025-01-02", order(3), "D")
@@ -63,6 +79,63 @@ def test_an_incremental_load_keeps_keys_and_untouched_months(spark, tmp_path):
     assert TableStore(spark, folder).release == 2
 
 
+def test_a_load_after_a_repair_keeps_one_row_per_line(spark, tmp_path):
+    staging, folder = str(tmp_path / "staging"), str(tmp_path / "star")
+    known = extracts(spark, [order(1), order(2, sold_to_customer="C1 ", order_date="2023-12-01")])
+    write_staging(known, staging)
+    before = refresh_star(spark, staging, folder)
+    assert customers.repair_unknown_customers(known.customers, folder).count() == 1
+    inserted = change(1, "2025-01-02", order(3, order_date="2024-05-01"), "I")
+    incremental.load_order_changes(table(spark, [inserted], ORDER_CHANGES), known, folder)
+
+    fact = load_star(spark, folder).fact_sales
+    assert values(fact, "sales_id", "customer_key", "amount") == Counter([(1, 1, 200), (2, 2, 200), (3, 1, 200)])
+    assert set(before.fact_sales.inputFiles()) < set(fact.inputFiles())
+
+
+def test_scheduled_runs_build_on_each_other_and_on_branch_orders(spark, tmp_path, monkeypatch):
+    folder, known = str(tmp_path), extracts(spark, [order(1), order(2, order_date="2023-02-01")])
+    Rebuild(known, folder).publish()
+
+    def delivered(*rows):
+        return "\n".join(",".join(map(str, fields)) for fields in (order(), *(row.values() for row in rows)))
+
+    files = [
+        (1, "a.csv", delivered(order(1), order(7), order("7.0"), order(8, order_quantity="0"), order(9, "draft"))),
+        (2, "b.csv", delivered(order(7), order(7, 20, discount_pct="0.5"))),
+        (3, "c.csv", "sales_document\n1"),
+    ]
+    files = spark.createDataFrame(files, "file_id long, file_name string, content string")
+    accounts = Counter([(1, "ok", 2, 2, 1, 1, 200), (2, "ok", 0, 1, 1, 1, 100), (3, "missing_columns", 0, 0, 0, 0, 0)])
+    assert [values(branch_orders.load_branch_orders(files, known, folder)) for _ in range(2)] == [accounts] * 2
+    set_aside = TableStore(spark, folder).read(branch_orders.REJECTED_RECORD_TABLE)
+    assert values(set_aside, "record_no", "reason") == Counter([(4, "quantity_range"), (5, "no_item")])
+
+    late_and_older = change(2, "2025-01-01", order(1), "D", received_at="2025-01-20")
+    feeds = sync.Feeds(
+        table(spark, [change(1, "2025-01-02", order(1, order_quantity="3")), late_and_older], ORDER_CHANGES),
+        table(spark, [change(1, "2025-01-03", delivery(7)), change(2, "2025-01-10", delivery(1))], FULFILLMENT_CHANGES),
+        table(spark, [change(1, "2025-01-11", customer(" C1", customer_segment="Private"))], CUSTOMER_CHANGES),
+    )
+
+    def lines():
+        view = sales_view(load_star(spark, folder))
+        return sorted(values(view, "sales_id", "amount", "plant", "customer_segment").elements())
+
+    sync.sync_star(known, feeds, folder, datetime(2025, 1, 10))
+    with monkeypatch.context() as patched, pytest.raises(InvalidStarError):
+        patched.setattr(incremental, "require_valid", Mock(side_effect=InvalidStarError))
+        sync.sync_star(known, feeds, folder)
+    assert lines() == [(*line, "Trade") for line in [(1, 300, None), (2, 200, None), (7, 100, None), (7, 200, "P1")]]
+    sync.sync_star(known, feeds, folder)
+    assert lines() == [(*line, "Private") for line in [(1, 300, "P1"), (2, 200, None), (7, 100, None), (7, 200, "P1")]]
+
+    store = TableStore(spark, folder)
+    sync.sync_star(known, feeds, folder)
+    assert TableStore(spark, folder).release == store.release
+    assert not any(path.endswith(".parquet") for path in store.tables["fact_sales"].paths)
+
+
 def test_extending_a_dimension_twice_adds_nothing(spark, tmp_path):
     Rebuild(four_lines(spark), str(tmp_path)).publish()
     newer = extracts(spark, [order(), order(sold_to_customer="C0")])

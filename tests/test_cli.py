@@ -1,19 +1,22 @@
-"""The command line, from invented extracts to a report."""
+"""The command line, from a staging folder to a report."""
+
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.schemas import ORDER_CHANGES
-from tests.support import arrow_table, change, order
+from tallyhouse.sources.extracts import write_staging
+from tests.support import arrow_table, change, many_lines, order
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_from_staging_to_report(tmp_path, capsys):
+def test_from_staging_to_report(spark, tmp_path, capsys):
     staging, star, changes, page = (str(tmp_path / name) for name in ("staging", "star", "changes.parquet", "page"))
     pq.write_table(arrow_table([change(1, "2025-01-01", order(1), "D")], ORDER_CHANGES), changes)
-    assert main(["generate", staging, "--lines", "200"]) == 0
+    write_staging(many_lines(spark, lines=200, ids=10), staging)
     assert main(["publish", staging, star]) == 0
     assert "published: dim_customer, dim_date, dim_product, fact_sales" in capsys.readouterr().out
     assert main(["load-changes", changes, staging, star]) == 0
@@ -21,6 +24,8 @@ def test_from_staging_to_report(tmp_path, capsys):
     assert main(["report", star, "--years", "2023", "2024", "--segments", "--metric", "Profit", "--output", page]) == 0
     figures = {row["label"]: row["metric_value"] for row in pq.read_table(page).to_pylist()}
     assert figures["document_count"] == 199
+    assert main(["options", star]) == 0 and main(["lines", star, "--rows", "199", "300"]) == 0
+    assert re.search(r"Tools.*\| +199\| +199\|", capsys.readouterr().out, re.DOTALL)
 
 
 def test_a_query_by_name(odd_data, capsys):

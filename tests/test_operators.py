@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import ordering
-from tallyhouse.operators.comparison import equal_tables
+from tallyhouse.operators.comparison import table_digests
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.grouping import summaries
 from tallyhouse.operators.itemsets import frequent_pairs, frequent_sets
@@ -106,7 +106,8 @@ def test_tables_are_equal_only_with_the_same_rows_as_often(spark):
         "other pair": ("('a', 'a'), ('a', 'a')", "('b', 'b'), ('b', 'b')"),
     }
     before, after = ({name: rows(texts[side]) for name, texts in cases.items()} for side in (0, 1))
-    assert equal_tables(before, after) == {"reordered", "empty"}
+    equal = table_digests(before).items() & table_digests(after).items()
+    assert {name for name, _ in equal} == {"reordered", "empty"}
 
 
 def roots(nodes, links):

@@ -20,7 +20,7 @@ from tests.support import executed_plan, four_lines, order, table, values
 def folder(spark, tmp_path_factory):
     folder, known = str(tmp_path_factory.mktemp("star")), four_lines(spark)
     unknown_customer = table(spark, [order(4, sold_to_customer="C9")], ORDERS)
-    Rebuild(known.with_orders(known.orders.union(unknown_customer)), folder, by_month=True).publish()
+    Rebuild(known.with_orders(known.orders.union(unknown_customer)), folder).publish()
     return folder
 
 
@@ -106,3 +106,16 @@ def test_the_export_is_plain_csv_in_date_order(view, tmp_path):
         ("2024-02-29", "", "Alder Works"),
         ("2024-12-30", "P1", 'Birch, "Ltd"\nEast \\'),
     ]
+
+
+def test_the_display_text_is_an_exact_sum_in_any_row_order(spark):
+    lines = spark.range(0, 10_002, 1, 1).selectExpr(
+        "id AS sales_id",
+        "CASE id WHEN 0 THEN 1e300 WHEN 5001 THEN -1e300 ELSE 0.25D END AS amount",
+        "if(id = 0, 1e18, 50D) AS profit",
+        "0.0000004D AS discount_amount",
+        "1 AS shipping_days",
+    )
+    expected = {"Revenue": "2,500.00", "Profit": f"{1e18 + 500_050:,.2f}", "Discount Amount": "0.00"}
+    for ordered in (lines, lines.orderBy("sales_id", ascending=False)):
+        assert dict(kpis.formatted_kpis(ordered).collect()).items() >= expected.items()

@@ -1,20 +1,21 @@
 """The plans that large, skewed tables depend on, checked on small tables with the size thresholds turned down."""
 
 import re
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.products import material_pairs
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators import itemsets
+from tallyhouse.operators.joins import join_on, join_salted, narrowing_to
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans import queries
-from tallyhouse.plans.lines import clean_lines
+from tallyhouse.plans.lines import clean_lines, orders_with_masters
 from tallyhouse.plans.star import build_star
 from tallyhouse.quality.reconciliation import load_reconciliation
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.synthetic import generate_extracts
-from tests.support import executed_plan
+from tests.support import executed_plan, many_lines, shuffle_sizes
 
 
 @pytest.fixture
@@ -34,20 +35,38 @@ def nothing_is_small(configure):
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Extracts in which one customer, one material and one line each hold a third of the order rows."""
-    invented, third = generate_extracts(spark, 30_000, 3000, 3000), F.col("sales_document") % 3
-    hot = {"sold_to_customer": "C001", "material_id": "MAT001", "sales_document": 1}
+    invented, third = many_lines(spark, 90_000, 3000), F.col("sales_document") % 3
+    hot = {"sold_to_customer": "C1", "material_id": "M1", "sales_document": 1}
     replaced = {name: F.when(third == n, value).otherwise(F.col(name)) for n, (name, value) in enumerate(hot.items())}
+    replaced["order_quantity"] = (F.col("sales_document") + 1).cast("string")
     return invented._make(map(materialize, invented.with_orders(invented.orders.withColumns(replaced))))
 
 
 @pytest.mark.usefixtures("nothing_is_small")
 class TestHotKeys:
+    @staticmethod
+    def assert_even(result, shuffles):
+        """No partition of any sizeable shuffle is much larger than its median, even before Spark splits any."""
+        sizeable = [sizes for sizes in shuffle_sizes(result) if sum(sizes) > 200_000]
+        assert len(sizeable) >= shuffles and all(max(sizes) < 3 * median(sizes) for sizes in sizeable)
+
     def test_all_three_joins_of_the_clean_lines_are_split(self, skewed):
-        plan = executed_plan(clean_lines(skewed).groupBy("customer_segment").agg(F.sum("amount")))
-        assert plan.count("Join(skew=true)") == 3
+        result = clean_lines(skewed).groupBy("customer_segment", "brand").agg(F.count("*"), F.sum("amount"))
+        self.assert_even(result, shuffles=4)
+        assert result.first() == ("Trade", "Anvil", 90_000, 100 * sum(range(90_001)))
 
     def test_all_three_joins_of_the_fact_are_split(self, skewed):
-        assert executed_plan(build_star(skewed).fact_sales.agg(F.sum("amount"))).count("Join(skew=true)") == 3
+        self.assert_even(build_star(skewed).fact_sales.agg(F.sum("amount")), shuffles=3)
+
+    def test_copies_of_a_line_are_merged_before_they_meet_the_masters(self, skewed):
+        copies = skewed.orders.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30_000)))).drop("copy")
+        assert orders_with_masters(skewed.with_orders(copies)).count() == 1
+
+    def test_a_salted_join_is_even_and_loses_nothing(self, skewed):
+        joined = join_salted(skewed.orders, skewed.materials, ["material_id"], "left", F.col("order_quantity"))
+        result = joined.agg(F.count("brand"), F.max("order_quantity"))
+        self.assert_even(result, shuffles=1)
+        assert result.first()[0] == 90_000
 
     def test_a_join_is_split_between_aggregates_on_its_key(self, skewed):
         sizes = skewed.orders.groupBy("material_id").count()
@@ -63,7 +82,7 @@ def test_columns_that_a_report_does_not_show_are_never_shuffled(skewed, nothing_
 
 
 def test_copies_on_both_sides_of_a_join_do_not_multiply(spark):
-    one_line = generate_extracts(spark, lines=1, customers=1, materials=1)
+    one_line = many_lines(spark, lines=1, ids=1)
     copies = F.explode(F.sequence(F.lit(1), F.lit(20_000)))
     repeated = one_line._make(materialize(extract.withColumn("copy", copies).drop("copy")) for extract in one_line)
     totals = load_reconciliation(repeated).first()
@@ -76,6 +95,23 @@ def test_giant_baskets_are_counted_without_listing_their_pairs(spark):
     assert [pair[:3] for pair in pairs.collect()] == [("7", "8", 3)]
 
 
+def test_one_large_basket_does_not_get_every_rare_pair_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(itemsets, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    small = spark.range(3000).selectExpr("id DIV 30 AS basket", "id AS item")
+    large = spark.range(300).selectExpr("-1", "id + 2997")
+    assert itemsets.frequent_pairs(small.union(large), 3).isEmpty()
+    assert [rows.count() for rows in stored if "item_a" in rows.columns] == [3]
+
+
+def test_one_old_key_does_not_make_a_scan_read_all_that_lies_between(spark, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    keys = spark.sql("VALUES (3L), (9001L), (9005L), (NULL) AS t(id)")
+    narrowed = narrowing_to(keys)(materialize(spark.range(10_000).union(keys)))
+    (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", executed_plan(narrowed))
+    assert narrowed.count() == 7 and "LessThanOrEqual(id,3)" in pushed and "GreaterThanOrEqual(id,9001)" in pushed
+
+
 def test_a_top_list_is_cut_before_the_shuffle(skewed):
     plan = executed_plan(top_per_group(skewed.orders, ["material_id"], ["sales_document"], 2).select("rank_no"))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

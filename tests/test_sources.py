@@ -1,13 +1,16 @@
-"""CSV, the table store, scratch space and invented extracts. The awkward text is made up for the tests."""
+"""CSV, the table store and scratch space. The awkward text is made up for the tests."""
 
 import csv
 import random
 from collections import Counter
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.plans.lines import clean_lines
@@ -16,7 +19,6 @@ from tallyhouse.sources.csv_files import read_csv_tables, read_typed_csv_tables,
 from tallyhouse.sources.extracts import read_extracts, read_staging, write_staging
 from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 from tallyhouse.sources.store import TableStore, publish_table
-from tallyhouse.sources.synthetic import generate_extracts
 from tests.support import customer, delivery, extracts, four_lines, material, order, table, values
 
 
@@ -75,18 +77,39 @@ def test_one_error_names_every_missing_csv_column(spark, tmp_path):
         read_csv_tables(spark, str(tmp_path), dict.fromkeys(("one", "two"), {"a": "string", "b": "string"}))
 
 
-def test_part_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_part_files_with_different_headers_are_not_mixed_up(spark, tmp_path, line_breaks):
     (tmp_path / "t.csv").mkdir()
     (tmp_path / "t.csv" / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "t.csv" / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
-        read_csv_tables(spark, str(tmp_path), {"t": {"a": "string", "b": "string"}})["t"].collect()
+    with pytest.raises((Py4JJavaError, PySparkException), match="CSV header does not conform"):
+        read_csv_tables(spark, str(tmp_path), {"t": {"a": "string", "b": "string"}}, line_breaks)["t"].collect()
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_one_crlf_file_with_quoted_line_breaks_is_read_unchanged_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    draw, pieces = random.Random(7), ['"', ",", "\n", "\r\n", "\r", "\n\n", "x", "y,z"]
+    rows = [{name: "".join(draw.choices(pieces, k=draw.randint(1, 6))) for name in "ab"} for _ in range(1000)]
+    rows.insert(500, {"a": "a field that spans whole tasks\r\n" * 300, "b": "end"})
+    write_csv(tmp_path / "t.csv", rows)
+    read = read_csv_tables(spark, str(tmp_path), {"t": {"a": "string", "b": "string"}})["t"]
+    assert values(read) == Counter(tuple(row.values()) for row in rows)
+    assert max(values(read, F.spark_partition_id()).values()) < len(rows) / 3
+
+
+def test_a_stray_quote_never_swallows_records_silently(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('a\n5" nail\nplain\n7" nail\n')
+    with pytest.raises(PySparkException, match="out of place in .*t.csv"):
+        read_csv_tables(spark, str(tmp_path), {"t": {"a": "string"}})["t"].collect()
+    assert read_csv_tables(spark, str(tmp_path), {"t": {"a": "string"}}, line_breaks=False)["t"].count() == 3
 
 
 def test_typed_csv_has_nulls_for_unreadable_values(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("days,full_date\n6.0,2023-02-30\nx,\n")
+    unreadable = "6.0,2023-02-30\nx,\n1,2023\n2,2023-05-04 junk\n3,9999-12-31\n"
+    (tmp_path / "t.csv").write_text(f"days,full_date\n{unreadable}4,2023-05-04\n")
     typed = read_typed_csv_tables(spark, str(tmp_path), {"t": {"full_date": "date", "days": "int"}})
-    assert values(typed["t"]) == Counter([(None, 6), (None, None)])
+    assert values(typed["t"]) == Counter([*((None, days) for days in (6, None, 1, 2, 3)), (date(2023, 5, 4), 4)])
 
 
 class TestTableStore:
@@ -150,16 +173,3 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "test")
-
-
-def test_invented_extracts_are_valid_and_repeatable(spark):
-    lines = clean_lines(generate_extracts(spark, lines=3000)).toArrow().to_pandas()
-    assert len(lines) == 3000 and not lines.isna().any().any()
-    assert (lines.sold_to_customer.nunique(), lines.material_id.nunique()) == (10, 8)
-    assert set(lines.order_quantity) == set(range(1, 13)) and lines.net_unit_price.between(35, 1800).all()
-    assert (lines.discount_pct == 0).mean() == pytest.approx(3 / 7, abs=0.04)
-    lead_times = lines.groupby("shipping_condition").shipping_days.agg(set).to_dict()
-    assert lead_times == {"Standard": {5, 6, 7, 8}, "Express": {1, 2, 3, 4}, "Pickup": {0, 1, 2}}
-    few, more = (values(generate_extracts(spark, lines).orders) for lines in (9, 50))
-    reseeded = values(generate_extracts(spark, 9, seed=1).orders)
-    assert few < more and few != reseeded

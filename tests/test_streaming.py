@@ -2,16 +2,17 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from tallyhouse.schemas import ORDERS
+from tallyhouse.schemas import ORDER_CHANGES, ORDERS
+from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import io
 from tallyhouse.streaming.jobs import start_job
-from tests.support import arrow_table, assert_same_rows, defined_result, executed_plan, values
+from tests.support import arrow_table, assert_same_rows, change, defined_result, executed_plan, order, values
 
 # Per job, its definition and the tables that it reads as streams.
 CASES = {
@@ -66,24 +67,28 @@ def test_batches_of_order_rows_run_with_adaptive_execution(spark, odd_data, tmp_
 
     orders = io.read_stream(spark, str(odd_data / "erp_orders.parquet"), ORDERS)
     io.start_batches(orders, str(tmp_path), step).awaitTermination()
-    assert "AdaptiveSparkPlan" in plans[0]
+    assert "AdaptiveSparkPlan" in plans[-1]
 
 
-def test_a_batch_that_was_published_but_not_committed_is_not_doubled(spark, tmp_path):
-    inbox, folder, columns = tmp_path / "inbox", str(tmp_path / "job"), {"key": "string"}
+def test_a_batch_that_was_published_but_not_committed_is_not_doubled(spark, tmp_path, monkeypatch):
+    inbox, folder = tmp_path / "erp_order_changes.parquet", str(tmp_path / "job")
     inbox.mkdir()
-    for number in range(3):
-        pq.write_table(arrow_table([{"key": "all"}, {"key": str(number)}], columns), inbox / f"{number}.parquet")
-    counts = io.read_stream(spark, str(inbox), columns, bytes_per_batch=1).groupBy("key").agg(F.count("*").alias("n"))
-
-    def stop_after_second_batch(store, batch):
-        store.upsert(io.RESULT_TABLE, batch, ["key"])
-        store.publish()
-        if store.release == 2:
+    start_job(spark, "hourly_intake", str(tmp_path), folder).awaitTermination()
+    assert io.read_result(spark, folder).select("hour_start", "revenue").collect() == []
+
+    for number in range(1, 4):
+        inserts = [change(change_id, "2025-01-01 09:30", order(change_id), "I") for change_id in (0, number)]
+        pq.write_table(arrow_table(inserts, ORDER_CHANGES), inbox / f"{number}.parquet")
+    publish = TableStore.publish
+
+    def stop_after_second_batch(store):
+        publish(store)
+        if store.release == 3:
             raise RuntimeError("a stop made up for the test")
 
-    with pytest.raises(StreamingQueryException, match="made up"):
-        io.start_updating(counts, folder, stop_after_second_batch).awaitTermination()
-    io.start_upserting(counts, folder, ["key"]).awaitTermination()
-    assert sorted(values(io.read_result(spark, folder)).elements()) == [("0", 1), ("1", 1), ("2", 1), ("all", 3)]
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made up"):
+        patched.setattr(TableStore, "publish", stop_after_second_batch)
+        start_job(spark, "hourly_intake", str(tmp_path), folder, bytes_per_batch=1).awaitTermination()
+    assert values(io.read_result(spark, folder), "line_count") == {3: 1}
+    start_job(spark, "hourly_intake", str(tmp_path), folder, bytes_per_batch=1).awaitTermination()
+    assert values(io.read_result(spark, folder)) == {(datetime(2025, 1, 1, 9), "Web", 4, 800): 1}

@@ -14,7 +14,7 @@ from tallyhouse.plans.legacy import fanout_fact
 from tallyhouse.plans.lines import clean_lines
 from tallyhouse.plans.refresh import Rebuild, refresh_star
 from tallyhouse.plans.star import control_totals, load_star
-from tallyhouse.plans.validation import InvalidStarError, validate_star
+from tallyhouse.plans.validation import InvalidStarError, require_loadable, require_valid, validate_star
 from tallyhouse.plans.view import register_views, sales_view
 from tallyhouse.sources.extracts import write_staging
 from tallyhouse.sources.store import TableStore, publish_table
@@ -143,7 +143,7 @@ def test_the_fact_is_stored_in_order_and_keys_ignore_the_input_order(spark, star
     known = four_lines(spark)
     Rebuild(known.with_orders(known.orders.orderBy(F.desc("sales_document"))), str(tmp_path)).publish()
     assert list(map(values, load_star(spark, str(tmp_path)))) == list(map(values, star))
-    parts = sorted(tmp_path.glob("data/fact_sales-*/part-*"))
+    parts = sorted(tmp_path.glob("data/fact_sales-*/*/part-*"))
     lines = [tuple(row.values())[:2] for part in parts for row in pq.read_table(part).to_pylist()]
     assert len(parts) > 1 and lines == sorted(lines)
 
@@ -173,8 +173,23 @@ def test_a_stopped_rebuild_continues_from_its_dimensions(spark, tmp_path):
     assert len(list(tmp_path.glob("data/dim_customer-*"))) == 2
 
 
-def test_a_rebuild_cannot_resume_with_extracts_that_its_dimensions_do_not_cover(spark, tmp_path):
+def test_a_run_id_never_brings_back_tables_of_other_extracts(spark, tmp_path):
     Rebuild(four_lines(spark), str(tmp_path), run_id="night").write_dimensions()
-    with pytest.raises(InvalidStarError, match="customer_key_resolves"):
-        Rebuild(with_order(spark, order(9, sold_to_customer="C0")), str(tmp_path), run_id="night").publish()
-    assert not TableStore(spark, str(tmp_path)).tables
+    for newer in (with_order(spark, order(9, sold_to_customer="C0")), extracts(spark, [order()])):
+        Rebuild(newer, str(tmp_path), run_id="night").publish()
+        star = load_star(spark, str(tmp_path))
+        require_valid(star)
+        assert star.fact_sales.count() == newer.orders.count()
+
+
+def test_a_rebuild_reads_the_orders_once(spark, tmp_path):
+    known, reads = four_lines(spark), spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda date: reads.add(1) or date, "string", useArrow=False).asNondeterministic()
+    Rebuild(known.with_orders(known.orders.withColumn("order_date", noted("order_date"))), str(tmp_path)).publish()
+    assert reads.value == 4
+
+
+def test_the_check_before_publishing_reads_every_row(star):
+    unreadable = F.when(F.col("sales_id") < 3, F.col("plant")).otherwise(F.raise_error("a fault made up for the test"))
+    with pytest.raises(PySparkException, match="made up"):
+        require_loadable(star._replace(fact_sales=star.fact_sales.withColumn("plant", unreadable)))
