@@ -40,6 +40,7 @@ JOINED_EXTRACTS = ORDERS | CUSTOMERS | MATERIALS | FULFILLMENT
 # A change carries the whole row as it is after the change.
 _CHANGE_HEADER = {"change_id": "bigint"} | _all("timestamp_ntz", "changed_at", "received_at")
 ORDER_CHANGES = _CHANGE_HEADER | {"change_type": "string"} | ORDERS
+FULFILLMENT_CHANGES = _CHANGE_HEADER | {"change_type": "string"} | FULFILLMENT
 CUSTOMER_CHANGES = _CHANGE_HEADER | CUSTOMERS
 
 DIM_CUSTOMER = {"customer_key": "bigint"} | CUSTOMERS | _all("string", *SALES_AREA)
