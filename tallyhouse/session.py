@@ -19,6 +19,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # With thousands of partitions Spark otherwise reports only the mean size of a task's blocks, which hides skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Cleaning a megabyte of Parquet takes far longer than opening a file, so it is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Most jobs share the generated cleaning code, so compile it once per session instead of once per stage.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
