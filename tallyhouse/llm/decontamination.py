@@ -90,8 +90,8 @@ def _merged(spans: Column) -> Column:
 
     def add(done: Column, span: Column) -> Column:
         last = F.try_element_at(done, F.lit(-1))
-        ends = (F.greatest(last[name], span[name]).alias(name) for name in ("end_word", "end"))
-        longer = F.struct(last["first_word"].alias("first_word"), next(ends), last["start"].alias("start"), next(ends))
+        longer = last.withField("end_word", F.greatest(last["end_word"], span["end_word"]))
+        longer = longer.withField("end", F.greatest(last["end"], span["end"]))
         extended = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
         return F.when(span["first_word"] <= last["end_word"], extended).otherwise(F.array_append(done, span))
 

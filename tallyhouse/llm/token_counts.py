@@ -48,10 +48,10 @@ def _counter(model: bytes, is_json: bool) -> Callable[[list[str]], list[int]]:
 
 def _word_blocks(text: str) -> Iterator[list[str]]:
     start = 0
-    while start < len(text):
-        end = text.find(" ", start + _CHARACTERS_AT_ONCE) % (len(text) + 1)
+    while (end := text.find(" ", start + _CHARACTERS_AT_ONCE)) >= 0:
         yield text[start:end].split(" ")
         start = end + 1
+    yield text[start:].split(" ")
 
 
 def _by_words(count: Callable[[list[str]], list[int]]) -> Callable[[str], int]:
@@ -102,7 +102,8 @@ class Tokenizer:
 
 
 def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
-    stored = spark.read.schema(_CACHE_SCHEMA).parquet(*[folder] * files.exists(spark, folder))
+    folders = [folder] if files.exists(spark, folder) else []
+    stored = spark.read.schema(_CACHE_SCHEMA).parquet(*folders)
     return stored.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
 
 
