@@ -120,11 +120,12 @@ def _number(pattern: str) -> re.Pattern:
     return re.compile(rf"(?<!\w)(?<!\d\.)(?:{pattern})(?!\w|\.\d)", re.ASCII)
 
 
+_ADDRESS = r"(?<![0-9A-Za-z_.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z])"
 _NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
 
 # How each kind is written and what replaces it. Where values overlap, the kind that is listed first wins.
 KINDS: dict[str, tuple[re.Pattern, Callable[[Feistel, str], str | None]]] = {
-    "email": (re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z])"), _email),
+    "email": (re.compile(_ADDRESS), _email),
     "iban": (_number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
     "ssn": (_number(r"\d{3}-\d\d-\d{4}"), _ssn),
     "date": (re.compile(r"(?<!\w)(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)", re.ASCII), _date),

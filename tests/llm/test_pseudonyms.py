@@ -94,6 +94,11 @@ def test_neighbouring_values_are_all_found(spark):
     assert [tuple(row.kind) for row in result.collect()] == list(product(VALID.values(), repeat=2))
 
 
+def test_an_address_is_found_in_a_script_without_spaces(spark, replaced):
+    address, before = "jo.doe42@mail8.example.com", "漢" * 100
+    assert pseudonymize(documents(spark, [(1, before + address)]), KEY).first().text == before + replaced[address]
+
+
 def test_the_key_restores_every_text_and_clean_ones_never_change(spark, sample_rows):
     clean = [*enumerate(INVALID, start=700), *ODD_ROWS]
     rows = [*sample_rows, (600, "; ".join(VALID)), *clean]
