@@ -44,7 +44,8 @@ def load_branch_orders(order_files: DataFrame, extracts: Extracts, folder: str)
     firsts = materialize(_first_records(records.where("reason IS NULL").drop("reason"), extracts, load.store))
     load.add_orders(firsts.where("is_new").drop("is_new"))
 
-    lines = clean_lines(extracts.with_orders(firsts.select("file_id", *ORDERS)))
+    deliveries = narrowing_to(firsts.select(*LINE_KEY))(extracts.fulfillment)
+    lines = clean_lines(extracts._replace(orders=firsts.select("file_id", *ORDERS), fulfillment=deliveries))
     entries = (
         statuses.unionByName(records.select("file_id", F.isnull("reason").alias("is_sound")), allowMissingColumns=True)
         .unionByName(firsts.select("file_id", "record_no"), allowMissingColumns=True)
