@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import decontamination, licenses, line_dedup, pseudonyms, quality_rules, simhash, warc
-from tallyhouse.llm.documents import whole_text
 from tallyhouse.llm.sentence_pieces import SentencePieces
 from tallyhouse.llm.token_counts import Tokenizer, count_tokens
 from tallyhouse.sources import files
@@ -67,10 +66,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
-    pieces = standard_pieces(spark)
-    docs = pieces.decode(pieces.encode(_documents(spark, folder)))
-    round_trip = (F.col("decoded") == whole_text()).alias("round_trip")
-    return docs.select("doc_id", _count("token_ids").alias("n_tokens"), "token_ids", round_trip)
+    docs = standard_pieces(spark).encode(_documents(spark, folder), verify=True)
+    return docs.select("doc_id", _count("token_ids").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.documents import columns_except, packed, whole_text
+from tallyhouse.llm.documents import columns_except, document_key, fields_of, packed, whole_text
 from tallyhouse.llm.piece_lattice import NO_PIECE, Lattice, Matrix, PieceModel, boundary_states, product
 from tallyhouse.llm.workers import value_function
-from tallyhouse.operators.joins import join_on
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize, materialize_result
 
@@ -54,18 +53,18 @@ def _scan(stretches: DataFrame, most: int, fan_in: int) -> DataFrame:
     """From the ``matrix`` of each stretch, its ``path``. No text has more than ``most`` stretches."""
     spark = stretches.sparkSession
     group = F.floor(F.col("position") / fan_in).alias("group")
-    groups = stretches.groupBy("digest", group).agg(_in_order("matrix").alias("matrices"))
+    groups = stretches.groupBy("document", group).agg(_in_order("matrix").alias("matrices"))
     if most <= fan_in:
         groups = groups.withColumn("path", F.lit([*NO_PIECE, *NO_PIECE]))
     else:
         multiply = value_function(spark, _MATRIX, lambda: lambda group: _cells(reduce(product, _matrices(group))))
         groups = materialize(groups)
-        wider = groups.select("digest", F.col("group").alias("position"), multiply("matrices").alias("matrix"))
+        wider = groups.select("document", F.col("group").alias("position"), multiply("matrices").alias("matrix"))
         above = _scan(wider, -(-most // fan_in), fan_in).withColumnRenamed("position", "group")
-        groups = groups.join(above, ["digest", "group"])
+        groups = groups.join(above, ["document", "group"])
     paths = value_function(spark, "array<array<int>>", lambda: _paths_within)(F.struct("matrices", "path"))
-    within = groups.select("digest", "group", F.posexplode(paths).alias("offset", "path"))
-    return within.select("digest", (F.col("group") * fan_in + F.col("offset")).alias("position"), "path")
+    within = groups.select("document", "group", F.posexplode(paths).alias("offset", "path"))
+    return within.select("document", (F.col("group") * fan_in + F.col("offset")).alias("position"), "path")
 
 
 class SentencePieces:
@@ -104,10 +103,10 @@ class SentencePieces:
             return [(text[first : end + margin], start - first, end - first) for first, start, end in spans]
 
         chunks = self._with_processor("array<struct<text: string, start: int, end: int>>", cut)("text")
-        return texts.select("digest", F.posexplode(chunks).alias("position", "chunk"))
+        return texts.select("document", F.posexplode(chunks).alias("position", "chunk"))
 
     def _traced_chunks(self, texts: DataFrame, chunk_chars: int, fan_in: int) -> DataFrame:
-        chunks = materialize(self._chunks(texts, chunk_chars).repartition("digest", "position"))
+        chunks = materialize(self._chunks(texts, chunk_chars).dropDuplicates(["document", "position"]))
         transfer = self._with_lattice(_MATRIX, lambda lattice, **chunk: _cells(lattice.transfer(**chunk)))
         most = (chunks.agg(F.max("position")).first()[0] or 0) + 1
         paths = materialize(_scan(chunks.withColumn("matrix", transfer("chunk")), most, fan_in))
@@ -116,10 +115,11 @@ class SentencePieces:
             return lattice.backtrace(text, start, end, *_states(path))
 
         ids = self._with_lattice("array<int>", trace)(F.struct("chunk.*", "path"))
-        return chunks.join(paths, ["digest", "position"]).select("digest", "position", ids.alias("ids"))
+        resolved = chunks.join(paths.hint("shuffle_hash"), ["document", "position"])
+        return resolved.select("document", "position", ids.alias("ids"))
 
     def _assembled(self, traced: DataFrame) -> DataFrame:
-        whole = traced.repartition("digest").groupBy("digest").agg(F.flatten(_in_order("ids")).alias("ids"))
+        whole = traced.repartition("document").groupBy("document").agg(F.flatten(_in_order("ids")).alias("ids"))
         if (unknown := self._model.unknown_id) is None:
             return whole
 
@@ -127,38 +127,49 @@ class SentencePieces:
         def is_new(piece: Column, index: Column) -> Column:
             return (piece != unknown) | ~F.get("all_ids", index - 1).eqNullSafe(unknown)
 
-        whole = whole.select("digest", F.explode(F.array("ids")).alias("all_ids"))
-        return whole.select("digest", F.filter("all_ids", is_new).alias("ids"))
+        whole = whole.select("document", F.explode(F.array("ids")).alias("all_ids"))
+        return whole.select("document", F.filter("all_ids", is_new).alias("ids"))
 
-    def encode(self, docs: DataFrame, chunk_chars: int = 2**14, fan_in: int = 64) -> DataFrame:
-        """Add the ``token_ids`` of each whole text, without begin and end tokens, in place of any such column.
+    def _decoded(self, ids: str) -> Column:
+        def decode(processor: SentencePieceProcessor, given: np.ndarray | None) -> str | None:
+            known = given is not None and ((given >= 0) & (given < len(processor))).all()
+            return processor.decode(given.astype(np.int32).tolist()) if known else None
+
+        return self._with_processor("string", decode)(ids)
+
+    def encode(self, docs: DataFrame, chunk_chars: int = 2**14, fan_in: int = 64, verify: bool = False) -> DataFrame:
+        """Add the ``token_ids`` of each whole text, without begin and end tokens.
 
         For a BPE model they are the library's at every ``chunk_chars``. For a unigram model they are a best
-        segmentation, which is the library's unless two score alike within its rounding. A null or empty text has
-        no tokens. Ids play no part, and copies of a giant text are encoded once.
+        segmentation, which is the library's unless two score alike within its rounding. With ``verify``, the ids are
+        decoded again and ``round_trip`` tells whether that gives the text.
+
+        A null or empty text has no tokens. Null ids and repeated rows each get their row, and columns with the
+        results' names are replaced.
         """
         if chunk_chars < self._model.longest or fan_in < 2:
             raise ValueError("a chunk must hold the longest piece, and the fan-in must be at least 2")
-        rows, text = docs.select(packed(docs, ["token_ids"])), whole_text("row.text")
+        results = ["token_ids", "round_trip"] if verify else ["token_ids"]
+        text = whole_text("row.text")
+        rows = docs.select(packed(docs, results), document_key().alias("document"))
         is_giant = (F.octet_length(text) > chunk_chars) & (F.length(text) > chunk_chars)
-        trace = self._with_processor("array<int>", lambda processor, raw: np.array(processor.encode(raw), np.int32))
-        small = rows.where(~is_giant).select("row", trace(text).alias("ids"))
 
-        giants = rows.where(is_giant).withColumn("digest", F.unhex(F.sha2(text, 256)))
-        texts = giants.select("digest", text.alias("text")).dropDuplicates(["digest"])
+        def trace(processor: SentencePieceProcessor, raw: str) -> tuple[np.ndarray, bool]:
+            ids = processor.encode(raw)
+            return np.array(ids, np.int32), verify and processor.decode(ids) == raw
+
+        one_chunk = self._with_processor("token_ids array<int>, round_trip boolean", trace)
+        small = rows.where(~is_giant).select("row", fields_of(one_chunk(text)))
+
+        texts = rows.where(is_giant).select("document", text.alias("text"))
         traced = materialize_result(self._spark, lambda: self._traced_chunks(texts, chunk_chars, fan_in))
-        giants = join_on(giants, self._assembled(traced), ["digest"], "left").select("row", "ids")
-        return small.union(giants).select("row.*", F.col("ids").alias("token_ids"))
+        giants = rows.where(is_giant).join(self._assembled(traced).hint("merge"), "document", "left")
+        giants = giants.select("row", "ids", self._decoded("ids") == text if verify else F.lit(False))
+        return small.union(giants).select("row.*", *results)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the ``decoded`` text of ``token_ids``, in place of any such column.
 
         It is null if the list is null, or holds a null or an id that the model lacks.
         """
-
-        def decode(processor: SentencePieceProcessor, ids: np.ndarray | None) -> str | None:
-            known = ids is not None and ((ids >= 0) & (ids < len(processor))).all()
-            return processor.decode(ids.astype(np.int32).tolist()) if known else None
-
-        decoded = self._with_processor("string", decode)("token_ids")
-        return rows.select(*columns_except(rows, ["decoded"]), decoded.alias("decoded"))
+        return rows.select(*columns_except(rows, ["decoded"]), self._decoded("token_ids").alias("decoded"))

@@ -40,11 +40,11 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, vocabularies,
         (None, prose(8, 4000)),
     ]
     result = corpus_pipeline.run(spark, write_tables(tmp_path, rows, [prose(7, 12)]))
-    assert result.columns == [*DOCUMENTS.names, "token_ids", "n_tokens", "round_trip"]
+    assert result.columns == [*DOCUMENTS.names, "token_ids", "round_trip", "n_tokens"]
     encode = SentencePieceProcessor(model_file=str(vocabularies / "piece_bpe_32k.model")).encode
     staying = [(1, rows[1][1], "extra"), (2, prose(4), None), (3, prose(5), None), (None, prose(8, 4000), None)]
     assert sorted(map(tuple, result.collect()), key=str) == [
-        (doc_id, text, len(text), extra, encode(text), len(encode(text)), True) for doc_id, text, extra in staying
+        (doc_id, text, len(text), extra, encode(text), True, len(encode(text))) for doc_id, text, extra in staying
     ]
 
 

@@ -57,9 +57,9 @@ def test_chunks_cut_anywhere_give_the_merges_of_the_whole_text(lattice, library,
 def test_encoding_equals_the_library_and_decodes_to_the_text(spark, sample_rows, model_path, library):
     rows = [*sample_rows[:40], *ODD_ROWS, *[(1, "ab" * 700)] * 2, (None, " " * 333), (3, "=" * 257)]
     pieces = SentencePieces(spark, str(model_path))
-    docs = documents(spark, rows, "token_ids", "decoded", "digest", "row")
+    docs = documents(spark, rows, "token_ids", "decoded", "document", "row")
     result = pieces.decode(pieces.encode(docs, chunk_chars=128, fan_in=12))
-    assert result.columns == ["doc_id", "text", "digest", "row", "token_ids", "decoded"]
+    assert result.columns == ["doc_id", "text", "document", "row", "token_ids", "decoded"]
     assert Counter((row.doc_id, row.text, tuple(row.token_ids), row.decoded) for row in result.collect()) == Counter(
         (doc_id, text, tuple(library.encode(text or "")), text or "") for doc_id, text in rows
     )
