@@ -44,12 +44,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document with its ``token_ids``, their number, and whether they decode to its text (``round_trip``)."""
-    pieces = standard_pieces(spark)
-    results = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": F.col("decoded") == F.coalesce("text", F.lit("")),
-    }
-    return pieces.decode(pieces.encode(docs)).withColumns(results).drop("decoded")
+    return standard_pieces(spark).encode(docs, verify=True).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
