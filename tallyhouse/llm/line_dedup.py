@@ -231,9 +231,9 @@ def _rewritten(docs: DataFrame, row: Column, threshold: float, counter_bits: int
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 18) -> DataFrame:
     """Remove from ``text`` each line whose words have at least this Jaccard similarity with an earlier line's.
 
-    Lines end at line feeds. Words are separated by spaces, tabs and carriage returns, keep their case, and are
-    compared by 56-bit hashes. Earlier means by ``doc_id`` and then within the document, and an earlier line counts
-    even if it is removed itself. The result adds the former ``n_lines`` and the ``removed_lines``, numbered from 0.
+    Lines end at line feeds. Words are separated by spaces, tabs and carriage returns, and keep their case. Earlier
+    means by ``doc_id`` and then within the document, and an earlier line counts even if it is removed itself. The
+    result adds the former ``n_lines`` and the ``removed_lines``, numbered from 0.
 
     Lines without words always stay, a null text stays null and counts as one such line, and a document that loses
     all lines stays as an empty one. Null ids come first, and texts under one id are ordered by their hash. Rows
