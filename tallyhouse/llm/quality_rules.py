@@ -140,10 +140,15 @@ STANDARD_RULES = (
 )
 
 
-def blocked_words(words: Iterable[str], allowed: int = 0) -> Rule:
-    """A rule that rejects texts with more than ``allowed`` occurrences of the listed words, such as slurs."""
+def blocked_words(words: Iterable[str], allowed: int = 0, allowed_share: float = 0.0) -> Rule:
+    """A rule against texts in which the listed words, such as insults, exceed both a number and a share of words."""
     blocked = frozenset(folded_words(" ".join(words)))
-    return Rule("blocked_words", lambda text: sum(map(blocked.__contains__, folded_words(text.text))) > allowed)
+
+    def rejects(text: Text) -> bool:
+        own = folded_words(text.text)
+        return sum(map(blocked.__contains__, own)) > max(allowed, allowed_share * len(own))
+
+    return Rule("blocked_words", rejects)
 
 
 def _trial(spark: SparkSession, rules: Sequence[Rule]) -> Column:

@@ -1,4 +1,4 @@
-"""The text operators over a folder with the Parquet tables ``documents``, ``benchmark`` and ``pages``.
+"""The text operators over a folder with the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
 
 Vocabulary files are taken from the folder that the environment variable TOKENIZER_DIR names.
 """
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import decontamination, licenses, line_dedup, pseudonyms, quality_rules, simhash, warc
 from tallyhouse.llm.sentence_pieces import SentencePieces
 from tallyhouse.llm.token_counts import Tokenizer, count_tokens
+from tallyhouse.llm.word_lists import telltale_words
 from tallyhouse.sources import files
-from tallyhouse.sources.extracts import read_table
+from tallyhouse.sources.extracts import read_table, table_path
 from tallyhouse.sources.scratch import scratch_folder
 
 KEY_SETTING = "spark.tallyhouse.pseudonym.secret"
@@ -41,6 +42,18 @@ def standard_pieces(spark: SparkSession) -> SentencePieces:
     return SentencePieces(spark, _vocabulary("piece_bpe_32k.model"))
 
 
+def standard_rules(spark: SparkSession, folder: str) -> list[quality_rules.Rule]:
+    """The rules of form, and one against the words of toxic documents if the folder has ``labels`` to learn them from.
+
+    A text may quote such a word once, or once in a hundred words.
+    """
+    rules = list(quality_rules.STANDARD_RULES)
+    if files.exists(spark, table_path(folder, "labels")):
+        abusive = telltale_words(_documents(spark, folder), read_table(spark, folder, "labels"), "toxic")
+        rules.append(quality_rules.blocked_words(abusive, allowed=1, allowed_share=0.01))
+    return rules
+
+
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with pseudonyms for its personal data, under the key in the session's ``KEY_SETTING``."""
     key = spark.conf.get(KEY_SETTING, _TRIAL_KEY)
@@ -101,7 +114,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The basic measures of each document, whether they fail it, and whether the whole cascade keeps it."""
     docs = _documents(spark, folder)
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality_rules.judge_quality(docs, quality_rules.plan_cascade(docs), measures)
+    cascade = quality_rules.plan_cascade(docs, standard_rules(spark, folder))
+    judged = quality_rules.judge_quality(docs, cascade, measures)
     base_failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 

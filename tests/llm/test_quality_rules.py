@@ -89,6 +89,12 @@ def test_a_list_of_blocked_words():
     assert [rule.rejects(Text(text)) for text in ("rubbish, RUBBISH!", "rubbish and rubbishy")] == [True, False]
 
 
+def test_a_long_text_may_hold_a_share_of_blocked_words():
+    rule = quality.blocked_words(["rubbish"], allowed=1, allowed_share=0.01)
+    assert [rule.rejects(Text("rubbish " * 2 + "fine " * others)) for others in (0, 197, 198)] == [True, True, False]
+    assert not rule.rejects(Text("")) and not quality.blocked_words([]).rejects(Text("rubbish"))
+
+
 def test_no_rows_and_bytes_that_are_not_text(spark):
     assert quality.drop_low_quality(documents(spark, [])).isEmpty()
     damaged = spark.sql("SELECT 1 AS doc_id, string(X'61FF2062') AS text")
