@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.line_dedup import drop_repeated_lines
 from tallyhouse.llm.quality_rules import drop_low_quality
-from tallyhouse.llm.queries import standard_pieces
+from tallyhouse.llm.queries import standard_pieces, standard_rules
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.sources.extracts import read_table
 from tallyhouse.sources.scratch import materialize_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that no quality rule rejects."""
-    return drop_low_quality(docs)
+    """The documents that no quality rule rejects as junk or as abusive."""
+    return drop_low_quality(docs, standard_rules(spark, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
