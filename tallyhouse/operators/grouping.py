@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.scratch import materialize
 
 
+def _columns(grains: Mapping[str, Sequence[str]]) -> list[str]:
+    return list(dict.fromkeys(column for grain in grains.values() for column in grain))
+
+
+def in_grand_total(grains: Mapping[str, Sequence[str]]) -> Column:
+    """A condition that confines a costly aggregate of ``summaries`` to the grain without columns."""
+    return F.grouping_id() == 2 ** len(_columns(grains)) - 1
+
+
 def summaries(rows: DataFrame, grains: Mapping[str, Sequence[str]], *aggregates: Column) -> dict[str, DataFrame]:
     """Per named grain, what ``rows.groupBy(*grain).agg(*aggregates)`` gives. All are computed and stored together."""
-    columns = list(dict.fromkeys(column for grain in grains.values() for column in grain))
+    columns = _columns(grains)
     ids = {
         name: sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in grain)
         for name, grain in grains.items()

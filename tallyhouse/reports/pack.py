@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.grouping import summaries
+from tallyhouse.functions.measures import margin_pct
+from tallyhouse.operators.grouping import in_grand_total, summaries
 from tallyhouse.operators.ranking import RANK, rank_summary
 from tallyhouse.plans.dimensions import Members
 from tallyhouse.plans.legacy import legacy_lines
@@ -13,7 +14,7 @@ from tallyhouse.plans.lines import MASTERS
 from tallyhouse.plans.star import load_star
 from tallyhouse.plans.view import sales_view
 from tallyhouse.reports import breakdowns
-from tallyhouse.reports.kpis import KPIS, MONEY_KPIS, kpi_overview, lead_time_sums
+from tallyhouse.reports.kpis import KPIS, MONEY_KPIS, lead_time_sums
 from tallyhouse.reports.selection import (
     DEFAULT_DIMENSION,
     DEFAULT_METRIC,
@@ -45,12 +46,14 @@ def _section(name: str, report: DataFrame, label: str, value: str, *extra: str)
     )
 
 
-def _kpi_section(lines: DataFrame, copies: Column | int) -> DataFrame:
+def _kpi_section(grand_total: DataFrame) -> DataFrame:
     def row(number: int, kpi: str) -> Column:
         return F.struct(F.lit(number).alias(RANK), F.lit(kpi).alias("kpi"), F.col(kpi).cast("double").alias("value"))
 
     rows = F.inline(F.array(*(row(number, kpi) for number, kpi in enumerate(KPIS, start=1))))
-    figures = kpi_overview(lines, copies).where("document_count > 0")
+    money = {name: F.zeroifnull(column) for name, column in MONEY_KPIS.items()}
+    ratios = {"margin_pct": margin_pct(), "avg_shipping_days": F.try_divide("days", "dated_lines")}
+    figures = grand_total.where("document_count > 0").withColumns(money).withColumns(ratios)
     return _section("kpi_overview", figures.select(rows), "kpi", "value")
 
 
@@ -65,23 +68,25 @@ def report_page(
 
     Each line counts ``copies`` times, and without a ``top_n`` the top lists rank everything.
 
-    The lines are read twice: once for the key figures, which count distinct documents, and once for the summaries
-    from which all grouped reports are made.
+    The lines are read once, into the summaries from which all reports are made. Only the grand total counts
+    distinct documents, so the other summaries shrink to their groups before the shuffle.
     """
     if metric not in METRICS or dimension not in DIMENSIONS:
         raise ValueError(f"choose a metric from {list(METRICS)} and a dimension from {list(DIMENSIONS)}")
     if top_n is not None and not MIN_TOP_N <= top_n <= MAX_TOP_N:
         raise ValueError(f"top lists hold {MIN_TOP_N} to {MAX_TOP_N} rows, not {top_n}")
     measured, grouped = METRICS[metric], DIMENSIONS[dimension]
-    # Columns with few values between them share a grain, so a line is summed four times and not once per report.
+    # Columns with few values between them share a grain, so a line is summed five times and not once per report.
     grains = {
+        "total": [],
         "codes": list(_REVENUE_RANKINGS.values()),
         "months": [*breakdowns.MONTH, "shipping_mode"],
         "breakdown": [grouped],
         "materials": breakdowns.MATERIAL_NAME,
     }
-    sums = {column: F.sum(F.col(column) * copies) for column in ("amount", "profit", measured)} | lead_time_sums(copies)
-    by = summaries(lines, grains, *(value.alias(name) for name, value in sums.items()))
+    sums = {name: F.sum(F.col(name) * copies) for name in (*MONEY_KPIS.values(), measured)} | lead_time_sums(copies)
+    documents = F.count_distinct(F.when(in_grand_total(grains), F.col("sales_id"))).alias("document_count")
+    by = summaries(lines, grains, documents, *(value.alias(name) for name, value in sums.items()))
 
     def trend(name: str, column: str) -> DataFrame:
         months = rank_summary(breakdowns.monthly_trend(by["months"], column), ["year", "month"])
@@ -92,7 +97,7 @@ def report_page(
     per_mode = F.expr("sum(amount) AS amount"), F.expr("sum(days) / sum(dated_lines) AS shipping_days")
     modes = breakdowns.shipping_performance(by["months"].groupBy("shipping_mode").agg(*per_mode))
     sections = [
-        _kpi_section(lines, copies),
+        _kpi_section(by["total"]),
         _section("breakdown", breakdown, grouped, measured),
         _section("top_materials", materials, "material_description", "revenue", "brand"),
         trend("monthly_revenue", "amount"),
