@@ -112,11 +112,14 @@ def _postings(lines: DataFrame, bounds: _Bounds, counters: int) -> DataFrame:
     """Each ``token`` of each line's prefix, with its ``position`` and the line's ``size`` and two-part bitmap."""
 
     def token(word: Column) -> Column:
-        return F.shiftleft(F.col("levels")[word.bitwiseAND(counters - 1)].cast("long"), _HASH_BITS) + word
+        level = F.col("levels")[word.bitwiseAND(counters - 1)].cast("long")
+        # No token is null, but Spark sorts an array as plain numbers only if its type says so.
+        return F.coalesce(F.shiftleft(level, _HASH_BITS) + word, F.lit(0).cast("long"))
 
     def parities(counts: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, word: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", counts(word).cast("long"), word.bitwiseAND(63)))
+            # A shift uses only the lowest six bits of the word.
+            return bits.bitwiseXOR(F.call_function("shiftleft", counts(word).cast("long"), word))
 
         return F.aggregate("words", F.lit(0).cast("long"), flip)
 
