@@ -4,8 +4,9 @@ import shutil
 
 import pytest
 
-from tallyhouse.changes import sync
+from tallyhouse.changes import orders, sync
 from tallyhouse.plans import queries as plans
+from tallyhouse.plans.refresh import Rebuild
 from tallyhouse.plans.star import load_star
 from tallyhouse.plans.view import sales_view
 from tallyhouse.schemas import CUSTOMER_CHANGES, FULFILLMENT_CHANGES, ORDER_CHANGES
@@ -52,3 +53,10 @@ def test_a_scheduled_load_shuffles_only_the_lines_that_change(spark, data, star,
     changed = {(3, "P1", "Trade"): 1, (2, "P2", "Trade"): 1, (2, "P1", "Private"): 30}
     lines = values(sales_view(load_star(spark, star)), "quantity", "plant", "customer_segment")
     assert lines == changed | {(2, "P1", "Trade"): LINES - 32}
+
+
+def test_a_refresh_from_changed_orders_shuffles_the_lines_once(spark, data, star, traffic):
+    changes = table(spark, [change(1, "2025-01-02", order(1), "D")], ORDER_CHANGES)
+    merged = orders.merged_extracts(read_extracts(spark, data), changes)
+    assert Rebuild(merged, star).publish_if_changed() == {"fact_sales"}
+    assert traffic.rows_with("incoterms") < LINES + FEW
