@@ -60,3 +60,9 @@ def test_a_refresh_from_changed_orders_shuffles_the_lines_once(spark, data, star
     merged = orders.merged_extracts(read_extracts(spark, data), changes)
     assert Rebuild(merged, star).publish_if_changed() == {"fact_sales"}
     assert traffic.rows_with("incoterms") < LINES + FEW
+
+
+def test_a_resumed_refresh_shuffles_the_lines_once_in_all(spark, data, tmp_path, traffic):
+    Rebuild(read_extracts(spark, data), str(tmp_path), run_id="night").write_dimensions()
+    Rebuild(read_extracts(spark, data), str(tmp_path), run_id="night").publish()
+    assert traffic.rows_with("incoterms") == LINES
