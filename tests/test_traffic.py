@@ -66,3 +66,7 @@ def test_a_resumed_refresh_shuffles_the_lines_once_in_all(spark, data, tmp_path,
     Rebuild(read_extracts(spark, data), str(tmp_path), run_id="night").write_dimensions()
     Rebuild(read_extracts(spark, data), str(tmp_path), run_id="night").publish()
     assert traffic.rows_with("incoterms") == LINES
+
+
+def test_the_view_of_a_csv_star_takes_one_shuffle_to_build_and_one_to_join(spark, data, traffic):
+    assert traffic.rows_with("incoterms", plans.sales_view(spark, data)) == 2 * LINES
