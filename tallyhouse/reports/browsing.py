@@ -1,25 +1,30 @@
 """What a report page asks of a stored star: the options of its filters, and the line listing page by page."""
 
 from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.ordering import BLOCK, Fold, fold_earlier, sort_into_blocks
+from tallyhouse.operators.key_ranges import RANGE, KeyRanges, join_in_ranges
 from tallyhouse.plans.star import load_star
 from tallyhouse.plans.view import sales_view
 from tallyhouse.reports.detail import detail_records
 from tallyhouse.reports.requests import match_requests
 from tallyhouse.reports.selection import FILTER_COLUMNS, Selection, filter_options
 from tallyhouse.schemas import FACT_LINE_KEY
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import COMPRESSION, materialize
 
 PAGE_SIZE = 200
 
 _ORDER = ["full_date", *FACT_LINE_KEY]
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("line_count", "revenue")]
+
+
 def stored_filter_options(spark: SparkSession, star_folder: str) -> DataFrame:
     """The values that each filter offers for the star in a folder."""
     return filter_options(sales_view(load_star(spark, star_folder)))
@@ -43,25 +48,46 @@ def listing_page(
     return listing.where(F.col("row_no").between(first_row_no, last_row_no)).orderBy("row_no")
 
 
+def _numbered_lines(view: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each request and each ``row_no`` of its listing, the line's date and key, its rows and their revenue."""
+    lines = view.select(*_ORDER, *FILTER_COLUMNS, F.lit(1).alias("line_count"), F.col("amount").alias("revenue"))
+    lines = materialize(lines, compression=COMPRESSION).withColumn("day", F.unix_date("full_date"))
+    cells = match_requests(lines.groupBy(*FILTER_COLUMNS).count(), requests)
+    cells = materialize(cells.groupBy(*FILTER_COLUMNS, "count").agg(F.collect_list("request_id").alias("requests")))
+    (listings_per_line,) = cells.selectExpr("sum(count * size(requests)) / sum(count)").first()
+    cells, request_id = cells.drop("count"), F.explode("requests")
+
+    ranges = KeyRanges(lines, ["day", *FACT_LINE_KEY], growth=ceil(listings_per_line or 1))
+    if ranges.has_hot_keys:
+        lines = lines.groupBy("day", *_ORDER, *FILTER_COLUMNS).agg(*_sums())
+    dealt = ranges.dealt(lines)
+    sizes = materialize(dealt.groupBy(*FILTER_COLUMNS, RANGE).agg(F.sum("line_count").alias("line_count")))
+
+    def earlier(group: list[str], order: list[str]) -> Column:
+        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("line_count").over(so_far) - F.col("line_count")
+
+    share = ["request_id", RANGE]
+    starts = join_on(sizes, cells, FILTER_COLUMNS).withColumn("request_id", request_id)
+    starts = starts.groupBy(*share).agg(F.sum("line_count").alias("line_count"))
+    starts = ranges.gathered(starts.select(*share, (earlier(["request_id"], [RANGE]) + 1).alias("start")))
+    selected = ranges.look_up(ranges.gathered(dealt), sizes, cells, FILTER_COLUMNS).withColumn("request_id", request_id)
+    entries = selected.groupBy(*share, *_ORDER).agg(*_sums()).withColumn("earlier", earlier(share, _ORDER))
+    placed = join_in_ranges(entries, starts.hint("shuffle_hash"), ["request_id"], "inner")
+    return placed.withColumn("row_no", F.col("start") + F.col("earlier"))
+
+
 def page_directory(view: DataFrame, requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """For each saved request, every page of its listing: its range of ``row_no``, first line, lines and revenue.
 
-    Lines that share a ``row_no`` share a page. All listings have the same order, so the lines are sorted once, and
-    each request only counts those that it selects.
+    Lines that share a ``row_no`` share a page. All listings have the same order, so the lines are shuffled once,
+    into ranges of that order. Only there are they repeated for the requests that select them.
     """
-    sums = [F.sum(name).alias(name) for name in ("line_count", "revenue")]
-    lines = view.withColumns({"line_count": F.lit(1), "revenue": F.col("amount")})
-    entries = sort_into_blocks(lines.groupBy(*_ORDER, *FILTER_COLUMNS).agg(*sums), _ORDER)
-    matches = match_requests(entries.select(*FILTER_COLUMNS).distinct(), requests)
-    selected = join_on(entries, materialize(matches.select("request_id", *FILTER_COLUMNS)), FILTER_COLUMNS)
-    counted = fold_earlier(selected, ["request_id"], earlier=Fold(F.sum, F.col("line_count")))
-    row_no = (F.min(F.coalesce("earlier", F.lit(0))) + 1).alias("row_no")
-    numbered = counted.groupBy("request_id", BLOCK, *_ORDER).agg(row_no, *sums)
-
+    numbered = _numbered_lines(view, requests)
     firsts = dict(zip(("first_order_date", "first_sales_id", "first_item"), _ORDER))
     return numbered.groupBy("request_id", F.expr(f"(row_no - 1) DIV {page_size} + 1 AS page_no")).agg(
         F.min("row_no").alias("first_row_no"),
         F.max("row_no").alias("last_row_no"),
         *(F.min_by(column, "row_no").alias(name) for name, column in firsts.items()),
-        *sums,
+        *_sums(),
     )

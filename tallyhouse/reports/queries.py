@@ -131,5 +131,5 @@ def legacy_report_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def browse_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, then give the directory of all pages of each saved request's line listing."""
-    view = sales_view(load_star(spark, published_star_folder(spark, data_dir)))
+    view = sales_view(load_star(spark, published_star_folder(spark, data_dir)), whole=True)
     return browsing.page_directory(view, read_table(spark, data_dir, "report_requests"))

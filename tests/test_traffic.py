@@ -5,10 +5,12 @@ import shutil
 import pytest
 
 from tallyhouse.changes import orders, sync
+from tallyhouse.operators import key_ranges
 from tallyhouse.plans import queries as plans
 from tallyhouse.plans.refresh import Rebuild
 from tallyhouse.plans.star import load_star
 from tallyhouse.plans.view import sales_view
+from tallyhouse.reports import browsing
 from tallyhouse.schemas import CUSTOMER_CHANGES, FULFILLMENT_CHANGES, ORDER_CHANGES
 from tallyhouse.sources.extracts import read_extracts
 from tests.support import change, customer, delivery, many_lines, order, table, values
@@ -70,3 +72,13 @@ def test_a_resumed_refresh_shuffles_the_lines_once_in_all(spark, data, tmp_path,
 
 def test_the_view_of_a_csv_star_takes_one_shuffle_to_build_and_one_to_join(spark, data, traffic):
     assert traffic.rows_with("incoterms", plans.sales_view(spark, data)) == 2 * LINES
+
+
+def test_lines_are_not_shuffled_once_for_each_request(spark, published, traffic, monkeypatch):
+    monkeypatch.setattr(key_ranges, "_MIN_ROWS", 10)
+    lists = (f"CAST(NULL AS array<string>) AS selected_{name}" for name in ("categories", "segments", "channels"))
+    requests = spark.range(5).selectExpr("id AS request_id", "array(2023) AS selected_years", *lists)
+    pages = browsing.page_directory(sales_view(load_star(spark, published)), requests)
+    assert traffic.rows_with("request_id", pages) < FEW
+    expected = {(first + 1, first, 200): 5 for first in range(0, LINES, 200)}
+    assert values(pages, "first_row_no", "first_sales_id", "line_count") == expected
