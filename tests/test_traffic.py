@@ -12,6 +12,7 @@ from tallyhouse.plans.star import load_star
 from tallyhouse.plans.view import sales_view
 from tallyhouse.reports import browsing
 from tallyhouse.schemas import CUSTOMER_CHANGES, FULFILLMENT_CHANGES, ORDER_CHANGES
+from tallyhouse.sources.csv_files import read_csv_tables
 from tallyhouse.sources.extracts import read_extracts
 from tests.support import change, customer, delivery, many_lines, order, table, values
 from tests.traffic import Traffic
@@ -82,3 +83,12 @@ def test_lines_are_not_shuffled_once_for_each_request(spark, published, traffic,
     assert traffic.rows_with("request_id", pages) < FEW
     expected = {(first + 1, first, 200): 5 for first in range(0, LINES, 200)}
     assert values(pages, "first_row_no", "first_sales_id", "line_count") == expected
+
+
+def test_only_csv_lines_near_a_quoted_line_break_are_shuffled(spark, tmp_path, traffic):
+    texts = [f"row {number}" for number in range(LINES)]
+    texts[1000] = "line\n" * 50 + "end"
+    (tmp_path / "t.csv").write_text("a\n" + "".join(f'"{text}"\n' for text in texts))
+    read = read_csv_tables(spark, str(tmp_path), {"t": {"a": "string"}})["t"]
+    assert traffic.rows_with("value", read) < FEW
+    assert values(read) == dict.fromkeys(texts, 1)
