@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.calendar import period_label
 from tallyhouse.functions.measures import shipping_days
 from tallyhouse.operators.joins import Narrowing, join_on, narrowing_to
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.lines import clean_lines, typed_values, valid_orders, versioned_lines
 from tallyhouse.plans.view import view_of_lines
 from tallyhouse.reports.kpis import MONEY_KPIS
 from tallyhouse.reports.selection import Selection
 from tallyhouse.schemas import FULFILLMENT, LINE_KEY, ORDERS
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.io import RESULT_TABLE, add_to_totals, append_new, start_batches
 
@@ -22,11 +24,28 @@ def _of_batch(extracts: Extracts, orders: DataFrame, nearby: Narrowing) -> Extra
 
 
 def start_clean_lines(extracts: Extracts, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append each distinct clean line once. The orders of ``extracts`` are a stream and the rest is static."""
+    """Append each distinct clean line once. The orders of ``extracts`` are a stream and the rest is static.
+
+    Only rows whose document and item may be stored already are compared with the table. The others are written from
+    the ranges in which they were cleaned.
+    """
 
     def step(store: TableStore, batch: DataFrame) -> None:
-        nearby = narrowing_to(batch.select(*LINE_KEY))
-        append_new(store, RESULT_TABLE, clean_lines(_of_batch(extracts, batch, nearby)), LINE_KEY, nearby)
+        keys = batch.select(*LINE_KEY)
+        nearby = narrowing_to(keys)
+        if RESULT_TABLE not in store.tables:
+            append_new(store, RESULT_TABLE, clean_lines(_of_batch(extracts, batch, nearby)), LINE_KEY, nearby)
+            return
+        seen = materialize(join_on(nearby(store.read(RESULT_TABLE)).select(*LINE_KEY), keys, LINE_KEY, "left_semi"))
+        if not seen.isEmpty():
+            sieve = Sieve(seen)
+
+            def caught(rows: DataFrame) -> DataFrame:
+                return sieve.caught(nearby(rows))
+
+            append_new(store, RESULT_TABLE, clean_lines(_of_batch(extracts, caught(batch), caught)), LINE_KEY, caught)
+            batch = sieve.passed(batch)
+        store.append(RESULT_TABLE, clean_lines(_of_batch(extracts, batch, nearby)), ranged=True)
 
     return start_batches(extracts.checked().orders, folder, step, every)
 

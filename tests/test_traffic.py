@@ -1,6 +1,7 @@
 """How often jobs shuffle the order lines when no table is broadcast. All rows are made up for the tests."""
 
 import shutil
+from contextlib import nullcontext
 
 import pytest
 
@@ -14,6 +15,7 @@ from tallyhouse.reports import browsing
 from tallyhouse.schemas import CUSTOMER_CHANGES, FULFILLMENT_CHANGES, ORDER_CHANGES
 from tallyhouse.sources.csv_files import read_csv_tables
 from tallyhouse.sources.extracts import read_extracts
+from tallyhouse.streaming import queries as streaming
 from tests.support import change, customer, delivery, many_lines, order, table, values
 from tests.traffic import Traffic
 
@@ -92,3 +94,9 @@ def test_only_csv_lines_near_a_quoted_line_break_are_shuffled(spark, tmp_path, t
     read = read_csv_tables(spark, str(tmp_path), {"t": {"a": "string"}})["t"]
     assert traffic.rows_with("value", read) < FEW
     assert values(read) == dict.fromkeys(texts, 1)
+
+
+def test_a_stream_shuffles_new_lines_once(spark, data, traffic, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.io.scratch_scope", nullcontext)
+    assert streaming.stream_clean_lines(spark, data).count() == LINES
+    assert traffic.rows_with("incoterms") == LINES
