@@ -5,7 +5,7 @@ from contextlib import nullcontext
 
 import pytest
 
-from tallyhouse.changes import orders, sync
+from tallyhouse.changes import incremental, orders, sync
 from tallyhouse.operators import key_ranges
 from tallyhouse.plans import queries as plans
 from tallyhouse.plans.refresh import Rebuild
@@ -100,3 +100,10 @@ def test_a_stream_shuffles_new_lines_once(spark, data, traffic, monkeypatch):
     monkeypatch.setattr("tallyhouse.streaming.io.scratch_scope", nullcontext)
     assert streaming.stream_clean_lines(spark, data).count() == LINES
     assert traffic.rows_with("incoterms") == LINES
+
+
+def test_late_fulfillment_does_not_shuffle_the_rest_of_its_month(spark, data, star, traffic):
+    changes = table(spark, [change(1, "2025-01-03", delivery(2, plant="P2"))], FULFILLMENT_CHANGES)
+    incremental.load_fulfillment_changes(changes, read_extracts(spark, data), star)
+    assert traffic.rows_with("plant") < FEW
+    assert values(load_star(spark, star).fact_sales, "plant") == {"P1": LINES - 1, "P2": 1}
