@@ -8,8 +8,9 @@ from tallyhouse.functions.measures import total
 from tallyhouse.operators.dedup import new_versions
 from tallyhouse.operators.joins import narrowing_to
 from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.lines import clean_lines, rejection_reason, typed_values
-from tallyhouse.schemas import LINE_KEY, ORDERS
+from tallyhouse.schemas import FULFILLMENT, LINE_KEY, ORDERS
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.order_files import REJECTED_TABLE, sort_out_files
@@ -22,8 +23,9 @@ REJECTED_RECORD_TABLE = "rejected_records"
 
 def _first_records(sound: DataFrame, extracts: Extracts, store: TableStore) -> DataFrame:
     """Of each group of equal records that the extract lacks, the one loaded earlier or else the first (``is_new``)."""
-    nearby = narrowing_to(sound.select(*LINE_KEY))
-    extracted = typed_values(nearby(extracts.orders).select(*ORDERS))
+    keys = sound.select(*LINE_KEY)
+    nearby = narrowing_to(keys)
+    extracted = typed_values(Sieve(keys).caught(nearby(extracts.orders)).select(*ORDERS))
     records = new_versions(sound, extracted, LINE_KEY, compared=list(ORDERS)).withColumn("is_new", F.lit(True))
     if ADDED_ORDERS in store.tables:
         records = records.unionByName(nearby(store.read(ADDED_ORDERS)).withColumn("is_new", F.lit(False)))
@@ -44,7 +46,8 @@ def load_branch_orders(order_files: DataFrame, extracts: Extracts, folder: str)
     firsts = materialize(_first_records(records.where("reason IS NULL").drop("reason"), extracts, load.store))
     load.add_orders(firsts.where("is_new").drop("is_new"))
 
-    deliveries = narrowing_to(firsts.select(*LINE_KEY))(extracts.fulfillment)
+    keys = firsts.select(*LINE_KEY)
+    deliveries = materialize(Sieve(keys).caught(narrowing_to(keys)(extracts.fulfillment.select(*FULFILLMENT))))
     lines = clean_lines(extracts._replace(orders=firsts.select("file_id", *ORDERS), fulfillment=deliveries))
     entries = (
         statuses.unionByName(records.select("file_id", F.isnull("reason").alias("is_sound")), allowMissingColumns=True)

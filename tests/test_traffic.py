@@ -5,7 +5,7 @@ from contextlib import nullcontext
 
 import pytest
 
-from tallyhouse.changes import incremental, orders, sync
+from tallyhouse.changes import branch_orders, incremental, orders, sync
 from tallyhouse.operators import key_ranges
 from tallyhouse.plans import queries as plans
 from tallyhouse.plans.refresh import Rebuild
@@ -107,3 +107,11 @@ def test_late_fulfillment_does_not_shuffle_the_rest_of_its_month(spark, data, st
     incremental.load_fulfillment_changes(changes, read_extracts(spark, data), star)
     assert traffic.rows_with("plant") < FEW
     assert values(load_star(spark, star).fact_sales, "plant") == {"P1": LINES - 1, "P2": 1}
+
+
+def test_branch_orders_do_not_shuffle_the_stored_lines(spark, data, star, traffic):
+    record = order(1, order_quantity="5")
+    content = f"{','.join(record)}\n{','.join(map(str, record.values()))}\n"
+    files = spark.createDataFrame([(1, "a.csv", content)], "file_id long, file_name string, content string")
+    assert values(branch_orders.load_branch_orders(files, read_extracts(spark, data), star), "fact_rows") == {1: 1}
+    assert traffic.rows_with("incoterms") < FEW
