@@ -3,6 +3,7 @@
 import shutil
 from contextlib import nullcontext
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.changes import branch_orders, incremental, orders, sync
@@ -115,3 +116,13 @@ def test_branch_orders_do_not_shuffle_the_stored_lines(spark, data, star, traffi
     files = spark.createDataFrame([(1, "a.csv", content)], "file_id long, file_name string, content string")
     assert values(branch_orders.load_branch_orders(files, read_extracts(spark, data), star), "fact_rows") == {1: 1}
     assert traffic.rows_with("incoterms") < FEW
+
+
+def test_a_moved_line_leaves_sorted_files_without_a_shuffle_of_its_month(spark, data, star, traffic):
+    changes = table(spark, [change(1, "2025-01-02", order(1, order_date="2023-02-01"))], ORDER_CHANGES)
+    incremental.load_order_changes(changes, read_extracts(spark, data), star)
+    assert traffic.rows_with("incoterms") < FEW
+    fact = load_star(spark, star).fact_sales
+    assert values(fact, "date_key") == {20230101: LINES - 1, 20230201: 1}
+    by_file = [pq.read_table(path)["sales_id"].to_pylist() for path in fact.inputFiles()]
+    assert by_file == [sorted(documents) for documents in by_file]
