@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_on
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.sieve import Sieve
+from tallyhouse.sources.scratch import COMPRESSION, materialize
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -31,7 +32,7 @@ class Fold(NamedTuple):
 
 def _told_apart(rows: DataFrame) -> DataFrame:
     """Stored rows with a number of their own, which also spares the plan a second run to sample the sort's ranges."""
-    return materialize(rows.withColumn(_TIE_BREAK, F.monotonically_increasing_id()))
+    return materialize(rows.withColumn(_TIE_BREAK, F.monotonically_increasing_id()), compression=COMPRESSION)
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -46,7 +47,8 @@ def sort_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     executor, sees the same blocks.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranged.withColumns({BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
+    placed = ranged.withColumns({BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
+    return materialize(placed, compression=COMPRESSION)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
@@ -63,12 +65,14 @@ def rank_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Put a column in front that holds 1 plus the number of strictly earlier rows, so that ties share a number.
 
     Ties may span blocks, so all rows are numbered first, and then those that tie look up their least number.
-    The result itself is in no order.
+    The others are not shuffled again. The result itself is in no order.
     """
     numbered = number_rows(_told_apart(rows), [*order, _TIE_BREAK], name).drop(_TIE_BREAK)
     keys = numbered.groupBy(*order).agg(F.min(name).alias("_least"), F.count("*").alias("_rows"))
-    ranked = join_on(numbered, keys.where("_rows > 1"), order, "left")
-    return ranked.withColumn(name, F.coalesce("_least", name)).drop("_least", "_rows")
+    ties = materialize(keys.where("_rows > 1").drop("_rows"))
+    sieve = Sieve(ties.select(*order))
+    ranked = join_on(sieve.caught(numbered), ties, order, "left")
+    return sieve.passed(numbered).union(ranked.withColumn(name, F.coalesce("_least", name)).drop("_least"))
 
 
 def fold_earlier(blocks: DataFrame, group: Sequence[str], **folds: Fold) -> DataFrame:

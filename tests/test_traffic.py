@@ -13,6 +13,7 @@ from tallyhouse.plans.refresh import Rebuild
 from tallyhouse.plans.star import load_star
 from tallyhouse.plans.view import sales_view
 from tallyhouse.reports import browsing
+from tallyhouse.reports import queries as reports
 from tallyhouse.schemas import CUSTOMER_CHANGES, FULFILLMENT_CHANGES, ORDER_CHANGES
 from tallyhouse.sources.csv_files import read_csv_tables
 from tallyhouse.sources.extracts import read_extracts
@@ -126,3 +127,12 @@ def test_a_moved_line_leaves_sorted_files_without_a_shuffle_of_its_month(spark,
     assert values(fact, "date_key") == {20230101: LINES - 1, 20230201: 1}
     by_file = [pq.read_table(path)["sales_id"].to_pylist() for path in fact.inputFiles()]
     assert by_file == [sorted(documents) for documents in by_file]
+
+
+def test_a_listing_shuffles_only_tied_lines_after_its_sort(spark, data, traffic, tmp_path):
+    folder = shutil.copytree(data, str(tmp_path / "tied"))
+    second = read_extracts(spark, data).fulfillment.where("sales_document = 1").replace("P1", "P2")
+    second.write.parquet(f"{folder}/erp_fulfillment.parquet", mode="append")
+    listing = reports.detail_records(spark, folder)
+    assert traffic.rows_with("incoterms", listing) < 2 * LINES + FEW
+    assert values(listing.where("sales_id < 3"), "row_no") == {1: 1, 2: 2, 4: 1}
