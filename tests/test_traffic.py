@@ -136,3 +136,7 @@ def test_a_listing_shuffles_only_tied_lines_after_its_sort(spark, data, traffic,
     listing = reports.detail_records(spark, folder)
     assert traffic.rows_with("incoterms", listing) < 2 * LINES + FEW
     assert values(listing.where("sales_id < 3"), "row_no") == {1: 1, 2: 2, 4: 1}
+
+
+def test_building_and_validating_a_star_shuffles_the_lines_once(spark, data, traffic):
+    assert traffic.rows_with("discount_pct", plans.validate_star(spark, data)) == LINES
