@@ -140,3 +140,7 @@ def test_a_listing_shuffles_only_tied_lines_after_its_sort(spark, data, traffic,
 
 def test_building_and_validating_a_star_shuffles_the_lines_once(spark, data, traffic):
     assert traffic.rows_with("discount_pct", plans.validate_star(spark, data)) == LINES
+
+
+def test_an_export_takes_one_shuffle_to_clean_and_one_to_sort(spark, data, traffic):
+    assert traffic.rows_with("incoterms", reports.export_detail_csv(spark, data)) == 2 * LINES
