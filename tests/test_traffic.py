@@ -151,3 +151,7 @@ def test_the_fact_is_stored_in_order_after_one_shuffle(spark, data, traffic, mon
     paths = sorted(plans.fact_sales(spark, data).inputFiles())
     assert traffic.rows_with("incoterms") == LINES and len(paths) == 3
     assert [document for path in paths for document in pq.read_table(path)["sales_id"].to_pylist()] == [*range(LINES)]
+
+
+def test_a_star_and_its_report_page_shuffle_unreported_columns_once(spark, data, traffic):
+    assert traffic.rows_with("storage_location", reports.report_pack(spark, data)) == LINES
