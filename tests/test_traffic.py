@@ -6,7 +6,7 @@ from contextlib import nullcontext
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.changes import branch_orders, incremental, orders, sync
+from tallyhouse.changes import branch_orders, customers, incremental, orders, sync
 from tallyhouse.operators import key_ranges
 from tallyhouse.plans import queries as plans
 from tallyhouse.plans.refresh import Rebuild
@@ -155,3 +155,11 @@ def test_the_fact_is_stored_in_order_after_one_shuffle(spark, data, traffic, mon
 
 def test_a_star_and_its_report_page_shuffle_unreported_columns_once(spark, data, traffic):
     assert traffic.rows_with("storage_location", reports.report_pack(spark, data)) == LINES
+
+
+def test_building_and_repairing_a_star_shuffles_the_lines_once(spark, data, tmp_path, traffic):
+    known = read_extracts(spark, data)
+    Rebuild(known._replace(customers=known.customers.where("sold_to_customer != 'C1'")), str(tmp_path)).publish()
+    repaired = customers.repair_unknown_customers(known.customers, str(tmp_path))
+    assert traffic.rows_with("incoterms", repaired) == LINES
+    assert values(repaired, "sold_to_customer", "line_count") == {("C1", 30): 1}
