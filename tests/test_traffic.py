@@ -163,3 +163,8 @@ def test_building_and_repairing_a_star_shuffles_the_lines_once(spark, data, tmp_
     repaired = customers.repair_unknown_customers(known.customers, str(tmp_path))
     assert traffic.rows_with("incoterms", repaired) == LINES
     assert values(repaired, "sold_to_customer", "line_count") == {("C1", 30): 1}
+
+
+@pytest.mark.parametrize("column", ["incoterms", "plant"])
+def test_cleaning_shuffles_orders_and_fulfillment_once(spark, data, traffic, column):
+    assert traffic.rows_with(column, plans.clean_lines(spark, data)) == LINES
