@@ -5,6 +5,7 @@ organization and channel, so each line is repeated once per row and every total
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +13,28 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_on
 from tallyhouse.plans.dimensions import CUSTOMER, KEYED_DIMENSIONS, PRODUCT, Members, build_dimensions, find_members
 from tallyhouse.plans.fact import as_fact
-from tallyhouse.plans.lines import clean_lines
+from tallyhouse.plans.lines import LineLayout, clean_lines
 from tallyhouse.plans.star import Star
 from tallyhouse.sources.extracts import Extracts
 
 
-def fanout_fact(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """The fact with one row for each line, dimension row of its customer id and dimension row of its material id."""
+def fanout_fact(lines: DataFrame, dimensions: Mapping[str, DataFrame], layout: LineLayout | None = None) -> DataFrame:
+    """The fact with one row for each line, dimension row of its customer id and dimension row of its material id.
+
+    Lines that were cleaned in a ``layout`` multiply where they are, so all tasks share the copies of a hot customer.
+    """
+    look_up = layout.look_up if layout else partial(join_on, how="left")
     # Customers multiply the rows most, so they come last and the multiplied rows are never shuffled.
     for dimension in (PRODUCT, CUSTOMER):
         keys = dimensions[dimension.table].select(dimension.master.id, dimension.key)
-        lines = join_on(lines, keys, [dimension.master.id], "left")
+        lines = look_up(lines, keys, [dimension.master.id])
     return as_fact(lines)
 
 
 def legacy_star(extracts: Extracts) -> Star:
     """The star with the legacy fact, on which every report shows its legacy figures."""
-    dimensions = build_dimensions(find_members(extracts))
-    return Star(**dimensions, fact_sales=fanout_fact(clean_lines(extracts), dimensions))
+    dimensions, layout = build_dimensions(find_members(extracts)), LineLayout(extracts)
+    return Star(**dimensions, fact_sales=fanout_fact(clean_lines(extracts, layout), dimensions, layout))
 
 
 def with_legacy_copies(lines: DataFrame, members: Members) -> DataFrame:

@@ -168,3 +168,7 @@ def test_building_and_repairing_a_star_shuffles_the_lines_once(spark, data, tmp_
 @pytest.mark.parametrize("column", ["incoterms", "plant"])
 def test_cleaning_shuffles_orders_and_fulfillment_once(spark, data, traffic, column):
     assert traffic.rows_with(column, plans.clean_lines(spark, data)) == LINES
+
+
+def test_the_legacy_lookup_does_not_gather_the_lines_of_a_customer(spark, data, traffic):
+    assert traffic.rows_with("incoterms", plans.fact_sales_fanout(spark, data)) == LINES
