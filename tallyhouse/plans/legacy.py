@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.key_ranges import look_up_all
 from tallyhouse.plans.dimensions import CUSTOMER, KEYED_DIMENSIONS, PRODUCT, Members, build_dimensions, find_members
 from tallyhouse.plans.fact import as_fact
 from tallyhouse.plans.lines import LineLayout, clean_lines
@@ -51,14 +52,18 @@ def legacy_lines(lines: DataFrame, members: Members) -> DataFrame:
     """The lines as the legacy fact shows them: with the master attributes of every dimension row of their ids.
 
     Only attributes that the lines have are looked up. Rows that are equal in those stay one, with their ``copies``.
+    The lines are shuffled once, by ``sales_id``, but read several times, so they should be stored.
     """
-    lines = lines.withColumn("copies", F.lit(1))
+    versions = {}
     for dimension in KEYED_DIMENSIONS:
+        identifier = dimension.master.id
         shown = [name for name in dimension.master.attributes if name in lines.columns]
         rows = members[dimension.table].select(*dimension.attributes).distinct()
-        matched = join_on(lines.drop(*shown), rows.groupBy(dimension.master.id, *shown).count(), [dimension.master.id])
-        lines = matched.withColumn("copies", F.col("copies") * F.col("count")).drop("count")
-    return lines
+        versions[identifier] = rows.groupBy(identifier, *shown).agg(F.count("*").alias(f"_rows_of_{identifier}"))
+        lines = lines.drop(*shown)
+    counts = [f"_rows_of_{identifier}" for identifier in versions]
+    matched = look_up_all(lines, ["sales_id"], versions).dropna(subset=counts)
+    return matched.withColumn("copies", F.expr(" * ".join(counts))).drop(*counts)
 
 
 def fanout_overstatement(lines: DataFrame, members: Members) -> DataFrame:

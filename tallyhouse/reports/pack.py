@@ -26,7 +26,7 @@ from tallyhouse.reports.selection import (
     Selection,
 )
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import COMPRESSION, materialize
 
 _REVENUE_RANKINGS = {
     "revenue_by_segment": "customer_segment",
@@ -129,7 +129,8 @@ def legacy_report_comparison(view: DataFrame, members: Members) -> DataFrame:
     """
     ids = (master.id for master in MASTERS)
     shown = (*_REVENUE_RANKINGS.values(), *breakdowns.MONTH, *breakdowns.MATERIAL_NAME, "product_category")
-    lines = materialize(view.select("sales_id", *ids, *shown, *MONEY_KPIS.values(), "shipping_mode", "shipping_days"))
+    lines = view.select("sales_id", *ids, *shown, *MONEY_KPIS.values(), "shipping_mode", "shipping_days")
+    lines = materialize(lines, compression=COMPRESSION)
     sides = {"true": (lines, 1), "legacy": (legacy_lines(lines, members), F.col("copies"))}
 
     def page(side: str) -> DataFrame:

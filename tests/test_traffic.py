@@ -172,3 +172,8 @@ def test_cleaning_shuffles_orders_and_fulfillment_once(spark, data, traffic, col
 
 def test_the_legacy_lookup_does_not_gather_the_lines_of_a_customer(spark, data, traffic):
     assert traffic.rows_with("incoterms", plans.fact_sales_fanout(spark, data)) == LINES
+
+
+def test_the_legacy_page_takes_one_shuffle_to_clean_and_one_to_look_up(spark, data, traffic):
+    page = reports.legacy_report_comparison(spark, data)
+    assert [traffic.rows_with(column, page) for column in ("net_unit_price", "shipping_days")] == [LINES, LINES]
