@@ -177,3 +177,7 @@ def test_the_legacy_lookup_does_not_gather_the_lines_of_a_customer(spark, data,
 def test_the_legacy_page_takes_one_shuffle_to_clean_and_one_to_look_up(spark, data, traffic):
     page = reports.legacy_report_comparison(spark, data)
     assert [traffic.rows_with(column, page) for column in ("net_unit_price", "shipping_days")] == [LINES, LINES]
+
+
+def test_raw_orders_meet_all_three_extracts_after_one_shuffle(spark, data, traffic):
+    assert traffic.rows_with("incoterms", plans.staging_lines(spark, data)) == LINES
