@@ -12,6 +12,22 @@ def _shuffled_rows(node, column):
         yield from _shuffled_rows(node.children().apply(index), column)
 
 
+def _shuffled_bytes(node):
+    if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
+        yield sum(node.mapStats().get().bytesByPartitionId())
+    if node.nodeName().endswith("QueryStage"):
+        yield from _shuffled_bytes(node.plan())
+    for index in range(node.children().size()):
+        yield from _shuffled_bytes(node.children().apply(index))
+
+
+def shuffled_bytes(frame):
+    """The compressed size of each shuffle that it takes to compute the rows."""
+    plan = frame._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return list(_shuffled_bytes(plan.executedPlan()))
+
+
 class Traffic:
     """Notes every table that is written from now on."""
 
