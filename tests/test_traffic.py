@@ -181,3 +181,10 @@ def test_the_legacy_page_takes_one_shuffle_to_clean_and_one_to_look_up(spark, da
 
 def test_raw_orders_meet_all_three_extracts_after_one_shuffle(spark, data, traffic):
     assert traffic.rows_with("incoterms", plans.staging_lines(spark, data)) == LINES
+
+
+def test_a_rebuild_joins_the_masters_once_and_numbers_the_members_in_one_shuffle(spark, data, tmp_path, traffic):
+    rebuilt = Rebuild(read_extracts(spark, data), str(tmp_path), run_id="night").write_tables()
+    # A customer moves to lose its copies, to meet the ordered ids, and to be numbered.
+    assert traffic.rows_with("customer_name") == 3 * 100
+    assert values(rebuilt.fact_sales, "customer_key") == dict.fromkeys(range(1, 101), 30)
