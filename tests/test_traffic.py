@@ -188,3 +188,11 @@ def test_a_rebuild_joins_the_masters_once_and_numbers_the_members_in_one_shuffle
     # A customer moves to lose its copies, to meet the ordered ids, and to be numbered.
     assert traffic.rows_with("customer_name") == 3 * 100
     assert values(rebuilt.fact_sales, "customer_key") == dict.fromkeys(range(1, 101), 30)
+
+
+def test_late_fulfillment_shuffles_only_the_master_and_dimension_rows_of_its_lines(spark, data, star, traffic):
+    changes = table(spark, [change(1, "2025-01-03", delivery(2, plant="P2"))], FULFILLMENT_CHANGES)
+    before = values(load_star(spark, star).fact_sales, "sales_id", "customer_key", "product_key")
+    incremental.load_fulfillment_changes(changes, read_extracts(spark, data), star)
+    assert all(traffic.rows_with(column) < 10 for column in ("customer_name", "brand"))
+    assert values(load_star(spark, star).fact_sales, "sales_id", "customer_key", "product_key") == before
