@@ -4,7 +4,8 @@ import shutil
 
 import pytest
 
-from tallyhouse.changes import orders
+from tallyhouse.changes import incremental, orders
+from tallyhouse.operators.ordering import sort_evenly
 from tallyhouse.plans import queries as plans
 from tallyhouse.plans.refresh import Rebuild
 from tallyhouse.plans.star import load_star
@@ -47,3 +48,21 @@ def test_a_refresh_shuffles_its_lines_only_in_packs(spark, data, star, traffic):
     assert Rebuild(merged, star).publish_if_changed() == {"fact_sales"}
     assert traffic.rows_with("incoterms") < 10
     assert len(kept) == LINES - 1 and values(load_star(spark, star).fact_sales) == kept
+
+
+def test_a_load_sorts_its_changes_and_its_new_lines_in_packs(spark, data, star, traffic):
+    extracts = read_extracts(spark, data)
+    header = ("sales_document AS change_id", "TIMESTAMP_NTZ'2025-01-02' AS changed_at", "'U' AS change_type")
+    changes = extracts.orders.selectExpr(*header, "* EXCEPT (order_date)", "'2023-02-01' AS order_date")
+    incremental.load_order_changes(changes, extracts, star)
+    assert traffic.rows_with("last_change_id") == 0
+    assert values(load_star(spark, star).fact_sales, "date_key") == {20230201: LINES}
+
+
+def test_a_sort_in_packs_puts_nulls_first_and_spreads_equal_keys(spark, traffic):
+    day = "CASE WHEN id % 10 > 0 THEN DATE'1970-01-01' - int(if(id % 10 > 2, 3, id % 7)) END AS day"
+    ordered = sort_evenly(spark.range(30_000).selectExpr(day, "id"), ["day"])
+    assert traffic.rows_with("day", ordered) == 0
+    found = [(day is not None, day, number) for day, number in ordered.collect()]
+    assert found == sorted(found) and {row[2] for row in found} == set(range(30_000))
+    assert max(values(ordered.selectExpr("spark_partition_id()")).values()) < 15_000
