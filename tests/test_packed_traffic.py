@@ -9,6 +9,7 @@ from tallyhouse.operators.ordering import sort_evenly
 from tallyhouse.plans import queries as plans
 from tallyhouse.plans.refresh import Rebuild
 from tallyhouse.plans.star import load_star
+from tallyhouse.plans.validation import validate_star
 from tallyhouse.schemas import ORDER_CHANGES
 from tallyhouse.sources.extracts import read_extracts
 from tests.support import change, many_lines, order, table, values
@@ -66,3 +67,13 @@ def test_a_sort_in_packs_puts_nulls_first_and_spreads_equal_keys(spark, traffic)
     found = [(day is not None, day, number) for day, number in ordered.collect()]
     assert found == sorted(found) and {row[2] for row in found} == set(range(30_000))
     assert max(values(ordered.selectExpr("spark_partition_id()")).values()) < 15_000
+
+
+def test_repeated_lines_are_found_without_shuffling_a_row_for_each_line(spark, published, traffic):
+    stored = load_star(spark, published)
+    fact = stored.fact_sales
+    hot = fact.where("sales_id = 7").selectExpr("*", "explode(sequence(1, 15000)) AS copy").drop("copy")
+    checks = validate_star(stored._replace(fact_sales=fact.union(hot).union(fact.where("sales_id = 20000"))))
+    assert traffic.rows_with("sales_id", checks) < 10
+    found = values(checks.where("NOT passed"), "check_name", "checked_rows", "failed_rows")
+    assert found == {("line_unique", LINES + 15_001, 15_003): 1}
