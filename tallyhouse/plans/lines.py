@@ -183,20 +183,25 @@ def distinct_orders(dealt: DataFrame, ranges: KeyRanges, whole: bool = False) ->
 
 
 class LineLayout:
-    """The ranges in which the lines of some extracts are cleaned, and the way to join other tables to them there."""
+    """The ranges in which the lines of some extracts are cleaned, and the way to join other tables to them there.
 
-    def __init__(self, extracts: Extracts) -> None:
+    A job that uses the lines ``whole``, or nearly so, can say so. Then all columns travel, but in compressed packs.
+    """
+
+    def __init__(self, extracts: Extracts, whole: bool = False) -> None:
         orders = joinable_orders(extracts)
+        self.whole = whole
         self.ranges = line_ranges(extracts.orders, extracts.fulfillment)
         # With the version taken before the shuffle, only the columns that a job really uses travel.
-        self.dealt = dealt_orders(orders.withColumn(_ORDER_VERSION, _order_version(orders)), self.ranges)
+        versioned = orders if whole else orders.withColumn(_ORDER_VERSION, _order_version(orders))
+        self.dealt = dealt_orders(versioned, self.ranges)
         # Unless a line is hot, its number alone tells the range, so no date or amount is parsed to list the ids.
         unchecked = typed_values(with_raw_ids(extracts.orders))
         self._ids = self.dealt if self.ranges.has_hot_keys else self.ranges.dealt(unchecked)
 
     def look_up(self, lines: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Left-join lines that are in their ranges to a table, on raw ids or cleaned columns of the orders."""
-        return self.ranges.look_up(lines, self._ids, table, keys)
+        return self.ranges.look_up(lines, self._ids, table, keys, self.whole)
 
 
 def orders_with_masters(extracts: Extracts, layout: LineLayout | None = None) -> DataFrame:
@@ -204,7 +209,7 @@ def orders_with_masters(extracts: Extracts, layout: LineLayout | None = None) ->
     if layout is None:
         orders_alone = LineLayout(extracts._replace(fulfillment=extracts.fulfillment.limit(0)))
         return orders_with_masters(extracts, orders_alone).drop(RANGE)
-    orders = distinct_orders(layout.dealt, layout.ranges)
+    orders = distinct_orders(layout.dealt, layout.ranges, layout.whole)
     for master in MASTERS:
         orders = layout.look_up(orders, master_versions(extracts, master), [master.raw_id])
     return orders.drop(*_RAW_IDS)
@@ -232,20 +237,20 @@ def complete_lines(
     return lines.withColumns(derived | versions).drop(VERSION, "_delivery")
 
 
-def versioned_lines(extracts: Extracts, layout: LineLayout | None = None) -> DataFrame:
+def versioned_lines(extracts: Extracts, layout: LineLayout | None = None, whole: bool = False) -> DataFrame:
     """The ``clean_lines`` with their ``line_version``, for jobs that have to recognize a line without keeping it."""
     if layout is None:
-        return versioned_lines(extracts, LineLayout(extracts)).drop(RANGE)
+        return versioned_lines(extracts, LineLayout(extracts, whole)).drop(RANGE)
     orders, versions = orders_with_masters(extracts, layout), [master.version for master in MASTERS]
-    return complete_lines(orders, versions, extracts.fulfillment, layout.ranges).drop(*versions)
+    return complete_lines(orders, versions, extracts.fulfillment, layout.ranges, layout.whole).drop(*versions)
 
 
-def clean_lines(extracts: Extracts, layout: LineLayout | None = None) -> DataFrame:
+def clean_lines(extracts: Extracts, layout: LineLayout | None = None, whole: bool = False) -> DataFrame:
     """The distinct valid lines with their master data, delivery data and measures.
 
     Rows that share only document and item all stay. Extra columns of the orders pass through, and count when
     rows are compared. The partitions of the result ascend by document and item. Given the ``layout`` of these
-    extracts, the lines keep their range for further joins.
+    extracts, the lines keep their range for further joins. Otherwise one is made; see there for ``whole``.
     """
-    lines = versioned_lines(extracts, layout).drop("line_version")
+    lines = versioned_lines(extracts, layout, whole).drop("line_version")
     return lines.selectExpr(*JOINED_EXTRACTS, f"* EXCEPT ({', '.join(JOINED_EXTRACTS)})")

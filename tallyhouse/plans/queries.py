@@ -38,9 +38,9 @@ def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.valid_orders(read_table(spark, data_dir, "erp_orders"))
 
 
-def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_lines(spark: SparkSession, data_dir: str, whole: bool = False) -> DataFrame:
     """The distinct valid order lines with master data, revenue, cost, profit and lead time."""
-    return lines.clean_lines(read_extracts(spark, data_dir))
+    return lines.clean_lines(read_extracts(spark, data_dir), whole=whole)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,8 @@ def detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_detail_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the selected lines as CSV, and return what the export holds."""
-    return detail.export_detail(_view(spark, data_dir), scratch_folder(spark, "export"))
+    view = view_of_lines(clean_lines(spark, data_dir, whole=True))
+    return detail.export_detail(view, scratch_folder(spark, "export"))
 
 
 def legacy_report_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

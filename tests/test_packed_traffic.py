@@ -1,6 +1,8 @@
 """What jobs shuffle row by row when lines are many enough to be packed. All rows are made up for the tests."""
 
+import csv
 import shutil
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -10,6 +12,7 @@ from tallyhouse.plans import queries as plans
 from tallyhouse.plans.refresh import Rebuild
 from tallyhouse.plans.star import load_star
 from tallyhouse.plans.validation import validate_star
+from tallyhouse.reports import queries as reports
 from tallyhouse.schemas import ORDER_CHANGES
 from tallyhouse.sources.extracts import read_extracts
 from tests.support import change, many_lines, order, table, values
@@ -77,3 +80,13 @@ def test_repeated_lines_are_found_without_shuffling_a_row_for_each_line(spark, p
     assert traffic.rows_with("sales_id", checks) < 10
     found = values(checks.where("NOT passed"), "check_name", "checked_rows", "failed_rows")
     assert found == {("line_unique", LINES + 15_001, 15_003): 1}
+
+
+def test_an_export_is_cleaned_and_sorted_in_packs(spark, data, traffic):
+    exported = reports.export_detail_csv(spark, data)
+    assert traffic.rows_with("incoterms") == 0
+    documents = []
+    for uri in sorted(exported.inputFiles()):
+        with open(unquote(urlparse(uri).path), newline="", encoding="utf-8") as file:
+            documents += (int(row["sales_id"]) for row in csv.DictReader(file))
+    assert documents == [*range(LINES)]
