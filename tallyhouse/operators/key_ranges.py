@@ -128,16 +128,16 @@ def join_in_ranges(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(same)), how).drop(*renamed.values())
 
 
-def look_up_all(rows: DataFrame, key: Sequence[str], tables: Mapping[str, DataFrame]) -> DataFrame:
+def look_up_all(rows: DataFrame, key: Sequence[str], tables: Mapping[str, DataFrame], whole: bool = False) -> DataFrame:
     """Left-join rows to each table on the column that it stands under, with one shuffle into ranges of their ``key``.
 
-    A few columns of the rows are read again for each table, so they should be stored.
+    A few columns of the rows are read again for each table, so they should be stored. See ``gathered`` for ``whole``.
     """
     ranges = KeyRanges(rows, key)
     dealt = ranges.dealt(rows, fingerprint(rows.columns))
-    joined = ranges.gathered(dealt)
+    joined = ranges.gathered(dealt, whole)
     for column, table in tables.items():
-        joined = ranges.look_up(joined, dealt, table, [column])
+        joined = ranges.look_up(joined, dealt, table, [column], whole)
     return joined.drop(RANGE)
 
 

@@ -18,7 +18,7 @@ def sales_view(star: Star, needed: Collection[str] | None = None, whole: bool =
     that keys are unique and would keep unused joins, so name the ``needed`` columns to leave those out.
 
     A job that reads the ``whole`` stored fact can say so, to have it shuffled once instead of once per dimension.
-    That takes several passes over all its keys, which no later filter narrows.
+    That takes several passes over all its keys, which no later filter narrows, and all its columns travel.
     """
     copies = {column: f"{column}_customer" for column in SALES_AREA}
     dimensions = {}
@@ -28,7 +28,7 @@ def sales_view(star: Star, needed: Collection[str] | None = None, whole: bool =
             dimensions[key] = dimension
     view = star.fact_sales
     if whole:
-        return look_up_all(view, FACT_LINE_KEY, dimensions)
+        return look_up_all(view, FACT_LINE_KEY, dimensions, whole)
     for key, dimension in dimensions.items():
         view = join_on(view, dimension, [key], "left")
     return view

@@ -11,7 +11,7 @@ from tallyhouse.operators.ranking import RANK, rank_summary
 from tallyhouse.plans.dimensions import Members
 from tallyhouse.plans.legacy import legacy_lines
 from tallyhouse.plans.lines import MASTERS
-from tallyhouse.plans.star import load_star
+from tallyhouse.plans.star import DIMENSION_KEYS, Star, load_star
 from tallyhouse.plans.view import sales_view
 from tallyhouse.reports import breakdowns
 from tallyhouse.reports.kpis import KPIS, MONEY_KPIS, lead_time_sums
@@ -20,11 +20,13 @@ from tallyhouse.reports.selection import (
     DEFAULT_METRIC,
     DEFAULT_TOP_N,
     DIMENSIONS,
+    FILTER_COLUMNS,
     MAX_TOP_N,
     METRICS,
     MIN_TOP_N,
     Selection,
 )
+from tallyhouse.schemas import FACT_LINE_KEY
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import COMPRESSION, materialize
 
@@ -34,6 +36,11 @@ _REVENUE_RANKINGS = {
     "revenue_by_sales_org": "sales_organization",
     "revenue_by_payment_terms": "payment_terms",
 }
+# What every page reads, whatever its metric and dimension.
+_PAGE_COLUMNS = (
+    *FILTER_COLUMNS, *_REVENUE_RANKINGS.values(), *breakdowns.MONTH, *breakdowns.MATERIAL_NAME, *MONEY_KPIS.values(),
+    "shipping_mode", "shipping_days",
+)
 
 
 def _section(name: str, report: DataFrame, label: str, value: str, *extra: str) -> DataFrame:
@@ -118,8 +125,15 @@ def report_pack(
     dimension: str = DEFAULT_DIMENSION,
     top_n: int = DEFAULT_TOP_N,
 ) -> DataFrame:
-    """The report page for the selected lines of the star that is stored in a folder."""
-    return report_page(selection.apply(sales_view(load_star(spark, star_folder))), metric, dimension, top_n)
+    """The report page for the selected lines of the star that is stored in a folder.
+
+    The star is cut to the selected years and the reported columns first. Its lines then meet all three dimensions
+    after one shuffle, which also keeps those of a document together to be counted.
+    """
+    read = {*FACT_LINE_KEY, *DIMENSION_KEYS.values(), *_PAGE_COLUMNS, METRICS.get(metric), DIMENSIONS.get(dimension)}
+    star = Star(*(table.drop(*set(table.columns) - read) for table in load_star(spark, star_folder)))
+    view = sales_view(star._replace(fact_sales=selection.in_years(star.fact_sales)), whole=True)
+    return report_page(selection.apply(view), metric, dimension, top_n)
 
 
 def legacy_report_comparison(view: DataFrame, members: Members) -> DataFrame:

@@ -54,11 +54,14 @@ class Selection(NamedTuple):
                 view = view.where(F.col(column).isNotNull())
             elif chosen:
                 view = view.where(F.col(column).isin(*chosen))
+        return self.in_years(view)
+
+    def in_years(self, lines: DataFrame) -> DataFrame:
+        """The year filter on the fact's own date key, which reaches its scan and skips the files of other years."""
         if self.years and self.years is not Choice.ALL_OPTIONS:
-            # The same filter on the fact's own date key reaches its scan and skips the files of other years.
             starts = (F.lit(year) * 10000 for year in self.years)
-            view = view.where(reduce(or_, (F.col("date_key").between(start, start + 9999) for start in starts)))
-        return view
+            lines = lines.where(reduce(or_, (F.col("date_key").between(start, start + 9999) for start in starts)))
+        return lines
 
 
 def filter_options(view: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tallyhouse.plans.refresh import Rebuild
 from tallyhouse.plans.star import load_star
 from tallyhouse.plans.validation import validate_star
 from tallyhouse.reports import queries as reports
+from tallyhouse.reports.pack import report_pack
 from tallyhouse.schemas import ORDER_CHANGES
 from tallyhouse.sources.extracts import read_extracts
 from tests.support import change, many_lines, order, table, values
@@ -90,3 +91,9 @@ def test_an_export_is_cleaned_and_sorted_in_packs(spark, data, traffic):
         with open(unquote(urlparse(uri).path), newline="", encoding="utf-8") as file:
             documents += (int(row["sales_id"]) for row in csv.DictReader(file))
     assert documents == [*range(LINES)]
+
+
+def test_a_report_page_does_not_shuffle_the_fact_for_each_dimension(spark, published, traffic):
+    page = report_pack(spark, published)
+    assert traffic.rows_with("shipping_days") == 0
+    assert values(page.where("label = 'document_count'"), "metric_value") == {LINES: 1}
