@@ -7,6 +7,7 @@ from tallyhouse.changes.feed import APPLIED, deciding_changes, never_changed
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordering import Fold, fold_earlier, fold_later, with_previous
 from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.operators.sieve import with_keys
 from tallyhouse.plans.lines import CUSTOMER_MASTER, identified_rows
 from tallyhouse.plans.star import read_star
 from tallyhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMERS, DIM_CUSTOMER
@@ -127,7 +128,7 @@ def repair_unknown_customers(current: DataFrame, star_folder: str) -> DataFrame:
         store.upsert("dim_customer", repaired, ["customer_key"])
         store.publish()
     sales = (
-        join_on(star.fact_sales, repaired.select("customer_key"), ["customer_key"], "left_semi")
+        with_keys(star.fact_sales, repaired.select("customer_key"))
         .groupBy("customer_key")
         .agg(F.count("*").alias("line_count"), F.sum("amount").alias("revenue"))
     )

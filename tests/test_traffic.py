@@ -196,3 +196,10 @@ def test_late_fulfillment_shuffles_only_the_master_and_dimension_rows_of_its_lin
     incremental.load_fulfillment_changes(changes, read_extracts(spark, data), star)
     assert all(traffic.rows_with(column) < 10 for column in ("customer_name", "brand"))
     assert values(load_star(spark, star).fact_sales, "sales_id", "customer_key", "product_key") == before
+
+
+def test_a_repair_shuffles_only_the_lines_of_repaired_customers(spark, data, tmp_path, traffic):
+    known = read_extracts(spark, data)
+    Rebuild(known._replace(customers=known.customers.where("sold_to_customer != 'C1'")), str(tmp_path)).publish()
+    repaired = customers.repair_unknown_customers(known.customers, str(tmp_path))
+    assert traffic.rows_with("amount", repaired) == 30
