@@ -12,54 +12,54 @@ from tallyhouse.sources.store import publish_table
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all metrics for every combination of the four report filters, with subtotals, and return them."""
-    cube = summaries.sales_cube(clean_lines(spark, data_dir))
+    cube = summaries.sales_cube(clean_lines(spark, data_dir, whole=False))
     return publish_table(cube, scratch_folder(spark, "summaries"), "sales_cube")
 
 
 def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue from division down to material, with each node's share of its parent."""
-    return summaries.product_rollup(clean_lines(spark, data_dir))
+    return summaries.product_rollup(clean_lines(spark, data_dir, whole=False))
 
 
 def country_quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by country, category and year, with one column per quarter."""
-    return summaries.country_quarter_pivot(clean_lines(spark, data_dir))
+    return summaries.country_quarter_pivot(clean_lines(spark, data_dir, whole=False))
 
 
 def document_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per sales document, and return the table."""
-    documents = summaries.document_totals(clean_lines(spark, data_dir))
+    documents = summaries.document_totals(clean_lines(spark, data_dir, whole=False))
     return publish_table(documents, scratch_folder(spark, "summaries"), "document_totals")
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly revenue against the month and the year before."""
-    return trends.monthly_growth(clean_lines(spark, data_dir))
+    return trends.monthly_growth(clean_lines(spark, data_dir, whole=False))
 
 
 def rolling_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organization's daily series with rolling revenue and active customers."""
-    return trends.rolling_daily_sales(clean_lines(spark, data_dir))
+    return trends.rolling_daily_sales(clean_lines(spark, data_dir, whole=False))
 
 
 def top_customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest customers of every country and year."""
-    return customers.top_customers_per_country(clean_lines(spark, data_dir))
+    return customers.top_customers_per_country(clean_lines(spark, data_dir, whole=False))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's scores from 1 to 5 for recency, frequency and revenue."""
-    return customers.customer_rfm(clean_lines(spark, data_dir))
+    return customers.customer_rfm(clean_lines(spark, data_dir, whole=False))
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and revenue of customers by the month of their first order."""
-    return customers.customer_cohorts(clean_lines(spark, data_dir))
+    return customers.customer_cohorts(clean_lines(spark, data_dir, whole=False))
 
 
 def customer_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly change in revenue, split into new, returning, growing, shrinking and lost customers."""
-    return customers.customer_revenue_bridge(clean_lines(spark, data_dir))
+    return customers.customer_revenue_bridge(clean_lines(spark, data_dir, whole=False))
 
 
 def reorder_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +69,12 @@ def reorder_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its customer's revenue so far that year."""
-    return customers.customer_running_revenue(clean_lines(spark, data_dir))
+    return customers.customer_running_revenue(clean_lines(spark, data_dir, whole=False))
 
 
 def material_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     """All materials classed A, B or C by their cumulative share of revenue."""
-    return products.material_abc(clean_lines(spark, data_dir))
+    return products.material_abc(clean_lines(spark, data_dir, whole=False))
 
 
 def material_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,43 +89,43 @@ def frequent_material_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin and loss-making lines by customer segment and band of discount."""
-    return pricing.margin_by_discount(clean_lines(spark, data_dir))
+    return pricing.margin_by_discount(clean_lines(spark, data_dir, whole=False))
 
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's yearly change in revenue, split into price, volume, new and lost materials."""
-    return pricing.price_volume_bridge(clean_lines(spark, data_dir))
+    return pricing.price_volume_bridge(clean_lines(spark, data_dir, whole=False))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose price is far from the material's usual one, such as slipped decimal points."""
-    return pricing.price_outliers(clean_lines(spark, data_dir))
+    return pricing.price_outliers(clean_lines(spark, data_dir, whole=False))
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ordered quantity responds to the discount, by category and segment."""
-    return pricing.discount_response(clean_lines(spark, data_dir))
+    return pricing.discount_response(clean_lines(spark, data_dir, whole=False))
 
 
 def lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact lead-time percentiles by plant, shipping mode and year."""
-    return deliveries.lead_time_percentiles(clean_lines(spark, data_dir))
+    return deliveries.lead_time_percentiles(clean_lines(spark, data_dir, whole=False))
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's daily backlog of lines that are ordered but not yet due."""
-    return deliveries.open_order_backlog(clean_lines(spark, data_dir))
+    return deliveries.open_order_backlog(clean_lines(spark, data_dir, whole=False))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sketches per category and month, and estimate distinct documents and customers from them."""
-    sketches = estimates.distinct_count_sketches(clean_lines(spark, data_dir))
+    sketches = estimates.distinct_count_sketches(clean_lines(spark, data_dir, whole=False))
     return estimates.distinct_counts(publish_table(sketches, scratch_folder(spark, "summaries"), "sketches"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of line revenue by category and segment."""
-    return estimates.amount_quantiles(clean_lines(spark, data_dir))
+    return estimates.amount_quantiles(clean_lines(spark, data_dir, whole=False))
 
 
 def sample_detail_records(spark: SparkSession, data_dir: str) -> DataFrame:

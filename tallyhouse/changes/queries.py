@@ -122,7 +122,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the segment that a customer had on the order date against the one it has now."""
-    return customers.segment_revenue_as_of(clean_lines(spark, data_dir), _customer_states(spark, data_dir))
+    return customers.segment_revenue_as_of(clean_lines(spark, data_dir, whole=False), _customer_states(spark, data_dir))
 
 
 def repair_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,17 +14,17 @@ CUTOFF = date(2024, 7, 1)
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of customers with similar recency, frequency and revenue."""
-    return clusters.customer_clusters(customer_activity(clean_lines(spark, data_dir)))
+    return clusters.customer_clusters(customer_activity(clean_lines(spark, data_dir, whole=False)))
 
 
 def forecast_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue forecast for half a year, beside what happened."""
-    return forecast.forecast_monthly_revenue(clean_lines(spark, data_dir), CUTOFF)
+    return forecast.forecast_monthly_revenue(clean_lines(spark, data_dir, whole=False), CUTOFF)
 
 
 def predict_shipping_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated lead times for later lines and for lines without a delivery date."""
-    return lead_times.predict_shipping_days(clean_lines(spark, data_dir), CUTOFF)
+    return lead_times.predict_shipping_days(clean_lines(spark, data_dir, whole=False), CUTOFF)
 
 
 def predict_customer_lapse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,11 @@ def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.valid_orders(read_table(spark, data_dir, "erp_orders"))
 
 
-def clean_lines(spark: SparkSession, data_dir: str, whole: bool = False) -> DataFrame:
-    """The distinct valid order lines with master data, revenue, cost, profit and lead time."""
+def clean_lines(spark: SparkSession, data_dir: str, whole: bool = True) -> DataFrame:
+    """The distinct valid order lines with master data, revenue, cost, profit and lead time.
+
+    A job that goes on with a few of their columns should pass ``whole=False``, so that only those are shuffled.
+    """
     return lines.clean_lines(read_extracts(spark, data_dir), whole=whole)
 
 

@@ -16,7 +16,7 @@ from tallyhouse.sources.scratch import scratch_folder
 
 
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return view_of_lines(clean_lines(spark, data_dir))
+    return view_of_lines(clean_lines(spark, data_dir, whole=False))
 
 
 def _selected(spark: SparkSession, data_dir: str) -> DataFrame:

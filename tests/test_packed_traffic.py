@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.changes import incremental, orders
 from tallyhouse.operators.ordering import sort_evenly
 from tallyhouse.plans import queries as plans
+from tallyhouse.plans.lines import clean_lines
 from tallyhouse.plans.refresh import Rebuild
 from tallyhouse.plans.star import load_star
 from tallyhouse.plans.validation import validate_star
@@ -97,3 +98,9 @@ def test_a_report_page_does_not_shuffle_the_fact_for_each_dimension(spark, publi
     page = report_pack(spark, published)
     assert traffic.rows_with("shipping_days") == 0
     assert values(page.where("label = 'document_count'"), "metric_value") == {LINES: 1}
+
+
+def test_whole_clean_lines_travel_in_packs_and_come_out_the_same(spark, data, traffic):
+    lines = plans.clean_lines(spark, data)
+    assert [traffic.rows_with(column, lines) for column in ("incoterms", "plant")] == [0, 0]
+    assert values(lines) == values(clean_lines(read_extracts(spark, data)))
