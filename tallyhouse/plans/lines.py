@@ -90,10 +90,10 @@ def staging_lines(extracts: Extracts) -> DataFrame:
     raw = {name: mark_missing(table.select(*EXTRACTS[name])) for name, table in extracts.checked().by_name().items()}
     ranges = KeyRanges(raw["erp_orders"], LINE_KEY, raw["erp_fulfillment"])
     dealt = ranges.dealt(raw["erp_orders"], fingerprint(EXTRACTS["erp_orders"]))
-    deliveries = ranges.gathered(ranges.repeated(raw["erp_fulfillment"]))
-    lines = join_in_ranges(ranges.gathered(dealt), deliveries.hint("merge"), LINE_KEY, "left")
+    deliveries = ranges.gathered(ranges.repeated(raw["erp_fulfillment"]), whole=True)
+    lines = join_in_ranges(ranges.gathered(dealt, whole=True), deliveries.hint("merge"), LINE_KEY, "left")
     for master in MASTERS:
-        lines = ranges.look_up(lines, dealt, raw[master.table], [master.id])
+        lines = ranges.look_up(lines, dealt, raw[master.table], [master.id], whole=True)
     return lines.select(*JOINED_EXTRACTS)
 
 

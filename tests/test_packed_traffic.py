@@ -104,3 +104,10 @@ def test_whole_clean_lines_travel_in_packs_and_come_out_the_same(spark, data, tr
     lines = plans.clean_lines(spark, data)
     assert [traffic.rows_with(column, lines) for column in ("incoterms", "plant")] == [0, 0]
     assert values(lines) == values(clean_lines(read_extracts(spark, data)))
+
+
+def test_raw_lines_travel_in_packs(spark, data, traffic):
+    lines = plans.staging_lines(spark, data)
+    assert [traffic.rows_with(column, lines) for column in ("incoterms", "plant")] == [0, 0]
+    matched = lines.dropna(subset=["customer_name", "brand", "plant"])
+    assert values(matched, "sales_document") == dict.fromkeys(range(LINES), 1)
