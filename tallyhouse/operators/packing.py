@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
-_PACKED_TYPES = (*INTEGER_TYPES, "boolean", "double", "date", "string")
-# As bytes and day numbers these pass through numpy unchanged, even broken text and days beyond the year 9999.
-_STAND_INS = {"string": ("binary", "string"), "date": ("int", "date_from_unix_date")}
+_PACKED_TYPES = (*INTEGER_TYPES, "boolean", "double", "date", "timestamp_ntz", "string")
+# As bytes and numbers these pass through numpy unchanged, even broken text and days beyond the year 9999.
+_STAND_INS = {
+    "string": ("binary", "string({})"),
+    "date": ("int", "date_from_unix_date({})"),
+    "timestamp_ntz": ("bigint", "TIMESTAMP_NTZ'1970-01-01' + {} * INTERVAL 1 MICROSECOND"),
+}
 # Fewer rows are not worth the trip through Python workers.
 _MIN_ROWS = 20_000
 _ROWS_PER_PACK = 20_000
@@ -37,7 +41,7 @@ def repartition_packed(rows: DataFrame, count: int, partition: str) -> DataFrame
     names = [f"c{place}" for place in range(len(values.columns))]
     kinds = {name: kind for name, (_, kind) in zip(names, values.dtypes)}
     integers = [name for name in names if kinds[name] in INTEGER_TYPES]
-    stand_ins = {name: _STAND_INS.get(kind, (kind, kind)) for name, kind in kinds.items()}
+    stand_ins = {name: _STAND_INS.get(kind, (kind, "{}")) for name, kind in kinds.items()}
     options = {
         "compression": "zstd",
         "compression_level": 3,
@@ -71,7 +75,8 @@ def repartition_packed(rows: DataFrame, count: int, partition: str) -> DataFrame
     def as_numpy(column: pa.ChunkedArray, kind: str) -> np.ndarray:
         if kind == "string":
             return column.cast(pa.large_binary()).to_numpy()
-        column = column.cast(pa.int32()) if kind == "date" else column
+        if kind in _STAND_INS:
+            column = column.cast(pa.int32() if kind == "date" else pa.int64())
         if not column.null_count:
             return column.to_numpy()
         with_nulls = np.full(len(column), None, object)
@@ -92,5 +97,5 @@ def repartition_packed(rows: DataFrame, count: int, partition: str) -> DataFrame
     opened = packs.repartitionById(count, F.col("target")).groupBy("target", "serial").agg(unpack("pack").alias("pack"))
     zipped = F.arrays_zip(*(F.col("pack")[0][name] for name in names))
     unpacked = opened.select("target", F.inline_outer(zipped)).toDF("target", *names)
-    restored = unpacked.selectExpr("target", *(f"{restore}({name})" for name, (_, restore) in stand_ins.items()))
+    restored = unpacked.selectExpr("target", *(restore.format(name) for name, (_, restore) in stand_ins.items()))
     return restored.toDF(partition, *values.columns).selectExpr(*(f"`{name}`" for name in rows.columns))

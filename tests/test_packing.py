@@ -17,6 +17,7 @@ def test_every_value_reaches_its_partition_unchanged(spark, monkeypatch, configu
         "array('', NULL, ' é\\n', string(X'FF00'))[id % 4] AS text",
         "array(DATE'0001-01-01', DATE'1582-10-10', NULL, DATE'9999-12-31')[id % 4] AS day",
         "array(true, false, NULL, true)[id % 4] AS flag",
+        "array(TIMESTAMP_NTZ'0001-01-01', TIMESTAMP_NTZ'2025-03-09 02:30:00.000001', NULL)[id % 3] AS moment",
         "tinyint(id - 100) AS tiny",
         "int(NULL) AS nothing",
     )
