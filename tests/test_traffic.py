@@ -185,8 +185,8 @@ def test_raw_orders_meet_all_three_extracts_after_one_shuffle(spark, data, traff
 
 def test_a_rebuild_joins_the_masters_once_and_numbers_the_members_in_one_shuffle(spark, data, tmp_path, traffic):
     rebuilt = Rebuild(read_extracts(spark, data), str(tmp_path), run_id="night").write_tables()
-    # A customer moves to lose its copies, to meet the ordered ids, and to be numbered.
-    assert traffic.rows_with("customer_name") == 3 * 100
+    # A distinct customer moves once to meet the ordered ids, and once to be numbered.
+    assert traffic.rows_with("customer_name") == 2 * 100
     assert values(rebuilt.fact_sales, "customer_key") == dict.fromkeys(range(1, 101), 30)
 
 
